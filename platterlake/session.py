@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every expression takes longer than running a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join partition even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of drives, so it is kept off the heap.
