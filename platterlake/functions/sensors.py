@@ -12,6 +12,13 @@ SECTOR_COUNTERS = ("smart_5_raw", "smart_187_raw", "smart_197_raw", "smart_198_r
 # Power-on hours, power cycles and blocks written: totals that should only ever rise.
 RUNNING_TOTALS = ("smart_9_raw", "smart_12_raw", "smart_241_raw")
 HOURS_PER_YEAR = 8760
+# Temperatures outside this range, such as 0 and 255, are glitches of the sensor.
+PLAUSIBLE_CELSIUS = (1, 99)
+
+
+def celsius() -> Column:
+    """A row's temperature, null if it is a glitch."""
+    return F.when(F.col("smart_194_raw").between(*PLAUSIBLE_CELSIUS), F.col("smart_194_raw"))
 
 
 def count_or_zero(value: ColumnOrName) -> Column:
@@ -22,8 +29,3 @@ def count_or_zero(value: ColumnOrName) -> Column:
 def log_count(value: ColumnOrName) -> Column:
     """``ln(1 + count)``, the scale on which a step from 0 to 9 errors weighs as much as one from 9 to 99."""
     return F.log1p(count_or_zero(value))
-
-
-def sector_errors() -> Column:
-    """The sum of a row's sector counters."""
-    return sum(map(count_or_zero, SECTOR_COUNTERS))

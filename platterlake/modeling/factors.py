@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platterlake.functions.sensors import HOURS_PER_YEAR
 from platterlake.modeling.poisson import fit_rates
 from platterlake.operators.reports import exposure, per_drive_month, usable_reports
+from platterlake.sources import storage
 
 _FACTORS = ("model", "datacenter", "age")
 
@@ -18,5 +19,6 @@ def rate_factors(raw: DataFrame, penalty: float = 1.0) -> DataFrame:
     reports = usable_reports(raw.dropna(subset=["model", "datacenter"]).where(F.col("smart_9_raw") >= 0))
     aged = reports.withColumn("age", F.call_function("div", F.col("smart_9_raw"), F.lit(HOURS_PER_YEAR)))
     cells = per_drive_month(aged, by=_FACTORS).groupBy(*_FACTORS).agg(*exposure())
-    fit = fit_rates(cells.withColumn("age", F.col("age").cast("string")), dict.fromkeys(_FACTORS, penalty))
+    cells = storage.materialize(cells.withColumn("age", F.col("age").cast("string")))
+    fit = fit_rates(cells, dict.fromkeys(_FACTORS, penalty))
     return fit.effects.select("factor", "level", "days_observed", "failures", F.exp("effect").alias("rate_ratio"))

@@ -1,9 +1,9 @@
 """What lies ahead for the drives in service: expected failures, and each drive's remaining life.
 
-Both rest on one hazard model that learns by hindsight. At the end of every past month it notes the state of
-each drive in service, and follows that drive for half a year. The daily chance of failure is fitted as a
-product of the drive's model, its age, its level of sector errors and how far ahead one looks, because
-errors say much about the next weeks and little about next year.
+Both rest on one hazard model that learns by hindsight. Every 30 days back from the present it notes the
+state of each drive in service, and follows that drive for half a year. The daily chance of failure is fitted
+as a product of the drive's model, its age, its temperature, its warning level and how far ahead one
+looks, because a warning says much about the next weeks and little about next year.
 """
 
 import math
@@ -14,22 +14,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterlake.functions.columns import most_frequent, non_negative
-from platterlake.functions.periods import first_day_in, last_day_in
-from platterlake.functions.sensors import HOURS_PER_YEAR, sector_errors
+from platterlake.functions.sensors import HOURS_PER_YEAR, SECTOR_COUNTERS, celsius, count_or_zero
 from platterlake.modeling.poisson import RateFit, fit_rates
 from platterlake.operators.drives import RETIRED_AFTER_DAYS, first_failures
-from platterlake.operators.reports import SERIAL, per_drive_month, usable_reports
+from platterlake.operators.reports import SERIAL, first_failed_day, usable_reports
 from platterlake.sources import storage
 
+PERIOD_DAYS = 30
 # The hazard is constant within each of these spans of days ahead. The last one is assumed to go on for ever.
 SPANS = ((0, 15), (15, 45), (45, 91), (91, 182))
-# A drive's warning level is the number of these sector error counts that it has reached.
-WARNING_THRESHOLDS = (1, 8, 16, 32, 64)
+# Errors that stay put are nearly harmless, so the warning level goes by their rise within a period. It is 0
+# without errors, 1 with any, and one more for each of these rises that is reached.
+WARNING_RISES = (1, 4, 16, 48)
+
 # Models get the strongest pull towards the mean, since there are many and each failure is seen from
-# several month ends.
-_PENALTIES = {"make": 20.0, "age": 5.0, "warning": 0.5, "span": 0.5, "warning_span": 2.0}
+# several periods.
+_PENALTIES = {"make": 20.0, "age": 5.0, "warmth": 20.0, "warning": 0.5, "span": 0.5, "warning_span": 2.0}
 _INFANT_HOURS = HOURS_PER_YEAR // 4
 _OLDEST_YEARS = 10
+_WARMTH_STEP_CELSIUS = 5
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Outlook:
         for hazard, start, end in _hazards():
             if start < days:
                 leaving = hazard + (self.retirement_rate if retiring else 0.0)
-                stays = F.exp(-leaving * (min(end, days) - start))
+                stays = F.exp(leaving * (start - min(end, days)))
                 chance += in_service * (1 - stays) * hazard / leaving
                 in_service *= stays
         return chance
@@ -61,8 +64,8 @@ class Outlook:
 
 
 def _hazards() -> list[tuple[Column, int, float]]:
-    ends = [end for _, end in SPANS[:-1]] + [math.inf]
-    return [(F.col(f"hazard_{number}"), start, end) for number, ((start, _), end) in enumerate(zip(SPANS, ends))]
+    spans = [*SPANS[:-1], (SPANS[-1][0], math.inf)]
+    return [(F.col(f"hazard_{number}"), start, end) for number, (start, end) in enumerate(spans)]
 
 
 def fit_outlook(raw: DataFrame, as_of: date) -> Outlook:
@@ -70,72 +73,89 @@ def fit_outlook(raw: DataFrame, as_of: date) -> Outlook:
 
     A drive is in service if it reported in the seven days up to ``as_of`` and has not failed.
     """
-    months = storage.materialize(_drive_months(usable_reports(raw).where(F.col("day") <= as_of)))
-    cells = storage.materialize(_hindsight(months, as_of))
-    fit = fit_rates(cells.drop("retirements"), _PENALTIES)
+    past = usable_reports(raw.where(F.col("date") <= as_of.isoformat()))
+    states = storage.materialize(_states(past, as_of))
+    cells = storage.materialize(_hindsight(states, as_of))
+    fit = fit_rates(cells, _PENALTIES)
     retirements, days = cells.agg(F.sum("retirements"), F.sum("days_observed")).first()
-
-    is_current = (F.col("seen_until") == F.col("last_day")) & (F.datediff(F.lit(as_of), "last_day") < RETIRED_AFTER_DAYS)
-    in_service = months.where(is_current & F.col("failed_day").isNull())
-    return Outlook(_with_hazards(in_service, fit), retirements / days if days else 0.0)
-
-
-def _drive_months(reports: DataFrame) -> DataFrame:
-    """Each drive's state in every month in which it reported, beside its usual model and its fate."""
-    readings = [F.max(sector_errors()).alias("errors"), F.max(non_negative("smart_9_raw")).alias("hours")]
-    by_model = per_drive_month(reports, F.count("*").alias("row_count"), *readings, by=("model",))
-    by_model = storage.materialize(by_model)
+    return Outlook(_with_hazards(states.where(F.col("on_day") == as_of), fit), retirements / days if days else 0.0)
+
+
+def _states(reports: DataFrame, as_of: date) -> DataFrame:
+    """The state of each drive ``on_day``, for the last day of every period that it ended in service."""
+    on_day = F.date_add("day", F.datediff(F.lit(as_of), "day") % PERIOD_DAYS).alias("on_day")
+    highs = [F.max(name).alias(f"{name}_high") for name in SECTOR_COUNTERS]
+    lows = [F.min(name).alias(f"{name}_low") for name in SECTOR_COUNTERS]
+    by_model = storage.materialize(
+        reports.groupBy(SERIAL, "model", on_day).agg(
+            F.count("*").alias("row_count"),
+            F.max("day").alias("seen_until"),
+            first_failed_day(),
+            F.max(non_negative("smart_9_raw")).alias("hours"),
+            F.sum(celsius()).alias("degrees"),
+            F.count(celsius()).alias("temperatures"),
+            *highs,
+            *lows,
+        )
+    )
     models = (
         by_model.groupBy(SERIAL, "model")
         .agg(F.sum("row_count").alias("row_count"))
         .groupBy(SERIAL)
         .agg(most_frequent("model", "row_count").alias("model"))
     )
-    months = by_model.groupBy(SERIAL, "month").agg(
-        F.max(last_day_in("month", "seen_days")).alias("seen_until"),
-        F.min(first_day_in("month", "failed_days")).alias("failed_day"),
-        F.max("errors").alias("errors"),
+    periods = by_model.groupBy(SERIAL, "on_day").agg(
+        F.max("seen_until").alias("seen_until"),
+        F.min("failed_day").alias("failed_day"),
         F.max("hours").alias("hours"),
+        F.floor(F.try_divide(F.sum("degrees"), F.sum("temperatures") * _WARMTH_STEP_CELSIUS)).alias("warmth"),
+        sum(count_or_zero(F.max(f"{name}_high")) for name in SECTOR_COUNTERS).alias("errors"),
+        sum(count_or_zero(F.min(f"{name}_low")) for name in SECTOR_COUNTERS).alias("errors_before"),
     )
-    drive = Window.partitionBy(SERIAL)
-    years = F.least(F.floor(F.col("hours") / HOURS_PER_YEAR), F.lit(_OLDEST_YEARS)).cast("string")
-    return months.join(models, SERIAL).select(
+
+    drive, hours, rise = Window.partitionBy(SERIAL), F.col("hours"), F.col("errors") - F.col("errors_before")
+    years = F.least(F.floor(hours / HOURS_PER_YEAR), F.lit(_OLDEST_YEARS)).cast("string")
+    warnings = [F.col("errors") > 0, *(rise >= limit for limit in WARNING_RISES)]
+    states = periods.join(models, SERIAL).select(
         SERIAL,
         "model",
-        "seen_until",
+        "on_day",
+        (F.datediff("on_day", "seen_until") < RETIRED_AFTER_DAYS).alias("reporting"),
         F.max("seen_until").over(drive).alias("last_day"),
         F.min("failed_day").over(drive).alias("failed_day"),
         F.coalesce("model", F.lit("")).alias("make"),
-        F.when(F.col("hours").isNull(), "unknown").when(F.col("hours") < _INFANT_HOURS, "new").otherwise(years).alias("age"),
-        sum((F.col("errors") >= limit).cast("int") for limit in WARNING_THRESHOLDS).alias("warning_level"),
+        F.when(hours.isNull(), "unknown").when(hours < _INFANT_HOURS, "new").otherwise(years).alias("age"),
+        F.coalesce(F.col("warmth").cast("string"), F.lit("unknown")).alias("warmth"),
+        sum(warning.cast("int") for warning in warnings).alias("warning_level"),
     )
+    working = F.col("failed_day").isNull() | (F.col("failed_day") > F.col("on_day"))
+    return states.where(F.col("reporting") & working).drop("reporting")
 
 
 def _span_levels(span: Column) -> dict[str, Column]:
-    warning = F.col("warning_level").cast("string")
-    return {"warning": warning, "span": span.cast("string"), "warning_span": F.concat_ws("/", warning, span)}
+    warning, span = F.col("warning_level").cast("string"), span.cast("string")
+    return {"warning": warning, "span": span, "warning_span": F.concat_ws("/", warning, span)}
 
 
-def _hindsight(months: DataFrame, as_of: date) -> DataFrame:
-    """Days at risk, failures and retirements after each past month end, by state and span."""
-    month_end = F.last_day("seen_until")
+def _hindsight(states: DataFrame, as_of: date) -> DataFrame:
+    """The days at risk, failures and retirements that followed each state, by span."""
     failed = F.col("failed_day").isNotNull()
     retired = ~failed & (F.datediff(F.lit(as_of), "last_day") > RETIRED_AFTER_DAYS)
-    starts = months.where(
-        (F.datediff(month_end, "seen_until") < RETIRED_AFTER_DAYS) & (~failed | (F.col("failed_day") > month_end))
-    )
-    # A drive that was last seen just before the month end counted as in service, and leaves on the first day.
-    served = F.greatest(F.datediff(F.coalesce("failed_day", "last_day"), month_end), retired.cast("int"))
+    # A drive that was last seen just before ``on_day`` still counted as in service, and leaves a day later.
+    served = F.greatest(F.datediff(F.coalesce("failed_day", "last_day"), "on_day"), retired.cast("int"))
     spans = F.array(*(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end")) for start, end in SPANS))
-    followed = starts.select(
-        "make", "age", "warning_level", failed.alias("failed"), retired.alias("retired"), served.alias("served"),
-        F.posexplode(spans).alias("number", "days"),
-    ).where(F.col("served") > F.col("days.start"))
+    followed = states.withColumns({"failed": failed, "retired": retired, "served": served})
+    followed = followed.select("*", F.posexplode(spans).alias("number", "days"))
     ends_here = F.col("served") <= F.col("days.end")
-    return followed.withColumns(_span_levels(F.col("number"))).groupBy(*_PENALTIES).agg(
-        F.sum(F.least("served", "days.end") - F.col("days.start")).alias("days_observed"),
-        F.count_if(F.col("failed") & ends_here).alias("failures"),
-        F.count_if(F.col("retired") & ends_here).alias("retirements"),
+    return (
+        followed.where(F.col("served") > F.col("days.start"))
+        .withColumns(_span_levels(F.col("number")))
+        .groupBy(*_PENALTIES)
+        .agg(
+            F.sum(F.least("served", "days.end") - F.col("days.start")).alias("days_observed"),
+            F.count_if(F.col("failed") & ends_here).alias("failures"),
+            F.count_if(F.col("retired") & ends_here).alias("retirements"),
+        )
     )
 
 
@@ -144,17 +164,18 @@ def _with_hazards(drives: DataFrame, fit: RateFit) -> DataFrame:
     effects = storage.materialize(fit.effects)
     makes = effects.where(F.col("factor") == "make").select(F.col("level").alias("make"), "effect")
     # The other factors have a few dozen levels between them, fixed by the constants above.
-    others = effects.where(F.col("factor") != "make").collect()
-    lookup = F.create_map(*(F.lit(v) for row in others for v in (f"{row.factor} {row.level}", row.effect)))
-    lookup = lookup.cast("map<string, double>")
+    others = effects.where(F.col("factor") != "make").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "factor", "level"), "effect")))
+    )
+    described = drives.join(makes, "make", "left").withColumn("effect_of", others.scalar())
 
     def hazard(span: int) -> Column:
-        levels = {"age": F.col("age"), **_span_levels(F.lit(span))}
-        terms = [F.col("effect"), *(lookup[F.concat(F.lit(f"{name} "), level)] for name, level in levels.items())]
-        return F.exp(fit.intercept + sum(F.coalesce(term, F.lit(0.0)) for term in terms))
+        levels = {"age": F.col("age"), "warmth": F.col("warmth"), **_span_levels(F.lit(span))}
+        terms = [F.try_element_at("effect_of", F.concat(F.lit(f"{name} "), level)) for name, level in levels.items()]
+        return F.exp(fit.intercept + sum(F.zeroifnull(term) for term in ["effect", *terms]))
 
     hazards = (hazard(span).alias(f"hazard_{span}") for span in range(len(SPANS)))
-    return drives.join(makes, "make", "left").select(SERIAL, "model", "last_day", "warning_level", *hazards)
+    return described.select(SERIAL, "model", "warning_level", *hazards)
 
 
 def forecast_failures(raw: DataFrame, start: date, end: date) -> DataFrame:
@@ -179,7 +200,7 @@ def remaining_life(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     ``days_left_high``. Days count from ``as_of``, by default the latest day reported. Beyond half a year the
     figures extrapolate a constant hazard.
     """
-    as_of = as_of or usable_reports(raw).agg(F.max("day")).first()[0] or date.min
+    as_of = as_of or usable_reports(raw).agg(F.max("day")).first()[0] or date.today()
     outlook = fit_outlook(raw, as_of)
     quantiles = {"days_left_low": 0.1, "days_left": 0.5, "days_left_high": 0.9}
     return outlook.drives.select(

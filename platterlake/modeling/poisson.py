@@ -44,15 +44,11 @@ def fit_rates(cells: DataFrame, penalties: Mapping[str, float]) -> RateFit:
     """Maximize the Poisson likelihood minus, for every factor, half its penalty times its squared effects.
 
     ``cells`` has one row per combination of levels: a non-null text column for each factor in ``penalties``,
-    ``days_observed`` and ``failures``.
+    ``days_observed`` and ``failures``. It is read several times, so it should be materialized.
     """
-    cells = storage.materialize(cells)
     totals = [F.sum(name).alias(name) for name in ("days_observed", "failures")]
-    levels = storage.materialize(
-        cells.unpivot(["days_observed", "failures"], list(penalties), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(*totals)
-    )
+    by_factor = cells.unpivot(["days_observed", "failures"], list(penalties), "factor", "level")
+    levels = by_factor.groupBy("factor", "level").agg(*totals)
     factors = levels.groupBy("factor").agg(F.count("*").alias("levels"), *totals).collect()
     if not factors or not factors[0].failures:
         days = factors[0].days_observed if factors else 0
@@ -60,8 +56,10 @@ def fit_rates(cells: DataFrame, penalties: Mapping[str, float]) -> RateFit:
 
     widest, *others = sorted(factors, key=lambda row: (-row.levels, row.factor))
     if sum(row.levels for row in others) > MAX_SHARED_LEVELS:
-        raise InputError(f"Only one factor may have over {MAX_SHARED_LEVELS} levels: {[r[:2] for r in factors]}")
-    shared = levels.where(F.col("factor") != widest.factor).toArrow().sort_by([("factor", "ascending"), ("level", "ascending")])
+        sizes = {row.factor: row.levels for row in factors}
+        raise InputError(f"All factors but one must share at most {MAX_SHARED_LEVELS} levels, got {sizes}")
+    shared = levels.where(F.col("factor") != widest.factor).toArrow()
+    shared = shared.sort_by([("factor", "ascending"), ("level", "ascending")])
     keys = list(zip(shared["factor"].to_pylist(), shared["level"].to_pylist()))
     problem = _Problem(
         positions={key: position for position, key in enumerate(keys, start=1)},

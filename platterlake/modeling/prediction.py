@@ -1,4 +1,4 @@
-"""A reusable predictor of failure within 30 days, from one day's health readings."""
+"""A reusable predictor of failure within 30 days, from a drive's recent health readings."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -7,42 +7,56 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterlake.functions.sensors import HOURS_PER_YEAR, SECTOR_COUNTERS, count_or_zero, log_count, sector_errors
+from platterlake.functions.sensors import HOURS_PER_YEAR, SECTOR_COUNTERS, count_or_zero
+from platterlake.operators.calendar import day_window
 from platterlake.operators.drives import first_failures
 from platterlake.operators.reports import DRIVE_DAY, SERIAL, per_drive_day, usable_reports
 from platterlake.sources import storage
 
 HORIZON_DAYS = 30
+LOOKBACK_DAYS = 21
 
-# Training rounds every feature to a multiple of this, so that equal examples become one weighted row.
+# More of any of these is taken to mean more risk.
+FEATURES = ("sector_errors", "error_rise", "is_rising", "has_timeouts", "years_on", "is_new")
+
+# In training every feature is a multiple of this, so that equal examples become one weighted row.
 _RESOLUTION = 0.25
 _RIDGE = 1e-4
 _OLDEST_YEARS = 10.0
 
 
-def _features() -> dict[str, Column]:
-    """Aggregates over a drive-day. More of any of them is taken to mean more risk."""
-    hours = F.max("smart_9_raw")
-    return {
-        "all_sector_errors": log_count(F.max(sector_errors())),
-        **{name: log_count(F.max(name)) for name in SECTOR_COUNTERS},
-        "has_timeouts": F.signum(count_or_zero(F.max("smart_188_raw"))),
-        "years_on": F.least(count_or_zero(hours) / HOURS_PER_YEAR, F.lit(_OLDEST_YEARS)),
-        "is_new": (hours < HOURS_PER_YEAR / 12).eqNullSafe(True).cast("double"),
-    }
-
-
-def _examples(raw: DataFrame, first: date, last: date) -> DataFrame:
+def _examples(raw: DataFrame, first: date | None, last: date) -> DataFrame:
     """The drive-days of a period before the drive's first failure, with their features and ``label``."""
-    reports = usable_reports(raw.where(F.col("date").between(first.isoformat(), last.isoformat())))
-    days = per_drive_day(reports, *(value.alias(name) for name, value in _features().items()))
+    recent = raw.where(F.col("date") <= last.isoformat())
+    if first:
+        recent = recent.where(F.col("date") >= (first - timedelta(LOOKBACK_DAYS)).isoformat())
+    days = per_drive_day(
+        usable_reports(recent),
+        sum(count_or_zero(F.max(name)) for name in SECTOR_COUNTERS).alias("errors"),
+        F.max(F.coalesce(*SECTOR_COUNTERS).isNotNull()).alias("has_readings"),
+        F.signum(count_or_zero(F.max("smart_188_raw"))).alias("has_timeouts"),
+        F.max("smart_9_raw").alias("hours"),
+    )
+    lowest = F.min(F.when(F.col("has_readings"), F.col("errors"))).over(day_window(-LOOKBACK_DAYS, 0, [SERIAL]))
+    days = days.withColumn("rise", count_or_zero(F.col("errors") - lowest))
+    if first:
+        days = days.where(F.col("day") >= first)
+
     days_to_failure = F.datediff("failed_day", "day")
     days = days.join(storage.materialize(first_failures(raw)), SERIAL, "left")
-    label = (days_to_failure <= HORIZON_DAYS).eqNullSafe(True).cast("int")
-    return days.where(F.col("failed_day").isNull() | (days_to_failure > 0)).withColumn("label", label)
+    return days.where(F.col("failed_day").isNull() | (days_to_failure > 0)).select(
+        *DRIVE_DAY,
+        (days_to_failure <= HORIZON_DAYS).eqNullSafe(True).cast("int").alias("label"),
+        F.log1p("errors").alias("sector_errors"),
+        F.log1p("rise").alias("error_rise"),
+        F.signum("rise").alias("is_rising"),
+        "has_timeouts",
+        F.least(count_or_zero("hours") / HOURS_PER_YEAR, F.lit(_OLDEST_YEARS)).alias("years_on"),
+        (F.col("hours") < HOURS_PER_YEAR / 12).eqNullSafe(True).cast("double").alias("is_new"),
+    )
 
 
 def train(raw: DataFrame, before: date, model_path: str) -> None:
@@ -50,17 +64,17 @@ def train(raw: DataFrame, before: date, model_path: str) -> None:
 
     The last 30 days only supply outcomes, because their own outcomes are not known yet.
     """
-    spark, names = raw.sparkSession, list(_features())
-    examples = _examples(raw, date.min, before - timedelta(HORIZON_DAYS + 1))
-    coarse = [(F.round(F.col(name) / _RESOLUTION) * _RESOLUTION).alias(name) for name in names]
+    spark = raw.sparkSession
+    examples = _examples(raw, None, before - timedelta(HORIZON_DAYS + 1))
+    coarse = [(F.round(F.col(name) / _RESOLUTION) * _RESOLUTION).alias(name) for name in FEATURES]
     weighted = examples.groupBy(*coarse, "label").agg(F.count("*").alias("weight"))
     # A prior worth two examples, a clean drive that lasted and a worn one that did not, keeps the fit
     # defined for a fleet that has had no failure yet.
     prior = spark.range(2, numPartitions=1).select(
-        *(F.col("id").cast("double").alias(name) for name in names), F.col("id").alias("label"), F.lit(1).alias("weight")
+        *(F.col("id").cast("double").alias(name) for name in FEATURES), F.col("id").alias("label"), F.lit(1).alias("weight")
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=_RIDGE, lowerBoundsOnCoefficients=Matrices.dense(1, len(names), [0.0] * len(names))
+        weightCol="weight", regParam=_RIDGE, lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
     )
     with storage.scratch_folder(spark, "training") as scratch:
         training = storage.materialize(weighted.unionByName(prior), f"{scratch}/examples")
@@ -75,7 +89,7 @@ def score(raw: DataFrame, first: date, last: date, model_path: str) -> DataFrame
 
 
 def _vectorized(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.array(*_features())))
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
 def area_under_roc(scores: DataFrame) -> float | None:

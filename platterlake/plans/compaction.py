@@ -12,40 +12,49 @@ from platterlake.functions.text import is_failure, is_filled
 from platterlake.operators.summaries import MEASURES
 from platterlake.sources.tables import Table
 
-FILE_BYTES = 128 << 20
+LARGEST_FILE_BYTES = 128 << 20
+SMALLEST_FILE_BYTES = 8 << 20
+
+_RUN_ROWS_LOG2 = 14
 
 
 def compact_lake(
-    spark: SparkSession, path: str, partition_by: str = "source_archive", file_bytes: int = FILE_BYTES
+    spark: SparkSession, path: str, partition_by: str = "source_archive", file_bytes: int | None = None
 ) -> None:
     """Compact each partition folder whose files average under a quarter of ``file_bytes``.
 
+    By default files are as large as still gives every core one to write, within the two limits above.
     A partition's old files and their replacements are never readable together, and a run that was stopped
     is completed by the next. Nothing else may write to the lake until a run has completed.
     """
     lake = Table(spark, path, partition_by=partition_by)
     lake.finish()
-    fragmented = (F.col("file_count") > 1) & (F.col("bytes") < F.col("file_count") * (file_bytes // 4))
     # One row per partition folder, all of which Spark has just listed in this process anyway.
-    partitions = file_inventory(spark, path, partition_by).where(fragmented).collect()
-    if not partitions:
-        return
+    partitions = file_inventory(spark, path, partition_by).collect()
+    bytes_per_core = sum(row["bytes"] for row in partitions) // spark.sparkContext.defaultParallelism
+    file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
+    files_wanted = {
+        row[partition_by]: math.ceil(row["bytes"] / file_bytes)
+        for row in partitions
+        if row["file_count"] > 1 and row["bytes"] / row["file_count"] < file_bytes / 4
+    }
+    if files_wanted:
+        lake.rewrite(lambda rows: _regroup(rows, partition_by, files_wanted))
 
-    values = [row[partition_by] for row in partitions]
-    files = [math.ceil(row["bytes"] / file_bytes) for row in partitions]
-    first_files = [0, *accumulate(files)]
-    plan = pa.table({"value": pa.array(values, pa.string()), "files": files, "first_file": first_files[:-1]})
 
-    def regroup(rows: DataFrame) -> DataFrame:
-        # Every output file has a task of its own, and takes whole input files chosen by their name.
-        chosen = rows.where(F.col(partition_by).isin(values) | F.col(partition_by).isNull())
-        named_rows = chosen.select("*", F.xxhash64("_metadata.file_name").alias("_input_file")).alias("lake")
-        targets = spark.createDataFrame(plan).alias("plan")
-        planned = named_rows.join(targets, F.col(f"lake.{partition_by}").eqNullSafe(F.col("plan.value")))
-        output_file = F.col("plan.first_file") + F.pmod("_input_file", F.col("plan.files"))
-        return planned.repartitionById(first_files[-1], output_file.cast("int")).select("lake.*").drop("_input_file")
+def _regroup(rows: DataFrame, partition_by: str, files_wanted: dict[str | None, int]) -> DataFrame:
+    """Give every output file a task of its own, and deal each partition's rows out among its files."""
+    values, files = list(files_wanted), list(files_wanted.values())
+    *first_files, total = accumulate(files, initial=0)
+    plan = pa.table({"_value": pa.array(values, pa.string()), "_files": files, "_first_file": first_files})
 
-    lake.rewrite(regroup)
+    partition = named(partition_by)
+    # Runs of neighbouring rows stay together, which keeps them compressing well.
+    run = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _RUN_ROWS_LOG2))
+    chosen = rows.where(partition.isin(values) | partition.isNull()).withColumn("_run", run)
+    planned = chosen.join(rows.sparkSession.createDataFrame(plan), partition.eqNullSafe(F.col("_value")))
+    output_file = F.col("_first_file") + F.pmod("_run", "_files")
+    return planned.repartitionById(total, output_file.cast("int")).select(*map(named, rows.columns))
 
 
 def file_inventory(spark: SparkSession, path: str, partition_by: str = "source_archive") -> DataFrame:

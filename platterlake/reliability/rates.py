@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from platterlake.functions.columns import non_negative
 from platterlake.functions.rates import PERCENT_PER_YEAR, annualized_failure_rate, wilson_bounds
+from platterlake.functions.sensors import celsius
 from platterlake.operators.calendar import day_window
 from platterlake.operators.reports import SERIAL, exposure, per_drive_day, per_drive_month, usable_reports
 
 HALF_YEAR_HOURS = 4380
-# Readings outside this range, such as 0 and 255, are glitches of the sensor.
-PLAUSIBLE_CELSIUS = (1, 99)
 
 
 def model_rates(raw: DataFrame) -> DataFrame:
@@ -91,8 +90,7 @@ def temperature_rates(raw: DataFrame, days_back: int = 7, band_celsius: int = 5)
 
     The day itself is left out, since a drive that is failing may run hot for that very reason.
     """
-    celsius = F.when(F.col("smart_194_raw").between(*PLAUSIBLE_CELSIUS), F.col("smart_194_raw"))
-    days = per_drive_day(usable_reports(raw), F.max(celsius).alias("celsius"))
+    days = per_drive_day(usable_reports(raw), F.max(celsius()).alias("celsius"))
     warmth = F.avg("celsius").over(day_window(-days_back, -1, within=[SERIAL]))
     bands = (
         days.withColumn("band_celsius", (F.floor(warmth / band_celsius) * band_celsius).cast("int"))

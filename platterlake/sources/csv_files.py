@@ -23,7 +23,11 @@ REPORT_COLUMNS = ("date", "serial_number", "model", "failure")
 MAX_COLUMNS = 20_480
 
 # Small row groups let the blocks of one large file be scanned by many tasks.
-_BLOCK_ROW_GROUP_BYTES = 8 << 20
+_BLOCK_FILE_OPTIONS = {
+    "parquet.block.size": 2 << 20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 16,
+}
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class CsvDelivery:
     def stored_in(self, folder: str) -> "CsvDelivery":
         """Read the sources once, into a scratch folder. Later steps then all see the same content."""
         path = f"{folder}/blocks"
-        self.blocks.write.option("parquet.block.size", _BLOCK_ROW_GROUP_BYTES).parquet(path)
+        self.blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(path)
         return CsvDelivery(self.blocks.sparkSession.read.schema(self.blocks.schema).parquet(path), self.origin)
 
     def names(self) -> list[str]:
