@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,30 @@ from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.summary_update import merge_delivery
 from platterlake.session import build_session
 from platterlake.sources import storage
-from platterlake.sources.csv_folders import read_csv
+from platterlake.sources.csv_folders import read_dataset
 from platterlake.sources.database import Database
 from platterlake.sources.files import list_files
 from platterlake.sources.layouts import SUMMARIES
 from platterlake.sources.warehouse import Warehouse
+from platterlake.streaming.alerts import ErrorAlerts, VaultAlerts
+from platterlake.streaming.drives import DriveStatus, SilentDrives
+from platterlake.streaming.ingest import FileIngest, ReportDedupe
+from platterlake.streaming.summaries import CorrectedDailySummary, LiveDailySummary
+from platterlake.streaming.tickets import FailureSwaps
 
 _QUERY_PACKAGES = ("plans", "quality", "fleet", "reliability", "modeling")
 _TABLES = {layout.name: layout for layout in SUMMARIES}
+_STREAM_JOBS = {
+    "file_ingest": FileIngest,
+    "dedupe": ReportDedupe,
+    "daily_summary": LiveDailySummary,
+    "corrected_summary": CorrectedDailySummary,
+    "drive_status": DriveStatus,
+    "silent_drives": SilentDrives,
+    "error_alerts": ErrorAlerts,
+    "vault_alerts": VaultAlerts,
+    "failure_swaps": FailureSwaps,
+}
 _ROWS_SHOWN = 40
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -96,7 +112,7 @@ def _refresh_from_archives(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _add_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a CSV dataset of new rows to the published daily table, once."""
-    changes = merge_delivery(_warehouse(spark, args), read_csv(spark, args.source), args.delivery_id)
+    changes = merge_delivery(_warehouse(spark, args), read_dataset(spark, args.source), args.delivery_id)
     return changes.where(changes.change != "unchanged").orderBy("date")
 
 
@@ -120,6 +136,12 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return None
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the Parquet files that land in a data folder. Running it again resumes it."""
+    storage.require_apart(spark, args.data_dir, args.job_folder)
+    _STREAM_JOBS[args.job](spark, args.job_folder, args.every).follow(args.data_dir).awaitTermination()
+
+
 _ARGUMENTS = {
     "source": {"help": "the file or folder to read"},
     "target": {"help": "the folder to replace"},
@@ -128,7 +150,9 @@ _ARGUMENTS = {
     "table": {"choices": list(_TABLES)},
     "url": {"help": "the JDBC URL"},
     "delivery_id": {"help": "a name that this delivery alone has"},
-    "name": {"metavar": "name", "help": "one of the queries listed below"},
+    "name": {"choices": list(reports()), "metavar": "name", "help": "one of the queries listed below"},
+    "job": {"choices": list(_STREAM_JOBS), "metavar": "job", "help": "one of the jobs listed below"},
+    "job_folder": {"help": "the folder of the job's tables and checkpoint"},
     "data_dir": {"help": "the folder of the stored tables"},
     "--years": {"type": int, "nargs": "+", "required": True},
     "--quarters": {"type": int, "nargs": "+", "choices": [1, 2, 3, 4], "default": [1, 2, 3, 4]},
@@ -139,6 +163,7 @@ _ARGUMENTS = {
     "--text-type": {"default": Database.text_type, "help": "the database's type for text"},
     "--partition-by": {"default": "source_archive"},
     "--output": {"help": "a Parquet folder to replace with the result"},
+    "--every": {"help": "the interval of batches, such as '10 minutes' (default: catch up and stop)"},
 }
 _COMMANDS = {
     "merge-archives": (_merge_archives, "source target --years --quarters --files"),
@@ -157,23 +182,29 @@ _COMMANDS = {
     "json": (_json, "table warehouse --database"),
     "compact": (_compact, "lake --partition-by"),
     "report": (_report, "name data_dir --output"),
+    "follow": (_follow, "job data_dir job_folder --every"),
 }
+_LISTED = {"report": reports(), "follow": _STREAM_JOBS}
+
+
+def _listing(choices: Mapping[str, object]) -> str:
+    return "\n".join(f"{name:28}{choice.__doc__.splitlines()[0]}" for name, choice in choices.items())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platterlake", description="Spark jobs over a drive fleet's daily reports.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    queries = reports()
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_listing(_LISTED.get(name, {})),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)
         for argument in arguments.split():
-            choices = {"choices": list(queries)} if argument == "name" else {}
-            command.add_argument(argument, **_ARGUMENTS[argument], **choices)
-        if run is _report:
-            command.epilog = "\n".join(f"{query:28}{function.__doc__}" for query, function in queries.items())
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

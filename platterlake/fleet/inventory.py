@@ -25,7 +25,9 @@ def drive_register(raw: DataFrame) -> DataFrame:
     A drive is ``failed``, ``retired`` if it has been silent for over a week, or ``active``.
     """
     reports = usable_reports(raw)
-    months = per_drive_month(reports, F.count("*").alias("row_count"), F.max("smart_9_raw").alias("hours"), by=("model",))
+    months = per_drive_month(
+        reports, F.count("*").alias("row_count"), F.max("smart_9_raw").alias("hours"), by=("model",)
+    )
     # The usual model needs totals by model and the days need totals by month, so each row feeds both.
     totals = months.groupingSets([[SERIAL, "model"], [SERIAL, "month"]], SERIAL, "model", "month").agg(
         F.sum("row_count").alias("row_count"),
@@ -89,5 +91,5 @@ def placement_history(raw: DataFrame) -> DataFrame:
         .groupBy(SERIAL, "valid_from", "place.pod_id", "place.pod_slot_num")
         .agg(F.max("day").alias("last_day"), F.count("*").alias("days_seen"))
     )
-    valid_to = F.lead("valid_from").over(drive_history("valid_from"))
-    return stays.select(SERIAL, "valid_from", valid_to.alias("valid_to"), "last_day", "pod_id", "pod_slot_num", "days_seen")
+    valid_to = F.lead("valid_from").over(drive_history("valid_from")).alias("valid_to")
+    return stays.select(SERIAL, "valid_from", valid_to, "last_day", "pod_id", "pod_slot_num", "days_seen")

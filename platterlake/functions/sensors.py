@@ -12,6 +12,8 @@ SECTOR_COUNTERS = ("smart_5_raw", "smart_187_raw", "smart_197_raw", "smart_198_r
 # Power-on hours, power cycles and blocks written: totals that should only ever rise.
 RUNNING_TOTALS = ("smart_9_raw", "smart_12_raw", "smart_241_raw")
 HOURS_PER_YEAR = 8760
+# Errors count as still rising if they rose within this many days, the current one included.
+RISING_DAYS = 7
 # Temperatures outside this range, such as 0 and 255, are glitches of the sensor.
 PLAUSIBLE_CELSIUS = (1, 99)
 

@@ -5,6 +5,8 @@ reading here checks the shape of the text first, gives null or false for anythin
 Columns that are already typed are accepted too.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def blank_to_null(value: ColumnOrName) -> Column:
     return F.when(_text(value) != "", column(value))
 
 
+def tidy_serial(value: ColumnOrName = "serial_number") -> Column:
+    """A serial number as it is printed on the drive: without outer spaces, and with ASCII letters in upper case."""
+    return F.translate(F.trim(_text(value)), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def has_date_shape(value: ColumnOrName) -> Column:
     """Whether the text looks like ``yyyy-MM-dd``. It may still name no day, as ``2019-02-30`` does."""
     return _text(value).rlike(_DATE)

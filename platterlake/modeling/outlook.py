@@ -3,7 +3,8 @@
 Both rest on one hazard model that learns by hindsight. Every 30 days back from the present it notes the
 state of each drive in service, and follows that drive for half a year. The daily chance of failure is fitted
 as a product of the drive's model, its age, its temperature, its warning level and how far ahead one
-looks, because a warning says much about the next weeks and little about next year.
+looks, because a warning says much about the next weeks and little about next year. For those next weeks a
+drive whose errors are rising is rated by its warning alone: once decay has begun, it runs its course.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterlake.functions.columns import most_frequent, non_negative
-from platterlake.functions.sensors import HOURS_PER_YEAR, SECTOR_COUNTERS, celsius, count_or_zero
+from platterlake.functions.sensors import HOURS_PER_YEAR, RISING_DAYS, SECTOR_COUNTERS, celsius, count_or_zero
 from platterlake.modeling.poisson import RateFit, fit_rates
 from platterlake.operators.drives import RETIRED_AFTER_DAYS, first_failures
 from platterlake.operators.reports import SERIAL, first_failed_day, usable_reports
@@ -23,13 +24,16 @@ from platterlake.sources import storage
 PERIOD_DAYS = 30
 # The hazard is constant within each of these spans of days ahead. The last one is assumed to go on for ever.
 SPANS = ((0, 15), (15, 45), (45, 91), (91, 182))
-# Errors that stay put are nearly harmless, so the warning level goes by their rise within a period. It is 0
-# without errors, 1 with any, and one more for each of these rises that is reached.
+# Errors that have stopped rising are nearly harmless, so the warning level goes by their rise in the last week.
+# It is 0 without errors, 1 with any, and one more for each of these rises that is reached.
 WARNING_RISES = (1, 4, 16, 48)
 
 # Models get the strongest pull towards the mean, since there are many and each failure is seen from
 # several periods.
 _PENALTIES = {"make": 20.0, "age": 5.0, "warmth": 20.0, "warning": 0.5, "span": 0.5, "warning_span": 2.0}
+_TRAITS = ("make", "age", "warmth")
+_FIRST_RISING_LEVEL = 2
+_DECAY_SPANS = 2
 _INFANT_HOURS = HOURS_PER_YEAR // 4
 _OLDEST_YEARS = 10
 _WARMTH_STEP_CELSIUS = 5
@@ -83,9 +87,11 @@ def fit_outlook(raw: DataFrame, as_of: date) -> Outlook:
 
 def _states(reports: DataFrame, as_of: date) -> DataFrame:
     """The state of each drive ``on_day``, for the last day of every period that it ended in service."""
-    on_day = F.date_add("day", F.datediff(F.lit(as_of), "day") % PERIOD_DAYS).alias("on_day")
-    highs = [F.max(name).alias(f"{name}_high") for name in SECTOR_COUNTERS]
-    lows = [F.min(name).alias(f"{name}_low") for name in SECTOR_COUNTERS]
+    days_left = F.datediff(F.lit(as_of), "day") % PERIOD_DAYS
+    on_day = F.date_add("day", days_left).alias("on_day")
+    last_week = {name: F.when(days_left < RISING_DAYS, F.col(name)) for name in SECTOR_COUNTERS}
+    highs = [F.max(reading).alias(f"{name}_high") for name, reading in last_week.items()]
+    lows = [F.min(reading).alias(f"{name}_low") for name, reading in last_week.items()]
     by_model = storage.materialize(
         reports.groupBy(SERIAL, "model", on_day).agg(
             F.count("*").alias("row_count"),
@@ -123,7 +129,7 @@ def _states(reports: DataFrame, as_of: date) -> DataFrame:
         (F.datediff("on_day", "seen_until") < RETIRED_AFTER_DAYS).alias("reporting"),
         F.max("seen_until").over(drive).alias("last_day"),
         F.min("failed_day").over(drive).alias("failed_day"),
-        F.coalesce("model", F.lit("")).alias("make"),
+        F.concat_ws(" ", F.lit("model"), "model").alias("make"),
         F.when(hours.isNull(), "unknown").when(hours < _INFANT_HOURS, "new").otherwise(years).alias("age"),
         F.coalesce(F.col("warmth").cast("string"), F.lit("unknown")).alias("warmth"),
         sum(warning.cast("int") for warning in warnings).alias("warning_level"),
@@ -132,9 +138,15 @@ def _states(reports: DataFrame, as_of: date) -> DataFrame:
     return states.where(F.col("reporting") & working).drop("reporting")
 
 
+def _decaying(span: Column) -> Column:
+    return (F.col("warning_level") >= _FIRST_RISING_LEVEL) & (span < _DECAY_SPANS)
+
+
 def _span_levels(span: Column) -> dict[str, Column]:
+    """The level of every factor for a drive's state and one span. A decaying drive's traits share the level ''."""
+    traits = {name: F.when(_decaying(span), "").otherwise(F.col(name)) for name in _TRAITS}
     warning, span = F.col("warning_level").cast("string"), span.cast("string")
-    return {"warning": warning, "span": span, "warning_span": F.concat_ws("/", warning, span)}
+    return {**traits, "warning": warning, "span": span, "warning_span": F.concat_ws("/", warning, span)}
 
 
 def _hindsight(states: DataFrame, as_of: date) -> DataFrame:
@@ -162,17 +174,19 @@ def _hindsight(states: DataFrame, as_of: date) -> DataFrame:
 def _with_hazards(drives: DataFrame, fit: RateFit) -> DataFrame:
     """Add the hazard of every span. A level that the past never had has no effect."""
     effects = storage.materialize(fit.effects)
-    makes = effects.where(F.col("factor") == "make").select(F.col("level").alias("make"), "effect")
-    # The other factors have a few dozen levels between them, fixed by the constants above.
-    others = effects.where(F.col("factor") != "make").agg(
+    is_model = (F.col("factor") == "make") & (F.col("level") != "")
+    makes = effects.where(is_model).select(F.col("level").alias("make"), "effect")
+    # The other levels are a few dozen, fixed by the constants above.
+    others = effects.where(~is_model).agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "factor", "level"), "effect")))
     )
     described = drives.join(makes, "make", "left").withColumn("effect_of", others.scalar())
 
     def hazard(span: int) -> Column:
-        levels = {"age": F.col("age"), "warmth": F.col("warmth"), **_span_levels(F.lit(span))}
+        levels = _span_levels(F.lit(span))
         terms = [F.try_element_at("effect_of", F.concat(F.lit(f"{name} "), level)) for name, level in levels.items()]
-        return F.exp(fit.intercept + sum(F.zeroifnull(term) for term in ["effect", *terms]))
+        of_model = F.when(~_decaying(F.lit(span)), F.col("effect"))
+        return F.exp(fit.intercept + sum(map(F.zeroifnull, [of_model, *terms])))
 
     hazards = (hazard(span).alias(f"hazard_{span}") for span in range(len(SPANS)))
     return described.select(SERIAL, "model", "warning_level", *hazards)

@@ -10,14 +10,13 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterlake.functions.sensors import HOURS_PER_YEAR, SECTOR_COUNTERS, count_or_zero
+from platterlake.functions.sensors import HOURS_PER_YEAR, RISING_DAYS, SECTOR_COUNTERS, count_or_zero
 from platterlake.operators.calendar import day_window
 from platterlake.operators.drives import first_failures
 from platterlake.operators.reports import DRIVE_DAY, SERIAL, per_drive_day, usable_reports
 from platterlake.sources import storage
 
 HORIZON_DAYS = 30
-LOOKBACK_DAYS = 21
 
 # More of any of these is taken to mean more risk.
 FEATURES = ("sector_errors", "error_rise", "is_rising", "has_timeouts", "years_on", "is_new")
@@ -32,7 +31,7 @@ def _examples(raw: DataFrame, first: date | None, last: date) -> DataFrame:
     """The drive-days of a period before the drive's first failure, with their features and ``label``."""
     recent = raw.where(F.col("date") <= last.isoformat())
     if first:
-        recent = recent.where(F.col("date") >= (first - timedelta(LOOKBACK_DAYS)).isoformat())
+        recent = recent.where(F.col("date") >= (first - timedelta(RISING_DAYS)).isoformat())
     days = per_drive_day(
         usable_reports(recent),
         sum(count_or_zero(F.max(name)) for name in SECTOR_COUNTERS).alias("errors"),
@@ -40,7 +39,7 @@ def _examples(raw: DataFrame, first: date | None, last: date) -> DataFrame:
         F.signum(count_or_zero(F.max("smart_188_raw"))).alias("has_timeouts"),
         F.max("smart_9_raw").alias("hours"),
     )
-    lowest = F.min(F.when(F.col("has_readings"), F.col("errors"))).over(day_window(-LOOKBACK_DAYS, 0, [SERIAL]))
+    lowest = F.min(F.when(F.col("has_readings"), F.col("errors"))).over(day_window(1 - RISING_DAYS, 0, [SERIAL]))
     days = days.withColumn("rise", count_or_zero(F.col("errors") - lowest))
     if first:
         days = days.where(F.col("day") >= first)
@@ -71,11 +70,12 @@ def train(raw: DataFrame, before: date, model_path: str) -> None:
     # A prior worth two examples, a clean drive that lasted and a worn one that did not, keeps the fit
     # defined for a fleet that has had no failure yet.
     prior = spark.range(2, numPartitions=1).select(
-        *(F.col("id").cast("double").alias(name) for name in FEATURES), F.col("id").alias("label"), F.lit(1).alias("weight")
-    )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_RIDGE, lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+        *(F.col("id").cast("double").alias(name) for name in FEATURES),
+        F.col("id").alias("label"),
+        F.lit(1).alias("weight"),
     )
+    never_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, lowerBoundsOnCoefficients=never_negative)
     with storage.scratch_folder(spark, "training") as scratch:
         training = storage.materialize(weighted.unionByName(prior), f"{scratch}/examples")
         model = regression.fit(_vectorized(training))
@@ -113,7 +113,9 @@ def backtest(raw: DataFrame, first: date, last: date, folder: str) -> Backtest:
     scores = storage.materialize(score(raw, first, last, f"{folder}/model"), f"{folder}/scores")
     area = area_under_roc(scores)
     evaluation = raw.sparkSession.range(1, numPartitions=1).select(
-        F.lit(first).alias("first_day"), F.lit(last).alias("last_day"), F.lit(area).cast("double").alias("area_under_roc")
+        F.lit(first).alias("first_day"),
+        F.lit(last).alias("last_day"),
+        F.lit(area).cast("double").alias("area_under_roc"),
     )
     evaluation.write.mode("overwrite").json(f"{folder}/evaluation")
     return Backtest(scores, area)

@@ -1,10 +1,10 @@
-"""Which corrections count, and which of several corrections of one drive-day wins."""
+"""Which corrections count, which of several corrections of one drive-day wins, and what it changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterlake.functions.text import is_filled, real_date
-from platterlake.operators.reports import SERIAL, usable_reports
+from platterlake.operators.reports import DRIVE_DAY, SERIAL, usable_reports
 
 UPSERT, DELETE = "upsert", "delete"
 # Compared in this order, the greatest wins.
@@ -29,3 +29,26 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
 def winner(*values: str) -> Column:
     """Aggregate: the struct ``winner``, with the precedence and these values of the latest correction."""
     return F.max(F.struct(*PRECEDENCE, *values)).alias("winner")
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The correction in force for each drive-day that has one: its precedence, ``change_kind`` and ``failed``."""
+    latest = valid_corrections(corrections).groupBy(*DRIVE_DAY).agg(winner("change_kind", "failed"))
+    return latest.select(*DRIVE_DAY, "winner.*")
+
+
+def correction_effects(winners: DataFrame, drive_days: DataFrame) -> DataFrame:
+    """Each winner with what it adds to its day's ``drives`` and ``failures``: 1, 0 or -1.
+
+    ``drive_days`` has one row per uncorrected drive and day. The semi join comes first because, unlike the
+    outer join, it leaves Spark free to broadcast the winners when they are few.
+    """
+    corrected = drive_days.join(winners, list(DRIVE_DAY), "left_semi")
+    before = corrected.select(*DRIVE_DAY, F.col("failed").alias("had_failed"))
+    stays, existed = F.col("change_kind") == UPSERT, F.col("had_failed").isNotNull()
+    return before.join(winners, list(DRIVE_DAY), "right").withColumns(
+        {
+            "drives": stays.cast("int") - existed.cast("int"),
+            "failures": (stays & F.col("failed")).cast("int") - (existed & F.col("had_failed")).cast("int"),
+        }
+    )

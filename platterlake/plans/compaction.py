@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterlake.errors import MissingInputError
 from platterlake.functions.columns import named
 from platterlake.functions.text import is_failure, is_filled
 from platterlake.operators.summaries import MEASURES
@@ -29,6 +30,8 @@ def compact_lake(
     """
     lake = Table(spark, path, partition_by=partition_by)
     lake.finish()
+    if not lake.exists():
+        raise MissingInputError(f"There is no lake at {path}")
     # One row per partition folder, all of which Spark has just listed in this process anyway.
     partitions = file_inventory(spark, path, partition_by).collect()
     bytes_per_core = sum(row["bytes"] for row in partitions) // spark.sparkContext.defaultParallelism

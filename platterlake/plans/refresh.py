@@ -15,7 +15,7 @@ from platterlake.operators import summaries
 from platterlake.plans.retry import retry_once
 from platterlake.sources import archives, layouts, storage
 from platterlake.sources.csv_files import REPORT_COLUMNS, read_summary_folder
-from platterlake.sources.csv_folders import read_csv, write_csv
+from platterlake.sources.csv_folders import read_csv, read_dataset, write_csv
 from platterlake.sources.database import Database
 from platterlake.sources.files import list_files
 from platterlake.sources.layouts import Layout
@@ -33,7 +33,7 @@ _ROLL_UPS = {
 
 def _read_rows(spark: SparkSession, source: str, needed: Sequence[str], *targets: str) -> DataFrame:
     storage.require_apart(spark, source, *targets)
-    rows = read_csv(spark, source)
+    rows = read_dataset(spark, source)
     if absent := [name for name in needed if name not in rows.columns]:
         raise SchemaError(f"{source} lacks the columns {absent}")
     return rows

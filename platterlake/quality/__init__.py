@@ -1 +1 @@
-"""Audits of what was delivered: files, timing, coverage, names and counters."""
+"""Audits of what was delivered: files, timing, coverage, names, counters, tickets and corrections."""

@@ -99,8 +99,8 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     """
     text = F.replace(F.decode("content", "ISO-8859-1"), F.lit("\r\n"), F.lit("\n"))
     has_two_lines = F.btrim(text, F.lit("\n")).contains("\n")
-    with_records = data_files(files).where(has_two_lines)
-    digests = storage.materialize(with_records.select("path", "landed_at", "size", F.sha2("content", 256).alias("digest")))
+    with_records = data_files(files).where(has_two_lines).withColumn("digest", F.sha2("content", 256))
+    digests = storage.materialize(with_records.drop("content"))
 
     originals = digests.groupBy("digest").agg(
         F.min(F.struct("landed_at", "path"))["path"].alias("original_path"),

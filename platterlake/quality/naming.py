@@ -1,11 +1,14 @@
-"""How models are named: trying out brand rules, and finding the models that the built-in rules miss."""
+"""How models and drives are named: brand rules, the models that they miss, and misspelled serial numbers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterlake.functions.brands import OTHER_BRAND, brand, likely_brand
-from platterlake.functions.text import blank_to_null
+from platterlake.functions.columns import most_frequent
+from platterlake.functions.text import blank_to_null, is_filled, tidy_serial
+from platterlake.operators.reports import SERIAL
 from platterlake.operators.summaries import MEASURES, measures
+from platterlake.sources import storage
 
 
 def classify_models(raw: DataFrame, rules: DataFrame) -> DataFrame:
@@ -36,8 +39,22 @@ def classify_models(raw: DataFrame, rules: DataFrame) -> DataFrame:
 def unbranded_models(raw: DataFrame) -> DataFrame:
     """The models that fall to ``Others``, with the brand they would get if spaces and case were ignored."""
     others = raw.where(brand() == OTHER_BRAND)
-    per_drive = others.groupBy("model", blank_to_null("serial_number").alias("drive")).agg(*measures())
+    per_drive = others.groupBy("model", blank_to_null(SERIAL).alias("drive")).agg(*measures())
     per_model = per_drive.groupBy("model").agg(
         F.count("drive").alias("drives"), *(F.sum(name).alias(name) for name in MEASURES)
     )
     return per_model.select("model", likely_brand().alias("likely_brand"), "drives", *MEASURES)
+
+
+def serial_spellings(raw: DataFrame) -> DataFrame:
+    """Serial numbers that differ from a more frequent one only in case or padding, and the rows that they hold.
+
+    Every other report compares serial numbers exactly, so each of these counts as one drive too many.
+    """
+    spellings = raw.where(is_filled(SERIAL)).groupBy(SERIAL).agg(*measures())
+    spellings = storage.materialize(spellings.withColumn("drive", tidy_serial()))
+    drives = spellings.groupBy("drive").agg(
+        most_frequent(SERIAL, "drive_count").alias("usual_serial"), F.count("*").alias("spellings")
+    )
+    variants = spellings.join(drives.where(F.col("spellings") > 1), "drive")
+    return variants.where(F.col(SERIAL) != F.col("usual_serial")).select(SERIAL, "usual_serial", *MEASURES)

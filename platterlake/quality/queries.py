@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.quality import consistency, coverage, deliveries, naming
+from platterlake.quality import consistency, coverage, deliveries, naming, restatements, tickets
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import stored_archives, stored_files
 from platterlake.sources.storage import session_folder
@@ -62,6 +62,11 @@ def unbranded_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.unbranded_models(read_reports(spark, data_dir))
 
 
+def serial_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serial numbers whose case or padding makes one drive count as several."""
+    return naming.serial_spellings(read_reports(spark, data_dir))
+
+
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial numbers reported with more than one model or capacity."""
     return consistency.identity_conflicts(read_reports(spark, data_dir))
@@ -75,3 +80,19 @@ def reports_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a drive's running totals went backwards."""
     return consistency.counter_regressions(read_reports(spark, data_dir))
+
+
+def swap_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service tickets that are incomplete, repeated, or contradicted by the drives' own reports."""
+    return tickets.doubtful_tickets(read_reports(spark, data_dir), read_table(spark, data_dir, "drive_swaps"))
+
+
+def unticketed_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots whose drive changed without a service ticket."""
+    return tickets.unticketed_swaps(read_reports(spark, data_dir), read_table(spark, data_dir, "drive_swaps"))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drive-days and failures that the late corrections add to or withdraw from each month."""
+    corrections = read_table(spark, data_dir, "drive_corrections")
+    return restatements.correction_impact(read_reports(spark, data_dir), corrections)

@@ -46,6 +46,7 @@ def _with_burst(failures: DataFrame, place: str, days: int) -> DataFrame:
     key = f"{place}_id"
     history = Window.partitionBy(key).orderBy("day")
     continues = F.datediff("day", F.lag("day").over(history)) <= days
-    starts = failures.select(key, "day").dropna().distinct().withColumn("start", F.when(~continues.eqNullSafe(True), F.col("day")))
+    failure_days = failures.select(key, "day").dropna().distinct()
+    starts = failure_days.withColumn("start", F.when(~continues.eqNullSafe(True), F.col("day")))
     name = F.concat_ws(" ", F.lit(place), key, F.max("start").over(history))
     return failures.join(starts.select(key, "day", name.alias(f"{place}_burst")), [key, "day"], "left")

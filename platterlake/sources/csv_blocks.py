@@ -70,7 +70,8 @@ def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pc.unique(blocks["header"].flatten()).to_pylist()
         for name, values in zip(names, _bind(blocks, (), names)):
             distinct, counts = pc.value_counts(pa.concat_arrays([values, pa.nulls(1, pa.string())])).flatten()
-            yield pa.record_batch({"column_name": pa.repeat(name, len(counts)), "value": distinct, "occurrences": counts})
+            column_name = pa.repeat(name, len(counts))
+            yield pa.record_batch({"column_name": column_name, "value": distinct, "occurrences": counts})
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -140,7 +140,9 @@ class Table:
         if schema is None:
             found = self.spark.read.option("mergeSchema", True).parquet(path).schema
             # Left to itself Spark would read the partition 007 as 7, and write it back to another folder.
-            schema = StructType([StructField(c.name, StringType()) if c.name == self.partition_by else c for c in found])
+            schema = StructType(
+                [StructField(c.name, StringType()) if c.name == self.partition_by else c for c in found]
+            )
         return self.spark.read.schema(schema).parquet(path)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:

@@ -114,7 +114,8 @@ def _new_highs(readings: DataFrame, highs: DataFrame) -> DataFrame:
     # The running maximum is taken within each day and over the days, so no task sorts all of a drive's rows.
     earlier = (Window.unboundedPreceding, -1)
     daily_highs = deliveries.groupBy(SERIAL, "day").agg(F.max("reading").alias("reading"))
-    before_day = daily_highs.select(SERIAL, "day", F.max("reading").over(drive_history().rowsBetween(*earlier)).alias("earlier_days"))
+    earlier_days = F.max("reading").over(drive_history().rowsBetween(*earlier))
+    before_day = daily_highs.select(SERIAL, "day", earlier_days.alias("earlier_days"))
     same_day = Window.partitionBy(SERIAL, "day").orderBy("received_at").rowsBetween(*earlier)
     previous_high = F.greatest("high", "earlier_days", F.max("reading").over(same_day))
     ordered = deliveries.join(before_day, [SERIAL, "day"]).select(

@@ -25,6 +25,9 @@ class FileIngest(StreamJob):
         """Follow a stream with the columns of the table of unpacked files."""
         return self._start(stored_files(landed_files), self._store)
 
+    def follow(self, data_dir: str) -> StreamingQuery:
+        return self.start(self._landing(data_dir, "extracted_files"))
+
     def _store(self, files: DataFrame, batch_id: int) -> None:
         with storage.scratch_folder(self.spark, "landed") as scratch:
             records = csv_files.read_files(files).stored_in(scratch).records(reserved=["batch_id"])

@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platterlake.operators.reports import SERIAL
 from platterlake.sources import storage
+from platterlake.sources.datasets import stream_table, table_path
+
+Store = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A job whose tables and checkpoint lie together below ``path``. Starting it again resumes it.
 
     It runs a batch ``every`` interval, such as ``10 minutes``. Without one it takes what has arrived and
@@ -24,7 +28,18 @@ class StreamJob:
     path: str
     every: str | None = None
 
-    def _start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    @abstractmethod
+    def start(self, *inputs) -> StreamingQuery:
+        """Start on the given streams."""
+
+    def follow(self, data_dir: str) -> StreamingQuery:
+        """Start on the Parquet files that land in the table folders of a data folder."""
+        return self.start(self._landing(data_dir, "drive_days"))
+
+    def _landing(self, data_dir: str, table: str) -> DataFrame:
+        return stream_table(self.spark, table_path(data_dir, table), table)
+
+    def _start(self, stream: DataFrame, store: Store, mode: str = "append") -> StreamingQuery:
         """Hand each batch to ``store``. Spark replays a batch that was cut short, so it must be repeatable."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platterlake.functions.periods import month_of
 from platterlake.functions.text import real_date
-from platterlake.operators.corrections import UPSERT, valid_corrections, winner
+from platterlake.operators.corrections import correction_effects, winner, winning_corrections
 from platterlake.operators.reports import DRIVE_DAY, per_drive_day, usable_reports
 from platterlake.operators.summaries import measures
 from platterlake.sources import storage
+from platterlake.sources.datasets import read_reports
 from platterlake.sources.layouts import DAILY_SUMMARY
 from platterlake.sources.tables import BatchTable, Table, months_near
 from platterlake.sources.warehouse import Warehouse
@@ -34,6 +35,10 @@ class LiveDailySummary(StreamJob):
 
         return self._start(raw.groupBy(real_date("date").alias("date")).agg(*measures()), store, "update")
 
+    def follow(self, data_dir: str) -> StreamingQuery:
+        """Follow a data folder, with the job's own folder as the warehouse."""
+        return self.start(self._landing(data_dir, "drive_days"), Warehouse(self.spark, self.path))
+
 
 class CorrectedDailySummary(StreamJob):
     """Distinct drives and failures per day of fixed reports, under a stream of corrections.
@@ -63,36 +68,27 @@ class CorrectedDailySummary(StreamJob):
             self._base_counts.replace(self._base.read().groupBy("day").agg(*counts))
             self._summary.replace(self._base_counts.read())
             storage.write_marker(self.spark, prepared)
-        return self._start(valid_corrections(corrections), self._store)
+        return self._start(corrections, self._store)
+
+    def follow(self, data_dir: str) -> StreamingQuery:
+        return self.start(read_reports(self.spark, data_dir), self._landing(data_dir, "drive_corrections"))
 
     def _store(self, corrections: DataFrame, batch_id: int) -> None:
         log = BatchTable(self.spark, f"{self.path}/effects", _EFFECTS, by_month=True)
-        latest = corrections.groupBy(*DRIVE_DAY).agg(winner("change_kind", "failed")).select(*DRIVE_DAY, "winner.*")
-        with self._computed(latest) as winners:
+        with self._computed(winning_corrections(corrections)) as winners:
             months = months_near(winners)
-            log.append(batch_id, self._effects(winners, months))
+            log.append(batch_id, correction_effects(winners, self._base.read().where(F.col("month").isin(months))))
 
             days = winners.select("day").distinct()
             logged = log.read(months=months).join(days, "day", "left_semi")
-            in_force = logged.groupBy(*DRIVE_DAY).agg(winner("drives", "failures")).select("day", "winner.drives", "winner.failures")
-            parts = self._base_counts.read().join(days, "day", "left_semi").unionByName(in_force)
+            in_force = logged.groupBy(*DRIVE_DAY).agg(winner("drives", "failures"))
+            uncorrected = self._base_counts.read().join(days, "day", "left_semi")
+            parts = uncorrected.unionByName(in_force.select("day", "winner.drives", "winner.failures"))
             totals = parts.groupBy("day").agg(F.sum("drives").alias("drives"), F.sum("failures").alias("failures"))
             self._summary.rewrite(
                 lambda current: current.join(days, "day", "left_anti").unionByName(totals.where(F.col("drives") > 0))
             )
 
-    def _effects(self, winners: DataFrame, months: list) -> DataFrame:
-        """What each correction adds to, or takes from, its day's uncorrected counts."""
-        base = self._base.read().where(F.col("month").isin(months)).join(winners, list(DRIVE_DAY), "left_semi")
-        before = base.select(*DRIVE_DAY, F.col("failed").alias("had_failed"))
-        stays, existed = F.col("change_kind") == UPSERT, F.col("had_failed").isNotNull()
-        return before.join(winners, list(DRIVE_DAY), "right").withColumns(
-            {
-                "drives": stays.cast("int") - existed.cast("int"),
-                "failures": (stays & F.col("failed")).cast("int") - (existed & F.col("had_failed")).cast("int"),
-            }
-        )
-
     def read(self) -> DataFrame:
         """``drives`` and ``failures`` of every day that has drive-days left."""
         return self._summary.read()

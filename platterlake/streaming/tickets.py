@@ -36,6 +36,9 @@ class FailureSwaps(StreamJob):
         tickets = swaps.select(F.col("old_serial").alias(SERIAL), F.to_date("swapped_at").alias("day"), "swap_id")
         return self._start(failures.unionByName(tickets.dropna(), allowMissingColumns=True), self._store)
 
+    def follow(self, data_dir: str) -> StreamingQuery:
+        return self.start(self._landing(data_dir, "drive_days"), self._landing(data_dir, "drive_swaps"))
+
     def _store(self, events: DataFrame, batch_id: int) -> None:
         log = BatchTable(self.spark, f"{self.path}/events", _EVENTS, by_month=True)
         with self._computed(events.distinct()) as arrived:

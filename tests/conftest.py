@@ -10,6 +10,9 @@ from platterlake.session import build_session
 from platterlake.sources.warehouse import Warehouse
 from tests import made_up
 
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+_SHORT_RUNS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{_SHORT_RUNS} -Dderby.stream.error.file={home / 'derby.log'}",
     }
     session = build_session("platterlake-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

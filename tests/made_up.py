@@ -119,7 +119,7 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "brand_rules": [
             {"rule_id": number, "model_prefix": prefix, "label": f"label {number}"}
-            for number, prefix in [(9, "ST"), (3, "ST4"), (4, "ST4"), (99, ""), (5, "S_"), (6, "%"), (7, " "), (8, "磐")]
+            for number, prefix in {9: "ST", 3: "ST4", 4: "ST4", 99: "", 5: "S_", 6: "%", 7: " ", 8: "磐"}.items()
         ],
         **_odd_deliveries(),
     }
@@ -141,7 +141,7 @@ def _odd_reports(rng: random.Random, serials: list[str], days: list[date]) -> li
             errors += rng.choice([0] * 25 + [1, 4, 5, 30]) if serial[-1] in "1357" else 0
             pod = rng.choice([pod] * 20 + [rng.randrange(6)])
             for _ in range(0 if pause else rng.choice([1, 1, 1, 2, 3])):
-                failure = rng.choice(["1", "1.0", " 1 ", "+01.00"]) if rng.random() < 0.006 else rng.choice(not_failures)
+                failure = rng.choice(["1", "1.0", " 1 ", "+01.00"] if rng.random() < 0.006 else not_failures)
                 row = report(serial, day, failure, **_odd_readings(rng, hours, errors, pod))
                 row["model"] = rng.choice(odd_models) if rng.random() < 0.1 else model
                 row["received_at"] += timedelta(days=rng.choice([0] * 12 + [-3, 1, 2, 3, 29, 30, 31]))
@@ -175,7 +175,8 @@ def _odd_readings(rng: random.Random, hours: int, errors: int, pod: int) -> dict
         "smart_241_raw": rng.choice([hours * 10**6] * 19 + [-1, 2**62]),
     }
     archive = rng.choice(["data_Q4_2019.zip", "007", "a/b=c %20.zip"])
-    return {name: None if rng.random() < 0.08 else value for name, value in values.items()} | {"source_archive": archive}
+    with_gaps = {name: None if rng.random() < 0.08 else value for name, value in values.items()}
+    return with_gaps | {"source_archive": archive}
 
 
 def _odd_corrections(rng: random.Random, reports: list[dict]) -> list[dict]:
@@ -207,7 +208,9 @@ def _odd_swaps(rng: random.Random, serials: list[str], reports: list[dict]) -> l
     for number, (old, new, near) in zip(rng.sample(range(10_000), len(pairs)), pairs):
         moment = rng.choice([near + timedelta(hours=rng.choice([-28, -27, 0, 0, 164, 165, 400]))] * 9 + [None])
         logged = near + timedelta(days=rng.randrange(-20, 20))
-        rows.append({"swap_id": number, "swapped_at": moment, "logged_at": logged, "old_serial": old, "new_serial": new})
+        ticket = {"swap_id": number, "swapped_at": moment, "logged_at": logged, "old_serial": old, "new_serial": new}
+        rows.append(ticket | {"pod_id": number % 7 or None, "pod_slot_num": number % 2})
+    rows.append({**rows[0], "swap_id": 10_000})
     return rows
 
 

@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from platterlake import cli
@@ -60,5 +62,17 @@ def test_a_report_is_shown_or_written(spark, run, tmp_path, odd_dir):
     assert spark.read.parquet(str(tmp_path / "signs")).count() == 6
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row_count"),
+    [("drive_status", "status", 2), ("daily_summary", "daily_summary", 1), ("failure_swaps", "matches", 1)],
+)
+def test_a_streaming_job_catches_up_and_stops(spark, run, tmp_path, job, table, row_count):
+    reports = [made_up.report("a", date(2019, 1, 1), "1"), made_up.report("b", date(2019, 1, 1))]
+    pq.write_to_dataset(made_up.arrow_table("drive_days", reports), tmp_path / "data" / "drive_days.parquet")
+    (tmp_path / "data" / "drive_swaps.parquet").mkdir()
+    run(f"follow {job} @data @job")
+    assert spark.read.parquet(str(tmp_path / "job" / table)).count() == row_count
+
+
 def test_bad_input_ends_with_a_message(run):
     assert "No CSV data" in run("refresh @absent @lake @tables", status=1)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from platterlake.errors import MissingInputError
 from platterlake.sources import csv_blocks, csv_files
-from platterlake.sources.csv_folders import read_csv, write_csv
+from platterlake.sources.csv_folders import read_csv, read_dataset, write_csv
 from platterlake.sources.files import list_files
 from tests import made_up
 from tests.comparison import assert_rows
@@ -39,7 +39,8 @@ def test_a_large_file_becomes_many_blocks_and_loses_nothing(spark, tmp_path):
 
 
 def test_odd_headers_and_rows_bind_by_name(spark, tmp_path):
-    records = csv_files.read_files(list_files(spark, made_up.write_files(tmp_path, {"odd.csv": made_up.ODD_CSV}))).records()
+    files = list_files(spark, made_up.write_files(tmp_path, {"odd.csv": made_up.ODD_CSV}))
+    records = csv_files.read_files(files).records()
     assert records.columns == [
         "file_path", "serial_number", "date", "operator_note", "Model_2", "a.b`c", "unnamed", "model", "failure",
     ]
@@ -72,6 +73,21 @@ def test_text_survives_a_write_and_a_read(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, folder), [tuple(value or None for value in row) for row in rows])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('3.5" bay, "left"', True), ('3.5" bay\n"left"', False)])
+def test_a_huge_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
+    rows = [(f"{number:05}", 'a,""' if number % 9 else " padded ") for number in range(4000)] + [("last", note)]
+    text = io.StringIO(newline="")
+    csv.writer(text).writerows([("number", "note"), *rows])
+    folder = made_up.write_files(tmp_path, {"all.csv": text.getvalue()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        dataset = read_dataset(spark, f"{folder}/all.csv", split_above=1000)
+        assert (dataset.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(dataset, rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_one_file_can_be_asked_for(spark, tmp_path):
     write_csv(spark.range(0, 10, 1, 4), str(tmp_path / "out"), files=1)
     assert len(list((tmp_path / "out").glob("*.csv"))) == 1

@@ -60,7 +60,8 @@ def test_type_inference(spark, data_dir):
 
 def test_records_are_stored_with_their_inferred_types(spark, tmp_path):
     files = {"a.csv": "day,count,share,note\n2019-01-01,+007,1,1\n", "b.csv": "note,share,unused\nx,0.5,\n"}
-    deliveries.write_typed_records(list_files(spark, made_up.write_files(tmp_path / "in", files)), str(tmp_path / "out"))
+    delivered = list_files(spark, made_up.write_files(tmp_path / "in", files))
+    deliveries.write_typed_records(delivered, str(tmp_path / "out"))
     typed = spark.read.parquet(str(tmp_path / "out"))
     assert [kind for _, kind in typed.dtypes] == ["string", "date", "bigint", "double", "string", "string"]
     assert_rows(typed, [("a.csv", date(2019, 1, 1), 7, 1.0, "1", None), ("b.csv", None, None, 0.5, "x", None)])

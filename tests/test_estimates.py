@@ -114,7 +114,8 @@ def test_rate_factors_match_a_dense_newton_fit(spark, data_dir):
     for serial, reports in reports_by_drive(data_dir).items():
         for row in reports:
             if None not in (row["model"], row["datacenter"], row["smart_9_raw"]) and row["smart_9_raw"] >= 0:
-                cell = (("model", row["model"]), ("datacenter", row["datacenter"]), ("age", str(row["smart_9_raw"] // 8760)))
+                age = str(row["smart_9_raw"] // 8760)
+                cell = (("model", row["model"]), ("datacenter", row["datacenter"]), ("age", age))
                 units[serial, row["day"], cell] = units.get((serial, row["day"], cell), False) or row["failed"]
     days, failures = Counter(cell for *_, cell in units), Counter(key[2] for key, failed in units.items() if failed)
     levels = sorted({level for cell in days for level in cell})
@@ -162,7 +163,8 @@ def lloyd_cost(points, seed):
 
 
 def test_fewer_profiles_than_clusters_each_get_their_own(spark):
-    rows = [made_up.report(name, date(2019, 1, 1), smart_5_raw=n) for name, n in zip("abcd", [None, -1, 10**9, 10**9 + 1])]
+    errors = {"a": None, "b": -1, "c": 10**9, "d": 10**9 + 1}
+    rows = [made_up.report(name, date(2019, 1, 1), smart_5_raw=count) for name, count in errors.items()]
     result = clusters.health_clusters(spark.createDataFrame(made_up.arrow_table("drive_days", rows)))
     assert_rows(result.select("serial_number", "cluster"), [("a", 0), ("b", 0), ("c", 1), ("d", 2)])
 
@@ -215,7 +217,8 @@ def test_the_forecast_counts_drives_and_failures_exactly(spark, data_dir):
 
 @pytest.mark.parametrize("start", [date(2019, 10, 1), date(2020, 1, 1)])
 def test_the_forecast_beats_the_fleet_wide_rate(spark, large_sample_dir, start):
-    past = [(s, r["day"], r["failed"]) for s, rows in reports_by_drive(large_sample_dir).items() for r in rows if r["day"] < start]
+    drives = reports_by_drive(large_sample_dir)
+    past = [(s, r["day"], r["failed"]) for s, rows in drives.items() for r in rows if r["day"] < start]
     rate = len({row[:2] for row in past if row[2]}) / len({row[:2] for row in past})
     result = outlook.forecast_failures(read_reports(spark, large_sample_dir), start, start + timedelta(90)).collect()
     baseline = sum((row.drives * 91 * rate - row.actual) ** 2 for row in result)

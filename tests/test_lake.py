@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from platterlake.errors import MissingInputError
 from platterlake.plans import compaction, lake
 from platterlake.plans.corrections import CorrectedDriveDays
 from platterlake.sources import storage
@@ -96,12 +97,18 @@ def test_compaction_resumes_after_a_stop(spark, fragmented, monkeypatch):
 
 def test_compaction_splits_a_large_partition(spark, tmp_path):
     path = str(tmp_path / "lake")
-    spark.range(0, 40_000, 1, 40).withColumn("source_archive", F.lit("007")).write.partitionBy("source_archive").parquet(path)
+    rows = spark.range(0, 40_000, 1, 40).withColumn("source_archive", F.lit("007"))
+    rows.write.partitionBy("source_archive").parquet(path)
     compaction.compact_lake(spark, path, file_bytes=sum(file.stat().st_size for file in data_files(path)) // 3)
     assert 2 <= len(data_files(Path(path, "source_archive=007"))) == len(data_files(path)) <= 4
     assert spark.read.parquet(path).select("id").distinct().count() == spark.read.parquet(path).count() == 40_000
 
 
+def test_compacting_a_lake_that_is_not_there_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        compaction.compact_lake(spark, str(tmp_path / "absent"))
+
+
 def test_one_quarter_of_the_typed_lake_is_read_and_replaced_alone(spark, tmp_path, odd_dir):
     path, raw = str(tmp_path / "typed"), read_reports(spark, odd_dir)
     typed = lake.load_typed_lake(raw, path)

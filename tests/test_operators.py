@@ -47,14 +47,16 @@ def test_components_are_the_same_however_much_one_task_may_finish(spark, edges_p
 
 def test_medians_are_exact_for_groups_of_every_size(spark):
     rng = random.Random(11)
-    groups = {size: [rng.randrange(10**12) for _ in range(size)] for size in (*range(1, 9), 999, 2000, 150_000, 150_001)}
+    sizes = (*range(1, 9), 999, 2000, 150_000, 150_001)
+    groups = {size: [rng.randrange(10**12) for _ in range(size)] for size in sizes}
     groups[-1] = [0] * 50_000 + [9] * 50_000
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key int, value long")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "key int, value long")
     expected = [(key, float(statistics.median(values))) for key, values in groups.items()]
     assert_rows(with_exact_median(rows, ["key"], "value"), expected, tolerance=0)
 
 
 @pytest.mark.parametrize(("limit", "kept"), [(2, ["a", "b"]), (1, ["a", "b", "c"])])
 def test_narrowing_broadcasts_only_up_to_its_limit(spark, limit, kept):
-    raw, wanted = (spark.createDataFrame([(name,) for name in names], "serial_number string") for names in ("abc", "ab"))
+    raw, wanted = (spark.createDataFrame(list(zip(names)), "serial_number string") for names in ("abc", "ab"))
     assert_rows(narrow_to(raw, wanted, limit), [(name,) for name in kept])

@@ -130,8 +130,9 @@ def test_a_bad_summary_folder_leaves_the_table_untouched(tmp_path, rows, warehou
 
 
 def test_a_fraction_does_not_fit_a_count(spark):
+    fractional = spark.createDataFrame([(2019, 1.5, 1.0)], "year long, drive_count double, drive_failures double")
     with pytest.raises(SchemaError, match="1.5"):
-        conform(spark.createDataFrame([(2019, 1.5, 1.0)], "year long, drive_count double, drive_failures double"), YEARLY_SUMMARY)
+        conform(fractional, YEARLY_SUMMARY)
 
 
 def test_another_catalog_finds_the_published_files(spark, rows, warehouse):

@@ -64,7 +64,9 @@ def home(tmp_path):
 
 def test_files_are_ingested_once_and_later_columns_are_kept(spark, home, deliver):
     job = FileIngest(spark, home)
-    for files in ({"a/_march.csv": made_up.MARCH_CSV, "a/notes.txt": b"x"}, {"b/april.csv": made_up.APRIL_CSV, "b/no.csv": b""}):
+    march = {"a/_march.csv": made_up.MARCH_CSV, "a/notes.txt": b"x"}
+    april = {"b/april.csv": made_up.APRIL_CSV, "b/no.csv": b""}
+    for files in (march, april):
         rows = [{"file_path": path, "landed_at": moment(0), "file_bytes": content} for path, content in files.items()]
         deliver(job.start, extracted_files=rows)
     assert_rows(job.file_counts(), [("a/_march.csv", 2, 2, 1), ("b/april.csv", 1, 1, 0)])
@@ -82,7 +84,8 @@ def test_late_rows_revise_their_own_day(spark, home, deliver, warehouse):
 
 def test_reports_pass_once_and_a_future_date_makes_nothing_late(spark, home, deliver):
     job, future = ReportDedupe(spark, home), report("typo", 9000, received_at=moment(1))
-    deliver(job.start, drive_days=[report("a", 0, "1", received_at=moment(2)), report("a", 0, "1.0"), future, report("", 0)])
+    resent = report("a", 0, "1", received_at=moment(2))
+    deliver(job.start, drive_days=[resent, report("a", 0, "1.0"), future, report("", 0)])
     late = [report(serial, 0, "1", received_at=moment(delay)) for serial, delay in [("a", 30), ("b", 30), ("c", 31)]]
     deliver(job.start, drive_days=[*late, report("a", 0, received_at=moment(9)), future | {"received_at": moment(99)}])
     assert_rows(
@@ -110,14 +113,16 @@ def test_error_alerts_remember_each_drives_highest_reading(spark, home, deliver)
         return [report(serial, 0, smart_5_raw=value, received_at=moment(0, hour)) for hour, value in pairs]
 
     job = ErrorAlerts(spark, home)
-    deliver(job.start, drive_days=readings("a", (1, 50), (2, 54), (3, 0), (30, 59), (30, 70)) + readings("b", (1, None)))
+    rising = readings("a", (1, 50), (2, 54), (3, 0), (30, 59), (30, 70))
+    deliver(job.start, drive_days=rising + readings("b", (1, None)))
     deliver(job.start, drive_days=readings("a", (99, 70), (100, 74), (101, 79)) + readings("b", (99, 500)))
     assert_rows(job.read(), [("a", moment(0, 30), 70, 54), ("a", moment(0, 101), 79, 74)])
 
 
 def test_silences_open_close_and_are_withdrawn(spark, home, deliver):
     job = SilentDrives(spark, home)
-    first = [report("back", 0), report("bridged", 0), report("failed", 0, "1"), report("weekly", 0), report("weekly", 7)]
+    first = [report("back", 0), report("bridged", 0), report("failed", 0, "1")]
+    first += [report("weekly", 0), report("weekly", 7)]
     deliver(job.start, drive_days=first)
     assert_rows(job.read(), [("back", day(0), None), ("bridged", day(0), None)])
 
@@ -141,17 +146,19 @@ def test_a_ticket_replaces_an_unmatched_row_whichever_comes_first(spark, home, d
     deliver(job.start, drive_days=[report("a", 0, "1"), report("c", 0, "1")], drive_swaps=[ticket(1, "b", moment(7))])
     assert_rows(job.read(), [("a", day(0), None, None), ("c", day(0), None, None)])
 
-    tickets = [ticket(2, "a", moment(7, 23)), ticket(3, "a", moment(0, 0)), ticket(4, "c", moment(8, 0)), ticket(5, "c", None)]
+    tickets = [ticket(2, "a", moment(7, 23)), ticket(3, "a", moment(0, 0))]
+    tickets += [ticket(4, "c", moment(8, 0)), ticket(5, "c", None)]
     deliver(job.start, drive_days=[report("b", 2, "1"), report("a", 0, "1.0")], drive_swaps=tickets)
     assert_rows(job.read(), [("a", day(0), 2, 7), ("a", day(0), 3, 0), ("b", day(2), 1, 5), ("c", day(0), None, None)])
 
 
 def test_corrections_take_back_what_they_overrule(spark, home, deliver):
     def correction(number, kind, serial, target, failure=None):
-        return report(serial, target, failure) | {"correction_id": number, "issued_at": moment(number), "change_kind": kind}
+        return report(serial, target, failure, correction_id=number, issued_at=moment(number), change_kind=kind)
 
     job = CorrectedDailySummary(spark, home)
-    raw = spark.createDataFrame(made_up.arrow_table("drive_days", [report("a", 0, "1"), report("a", 9), report("b", 9)]))
+    reports = [report("a", 0, "1"), report("a", 9), report("b", 9)]
+    raw = spark.createDataFrame(made_up.arrow_table("drive_days", reports))
 
     def start(corrections):
         return job.start(raw, corrections)
