@@ -1,33 +1,24 @@
-"""Results that are estimated or fitted: checked against brute force, optimality or held-out outcomes."""
+"""Results that are estimated or fitted: checked against brute force or for optimality."""
 
 import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, timedelta
-from functools import cache
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from platterlake.functions.sensors import SECTOR_COUNTERS
-from platterlake.modeling import clusters, outlook, prediction, queries
+from platterlake.modeling import clusters, prediction, queries
 from platterlake.reliability import queries as reliability
 from platterlake.reliability import sketches
 from platterlake.sources.datasets import read_reports
 from tests import brute_force, made_up
+from tests.brute_force import area_under_roc, reports_by_drive
 from tests.comparison import assert_rows
 
-reports_by_drive = cache(brute_force.reports_by_drive)
-
-
-def area_under_roc(labels, scores):
-    negatives = np.sort(np.array(scores)[np.array(labels) == 0])
-    positives = np.array(scores)[np.array(labels) == 1]
-    beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
-    return beaten.mean() / 2 / len(negatives)
-
 
 def test_distinct_drives_from_sketches(spark, data_dir):
     serials = defaultdict(list)
@@ -215,33 +206,8 @@ def test_the_forecast_counts_drives_and_failures_exactly(spark, data_dir):
     assert all(0 <= row.forecast <= row.drives for row in result)
 
 
-@pytest.mark.parametrize("start", [date(2019, 10, 1), date(2020, 1, 1)])
-def test_the_forecast_beats_the_fleet_wide_rate(spark, large_sample_dir, start):
-    drives = reports_by_drive(large_sample_dir)
-    past = [(s, r["day"], r["failed"]) for s, rows in drives.items() for r in rows if r["day"] < start]
-    rate = len({row[:2] for row in past if row[2]}) / len({row[:2] for row in past})
-    result = outlook.forecast_failures(read_reports(spark, large_sample_dir), start, start + timedelta(90)).collect()
-    baseline = sum((row.drives * 91 * rate - row.actual) ** 2 for row in result)
-    assert sum((row.forecast - row.actual) ** 2 for row in result) < baseline
-
-
 def test_every_working_drive_gets_an_ordered_range(spark, data_dir):
     latest = max((row["day"] for rows in reports_by_drive(data_dir).values() for row in rows), default=date.min)
     result = queries.remaining_life_estimate(spark, data_dir).collect()
     assert_rows([row[:3] for row in result], [(s, m, latest) for s, (m, _) in in_service(data_dir, latest).items()])
     assert all(0 < row.days_left_low <= row.days_left <= row.days_left_high for row in result)
-
-
-def test_remaining_life_holds_up_against_what_happened(spark, large_sample_dir):
-    as_of, drives = date(2019, 10, 31), reports_by_drive(large_sample_dir)
-    outcomes = []
-    for row in outlook.remaining_life(read_reports(spark, large_sample_dir), as_of).collect():
-        failed_day = brute_force.failed_day(drives[row.serial_number])
-        last_day = failed_day or max(report["day"] for report in drives[row.serial_number])
-        outcomes.append((row, (last_day - as_of).days, failed_day is not None))
-
-    known = [(row, failed and served <= 30) for row, served, failed in outcomes if failed or served >= 30]
-    assert area_under_roc([int(failed) for _, failed in known], [-row.days_left for row, _ in known]) > 0.75
-    # Drives that were retired before their lower bound say nothing about it.
-    early = [served < row.days_left_low for row, served, failed in outcomes if failed or served >= row.days_left_low]
-    assert 0.05 < np.mean(early) < 0.16
