@@ -22,7 +22,7 @@ from platterlake.sources.layouts import SUMMARIES
 from platterlake.sources.warehouse import Warehouse
 from platterlake.streaming.alerts import ErrorAlerts, VaultAlerts
 from platterlake.streaming.drives import DriveStatus, SilentDrives
-from platterlake.streaming.ingest import FileIngest, ReportDedupe
+from platterlake.streaming.ingest import FileIngest, FolderIngest, ReportDedupe
 from platterlake.streaming.summaries import CorrectedDailySummary, LiveDailySummary
 from platterlake.streaming.tickets import FailureSwaps
 
@@ -30,6 +30,7 @@ _QUERY_PACKAGES = ("plans", "quality", "fleet", "reliability", "modeling")
 _TABLES = {layout.name: layout for layout in SUMMARIES}
 _STREAM_JOBS = {
     "file_ingest": FileIngest,
+    "folder_ingest": FolderIngest,
     "dedupe": ReportDedupe,
     "daily_summary": LiveDailySummary,
     "corrected_summary": CorrectedDailySummary,

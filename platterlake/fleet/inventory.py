@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from platterlake.functions.columns import latest_known, most_frequent
 from platterlake.functions.periods import first_day_in, last_day_in
 from platterlake.operators.drives import RETIRED_AFTER_DAYS
-from platterlake.operators.reports import (
-    DRIVE_DAY,
-    SERIAL,
-    drive_history,
-    latest_day,
-    per_drive_month,
-    usable_reports,
-)
+from platterlake.operators.reports import DRIVE_DAY, SERIAL, drive_history, per_drive_month, usable_reports
 from platterlake.sources import storage
 
 
@@ -24,9 +17,8 @@ def drive_register(raw: DataFrame) -> DataFrame:
 
     A drive is ``failed``, ``retired`` if it has been silent for over a week, or ``active``.
     """
-    reports = usable_reports(raw)
     months = per_drive_month(
-        reports, F.count("*").alias("row_count"), F.max("smart_9_raw").alias("hours"), by=("model",)
+        usable_reports(raw), F.count("*").alias("row_count"), F.max("smart_9_raw").alias("hours"), by=("model",)
     )
     # The usual model needs totals by model and the days need totals by month, so each row feeds both.
     totals = months.groupingSets([[SERIAL, "model"], [SERIAL, "month"]], SERIAL, "model", "month").agg(
@@ -43,9 +35,12 @@ def drive_register(raw: DataFrame) -> DataFrame:
         F.min(first_day_in("month", "failed_days")).alias("failed_day"),
         F.max("hours").alias("power_on_hours"),
     )
+    # Storing a row per drive is far cheaper than scanning the reports again for their latest day.
+    drives = storage.materialize(drives)
+    latest = drives.agg(F.max("last_day")).scalar()
     status = (
         F.when(F.col("failed_day").isNotNull(), "failed")
-        .when(F.datediff(latest_day(reports), "last_day") > RETIRED_AFTER_DAYS, "retired")
+        .when(F.datediff(latest, "last_day") > RETIRED_AFTER_DAYS, "retired")
         .otherwise("active")
     )
     return drives.withColumn("status", status)

@@ -12,6 +12,7 @@ from platterlake.functions.columns import named
 from platterlake.functions.text import is_failure, is_filled
 from platterlake.operators.summaries import MEASURES
 from platterlake.sources import storage
+from platterlake.sources.files import BINARY_FILES
 from platterlake.sources.tables import Table, no_rows
 
 LARGEST_FILE_BYTES = 128 << 20
@@ -65,8 +66,7 @@ def file_inventory(spark: SparkSession, path: str, partition_by: str = "source_a
     """``file_count`` and ``bytes`` of each partition folder. No file is opened."""
     if not storage.matching_names(spark, f"{path}/{partition_by}=*"):
         return no_rows(spark, f"`{partition_by}` string, file_count bigint, bytes bigint")
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, `{partition_by}` string"
-    files = spark.read.format("binaryFile").schema(schema).load(path)
+    files = spark.read.format("binaryFile").schema(f"{BINARY_FILES}, `{partition_by}` string").load(path)
     return files.groupBy(partition_by).agg(F.count("*").alias("file_count"), F.sum("length").alias("bytes"))
 
 

@@ -13,6 +13,7 @@ from platterlake.operators.reports import (
     per_drive_month,
     usable_reports,
 )
+from platterlake.sources import storage
 
 
 def late_arrivals(raw: DataFrame, on_time_days: int = 1) -> DataFrame:
@@ -54,7 +55,7 @@ def calendar_coverage(raw: DataFrame, baseline_days: int = 7) -> DataFrame:
 
 def reporting_gaps(raw: DataFrame) -> DataFrame:
     """Each stretch between two reports of a drive, with ``outage_days``, those on which no drive reported."""
-    months = per_drive_month(usable_reports(raw))
+    months = storage.materialize(per_drive_month(usable_reports(raw)).drop("failed_days"))
     seen = F.col("seen_days")
     last_seen = F.lag(last_day_in("month", seen)).over(drive_history("month"))
     # A gap can only end on a day that is in the mask while the day before it is not.

@@ -22,6 +22,8 @@ from platterlake.functions.columns import ColumnOrName, column
 from platterlake.sources import storage
 
 BYTES_PER_TASK = 128 << 20
+# The columns of Spark's ``binaryFile`` source.
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The levels of a tree whose folders are dealt out to tasks. Below them a task walks its own subtree.
 _SHUFFLED_LEVELS = 2
@@ -113,6 +115,22 @@ def stored_files(extracted_files: DataFrame) -> DataFrame:
     return _stored_files(extracted_files, "file_path", "landed_at", "file_bytes")
 
 
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` files that land below a folder, as a streaming file set with their content.
+
+    Spark's listing hides names that start with ``_`` or ``.``. Upload under such a name and then rename, so
+    that no file is read half written.
+    """
+    root = storage.qualified(spark, folder).rstrip("/")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.substr("path", F.lit(len(root) + 2)).alias("path"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        "content",
+    )
+
+
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> DataFrame:
     """The file set of a folder, listed by tasks.
 

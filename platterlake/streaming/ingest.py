@@ -1,14 +1,16 @@
 """Take in what arrives, exactly once: files, and the reports within them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platterlake.functions.text import is_filled
+from platterlake.functions.text import is_filled, real_date
 from platterlake.operators.reports import SERIAL, usable_reports, with_day
 from platterlake.operators.summaries import measures
 from platterlake.sources import csv_files, storage
-from platterlake.sources.files import stored_files
+from platterlake.sources.files import landing_files, stored_files
 from platterlake.sources.tables import BatchTable, months_near, no_rows
 from platterlake.streaming.job import StreamJob, arrived_within
 
@@ -44,6 +46,13 @@ class FileIngest(StreamJob):
         return self.read().groupBy("file_path").agg(F.count("*").alias("row_count"), *measures())
 
 
+class FolderIngest(FileIngest):
+    """The same ingest for plain CSV files that land anywhere below a folder."""
+
+    def follow(self, data_dir: str) -> StreamingQuery:
+        return self._start(landing_files(self.spark, data_dir), self._store)
+
+
 class ReportDedupe(StreamJob):
     """Pass on each distinct report once, and divert the rows that are unusable or too late to be checked.
 
@@ -68,7 +77,7 @@ class ReportDedupe(StreamJob):
 
         accepted = usable_reports(raw).where(arrived_within(CHECKED_FOR_DAYS))
         arrived = accepted.groupBy(*_REPORT_KEY).agg(F.min("received_at").alias("first_received")).alias("arrived")
-        passed = self._distinct.read(before=batch_id, months=months_near(accepted)).alias("passed")
+        passed = self._distinct.read(before=batch_id, months=_open_months(raw)).alias("passed")
         same_report = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"passed.{name}")) for name in _REPORT_KEY]
         self._distinct.append(batch_id, arrived.join(passed, same_report, "left_anti"))
 
@@ -79,3 +88,9 @@ class ReportDedupe(StreamJob):
     def diverted(self) -> DataFrame:
         """The raw rows that were not checked, with their ``reason``: ``unusable`` or ``too_late``."""
         return self.spark.read.parquet(f"{self.path}/diverted").drop("batch_id")
+
+
+def _open_months(raw: DataFrame) -> list[date]:
+    """The months of the rows that came in time. Each date is read once per day of arrival, not once per row."""
+    arrivals = raw.select("date", F.to_date("received_at").alias("received_at")).distinct()
+    return months_near(arrivals.withColumn("day", real_date("date")).where(arrived_within(CHECKED_FOR_DAYS)))

@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{_SHORT_RUNS} -Dderby.stream.error.file={home / 'derby.log'}",
     }
-    session = build_session("platterlake-tests", "local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("platterlake-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -19,7 +19,6 @@ from tests import brute_force, made_up
 from tests.brute_force import area_under_roc, reports_by_drive
 from tests.comparison import assert_rows
 
-
 def test_distinct_drives_from_sketches(spark, data_dir):
     serials = defaultdict(list)
     for serial, reports in reports_by_drive(data_dir).items():

@@ -10,7 +10,7 @@ from platterlake.sources.datasets import stream_table
 from platterlake.sources.layouts import DAILY_SUMMARY
 from platterlake.streaming.alerts import ErrorAlerts, VaultAlerts
 from platterlake.streaming.drives import DriveStatus, SilentDrives
-from platterlake.streaming.ingest import FileIngest, ReportDedupe
+from platterlake.streaming.ingest import FileIngest, FolderIngest, ReportDedupe
 from platterlake.streaming.job import StreamJob
 from platterlake.streaming.summaries import CorrectedDailySummary, LiveDailySummary
 from platterlake.streaming.tickets import FailureSwaps
@@ -168,3 +168,14 @@ def test_corrections_take_back_what_they_overrule(spark, home, deliver):
     second = [correction(2, "upsert", "a", 0), correction(6, "upsert", "new", 9), correction(7, "upsert", "b", 20, "1")]
     deliver(start, drive_corrections=[*second, correction(8, "DELETE", "a", 9)])
     assert_rows(job.read(), [(day(9), 3, 0), (day(20), 1, 1)])
+
+
+def test_files_that_land_in_a_folder_are_taken_once_whatever_their_headers(spark, tmp_path):
+    job, inbox = FolderIngest(spark, str(tmp_path / "job")), tmp_path / "in box"
+    march = {"a (1)/march.csv": made_up.MARCH_CSV, "a (1)/notes.txt": b"x", "old__MACOSX/y.csv": made_up.MARCH_CSV}
+    for files in (march, {"april.csv": made_up.APRIL_CSV, "empty.csv": b""}, {}):
+        job.follow(made_up.write_files(inbox, files)).awaitTermination()
+    assert_rows(
+        job.read().select("file_path", "failure", "sensor_a", "sensor_b"),
+        [("a (1)/march.csv", "0", "100", None), ("a (1)/march.csv", "1", "200", None), ("april.csv", "0", None, "1")],
+    )
