@@ -64,7 +64,7 @@ def swap_delays(raw: DataFrame, swaps: DataFrame) -> DataFrame:
         .groupBy(F.col(SERIAL).alias("new_serial"), "swap_day")
         .agg(F.min(first_day_in("month", days)).alias("back_in_service"))
     )
-    return matched.join(first_reports, ["new_serial", "swap_day"], "left").select(
+    return matched.join(storage.materialize(first_reports), ["new_serial", "swap_day"], "left").select(
         SERIAL,
         "failed_day",
         "swap_id",

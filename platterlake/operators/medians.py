@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platterlake.sources import storage
+
 _SKETCH_ACCURACY = 20_000
 # Ten times the sketch's rank error on either side, so that the bracket surely holds the middle values.
 _MARGIN = 10 / _SKETCH_ACCURACY
@@ -18,7 +20,7 @@ def with_exact_median(rows: DataFrame, keys: Sequence[str], value: str, *others:
     the distinct values. ``rows`` is read twice, so it should be materialized.
     """
     bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    brackets = rows.groupBy(*keys).agg(bracket.alias("bracket"))
+    brackets = storage.materialize(rows.groupBy(*keys).agg(bracket.alias("bracket")))
     low, high = F.col("bracket")[0], F.col("bracket")[1]
     clamped = F.when(F.col(value) < low, low).when(F.col(value) > high, high).otherwise(F.col(value))
     return rows.join(brackets, list(keys)).groupBy(*keys).agg(F.median(clamped).alias("median"), *others)

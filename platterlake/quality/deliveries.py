@@ -106,7 +106,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         F.min(F.struct("landed_at", "path"))["path"].alias("original_path"),
         F.count("*").alias("copy_count"),
     )
-    copies = digests.join(originals.where(F.col("copy_count") > 1), "digest")
+    copies = digests.join(storage.materialize(originals.where(F.col("copy_count") > 1)), "digest")
     return copies.where(F.col("path") != F.col("original_path")).select(
         F.col("path").alias("file_path"), "original_path", F.col("size").alias("size_bytes"), "copy_count"
     )

@@ -21,7 +21,8 @@ def doubtful_tickets(raw: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     tickets = swaps.select("swap_id", *_SLOT, "old_serial", "new_serial", F.to_date("swapped_at").alias("swap_day"))
     tickets = tickets.withColumn("swap", F.struct(*_SAME_SWAP))
-    described = tickets.join(tickets.groupBy("swap").agg(F.min("swap_id").alias("first_id")), "swap")
+    copies = tickets.groupBy("swap").agg(F.min("swap_id").alias("first_id"), F.count("*").alias("copies"))
+    described = tickets.join(storage.materialize(copies.where(F.col("copies") > 1)), "swap", "left")
     spans = storage.materialize(service_spans(usable_reports(raw)).drop("failed_day"))
     for side in ("old", "new"):
         span = spans.toDF(f"{side}_serial", f"{side}_first", f"{side}_last")

@@ -38,7 +38,7 @@ def failure_incidents(raw: DataFrame, vault_days: int = 2, pod_days: int = 14) -
         F.min("failed_day").alias("incident_start"),
         F.max("failed_day").alias("incident_end"),
     )
-    return members.join(incidents, "group").drop("group")
+    return members.join(storage.materialize(incidents), "group").drop("group")
 
 
 def _with_burst(failures: DataFrame, place: str, days: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platterlake.errors import UnreadableArchiveError
 from platterlake.functions.periods import require_quarters
-from platterlake.sources import csv_blocks
+from platterlake.sources import csv_blocks, storage
 from platterlake.sources.csv_files import CsvDelivery
 from platterlake.sources.files import FileAccess, file_name, for_each_file, handle, is_data_path, spread
 
@@ -105,10 +105,10 @@ def unpack(archives: DataFrame, scratch: str, share_bytes: int = SHARE_BYTES) ->
 
     problems = blocks.where(F.col("problem").isNotNull())
     unreadable = problems.groupBy("archive_path").agg(F.min("problem").alias("problem"))
-    count, spoiled = unreadable.count(), problems.where(F.col("member").isNotNull())
-    intact = blocks.where(F.col("problem").isNull())
-    if count and not spoiled.isEmpty():
-        intact = intact.join(spoiled.select("archive_path").distinct(), "archive_path", "left_anti")
+    # Once stored, the list is known to be small, so dropping those archives shuffles no text.
+    unreadable = storage.materialize(unreadable, f"{scratch}/unreadable")
+    count = unreadable.count()
+    intact = blocks.join(unreadable, "archive_path", "left_anti") if count else blocks
     return UnpackedArchives(CsvDelivery(intact, origin), unreadable, count)
 
 

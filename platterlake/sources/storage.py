@@ -88,7 +88,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into Parquet on shared storage and return a scan of the files.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the true size
-    of the rows, so that its own size check decides whether a later join broadcasts them.
+    of the rows, so that its own size check decides whether a later join broadcasts them. And if it does not,
+    Spark can split that join's hot keys, which it cannot do against an aggregate in the same plan.
+    Without a ``path`` the files last until the application ends.
     """
     spark = rows.sparkSession
     path = path or f"{session_folder(spark, 'rows')}/data"

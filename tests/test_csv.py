@@ -11,7 +11,7 @@ from platterlake.errors import MissingInputError
 from platterlake.sources import csv_blocks, csv_files
 from platterlake.sources.csv_folders import read_csv, read_dataset, write_csv
 from platterlake.sources.files import list_files
-from tests import made_up
+from tests import made_up, sessions
 from tests.comparison import assert_rows
 
 
@@ -79,13 +79,10 @@ def test_a_huge_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note,
     text = io.StringIO(newline="")
     csv.writer(text).writerows([("number", "note"), *rows])
     folder = made_up.write_files(tmp_path, {"all.csv": text.getvalue()})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    try:
+    with sessions.settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         dataset = read_dataset(spark, f"{folder}/all.csv", split_above=1000)
         assert (dataset.rdd.getNumPartitions() > 1) == is_split
         assert_rows(dataset, rows)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_one_file_can_be_asked_for(spark, tmp_path):

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from platterlake.cli import reports
 from platterlake.operators import summaries
 from platterlake.plans.lake import select_periods
-from platterlake.sources.datasets import read_reports
+from platterlake.quality.deliveries import duplicate_files
+from platterlake.sources.archives import unpack
+from platterlake.sources.datasets import read_reports, read_table
+from platterlake.sources.files import stored_archives
+from tests.sessions import settings
 
 # These open archives or do numerical work on bounded summaries inside tasks.
 _WITH_PYTHON = {"archive_manifest", "bootstrap_failure_rates", "rate_factor_fit", "weibull_life_fit"}
@@ -20,9 +25,8 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def whole_plans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield
 
 
 @pytest.mark.parametrize("name", _ANALYSES)
@@ -44,6 +48,32 @@ def test_chosen_periods_reach_the_parquet_reader(spark, sample_dir, whole_plans)
     assert "Exchange" not in plan
 
 
+def test_dropping_damaged_archives_shuffles_no_text(spark, tmp_path, odd_dir):
+    unpacked = unpack(stored_archives(read_table(spark, odd_dir, "quarter_archives")), str(tmp_path))
+    assert unpacked.unreadable_count and "hashpartitioning" not in plan_of(unpacked.delivery.blocks)
+
+
+def test_a_hot_group_of_copies_is_split_over_tasks(spark):
+    content = F.when(F.col("id") % 3 == 0, "a\nhot").otherwise(F.concat(F.lit("a\n"), F.floor(F.col("id") / 3)))
+    files = spark.range(0, 9000, 1, 4).select(
+        F.concat("id", F.lit(".csv")).alias("path"),
+        F.col("id").alias("size"),
+        F.timestamp_seconds("id").alias("landed_at"),
+        content.cast("binary").alias("content"),
+    )
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, as_if_huge):
+        copies = duplicate_files(files)
+        assert len(copies.collect()) == 2999 + 3000
+    assert "skew=true" in plan_of(copies)
+
+
 def test_the_top_drives_are_cut_before_they_are_gathered_by_datacenter(spark, sample_dir):
     plan = plan_of(reports()["at_risk_drives"](spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(datacenter.*\n.*WindowGroupLimit.*Partial", plan)
