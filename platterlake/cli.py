@@ -140,7 +140,8 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that land in a data folder. Running it again resumes it."""
     storage.require_apart(spark, args.data_dir, args.job_folder)
-    _STREAM_JOBS[args.job](spark, args.job_folder, args.every).follow(args.data_dir).awaitTermination()
+    job = _STREAM_JOBS[args.job](spark, args.job_folder, args.every, args.batch_bytes)
+    job.follow(args.data_dir).awaitTermination()
 
 
 _ARGUMENTS = {
@@ -165,6 +166,7 @@ _ARGUMENTS = {
     "--partition-by": {"default": "source_archive"},
     "--output": {"help": "a Parquet folder to replace with the result"},
     "--every": {"help": "the interval of batches, such as '10 minutes' (default: catch up and stop)"},
+    "--batch-bytes": {"type": int, "help": "the most input to take in one batch (default: all that has landed)"},
 }
 _COMMANDS = {
     "merge-archives": (_merge_archives, "source target --years --quarters --files"),
@@ -183,7 +185,7 @@ _COMMANDS = {
     "json": (_json, "table warehouse --database"),
     "compact": (_compact, "lake --partition-by"),
     "report": (_report, "name data_dir --output"),
-    "follow": (_follow, "job data_dir job_folder --every"),
+    "follow": (_follow, "job data_dir job_folder --every --batch-bytes"),
 }
 _LISTED = {"report": reports(), "follow": _STREAM_JOBS}
 

@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -32,8 +33,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
-    submitted = SparkConf()
+    submitted = _submitted_settings()
     for key, value in DEFAULT_SETTINGS.items():
         if key not in (settings or {}) and not submitted.contains(key):
             builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def _submitted_settings() -> SparkConf:
+    # What spark-submit was given is known only to the JVM that it started, so connect to that JVM first.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()

@@ -115,14 +115,16 @@ def stored_files(extracted_files: DataFrame) -> DataFrame:
     return _stored_files(extracted_files, "file_path", "landed_at", "file_bytes")
 
 
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+def landing_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """The ``.csv`` files that land below a folder, as a streaming file set with their content.
 
     Spark's listing hides names that start with ``_`` or ``.``. Upload under such a name and then rename, so
-    that no file is read half written.
+    that no file is read half written. ``max_bytes`` limits the size of a micro-batch.
     """
     root = storage.qualified(spark, folder).rstrip("/")
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         F.substr("path", F.lit(len(root) + 2)).alias("path"),
         F.col("length").alias("size"),

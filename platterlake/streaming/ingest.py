@@ -50,7 +50,7 @@ class FolderIngest(FileIngest):
     """The same ingest for plain CSV files that land anywhere below a folder."""
 
     def follow(self, data_dir: str) -> StreamingQuery:
-        return self._start(landing_files(self.spark, data_dir), self._store)
+        return self._start(landing_files(self.spark, data_dir, self.batch_bytes), self._store)
 
 
 class ReportDedupe(StreamJob):

@@ -21,12 +21,13 @@ class StreamJob(ABC):
     """A job whose tables and checkpoint lie together below ``path``. Starting it again resumes it.
 
     It runs a batch ``every`` interval, such as ``10 minutes``. Without one it takes what has arrived and
-    stops, which suits a scheduler.
+    stops, which suits a scheduler. ``batch_bytes`` makes ``follow`` work off a backlog in batches of that size.
     """
 
     spark: SparkSession
     path: str
     every: str | None = None
+    batch_bytes: int | None = None
 
     @abstractmethod
     def start(self, *inputs) -> StreamingQuery:
@@ -37,7 +38,7 @@ class StreamJob(ABC):
         return self.start(self._landing(data_dir, "drive_days"))
 
     def _landing(self, data_dir: str, table: str) -> DataFrame:
-        return stream_table(self.spark, table_path(data_dir, table), table)
+        return stream_table(self.spark, table_path(data_dir, table), table, self.batch_bytes)
 
     def _start(self, stream: DataFrame, store: Store, mode: str = "append") -> StreamingQuery:
         """Hand each batch to ``store``. Spark replays a batch that was cut short, so it must be repeatable."""

@@ -171,7 +171,7 @@ def test_corrections_take_back_what_they_overrule(spark, home, deliver):
 
 
 def test_files_that_land_in_a_folder_are_taken_once_whatever_their_headers(spark, tmp_path):
-    job, inbox = FolderIngest(spark, str(tmp_path / "job")), tmp_path / "in box"
+    job, inbox = FolderIngest(spark, str(tmp_path / "job"), batch_bytes=1), tmp_path / "in box"
     march = {"a (1)/march.csv": made_up.MARCH_CSV, "a (1)/notes.txt": b"x", "old__MACOSX/y.csv": made_up.MARCH_CSV}
     for files in (march, {"april.csv": made_up.APRIL_CSV, "empty.csv": b""}, {}):
         job.follow(made_up.write_files(inbox, files)).awaitTermination()
