@@ -129,11 +129,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a query over a data folder, and show its first rows or write all of them."""
-    rows = reports()[args.name](spark, args.data_dir)
+    query = reports()[args.name]
     if not args.output:
-        return rows
+        return query(spark, args.data_dir)
     storage.require_apart(spark, args.data_dir, args.output)
-    rows.write.mode("overwrite").parquet(args.output)
+    query(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     return None
 
 

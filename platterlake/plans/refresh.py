@@ -69,6 +69,8 @@ def summarise_dataset(spark: SparkSession, source: str, layout: Layout, target:
 
 def publish_folder(source: str, layout: Layout, destination: Warehouse | Database) -> None:
     """Replace a published table with a summary folder. No CSV file or a misfit value leaves it untouched."""
+    if isinstance(destination, Warehouse):
+        storage.require_apart(destination.spark, source, destination.table(layout).path)
     destination.publish(layout, read_summary_folder(destination.spark, source))
 
 
@@ -93,9 +95,8 @@ def full_refresh(
     ``lake`` receives the branded dataset in ``branded`` and one CSV folder per summary. Missing input fails
     before any output changes, and a step that fails is tried once more.
     """
-    outputs = [f"{lake}/{name}" for name in ("branded", *(layout.name for layout in layouts.SUMMARIES))]
-    rows = _read_rows(spark, source, REPORT_COLUMNS, *outputs)
-    _report(rows, lake, warehouse, branded_format)
+    _require_own_folders(source, lake, warehouse)
+    _report(_read_rows(spark, source, REPORT_COLUMNS), lake, warehouse, branded_format)
 
 
 def archives_to_reports(
@@ -112,7 +113,8 @@ def archives_to_reports(
     Unreadable archives add nothing. They are logged, listed in ``unreadable_archives`` in the lake, and
     returned.
     """
-    storage.require_apart(spark, source, f"{lake}/branded")
+    _require_own_folders(source, lake, warehouse)
+    storage.require_apart(spark, source, f"{lake}/unreadable_archives")
     chosen = archives.choose_quarters(list_files(spark, source), years, quarters)
     with storage.scratch_folder(spark, "unpacked") as scratch:
         unpacked = archives.unpack(chosen, scratch)
@@ -123,6 +125,15 @@ def archives_to_reports(
     return read_csv(spark, f"{lake}/unreadable_archives", unpacked.unreadable.schema)
 
 
+def _require_own_folders(source: str, lake: str, warehouse: Warehouse) -> None:
+    """Refuse a run whose input, lake folders and tables would overwrite one another."""
+    folders = [f"{lake}/{name}" for name in ("branded", *(layout.name for layout in layouts.SUMMARIES))]
+    tables = [warehouse.table(layout).path for layout in layouts.SUMMARIES]
+    storage.require_apart(warehouse.spark, source, *folders, *tables)
+    for table in tables:
+        storage.require_apart(warehouse.spark, table, *folders)
+
+
 def _report(rows: DataFrame, lake: str, warehouse: Warehouse, branded_format: DatasetFormat) -> None:
     branded = retry_once(_store, summaries.with_brand(rows), f"{lake}/branded", branded_format)
     with storage.scratch_folder(warehouse.spark, "counts") as scratch:

@@ -45,12 +45,12 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
-    """Refuse outputs that would replace their own input, or be read as input by the next run."""
+    """Refuse outputs that would replace ``source``, or be read as part of it by the next run."""
     read = qualified(spark, source).rstrip("/") + "/"
     for target in targets:
         written = qualified(spark, target).rstrip("/") + "/"
         if read.startswith(written) or written.startswith(read):
-            raise InputError(f"The output {target} overlaps the input {source}")
+            raise InputError(f"The output {target} overlaps {source}")
 
 
 def _scratch_root(spark: SparkSession) -> str:

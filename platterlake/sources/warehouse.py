@@ -1,11 +1,12 @@
 """Published tables: sorted Parquet folders that are registered in Spark's catalog."""
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.errors import MissingInputError
+from platterlake.errors import InputError, MissingInputError
 from platterlake.sources import storage
 from platterlake.sources.layouts import Layout, conform
 from platterlake.sources.tables import Table
@@ -46,11 +47,18 @@ class Warehouse:
         self._register(layout)
 
     def read(self, layout: Layout) -> DataFrame:
-        """The declared columns of a published table, also in a session whose catalog has not met it yet."""
-        if not self.table(layout).exists():
+        """The declared columns of a published table, also in a session whose catalog has not met it yet.
+
+        Fails if another warehouse has since published under the same name.
+        """
+        table, name = self.table(layout), self.table_name(layout)
+        if not table.exists():
             raise MissingInputError(f"{layout.name} has not been published in {self.location}")
         self._register(layout)
-        return self.spark.table(self.table_name(layout)).select(*layout.schema.names)
+        registered = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location")
+        if not registered or storage.qualified(self.spark, registered) != storage.qualified(self.spark, table.path):
+            raise InputError(f"{name} stands for {registered}; give {self.location} a database of its own")
+        return self.spark.table(name).select(*layout.schema.names)
 
     def _register(self, layout: Layout) -> None:
         catalog, name = self.spark.catalog, self.table_name(layout)

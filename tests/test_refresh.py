@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from platterlake.errors import MissingInputError, SchemaError
+from platterlake.errors import InputError, MissingInputError, SchemaError
 from platterlake.operators import summaries
 from platterlake.plans import dashboard, refresh
 from platterlake.plans.summary_update import merge_delivery
@@ -79,6 +79,31 @@ def test_bad_input_fails_the_refresh_before_any_output(spark, tmp_path, warehous
     assert [entry.name for entry in tmp_path.iterdir()] == ["in"]
 
 
+def test_a_table_never_replaces_the_folder_it_is_published_from(tmp_path, warehouse):
+    folder = tmp_path / "tables" / "yearly_summary"
+    made_up.write_files(folder, {"a.csv": "year,drive_count,drive_failures\n2019,1,1\n"})
+    with pytest.raises(InputError, match="overlaps"):
+        refresh.publish_folder(str(folder), YEARLY_SUMMARY, warehouse)
+    assert [entry.name for entry in folder.iterdir()] == ["a.csv"]
+
+
+@pytest.mark.parametrize(("source", "lake"), [("tables/daily_summary", "lake"), ("merged", "tables")])
+def test_the_tables_of_a_refresh_replace_neither_its_input_nor_its_lake(spark, tmp_path, warehouse, source, lake):
+    source = made_up.write_files(tmp_path / source, {"all.csv": made_up.SUMMARY_CSV})
+    with pytest.raises(InputError, match="overlaps"):
+        refresh.full_refresh(spark, source, str(tmp_path / lake), warehouse)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["all.csv"]
+
+
+def test_a_warehouse_never_reads_the_table_of_another(spark, tmp_path, rows, warehouse):
+    other = Warehouse(spark, str(tmp_path / "other tables"), warehouse.database)
+    refresh.publish_summaries(rows.limit(1), warehouse, [YEARLY_SUMMARY])
+    refresh.publish_summaries(rows, other, [YEARLY_SUMMARY])
+    assert_rows(other.read(YEARLY_SUMMARY), PUBLISHED_YEARLY)
+    with pytest.raises(InputError, match="other tables"):
+        warehouse.read(YEARLY_SUMMARY)
+
+
 def test_archives_become_reports_and_unreadable_ones_are_named(spark, tmp_path, warehouse):
     header, *lines = made_up.SUMMARY_CSV.splitlines(keepends=True)
     downloads = {
