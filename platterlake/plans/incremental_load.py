@@ -11,6 +11,7 @@ from platterlake.sources.csv_files import REPORT_COLUMNS
 from platterlake.sources.tables import no_rows
 
 _LOG = "archive_path string, load_status string, problem string, logged_at timestamp_ntz, load_id int"
+_OUTCOMES = "archive_path string, outcome string, row_count bigint, drive_count bigint, drive_failures bigint"
 _COMMITTED = "_COMMITTED"
 
 
@@ -30,7 +31,7 @@ class ArchiveLake:
         """Load the pending archives of a file set; return each one's ``outcome`` and counts in the lake.
 
         An archive is pending unless this lake's log or ``earlier_log`` has it as ``loaded``. An unreadable
-        one is logged as ``failed``, adds nothing and stays pending.
+        one is logged as ``failed``, adds nothing and stays pending. With nothing pending the lake is left as it is.
         """
         log = self.log().select("archive_path", "load_status")
         if earlier_log is not None:
@@ -38,6 +39,8 @@ class ArchiveLake:
         loaded = log.where(F.col("load_status") == "loaded").select(F.col("archive_path").alias("path"))
         # Listed once, so that an archive that lands during the load is neither read nor logged by it.
         pending = storage.materialize(available.select("path").join(loaded.distinct(), "path", "left_anti"))
+        if pending.isEmpty():
+            return no_rows(self.spark, _OUTCOMES)
 
         load_id = max(self._loads(), default=0) + 1
         with storage.scratch_folder(self.spark, "unpacked") as scratch:

@@ -12,6 +12,8 @@ from platterlake.sources.layouts import Layout, conform
 
 URL_SETTING = "spark.platterlake.jdbc.url"
 
+_INSERT_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,7 +46,8 @@ class Database:
         """Drop and recreate a table, and insert the rows in bulk, in key order.
 
         The rows are computed and checked before the table is dropped. A task that is lost just after its
-        commit inserts its rows twice, so the table is counted afterwards; on any error, publish again.
+        commit inserts its rows twice, so the table is counted afterwards and recreated if the count is off.
+        After an error, publish again.
         """
         options = {
             **self._connection(layout),
@@ -56,10 +59,12 @@ class Database:
             options["createTableColumnTypes"] = ", ".join(f"`{name}` {self.text_type}" for name in text_columns)
         with storage.scratch_folder(self.spark, "publish") as scratch:
             checked = storage.materialize(conform(rows, layout), f"{scratch}/rows")
-            checked.orderBy(*layout.sort_by).write.format("jdbc").mode("overwrite").options(**options).save()
-            sent, stored = checked.count(), self.read(layout).count()
-        if stored != sent:
-            raise RuntimeError(f"{layout.name} holds {stored} rows after {sent} were inserted")
+            sent = checked.count()
+            for _ in range(_INSERT_ATTEMPTS):
+                checked.orderBy(*layout.sort_by).write.format("jdbc").mode("overwrite").options(**options).save()
+                if (stored := self.read(layout).count()) == sent:
+                    return
+        raise RuntimeError(f"{layout.name} holds {stored} rows after {sent} were inserted")
 
     def read(self, layout: Layout) -> DataFrame:
         """The declared columns of a table, as the database holds them."""

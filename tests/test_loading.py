@@ -132,7 +132,10 @@ def test_each_archive_is_loaded_once_and_an_unreadable_one_stays_pending(spark,
     first = load({"q1.zip": FIRST_QUARTER, "q2.zip": SECOND_QUARTER[:40]})
     assert_rows(first, [("q1.zip", "loaded", 2, 2, 1), ("q2.zip", "unreadable", 0, 0, 0)])
     assert_rows(load({"q2.zip": SECOND_QUARTER}), [("q2.zip", "loaded", 1, 1, 0)])
-    assert_rows(load({}), [])
+    stored = sorted((tmp_path / "lake").rglob("*"))
+    idle = load({})
+    assert_rows(idle, [])
+    assert idle.dtypes == first.dtypes and sorted((tmp_path / "lake").rglob("*")) == stored
     assert_rows(lake.records().select(FIELDS), MERGED)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from platterlake.errors import InputError, MissingInputError, SchemaError
 from platterlake.operators import summaries
@@ -176,6 +177,31 @@ def test_database_tables_are_recreated_even_after_a_failed_insert(spark, rows):
     assert_all_published(database)
 
 
+def insert_twice(monkeypatch, times):
+    """Repeat the next inserts, as a task does that is lost after its commit and then run again."""
+    save, repeats = DataFrameWriter.save, iter(range(times))
+
+    def repeated(writer):
+        save(writer)
+        if next(repeats, None) is not None:
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", repeated)
+
+
+def test_rows_that_a_lost_task_inserted_twice_do_not_stay_in_the_database(spark, rows, monkeypatch):
+    database = Database.from_session(spark)
+    insert_twice(monkeypatch, times=1)
+    refresh.publish_summaries(rows, database, [DAILY_SUMMARY])
+    assert_rows(database.read(DAILY_SUMMARY), PUBLISHED_DAILY)
+
+
+def test_a_database_table_that_never_adds_up_is_an_error(spark, rows, monkeypatch):
+    insert_twice(monkeypatch, times=100)
+    with pytest.raises(RuntimeError, match="holds 10 rows after 5"):
+        refresh.publish_summaries(rows, Database.from_session(spark), [DAILY_SUMMARY])
+
+
 def test_the_dashboard_gets_records_in_key_order(tmp_path, rows, warehouse):
     refresh.publish_summaries(rows, warehouse)
     target = made_up.write_files(tmp_path / "json", {"stale.json": "{}"})
