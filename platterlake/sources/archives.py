@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ SHARE_BYTES = 32 << 20
 
 _QUARTER_NAME = r"\Adata_Q([1-4])_([0-9]{4})\.zip\z"
 _PATHS_IN_A_MESSAGE = 100
-# What a damaged, encrypted or foreign file raises. Storage errors are left out, so that Spark retries them.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+# What a damaged, encrypted or foreign file raises. The bzip2 decoder raises a plain OSError.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 _SMALLEST_ZIP_BYTES = 22
 
 
@@ -42,10 +43,30 @@ def choose_quarters(archives: DataFrame, years: Sequence[int], quarters: Sequenc
     return archives.where(year.isin(list(years)) & quarter.isin(list(quarters)))
 
 
-def _open_zip(stream, size: int) -> zipfile.ZipFile:
+class StorageError(Exception):
+    """An archive could not be fetched. That says nothing about the archive, so its task fails and is run again."""
+
+
+class _Fetched:
+    """A stream whose failures cannot be mistaken for those of a decoder."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+    def __getattr__(self, name: str):
+        return getattr(self._stream, name)
+
+
+def _open_zip(stream: BinaryIO, size: int) -> zipfile.ZipFile:
     if size < _SMALLEST_ZIP_BYTES:
         raise zipfile.BadZipFile("File is too short")
-    archive = zipfile.ZipFile(stream)
+    archive = zipfile.ZipFile(_Fetched(stream))
     if any(not 0 <= entry.header_offset < size for entry in archive.infolist()):
         raise zipfile.BadZipFile("A member lies outside the file")
     return archive

@@ -2,28 +2,29 @@
 
 Spark's CSV source binds fields by position, so it silently misplaces values when headers differ from file
 to file. Here a file is first cut into *blocks* of whole records, each carrying the file's header. Blocks
-are ordinary rows that any task can parse, so one huge file does not tie its parsing to one task.
+are ordinary rows that any task can parse, so one huge file does not tie its parsing to one task. Blocks with
+the same header are parsed together by Arrow's CSV reader, which hands back only the records of another width.
 """
 
 import codecs
 import csv
 import io
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv
 
 BLOCK_BYTES = 256 << 10
 
 _PARSED_BYTES_PER_BATCH = 4 << 20
 _LONGEST_FIELD = 2**31 - 1
-# Whole records, up to their line breaks. A quote opens a quoted field only as the field's first character.
-_WHOLE_RECORDS = re.compile(
-    r'(?:(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n])*+'
-)
+# Text up to the first quoted field that does not end. A quote opens one only as the field's first character.
+_CLOSED_QUOTES = re.compile(r'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
 
 
 def _records(lines: io.StringIO) -> Iterator[list[str]]:
@@ -31,12 +32,21 @@ def _records(lines: io.StringIO) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines))
 
 
+def _end_of_records(text: str) -> int:
+    """The position after the last line break that is not inside a quoted field."""
+    closed = len(text)
+    while end := max(text.rfind("\n", 0, closed), text.rfind("\r", 0, closed)) + 1:
+        if (closed := _CLOSED_QUOTES.match(text, 0, end).end()) == end:
+            break
+    return end
+
+
 def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[str]:
     decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
     text = decoder.decode(stream.read(block_bytes))
     # Reading at least as much as is pending keeps the work linear when one record outgrows a block.
     while more := stream.read(max(block_bytes, len(text) // 2)):
-        if end := _WHOLE_RECORDS.match(text).end():
+        if end := _end_of_records(text):
             yield text[:end]
         text = text[end:] + decoder.decode(more)
     yield text + decoder.decode(b"", final=True)
@@ -61,22 +71,31 @@ def bind_by_name(
 ) -> Iterator[pa.RecordBatch]:
     """Parse blocks into one row per record: the ``origin`` columns, then the fields with these names."""
     for blocks in _portions(batches):
-        yield pa.record_batch(_bind(blocks, origin, names), schema=schema)
+        tables = []
+        for header, alike in _by_header(blocks):
+            block, fields = parse_blocks(alike["text"].to_pylist(), header, names)
+            absent = pa.nulls(len(block), pa.string())
+            columns = [*(alike[name].take(block) for name in origin), *(fields.get(name, absent) for name in names)]
+            tables.append(pa.table(columns, schema=schema))
+        yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
 
 def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parse blocks into ``(name, value, occurrences)``. Readings repeat a lot, so this is far fewer rows."""
     for blocks in _portions(batches):
-        names = pc.unique(blocks["header"].flatten()).to_pylist()
-        for name, values in zip(names, _bind(blocks, (), names)):
-            distinct, counts = pc.value_counts(pa.concat_arrays([values, pa.nulls(1, pa.string())])).flatten()
+        columns: dict[str, list[pa.Array]] = {}
+        for header, alike in _by_header(blocks):
+            for name, values in parse_blocks(alike["text"].to_pylist(), header, header)[1].items():
+                columns.setdefault(name, [pa.nulls(1, pa.string())]).append(values)
+        for name, parts in columns.items():
+            distinct, counts = pc.value_counts(pa.chunked_array(parts)).flatten()
             column_name = pa.repeat(name, len(counts))
             yield pa.record_batch({"column_name": column_name, "value": distinct, "occurrences": counts})
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of blocks that are small enough to hold as Python strings."""
-    for batch in batches:
+    """Runs of blocks that are small enough to parse at once."""
+    for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
         portion = np.cumsum(sizes, dtype=np.int64) // _PARSED_BYTES_PER_BATCH
         edges = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(portion)]
@@ -84,28 +103,57 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
-def _bind(blocks: pa.RecordBatch, origin: Sequence[str], names: Sequence[str]) -> list[pa.Array]:
-    fields, widths, record_counts, block_layouts = [], [], [], []
-    layouts: dict[tuple[str, ...], int] = {}
-    for header, text in zip(blocks["header"].to_pylist(), blocks["text"].to_pylist()):
-        before = len(widths)
-        for record in _records(io.StringIO(text, newline="")):
-            fields += record
-            widths.append(len(record))
-        record_counts.append(len(widths) - before)
-        block_layouts.append(layouts.setdefault(tuple(header), len(layouts)))
-
-    values = pa.array(fields, pa.string())
-    values = pc.if_else(pc.equal(values, ""), None, values)
-    width = np.array(widths, dtype=np.int64)
-    first_field = np.cumsum(width) - width
-    block = np.repeat(np.arange(len(record_counts)), record_counts)
-    layout = np.array(block_layouts, dtype=np.int64)[block]
-
-    columns = [blocks[name].take(block) for name in origin]
-    for name in names:
-        positions = [header.index(name) if name in header else -1 for header in layouts]
-        position = np.array(positions, dtype=np.int64)[layout]
-        absent = (position < 0) | (position >= width)
-        columns.append(values.take(pa.array(first_field + position, mask=absent)))
-    return columns
+def _by_header(blocks: pa.RecordBatch) -> Iterator[tuple[tuple[str, ...], pa.RecordBatch]]:
+    rows: dict[tuple[str, ...], list[int]] = {}
+    for row, header in enumerate(blocks["header"].to_numpy(zero_copy_only=False)):
+        rows.setdefault(tuple(header), []).append(row)
+    return ((header, blocks.take(alike)) for header, alike in rows.items())
+
+
+def parse_blocks(
+    texts: Sequence[str], header: Sequence[str], names: Sequence[str]
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The number of the block that each record is in, and the records' fields for those names that the header has."""
+    positions = {name: header.index(name) for name in names if name in header}
+    # A line of this text before and after each block is too wide to be a record, so Arrow reports where it is.
+    divider, misfits = uuid.uuid4().hex + "," * len(header), []
+
+    def set_aside(row: pyarrow.csv.InvalidRow) -> str:
+        misfits.append((row.number - 1, row.text))
+        return "skip"
+
+    content = f"\n{divider}\n".join(["", *texts, ""]).encode()
+    columns = [str(position) for position in range(len(header))]
+    fitting = pyarrow.csv.read_csv(
+        pa.py_buffer(content),
+        pyarrow.csv.ReadOptions(use_threads=False, block_size=len(content) + 1, column_names=columns),
+        pyarrow.csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        pyarrow.csv.ConvertOptions(
+            column_types=dict.fromkeys(columns, pa.string()),
+            include_columns=[columns[position] for position in positions.values()] or columns[:1],
+            null_values=[""],
+            strings_can_be_null=True,
+            check_utf8=False,
+        ),
+    )
+    dividers = [line for line, text in misfits if text == divider]
+    if len(dividers) <= len(texts):
+        # A file ends inside a quoted field, which has swallowed a divider.
+        return parse_blocks([_closed(text) for text in texts], header, names)
+
+    ragged = {line: next(_records(io.StringIO(text, newline=""))) for line, text in misfits if text != divider}
+    lines = np.concatenate([np.delete(np.arange(len(fitting) + len(misfits)), [*dividers, *ragged]), list(ragged)])
+    order = np.argsort(lines, kind="stable")
+
+    def field(position: int) -> pa.Array:
+        values = fitting[columns[position]].combine_chunks()
+        if not ragged:
+            return values
+        others = [record[position] or None if position < len(record) else None for record in ragged.values()]
+        return pa.concat_arrays([values, pa.array(others, pa.string())]).take(order)
+
+    return np.searchsorted(dividers, lines[order]) - 1, {name: field(at) for name, at in positions.items()}
+
+
+def _closed(text: str) -> str:
+    return text if _CLOSED_QUOTES.match(text).end() == len(text) else f'{text}"'

@@ -101,9 +101,11 @@ def column_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     return [chosen[name] for name in names]
 
 
-def _deliver(files: DataFrame) -> CsvDelivery:
+def deliver(files: DataFrame) -> CsvDelivery:
+    """Every file of a file set, whatever its name, with ``file_path`` as its origin."""
+
     def visit(access: FileAccess, file: dict) -> Iterator[tuple]:
-        with access.open(file) as stream:
+        with access.stream(file) as stream:
             for header, text in csv_blocks.read_blocks(stream):
                 yield file["path"], header, text
 
@@ -113,7 +115,7 @@ def _deliver(files: DataFrame) -> CsvDelivery:
 
 def read_files(files: DataFrame) -> CsvDelivery:
     """The data files of a file set, with ``file_path`` as their origin."""
-    return _deliver(spread(data_files(files)))
+    return deliver(spread(data_files(files)))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def read_headers(files: DataFrame) -> DataFrame:
 
 def read_summary_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the ``.csv`` files directly inside a summary folder; an error if there are none."""
-    delivery = _deliver(data_files(list_files(spark, folder, recursive=False)))
+    delivery = deliver(data_files(list_files(spark, folder, recursive=False)))
     names = delivery.names()
     if not names:
         raise MissingInputError(f"No CSV files found in {storage.qualified(spark, folder)}")

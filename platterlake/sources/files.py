@@ -45,6 +45,13 @@ class FileAccess:
         filesystem, path = self.resolve(file["location"])
         return filesystem.open_input_file(path)
 
+    def stream(self, file: dict) -> BinaryIO:
+        """A stream to read once from the start. A file with a name such as ``.gz`` is decompressed on the way."""
+        if "content" in file:
+            return self.open(file)
+        filesystem, path = self.resolve(file["location"])
+        return filesystem.open_input_stream(path)
+
     def entries(self, location: str, recursive: bool) -> Iterator[tuple[str, pyarrow.fs.FileInfo]]:
         """What a folder holds, each entry with its path below that folder."""
         filesystem, path = self.resolve(location)
@@ -115,24 +122,6 @@ def stored_files(extracted_files: DataFrame) -> DataFrame:
     return _stored_files(extracted_files, "file_path", "landed_at", "file_bytes")
 
 
-def landing_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The ``.csv`` files that land below a folder, as a streaming file set with their content.
-
-    Spark's listing hides names that start with ``_`` or ``.``. Upload under such a name and then rename, so
-    that no file is read half written. ``max_bytes`` limits the size of a micro-batch.
-    """
-    root = storage.qualified(spark, folder).rstrip("/")
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
-
-
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> DataFrame:
     """The file set of a folder, listed by tasks.
 

@@ -38,12 +38,61 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or []]
 
 
+def numbered(spark: SparkSession, pattern: str, separator: str = "-") -> list[int]:
+    """The numbers that end the names matching a glob pattern, in order."""
+    return sorted(int(name.rpartition(separator)[2]) for name in matching_names(spark, pattern))
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     filesystem, location = _resolve(spark, path)
     filesystem.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder under its own name."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(_resolve(spark, folder)[1])
+    if not filesystem.rename(location, _resolve(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"Could not move {path} to {folder}")
+
+
+class OwnFolder:
+    """A folder that this run makes under a new name, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._filesystem, self._location = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._location)
+        self.name, self.path = self._location.getName(), self._filesystem.makeQualified(self._location).toString()
+
+    def remove_at_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Refuse outputs that would replace ``source``, or be read as part of it by the next run."""
     read = qualified(spark, source).rstrip("/") + "/"
@@ -53,35 +102,33 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
             raise InputError(f"The output {target} overlaps {source}")
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _scratch(spark: SparkSession, label: str) -> OwnFolder:
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="platterlake-"))
-    return context.getCheckpointDir()
+    folder = OwnFolder(spark, root, label) if root else OwnFolder(spark, tempfile.gettempdir(), f"platterlake-{label}")
+    folder.remove_at_exit()
+    return folder
 
 
 def session_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the cluster's shared scratch space. It lasts until the application ends."""
-    filesystem, location = _resolve(spark, f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}")
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+    return _scratch(spark, label).path
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder in the shared scratch space and remove it when the block ends."""
-    folder = session_folder(spark, label)
+    folder = _scratch(spark, label)
     try:
-        yield folder
+        yield folder.path
     finally:
-        filesystem, location = _resolve(spark, folder)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

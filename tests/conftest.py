@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

@@ -11,7 +11,7 @@ from platterlake.errors import MissingInputError
 from platterlake.sources import csv_blocks, csv_files
 from platterlake.sources.csv_folders import read_csv, read_dataset, write_csv
 from platterlake.sources.files import list_files
-from tests import made_up, sessions
+from tests import brute_force, made_up, sessions
 from tests.comparison import assert_rows
 
 
@@ -29,6 +29,25 @@ def test_cutting_into_blocks_never_changes_the_records(text, block_bytes, with_m
     assert [record for _, block in blocks for record in records_of(block)] == records
 
 
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.text('a,"\r\n\ufeff', max_size=24), min_size=1, max_size=4), st.integers(1, 3))
+def test_blocks_parsed_together_give_each_ones_own_records(texts, width):
+    header = ["x", "y", "z"][:width]
+    block, fields = csv_blocks.parse_blocks(texts, header, [*header, "absent"])
+    expected = [
+        (number, *(value or None for value in [*record, "", ""][:width]))
+        for number, text in enumerate(texts)
+        for record in records_of(text)
+    ]
+    assert list(zip(block.tolist(), *(values.to_pylist() for values in fields.values()))) == expected
+
+
+def test_well_formed_records_never_reach_the_python_parser(monkeypatch):
+    monkeypatch.setattr(csv_blocks, "_records", None)
+    block, fields = csv_blocks.parse_blocks(['1,"a\nb"\r\n\r\n2,', "3,c\n"], ["x", "y"], ["y"])
+    assert (block.tolist(), fields["y"].to_pylist()) == ([0, 0, 1], ["a\nb", None, "c"])
+
+
 def test_a_large_file_becomes_many_blocks_and_loses_nothing(spark, tmp_path):
     rows = [(str(number), "x\n" * (number % 3) + '"' * (number % 2) + "y") for number in range(120_000)]
     text = io.StringIO(newline="")
@@ -73,16 +92,31 @@ def test_text_survives_a_write_and_a_read(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, folder), [tuple(value or None for value in row) for row in rows])
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('3.5" bay, "left"', True), ('3.5" bay\n"left"', False)])
-def test_a_huge_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
-    rows = [(f"{number:05}", 'a,""' if number % 9 else " padded ") for number in range(4000)] + [("last", note)]
+@pytest.mark.parametrize("note", ['3.5" bay, "left"', '3.5" bay\n"left"'])
+def test_a_huge_file_is_parsed_by_many_tasks(spark, tmp_path, note):
+    rows = [(f"{number:06}", 'a,""' if number % 9 else " padded ") for number in range(400_000)] + [("last", note)]
     text = io.StringIO(newline="")
     csv.writer(text).writerows([("number", "note"), *rows])
     folder = made_up.write_files(tmp_path, {"all.csv": text.getvalue()})
-    with sessions.settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        dataset = read_dataset(spark, f"{folder}/all.csv", split_above=1000)
-        assert (dataset.rdd.getNumPartitions() > 1) == is_split
-        assert_rows(dataset, rows)
+    with sessions.settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        dataset = read_dataset(spark, f"{folder}/all.csv")
+        assert dataset.rdd.getNumPartitions() > 1
+        assert sorted(zip(*dataset.toArrow().to_pydict().values())) == rows
+
+
+@pytest.mark.parametrize("split_bytes", ["16b", "128m"])
+def test_a_record_means_the_same_in_every_file_at_every_size(spark, tmp_path, split_bytes):
+    bodies = {
+        "crlf header [1]+%20.csv": "\r\na,1\nb,1\nc,0\n",
+        "lf header.csv": "\nd,1\r\ne,1\r\n\r\nf\rg,1,surplus",
+        "spaces (1)+%20.csv": "\nh,1\n   \ni,0\r\n",
+        "quoted break.csv": '\r\n"j\nk",1\n"l"m,1\r\n',
+        "inner quote.csv": '\nn"o,"1"\n"",""\n',
+    }
+    files = {name: f"\ufeffserial_number,failure{body}".encode() for name, body in bodies.items()}
+    expected = [tuple(record.values()) for content in files.values() for record in brute_force.parse_csv(content)[1]]
+    with sessions.settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_dataset(spark, made_up.write_files(tmp_path, files | {"empty.csv": b""})), expected)
 
 
 def test_one_file_can_be_asked_for(spark, tmp_path):
@@ -104,7 +138,8 @@ def test_one_dataset_with_two_headers_fails_instead_of_shifting_values(spark, tm
 
 
 @pytest.mark.parametrize("files", [None, {}, {"_SUCCESS": ""}, {"empty.csv": ""}])
-def test_no_data_is_an_error(spark, tmp_path, files):
+@pytest.mark.parametrize("read", [read_csv, read_dataset])
+def test_no_data_is_an_error(spark, tmp_path, files, read):
     folder = str(tmp_path / "absent") if files is None else made_up.write_files(tmp_path, files)
     with pytest.raises(MissingInputError):
-        read_csv(spark, folder)
+        read(spark, folder)
