@@ -28,7 +28,8 @@ def compact_lake(
 
     By default files are as large as still gives every core one to write, within the two limits above.
     A partition's old files and their replacements are never readable together, and a run that was stopped
-    is completed by the next. Nothing else may write to the lake until a run has completed.
+    is completed by the next. Nothing else may write to the lake until a run has completed. The new files pass
+    through the lake's journal, which is empty again when a run ends.
     """
     lake = Table(spark, path, partition_by=partition_by)
     lake.finish()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterlake.operators.summaries import MEASURES, daily_summary
+from platterlake.sources import storage
 from platterlake.sources.layouts import DAILY_SUMMARY, conform
 from platterlake.sources.warehouse import Warehouse
 
@@ -16,17 +17,18 @@ def merge_delivery(warehouse: Warehouse, rows: DataFrame, delivery_id: str) -> D
     """Add the counts of ``rows`` to their days, however old, and return the table before and after.
 
     ``change`` says whether a date was ``inserted``, ``updated`` or left ``unchanged``. A delivery id is
-    counted once: sending it again, or restarting, only returns what it changed the first time.
+    counted once: sending it again, or restarting, only returns what it changed the first time. Publishing the
+    table anew forgets every delivery but those that the warehouse says the new rows hold, which change nothing.
     """
     table = warehouse.table(DAILY_SUMMARY)
-    change_id = f"delivery-{delivery_id}"
-    changes_path = f"{table.path}_changes/{quote(change_id, safe='')}"
     table.finish()
-    if not table.has_applied(change_id):
-        delivered = conform(daily_summary(rows), DAILY_SUMMARY)
+    changes_path = f"{table.path}_changes/{table.generation()}/delivery-{quote(delivery_id, safe='')}"
+    is_new = not table.has_applied(delivery_id)
+    if is_new or not storage.exists(warehouse.spark, f"{changes_path}/_SUCCESS"):
+        delivered = conform(daily_summary(rows if is_new else rows.limit(0)), DAILY_SUMMARY)
         _compare(table.read(), delivered).write.mode("overwrite").parquet(changes_path)
     changes = warehouse.spark.read.schema(_CHANGES).parquet(changes_path)
-    warehouse.upsert(DAILY_SUMMARY, changes.where(F.col("change") != "unchanged"), change_id)
+    warehouse.upsert(DAILY_SUMMARY, changes.where(F.col("change") != "unchanged"), delivery_id)
     return changes
 
 

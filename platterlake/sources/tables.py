@@ -1,22 +1,23 @@
 """Parquet tables that can be changed safely by a job that may stop at any moment.
 
-Both kinds are ordinary Parquet folders that any reader can scan. Each expects one writer at a time.
+All three kinds are plain Parquet folders, and each expects one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from platterlake.functions.periods import month_of
 from platterlake.sources import storage
 
-_READY = "_READY-"
+# How Spark names the folder of a partition without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -36,14 +37,23 @@ def months_near(rows: DataFrame, days: int = 0) -> list[date]:
     return [row[0] for row in rows.select(near).distinct().collect()]
 
 
+@dataclass(frozen=True)
+class _Change:
+    """What finishing a staged change takes besides copying its rows."""
+
+    generation: int
+    receipts: Sequence[str]
+    emptied: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table whose rows are changed in place, one whole partition at a time.
 
     Overwriting a partition with a result read from that same partition would lose it if the job stopped
-    halfway. So the new partitions are first written to a journal beside the table and marked ready, and only
-    then copied in. The next writer finishes a copy that was cut short. The journal also remembers the ids
-    of finished changes, so that a change sent twice is applied once.
+    halfway. So the new partitions are first staged in a journal beside the table and marked ready, and only
+    then copied in, after which the staged copy is removed. The next writer finishes a copy that was cut short.
+    The journal also keeps a receipt for each change with an id, so that a change sent twice is applied once.
 
     Without a ``schema``, the table has every column found in its files and its partition values are text.
     """
@@ -72,6 +82,11 @@ class Table:
         self.finish()
         self._write(self._sorted(self.clustered(rows)), self.path, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A change that was cut short is finished first, since it would overwrite them."""
+        self.finish()
+        self._writer(self.clustered(rows)).mode("append").parquet(self.path)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Replace all rows that share their keys with a changed row, and add the rest of the changes.
 
@@ -86,34 +101,70 @@ class Table:
 
         self.rewrite(merge, change_id)
 
-    def rewrite(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
+    def rewrite(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None = None, **options) -> None:
         """Replace the partitions for which ``rebuild(current rows)`` has rows, and keep the others.
 
         A table without partitions is replaced as a whole. Nothing changes if ``rebuild`` or its plan
-        fails, or if a change with this id has been applied before.
+        fails, or if a change with this id has been applied before. ``options`` are those of ``stage``.
+        """
+        if staged := self.stage(rebuild, change_id, **options):
+            self.finish()
+            staged.remove()
+
+    def stage(
+        self,
+        rebuild: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+        *,
+        emptied: Sequence[str | None] = (),
+        holds_only: Sequence[str] | None = None,
+    ) -> storage.OwnFolder | None:
+        """The first half of ``rewrite``: compute the change into the journal and mark it ready.
+
+        ``emptied`` names text partitions that are left without rows. If the new rows do not build on the old
+        ones, ``holds_only`` lists the changes that they contain, and the receipts of all others lapse.
         """
-        self.stage(rebuild, change_id)
-        self.finish()
-
-    def stage(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """The first half of ``rewrite``: compute the change into the journal and mark it ready."""
         self.finish()
-        change_id = change_id or uuid.uuid4().hex
-        if not self.has_applied(change_id):
-            self._write(rebuild(self.read()), f"{self.journal}/rows", "static")
-            storage.write_marker(self.spark, f"{self.journal}/rows/{_READY}{quote(change_id, safe='')}")
+        if change_id and self.has_applied(change_id):
+            return None
+        receipts = [*filter(None, [change_id]), *(holds_only or ())]
+        change = _Change(self.generation() + (holds_only is not None), receipts, self._folders_of(emptied))
+        staged = storage.OwnFolder(self.spark, self.journal, "staged")
+        try:
+            self._write(rebuild(self.read()), f"{staged.path}/rows", "static")
+            storage.write_text(self.spark, f"{staged.path}/change.json", json.dumps(asdict(change)))
+        except Exception:
+            staged.remove()
+            raise
+        storage.write_marker(self.spark, f"{staged.path}/ready-{staged.name}")
+        return staged
 
     def finish(self) -> None:
         """The second half of ``rewrite``: copy in the change that is ready, if there is one."""
-        for name in storage.matching_names(self.spark, f"{self.journal}/rows/{_READY}*"):
-            change_id = unquote(name.removeprefix(_READY))
-            if not self.has_applied(change_id):
-                ready = self._sorted(self._scan(f"{self.journal}/rows"))
+        for marker in storage.matching_names(self.spark, f"{self.journal}/staged-*/ready-*"):
+            staged = f"{self.journal}/{marker.removeprefix('ready-')}"
+            if storage.exists(self.spark, f"{staged}/done"):
+                continue
+            change = _Change(**json.loads(storage.read_text(self.spark, f"{staged}/change.json")))
+            if not self.partition_by or storage.matching_names(self.spark, f"{staged}/rows/{self.partition_by}=*"):
+                ready = self._sorted(self._scan(f"{staged}/rows"))
                 self._write(ready, self.path, "dynamic" if self.partition_by else "static")
-                storage.write_marker(self.spark, self._receipt(change_id))
+            if change.emptied:
+                nothing = no_rows(self.spark, self.read().drop(self.partition_by).schema)
+                for folder in change.emptied:
+                    nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            for change_id in change.receipts:
+                storage.write_marker(self.spark, self._receipt(change_id, change.generation))
+            if change.generation:
+                storage.write_marker(self.spark, f"{self.journal}/generation-{change.generation}")
+            storage.write_marker(self.spark, f"{staged}/done")
+
+    def generation(self) -> int:
+        """How often the table has been started afresh. Receipts count only within one generation."""
+        return max(storage.numbered(self.spark, f"{self.journal}/generation-*"), default=0)
 
     def has_applied(self, change_id: str) -> bool:
-        return storage.exists(self.spark, self._receipt(change_id))
+        return storage.exists(self.spark, self._receipt(change_id, self.generation()))
 
     def partitions_touched(self, current: DataFrame, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that the changes fall in.
@@ -129,8 +180,13 @@ class Table:
         """Gather a small partition's rows into one file, and split a large partition over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _receipt(self, change_id: str) -> str:
-        return f"{self.journal}/applied/change-{quote(change_id, safe='')}"
+    def _receipt(self, change_id: str, generation: int) -> str:
+        return f"{self.journal}/applied/{generation}/change-{quote(change_id, safe='')}"
+
+    def _folders_of(self, values: Sequence[str | None]) -> list[str]:
+        wanted = {f"{self.partition_by}={_NO_VALUE if value is None else value}" for value in values}
+        folders = storage.matching_names(self.spark, f"{self.path}/{self.partition_by}=*") if wanted else []
+        return [folder for folder in folders if unquote(folder) in wanted]
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.sort_by) if self.sort_by else rows
@@ -145,11 +201,11 @@ class Table:
             )
         return self.spark.read.schema(schema).parquet(path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -158,7 +214,7 @@ class BatchTable:
 
     Writing a batch again replaces those folders, so a replayed batch adds nothing twice. With ``by_month``,
     batches lie inside a folder for the month of each row's ``day``, and a lookup of recent rows lists and
-    reads only the months it asks for.
+    reads only the months it asks for. Files are in order of ``day``, so a filter on it skips most of each.
     """
 
     spark: SparkSession
@@ -171,11 +227,12 @@ class BatchTable:
         folders = ["batch_id"]
         if self.by_month:
             rows = rows.withColumn("month", month_of("day")).hint("rebalance", "month")
+            rows = rows.sortWithinPartitions("month", "day")
             folders.insert(0, "month")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*folders).parquet(self.path)
 
-    def read(self, before: int | None = None, months: Sequence[date] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, months: Collection[date] | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``, in all or the given months."""
         if months is None:
             folders = [self.path] if storage.exists(self.spark, self.path) else []
@@ -192,3 +249,55 @@ class BatchTable:
 
     def _names(self) -> list[str]:
         return as_struct(self.schema).names
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table of one row per key, to which each numbered batch writes only the rows that it changes.
+
+    A read takes every key's latest version. After ``batches_per_base`` batches the versions are folded into a new
+    base, and the folders of those batches are used again. Two bases take turns, so one is always complete.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    keys: Sequence[str]
+    batches_per_base: int = 16
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows. Storing that batch again replaces them."""
+        base, first = self._base()
+        if batch_id - first >= self.batches_per_base:
+            following = "odd" if base == "even" else "even"
+            self._write(self.read(before=batch_id), f"base_{following}", batch_id - 1)
+            storage.write_marker(self.spark, f"{self.path}/part=base_{following}/_{following}-{batch_id}")
+            first = batch_id
+        self._write(rows, f"batch_{batch_id - first}", batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the batches numbered below ``before`` left."""
+        (base, first), names = self._base(), as_struct(self.schema).names
+        slots = storage.numbered(self.spark, f"{self.path}/part=batch_*", "_")
+        recent = self._scan([f"batch_{slot}" for slot in slots if before is None or first + slot < before])
+        recent = recent.where(F.col("batch_id") >= first)
+        latest = recent.groupBy(*self.keys).agg(F.max_by(F.struct(*names), "batch_id").alias("row")).select("row.*")
+        if not base:
+            return latest
+        unchanged = self._scan([f"base_{base}"]).join(recent.select(*self.keys), list(self.keys), "left_anti")
+        return latest.unionByName(unchanged.select(*names))
+
+    def _base(self) -> tuple[str | None, int]:
+        """The newest complete base, and the first batch that it does not hold."""
+        bases = [name[1:].split("-") for name in storage.matching_names(self.spark, f"{self.path}/part=base_*/_*-*")]
+        return max(((base, int(first)) for base, first in bases), key=lambda found: found[1], default=(None, 0))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        schema = StructType(list(as_struct(self.schema))).add("batch_id", LongType())
+        if not parts:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/part={part}" for part in parts))
+
+    def _write(self, rows: DataFrame, part: str, batch_id: int) -> None:
+        versions = rows.select(*as_struct(self.schema).names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        versions.write.mode("overwrite").parquet(f"{self.path}/part={part}")

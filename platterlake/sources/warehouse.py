@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,16 @@ from platterlake.sources.tables import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A catalog database whose tables lie in one folder each below ``location``."""
+    """A catalog database whose tables lie in one folder each below ``location``.
+
+    ``deliveries`` are the ids of the deliveries that the rows given to ``publish`` already hold. After a
+    publication those are not added again, and any other can be, also if the table that it replaced had it.
+    """
 
     spark: SparkSession
     location: str
     database: str = "default"
+    deliveries: Sequence[str] = ()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -35,10 +41,11 @@ class Warehouse:
     def publish(self, layout: Layout, rows: DataFrame) -> None:
         """Replace a table completely. The old one stays until the new rows are checked and stored."""
         table = self.table(layout)
-        table.stage(lambda _: conform(rows, layout))
+        staged = table.stage(lambda _: conform(rows, layout), holds_only=self.deliveries)
         if self.spark.catalog.tableExists(self.table_name(layout)):
             self.spark.sql(f"DROP TABLE {self.table_name(layout)}")
         table.finish()
+        staged.remove()
         self._register(layout)
 
     def upsert(self, layout: Layout, rows: DataFrame, change_id: str | None = None) -> None:

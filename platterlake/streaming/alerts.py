@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from platterlake.functions.periods import month_of
 from platterlake.functions.text import is_filled
 from platterlake.operators.reports import SERIAL, drive_history, failed_reports
-from platterlake.sources.tables import BatchTable, Table, months_near
-from platterlake.streaming.job import StreamJob, arrived_within, drive_bucket
+from platterlake.sources.tables import BatchTable, Table, VersionedTable, months_near
+from platterlake.streaming.job import StreamJob, arrived_within
 
 COUNTED_FOR_DAYS = 30
 
 _FAILURES = "vault_id bigint, day date, serial_number string, pod_id bigint"
 _VAULT_ALERTS = "vault_id bigint, window_start date, window_end date, failed_drives bigint, pods bigint, month date"
 _VAULT_WINDOW = ["vault_id", "window_start"]
-_HIGHS = "serial_number string, high bigint, bucket int"
-_ERROR_ALERTS = "serial_number string, received_at timestamp_ntz, reading bigint, previous_high bigint"
+_HIGHS = "serial_number string, received_at timestamp_ntz, reading bigint, previous_high bigint"
+_DELIVERY = [SERIAL, "received_at"]
 
 
 @dataclass(frozen=True)
@@ -69,47 +69,43 @@ class VaultAlerts(StreamJob):
 class ErrorAlerts(StreamJob):
     """An alert when a drive's ``counter`` exceeds everything it reported before by at least ``jump``.
 
-    The state is a table of each drive's highest reading. Its number of ``buckets`` must stay the same from
-    run to run.
+    The job's table has every delivery that set a new high for its drive, and the alerts are those of them that
+    jumped. A batch appends the ones that it adds or revises. So neither the order of the rows nor where a batch
+    ends can change the result, not even if it ends within one delivery.
     """
 
     counter: str = "smart_5_raw"
     jump: int = 5
-    buckets: int = 8
 
     @property
-    def _alerts(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/alerts", _ERROR_ALERTS)
+    def _highs(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/highs", _HIGHS, _DELIVERY)
 
     def start(self, raw: DataFrame) -> StreamingQuery:
-        """Follow a stream of raw rows in order of ``received_at``, with equal times in the same batch."""
+        """Follow a stream of raw rows."""
         readings = raw.where(is_filled(SERIAL)).select(SERIAL, "received_at", F.col(self.counter).alias("reading"))
-        return self._start(readings.dropna(subset="reading"), self._store)
+        return self._start(readings.dropna(), self._store)
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        # The highs change last and only once per batch, so a replay finds either the old ones or nothing to do.
-        highs, change_id = Table(self.spark, f"{self.path}/highs", _HIGHS, partition_by="bucket"), f"batch-{batch_id}"
-        highs.finish()
-        if highs.has_applied(change_id):
-            return
-        with self._computed(_new_highs(readings, highs.read())) as records:
-            self._alerts.append(batch_id, records.where(F.col("reading") - self.jump >= F.col("previous_high")))
-            raised = records.groupBy(SERIAL).agg(F.max("reading").alias("high"))
-            highs.upsert(raised.withColumn("bucket", drive_bucket(self.buckets)), [SERIAL], change_id)
+        # A value can only be a new high the first time that it arrives.
+        first_arrivals = readings.groupBy(SERIAL, "reading").agg(F.min("received_at").alias("received_at"))
+        with self._computed(first_arrivals) as firsts:
+            stored = self._highs.read(before=batch_id).dropna(subset="reading")
+            with self._computed(stored.join(firsts, SERIAL, "left_semi")) as known:
+                highs = _new_highs(known.drop("previous_high").unionByName(firsts))
+                # A high that an earlier and greater reading has overtaken is kept without a reading.
+                before = known.select(*_DELIVERY, F.struct("reading", "previous_high").alias("before"))
+                is_same = F.col("before").eqNullSafe(F.struct("reading", "previous_high"))
+                self._highs.upsert(batch_id, highs.join(before, _DELIVERY, "full").where(~is_same))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._highs.read().where(F.try_subtract("reading", F.lit(self.jump)) >= F.col("previous_high"))
 
 
-def _new_highs(readings: DataFrame, highs: DataFrame) -> DataFrame:
+def _new_highs(readings: DataFrame) -> DataFrame:
     """The deliveries that set a drive's highest reading, each with the ``previous_high`` if there is one."""
-    # A value can only be a new high the first time that it arrives.
-    firsts = readings.groupBy(SERIAL, "reading").agg(F.min("received_at").alias("received_at"))
-    deliveries = (
-        highs.join(firsts, SERIAL, "right")
-        .where(F.col("high").isNull() | (F.col("reading") > F.col("high")))
-        .groupBy(SERIAL, "high", "received_at", F.to_date("received_at").alias("day"))
-        .agg(F.max("reading").alias("reading"))
+    deliveries = readings.groupBy(*_DELIVERY, F.to_date("received_at").alias("day")).agg(
+        F.max("reading").alias("reading")
     )
     # The running maximum is taken within each day and over the days, so no task sorts all of a drive's rows.
     earlier = (Window.unboundedPreceding, -1)
@@ -117,7 +113,7 @@ def _new_highs(readings: DataFrame, highs: DataFrame) -> DataFrame:
     earlier_days = F.max("reading").over(drive_history().rowsBetween(*earlier))
     before_day = daily_highs.select(SERIAL, "day", earlier_days.alias("earlier_days"))
     same_day = Window.partitionBy(SERIAL, "day").orderBy("received_at").rowsBetween(*earlier)
-    previous_high = F.greatest("high", "earlier_days", F.max("reading").over(same_day))
+    previous_high = F.greatest("earlier_days", F.max("reading").over(same_day))
     ordered = deliveries.join(before_day, [SERIAL, "day"]).select(
         SERIAL, "received_at", "reading", previous_high.alias("previous_high")
     )

@@ -1,18 +1,23 @@
-"""Tables about each drive, kept by streaming aggregates.
+"""Tables with one row per drive, to which a batch writes only the drives that it mentions.
 
-Spark combines a drive's rows in every task before it looks up the drive's state, so a drive that floods the
-stream costs its state one update per task and day.
+Spark combines a drive's rows in every task before they meet, so a drive that floods the stream costs one row
+per task and month.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platterlake.operators.reports import SERIAL, drive_history, first_failed_day, usable_reports
-from platterlake.sources.tables import Table
-from platterlake.streaming.job import StreamJob, arrived_within, drive_bucket
+from platterlake.operators.reports import (
+    SERIAL,
+    drive_history,
+    each_day,
+    first_failed_day,
+    per_drive_month,
+    usable_reports,
+)
+from platterlake.sources.tables import VersionedTable
+from platterlake.streaming.job import StreamJob, arrived_within
 
 SILENT_DAYS = 7
 COUNTED_FOR_DAYS = 3
@@ -20,22 +25,18 @@ COUNTED_FOR_DAYS = 3
 _CURRENT_VALUES = ("model", "pod_id", "smart_5_raw")
 _STATUS = """
     serial_number string, first_day date, last_day date, failed_day date,
-    model string, pod_id bigint, smart_5_raw bigint, bucket int"""
-_SILENCES = "serial_number string, last_seen date, resumed_day date"
+    model string, pod_id bigint, smart_5_raw bigint"""
+_RUNS = """
+    serial_number string, failed_day date, last_day date,
+    runs array<struct<first_day: date, last_seen: date, resumed_day: date>>"""
 
 
-@dataclass(frozen=True)
 class DriveStatus(StreamJob):
-    """Every drive's span and latest report. The order of arrival does not matter.
-
-    The table has ``buckets`` partitions, a number that must stay the same from run to run.
-    """
-
-    buckets: int = 8
+    """Every drive's span and latest report. The order of arrival does not matter."""
 
     @property
-    def _table(self) -> Table:
-        return Table(self.spark, f"{self.path}/status", _STATUS, partition_by="bucket")
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/status", _STATUS, [SERIAL])
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Follow a stream of raw rows, and upsert the drives that each batch mentions."""
@@ -46,52 +47,57 @@ class DriveStatus(StreamJob):
             first_failed_day(),
             *(current[name].alias(name) for name in _CURRENT_VALUES),
         )
-        return self._start(drives.withColumn("bucket", drive_bucket(self.buckets)), self._store, "update")
-
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
-        with self._computed(changed) as drives:
-            self._table.upsert(drives, [SERIAL])
+        return self._start(drives, lambda changed, batch_id: self._table.upsert(batch_id, changed), "update")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 class SilentDrives(StreamJob):
     """Drives that stop reporting for a week without having failed.
 
-    The state is each drive's *runs* of reports, as session windows. A silence is the end of a run. A late
-    report that bridges two runs merges them, which withdraws the silence between them.
+    The table has each drive's *runs* of reports, with the day on which it resumed after each. A silence is the end
+    of a run. A late report that bridges two runs merges them, which withdraws the silence between them. A drive's
+    last run becomes a silence just by the fleet reporting on for a week, so a silent drive is never written.
     """
 
     @property
-    def _table(self) -> Table:
-        return Table(self.spark, f"{self.path}/silences", _SILENCES)
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/silences", _RUNS, [SERIAL])
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Follow a stream of raw rows. Those received over three days after their day are ignored."""
-        reports = usable_reports(raw).where(arrived_within(COUNTED_FOR_DAYS))
-        midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)
-        # Half a day more joins reports that are seven days apart, and separates those that are eight.
-        run = F.session_window(midnight, f"{SILENT_DAYS * 24 + 12} hours")
-        runs = reports.groupBy(SERIAL, run).agg(
-            F.min("day").alias("first_day"), F.max("day").alias("last_seen"), first_failed_day()
-        )
-        # Any batch can turn a drive that it does not mention silent, so it needs the runs of all drives.
-        return self._start(runs.drop("session_window"), self._store, "complete")
-
-    def _store(self, all_runs: DataFrame, _batch_id: int) -> None:
-        history = drive_history("first_day")
-        with self._computed(all_runs) as runs:
-            latest = runs.agg(F.max("last_seen")).first()[0]
-            endings = runs.select(
-                SERIAL,
-                "last_seen",
-                F.lead("first_day").over(history).alias("resumed_day"),
-                F.min("failed_day").over(history).alias("failed_day"),
-            )
-            silent = F.col("failed_day").isNull() & (F.datediff(F.lit(latest), "last_seen") >= SILENT_DAYS)
-            self._table.replace(endings.where(silent).drop("failed_day"))
+        return self._start(usable_reports(raw).where(arrived_within(COUNTED_FOR_DAYS)), self._store)
+
+    def _store(self, reports: DataFrame, batch_id: int) -> None:
+        with self._computed(per_drive_month(reports, first_failed_day())) as months:
+            days = each_day(months, "seen_days").select(SERIAL, "failed_day", "day", "day")
+            known = self._table.read(before=batch_id).join(months, SERIAL, "left_semi")
+            spans = known.select(SERIAL, "failed_day", F.inline("runs")).drop("resumed_day").union(days)
+            self._table.upsert(batch_id, _joined_runs(spans))
 
     def read(self) -> DataFrame:
         """Every silence: the day a drive was ``last_seen``, and its ``resumed_day`` if it came back."""
-        return self._table.read()
+        drives = self._table.read()
+        endings = drives.select(SERIAL, "failed_day", F.inline("runs"))
+        working = F.col("failed_day").isNull() | (F.col("failed_day") > F.col("last_seen"))
+        long_enough = F.datediff(drives.agg(F.max("last_day")).scalar(), "last_seen") >= SILENT_DAYS
+        return endings.where(working & long_enough).select(SERIAL, "last_seen", "resumed_day")
+
+
+def _joined_runs(spans: DataFrame) -> DataFrame:
+    """One row per drive, from its spans of days from ``first_day`` to ``last_seen``. The calendar bounds them."""
+    history = Window.partitionBy(SERIAL).orderBy("first_day", "last_seen")
+    seen_before = F.max("last_seen").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    begins_run = F.datediff("first_day", seen_before) > SILENT_DAYS
+    numbered = spans.withColumn("begins", begins_run).withColumn("run", F.count_if("begins").over(history))
+    runs = numbered.groupBy(SERIAL, "run").agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("failed_day").alias("failed_day"),
+    )
+    return runs.withColumn("resumed_day", F.lead("first_day").over(drive_history("run"))).groupBy(SERIAL).agg(
+        F.min("failed_day").alias("failed_day"),
+        F.max("last_seen").alias("last_day"),
+        F.collect_list(F.struct("first_day", "last_seen", "resumed_day")).alias("runs"),
+    )

@@ -1,21 +1,22 @@
 """Take in what arrives, exactly once: files, and the reports within them."""
 
-from datetime import date
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platterlake.functions.text import is_filled, real_date
+from platterlake.functions.text import is_filled
 from platterlake.operators.reports import SERIAL, usable_reports, with_day
 from platterlake.operators.summaries import measures
 from platterlake.sources import csv_files, storage
-from platterlake.sources.files import landing_files, stored_files
-from platterlake.sources.tables import BatchTable, months_near, no_rows
+from platterlake.sources.files import data_files, list_files, stored_files
+from platterlake.sources.tables import BatchTable, no_rows
 from platterlake.streaming.job import StreamJob, arrived_within
 
 CHECKED_FOR_DAYS = 30
 
+_FINISHED = "_FINISHED"
 _REPORT_KEY = (SERIAL, "day", "model", "failed")
 _DISTINCT = "serial_number string, day date, model string, failed boolean, first_received timestamp_ntz"
 
@@ -47,17 +48,39 @@ class FileIngest(StreamJob):
 
 
 class FolderIngest(FileIngest):
-    """The same ingest for plain CSV files that land anywhere below a folder."""
+    """The same ingest for plain CSV files that land anywhere below a folder.
+
+    Spark's file source hides names that start with ``_`` or ``.``, and sites do deliver data under them. So the
+    stream is only a clock. At each tick the folder is listed, and the files that no finished load has taken are
+    loaded. Upload under a name that does not end in ``.csv`` and then rename, so that none is read half written.
+    """
 
     def follow(self, data_dir: str) -> StreamingQuery:
-        return self._start(landing_files(self.spark, data_dir, self.batch_bytes), self._store)
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self._start(ticks, lambda _tick, _number: self._catch_up(data_dir))
+
+    def _catch_up(self, folder: str) -> None:
+        finished = storage.numbered(self.spark, f"{self.path}/taken/*/{_FINISHED}-*")
+        landed = data_files(list_files(self.spark, folder))
+        if finished:
+            taken = self.spark.read.schema("path string").parquet(*(f"{self.path}/taken/{n}" for n in finished))
+            landed = landed.join(taken, "path", "left_anti")
+        with self._computed(landed) as pending:
+            count, size = pending.agg(F.count("*"), F.sum("size")).first()
+            loads = min(count, math.ceil((size or 1) / self.batch_bytes) if self.batch_bytes else 1)
+            for share in range(loads):
+                # A load that is stopped before its marker leaves its number, and its folders, to the next one.
+                number = len(finished) + share
+                files = pending.where(F.pmod(F.xxhash64("path"), F.lit(loads)) == share)
+                self._store(files, number)
+                files.select("path").write.mode("overwrite").parquet(f"{self.path}/taken/{number}")
+                storage.write_marker(self.spark, f"{self.path}/taken/{number}/{_FINISHED}-{number}")
 
 
 class ReportDedupe(StreamJob):
     """Pass on each distinct report once, and divert the rows that are unusable or too late to be checked.
 
-    The job has no state but its own output. A row is only accepted within 30 days of its day, so a batch is
-    checked against a month or two of that output however long the stream has run.
+    The job has no state but its own output, and a batch is checked only against the reports of its own days.
     """
 
     @property
@@ -76,10 +99,13 @@ class ReportDedupe(StreamJob):
         diverted.write.mode("overwrite").parquet(f"{self.path}/diverted/batch_id={batch_id}")
 
         accepted = usable_reports(raw).where(arrived_within(CHECKED_FOR_DAYS))
-        arrived = accepted.groupBy(*_REPORT_KEY).agg(F.min("received_at").alias("first_received")).alias("arrived")
-        passed = self._distinct.read(before=batch_id, months=_open_months(raw)).alias("passed")
-        same_report = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"passed.{name}")) for name in _REPORT_KEY]
-        self._distinct.append(batch_id, arrived.join(passed, same_report, "left_anti"))
+        with self._computed(accepted.groupBy(*_REPORT_KEY).agg(F.min("received_at").alias("first_received"))) as new:
+            # The calendar bounds the list.
+            days = [row.day for row in new.select("day").distinct().collect()]
+            passed = self._distinct.read(before=batch_id, months={day.replace(day=1) for day in days})
+            passed = passed.where(F.col("day").isin(days)).alias("passed")
+            same_report = [F.col(f"new.{name}").eqNullSafe(F.col(f"passed.{name}")) for name in _REPORT_KEY]
+            self._distinct.append(batch_id, new.alias("new").join(passed, same_report, "left_anti"))
 
     def read(self) -> DataFrame:
         """The distinct reports so far, each with the time at which it was first received."""
@@ -88,9 +114,3 @@ class ReportDedupe(StreamJob):
     def diverted(self) -> DataFrame:
         """The raw rows that were not checked, with their ``reason``: ``unusable`` or ``too_late``."""
         return self.spark.read.parquet(f"{self.path}/diverted").drop("batch_id")
-
-
-def _open_months(raw: DataFrame) -> list[date]:
-    """The months of the rows that came in time. Each date is read once per day of arrival, not once per row."""
-    arrivals = raw.select("date", F.to_date("received_at").alias("received_at")).distinct()
-    return months_near(arrivals.withColumn("day", real_date("date")).where(arrived_within(CHECKED_FOR_DAYS)))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platterlake.operators.reports import SERIAL
 from platterlake.sources import storage
 from platterlake.sources.datasets import stream_table, table_path
 
@@ -60,8 +59,3 @@ class StreamJob(ABC):
 def arrived_within(days: int) -> Column:
     """Whether a report was received at most so many calendar days after its ``day``."""
     return F.datediff(F.to_date("received_at"), "day") <= days
-
-
-def drive_bucket(buckets: int) -> Column:
-    """The partition, out of ``buckets``, of a table that has one row per drive."""
-    return F.pmod(F.xxhash64(SERIAL), F.lit(buckets)).cast("int")

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables when every batch is cut short once and then replayed."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from platterlake.streaming.ingest import FileIngest, FolderIngest, ReportDedupe
 from platterlake.streaming.job import StreamJob
 from platterlake.streaming.summaries import CorrectedDailySummary, LiveDailySummary
 from platterlake.streaming.tickets import FailureSwaps
-from tests import made_up
+from tests import brute_force, made_up
 from tests.comparison import assert_rows
 
 
@@ -179,3 +180,62 @@ def test_files_that_land_in_a_folder_are_taken_once_whatever_their_headers(spark
         job.read().select("file_path", "failure", "sensor_a", "sensor_b"),
         [("a (1)/march.csv", "0", "100", None), ("a (1)/march.csv", "1", "200", None), ("april.csv", "0", None, "1")],
     )
+
+
+def test_a_folder_gives_all_its_files_also_those_that_spark_would_hide(spark, tmp_path, sample_dir, monkeypatch):
+    tree = {row["file_path"]: row["file_bytes"] for row in brute_force.table(sample_dir, "extracted_files")}
+    inbox = made_up.write_files(tmp_path / "in", tree | {".hidden/_resent.csv": made_up.MARCH_CSV})
+    job, store = FolderIngest(spark, str(tmp_path / "job"), batch_bytes=200_000), FolderIngest._store
+
+    def store_and_die(self, files, number):
+        store(self, files, number)
+        if number:
+            raise OSError("lost before the marker")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the marker"):
+        patch.setattr(FolderIngest, "_store", store_and_die)
+        job.follow(inbox).awaitTermination()
+    job.follow(inbox).awaitTermination()
+    files = [file for file in brute_force.delivered_files(sample_dir) if file["records"]]
+    expected = [(file["file_path"], *brute_force.counts(file["records"])) for file in files]
+    assert_rows(job.file_counts(), [*expected, (".hidden/_resent.csv", 2, 2, 1)])
+
+
+def land(folder, deliveries):
+    """One file for each list of reports, to be taken in this order."""
+    (folder / "drive_days.parquet").mkdir(parents=True, exist_ok=True)
+    for rows in deliveries:
+        number = len(list((folder / "drive_days.parquet").iterdir()))
+        path = folder / "drive_days.parquet" / f"{number}.parquet"
+        pq.write_table(made_up.arrow_table("drive_days", rows), path)
+        os.utime(path, (1e9 + number,) * 2)
+    return str(folder)
+
+
+def test_error_alerts_do_not_depend_on_where_a_batch_ends(spark, tmp_path):
+    readings = [(2, 10), (1, 0), (2, 20), (4, 30), (3, 28)]
+    deliveries = [[report("a", 0, smart_5_raw=value, received_at=moment(hour))] for hour, value in readings]
+    job = ErrorAlerts(spark, str(tmp_path / "job"), batch_bytes=1)
+    job.follow(land(tmp_path / "data", deliveries)).awaitTermination()
+    assert_rows(job.read(), [("a", moment(2), 20, 0), ("a", moment(3), 28, 20)])
+
+
+@pytest.mark.parametrize("kind", [ErrorAlerts, DriveStatus, SilentDrives, ReportDedupe])
+def test_one_two_and_ten_batches_agree_and_one_drive_writes_little(spark, tmp_path, kind):
+    rows = sorted(made_up.odd_fleet()["drive_days"], key=lambda row: row["received_at"])
+    results = []
+    for batches in (1, 2, 10):
+        size = -(-len(rows) // batches)
+        data_dir = land(tmp_path / f"data {batches}", [rows[at : at + size] for at in range(0, len(rows), size)])
+        job = kind(spark, str(tmp_path / f"job {batches}"), batch_bytes=1)
+        job.follow(data_dir).awaitTermination()
+        results.append(job.read().collect())
+        assert_rows(results[-1], results[0])
+    assert results[0]
+
+    def stored():
+        return set((tmp_path / "job 10").rglob("part-*.parquet"))
+
+    before = stored()
+    job.follow(land(tmp_path / "data 10", [[report("D01", 410, smart_5_raw=9999)]])).awaitTermination()
+    assert before <= stored() and sum(pq.read_metadata(file).num_rows for file in stored() - before) == 1
