@@ -9,12 +9,14 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from platterlake.functions.columns import ColumnOrName, column
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+_PADDED_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 _PADDED_ONE = r"\A *\+?0*1(?:\.0+)? *\z"
 
 
@@ -52,6 +54,11 @@ def is_integer(value: ColumnOrName) -> Column:
     return _text(value).rlike(_INTEGER) & _text(value).try_cast("bigint").isNotNull()
 
 
+def as_whole_number(value: ColumnOrName, kind: DataType) -> Column:
+    """The exact integer that the text reads as, as ``7``, `` 7`` and ``7.0`` do, if it fits the type. Else null."""
+    return F.regexp_extract(_text(value), _PADDED_WHOLE_NUMBER, 1).try_cast(kind)
+
+
 def is_number(value: ColumnOrName) -> Column:
     """Whether the text is an optional sign, digits and an optional point with digits."""
     return _text(value).rlike(_NUMBER)

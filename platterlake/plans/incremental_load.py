@@ -1,5 +1,6 @@
 """Load the archives that the lake does not have yet."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from platterlake.operators.summaries import MEASURES, measures
 from platterlake.sources import archives, storage
-from platterlake.sources.csv_files import REPORT_COLUMNS
+from platterlake.sources.csv_files import REPORT_COLUMNS, CsvDelivery
 from platterlake.sources.tables import no_rows
 
 _LOG = "archive_path string, load_status string, problem string, logged_at timestamp_ntz, load_id int"
 _OUTCOMES = "archive_path string, outcome string, row_count bigint, drive_count bigint, drive_failures bigint"
 _COMMITTED = "_COMMITTED"
 
+Shape = Callable[[CsvDelivery, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ArchiveLake:
@@ -33,21 +36,27 @@ class ArchiveLake:
         An archive is pending unless this lake's log or ``earlier_log`` has it as ``loaded``. An unreadable
         one is logged as ``failed``, adds nothing and stays pending. With nothing pending the lake is left as it is.
         """
+        load_id = self.commit(available, lambda delivery, _: delivery.records(reserved=["load_id"]), earlier_log)
+        return self._outcomes(load_id) if load_id else no_rows(self.spark, _OUTCOMES)
+
+    def commit(self, available: DataFrame, shape: Shape, earlier_log: DataFrame | None = None) -> int | None:
+        """``load``, storing ``shape(delivery, pending archives)``. Returns the load's number, if there was one."""
         log = self.log().select("archive_path", "load_status")
         if earlier_log is not None:
             log = log.unionByName(earlier_log.select(*log.columns))
         loaded = log.where(F.col("load_status") == "loaded").select(F.col("archive_path").alias("path"))
         # Listed once, so that an archive that lands during the load is neither read nor logged by it.
-        pending = storage.materialize(available.select("path").join(loaded.distinct(), "path", "left_anti"))
+        pending = available.select("path", "landed_at").join(loaded.distinct(), "path", "left_anti")
+        pending = storage.materialize(pending)
         if pending.isEmpty():
-            return no_rows(self.spark, _OUTCOMES)
+            return None
 
-        load_id = max(self._loads(), default=0) + 1
+        load_id = max(self.loads(), default=0) + 1
         with storage.scratch_folder(self.spark, "unpacked") as scratch:
             unpacked = archives.unpack(available.join(pending, "path", "left_semi"), scratch)
             unpacked.log_unreadable()
-            records = unpacked.delivery.records(reserved=["load_id"])
-            records.write.mode("overwrite").parquet(self._folder("records", load_id))
+            records = shape(unpacked.delivery, pending)
+            records.write.mode("overwrite").parquet(self.folder("records", load_id))
             entries = pending.select(F.col("path").alias("archive_path")).join(
                 unpacked.unreadable, "archive_path", "left"
             )
@@ -56,13 +65,13 @@ class ArchiveLake:
                 F.when(F.col("problem").isNull(), "loaded").otherwise("failed").alias("load_status"),
                 "problem",
                 F.localtimestamp().alias("logged_at"),
-            ).write.mode("overwrite").parquet(self._folder("log", load_id))
-        storage.write_marker(self.spark, f"{self._folder('log', load_id)}/{_COMMITTED}-{load_id}")
-        return self._outcomes(load_id, records)
+            ).write.mode("overwrite").parquet(self.folder("log", load_id))
+        storage.write_marker(self.spark, f"{self.folder('log', load_id)}/{_COMMITTED}-{load_id}")
+        return load_id
 
     def records(self) -> DataFrame:
         """The records of all finished loads, with every column that any archive had."""
-        folders = [self._folder("records", load_id) for load_id in self._loads()]
+        folders = [self.folder("records", load_id) for load_id in self.loads()]
         if not folders:
             names = ("archive_path", "member", *REPORT_COLUMNS)
             return no_rows(self.spark, ", ".join(f"{name} string" for name in names) + ", load_id int")
@@ -70,20 +79,21 @@ class ArchiveLake:
 
     def log(self) -> DataFrame:
         """One entry for every archive that a finished load attempted."""
-        folders = [self._folder("log", load_id) for load_id in self._loads()]
+        folders = [self.folder("log", load_id) for load_id in self.loads()]
         if not folders:
             return no_rows(self.spark, _LOG)
         return self.spark.read.schema(_LOG).option("basePath", f"{self.path}/log").parquet(*folders)
 
-    def _loads(self) -> list[int]:
-        markers = storage.matching_names(self.spark, f"{self.path}/log/load_id=*/{_COMMITTED}-*")
-        return sorted(int(name.removeprefix(f"{_COMMITTED}-")) for name in markers)
+    def loads(self) -> list[int]:
+        """The numbers of the finished loads."""
+        return storage.numbered(self.spark, f"{self.path}/log/load_id=*/{_COMMITTED}-*")
 
-    def _folder(self, part: str, load_id: int) -> str:
+    def folder(self, part: str, load_id: int) -> str:
         return f"{self.path}/{part}/load_id={load_id}"
 
-    def _outcomes(self, load_id: int, written: DataFrame) -> DataFrame:
-        stored = self.spark.read.schema(written.schema).parquet(self._folder("records", load_id))
+    def _outcomes(self, load_id: int) -> DataFrame:
+        counted = "archive_path string, serial_number string, failure string"
+        stored = self.spark.read.schema(counted).parquet(self.folder("records", load_id))
         counts = stored.groupBy("archive_path").agg(F.count("*").alias("row_count"), *measures())
         attempts = self.log().where(F.col("load_id") == load_id)
         return attempts.join(counts, "archive_path", "left").select(

@@ -56,13 +56,9 @@ def yearly_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the daily and yearly tables in the session's SQL database, and read both back."""
-    database = Database.from_session(spark)
-    retry_once(refresh.publish_summaries, read_reports(spark, data_dir), database, (DAILY_SUMMARY, YEARLY_SUMMARY))
-    daily, yearly = (
-        database.read(layout).withColumn("table_name", F.lit(layout.name)) for layout in (DAILY_SUMMARY, YEARLY_SUMMARY)
-    )
-    both = daily.unionByName(yearly, allowMissingColumns=True)
-    return both.select("table_name", "date", "year", "drive_count", "drive_failures")
+    database, tables = Database.from_session(spark), (DAILY_SUMMARY, YEARLY_SUMMARY)
+    retry_once(refresh.publish_summaries, read_reports(spark, data_dir), database, tables)
+    return dashboard.stacked_tables(database, tables)
 
 
 def daily_records_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from platterlake.sources.layouts import Layout
 from platterlake.sources.warehouse import Warehouse
 
 DatasetFormat = Literal["parquet", "csv"]
+Destination = Warehouse | Database
 
 # How each summary is added up from the counts by day and brand.
 _ROLL_UPS = {
@@ -67,16 +68,14 @@ def summarise_dataset(spark: SparkSession, source: str, layout: Layout, target:
     return write_summary(_read_rows(spark, source, needed, target), layout, target)
 
 
-def publish_folder(source: str, layout: Layout, destination: Warehouse | Database) -> None:
+def publish_folder(source: str, layout: Layout, destination: Destination) -> None:
     """Replace a published table with a summary folder. No CSV file or a misfit value leaves it untouched."""
     if isinstance(destination, Warehouse):
         storage.require_apart(destination.spark, source, destination.table(layout).path)
     destination.publish(layout, read_summary_folder(destination.spark, source))
 
 
-def publish_summaries(
-    rows: DataFrame, destination: Warehouse | Database, tables: Sequence[Layout] = layouts.SUMMARIES
-) -> None:
+def publish_summaries(rows: DataFrame, destination: Destination, tables: Sequence[Layout] = layouts.SUMMARIES) -> None:
     """Replace published tables straight from drive rows, which are scanned once for all of them."""
     if len(tables) == 1:
         destination.publish(tables[0], summarise(rows, tables[0]))
@@ -88,22 +87,22 @@ def publish_summaries(
 
 
 def full_refresh(
-    spark: SparkSession, source: str, lake: str, warehouse: Warehouse, branded_format: DatasetFormat = "parquet"
+    spark: SparkSession, source: str, lake: str, destination: Destination, branded_format: DatasetFormat = "parquet"
 ) -> None:
-    """From the merged CSV dataset to the three published tables.
+    """From the merged CSV dataset to the three published tables, in a warehouse or an SQL database.
 
     ``lake`` receives the branded dataset in ``branded`` and one CSV folder per summary. Missing input fails
     before any output changes, and a step that fails is tried once more.
     """
-    _require_own_folders(source, lake, warehouse)
-    _report(_read_rows(spark, source, REPORT_COLUMNS), lake, warehouse, branded_format)
+    _require_own_folders(source, lake, destination)
+    _report(_read_rows(spark, source, REPORT_COLUMNS), lake, destination, branded_format)
 
 
 def archives_to_reports(
     spark: SparkSession,
     source: str,
     lake: str,
-    warehouse: Warehouse,
+    destination: Destination,
     years: Sequence[int],
     quarters: Sequence[int] = (1, 2, 3, 4),
     branded_format: DatasetFormat = "parquet",
@@ -113,34 +112,35 @@ def archives_to_reports(
     Unreadable archives add nothing. They are logged, listed in ``unreadable_archives`` in the lake, and
     returned.
     """
-    _require_own_folders(source, lake, warehouse)
+    _require_own_folders(source, lake, destination)
     storage.require_apart(spark, source, f"{lake}/unreadable_archives")
     chosen = archives.choose_quarters(list_files(spark, source), years, quarters)
     with storage.scratch_folder(spark, "unpacked") as scratch:
         unpacked = archives.unpack(chosen, scratch)
         unpacked.log_unreadable()
         unpacked.delivery.require_files(f"the chosen archives of {source}")
-        _report(unpacked.delivery.records(reserved=["brand"]), lake, warehouse, branded_format)
+        _report(unpacked.delivery.records(reserved=["brand"]), lake, destination, branded_format)
         retry_once(write_csv, unpacked.unreadable, f"{lake}/unreadable_archives")
     return read_csv(spark, f"{lake}/unreadable_archives", unpacked.unreadable.schema)
 
 
-def _require_own_folders(source: str, lake: str, warehouse: Warehouse) -> None:
+def _require_own_folders(source: str, lake: str, destination: Destination) -> None:
     """Refuse a run whose input, lake folders and tables would overwrite one another."""
     folders = [f"{lake}/{name}" for name in ("branded", *(layout.name for layout in layouts.SUMMARIES))]
-    tables = [warehouse.table(layout).path for layout in layouts.SUMMARIES]
-    storage.require_apart(warehouse.spark, source, *folders, *tables)
+    is_in_folders = isinstance(destination, Warehouse)
+    tables = [destination.table(layout).path for layout in layouts.SUMMARIES] if is_in_folders else []
+    storage.require_apart(destination.spark, source, *folders, *tables)
     for table in tables:
-        storage.require_apart(warehouse.spark, table, *folders)
+        storage.require_apart(destination.spark, table, *folders)
 
 
-def _report(rows: DataFrame, lake: str, warehouse: Warehouse, branded_format: DatasetFormat) -> None:
+def _report(rows: DataFrame, lake: str, destination: Destination, branded_format: DatasetFormat) -> None:
     branded = retry_once(_store, summaries.with_brand(rows), f"{lake}/branded", branded_format)
-    with storage.scratch_folder(warehouse.spark, "counts") as scratch:
+    with storage.scratch_folder(destination.spark, "counts") as scratch:
         counts = retry_once(storage.materialize, summaries.partial_counts(branded, "brand"), f"{scratch}/counts")
         for layout, roll_up in _ROLL_UPS.items():
             retry_once(write_csv, roll_up(counts), f"{lake}/{layout.name}")
-            retry_once(warehouse.publish, layout, roll_up(counts))
+            retry_once(destination.publish, layout, roll_up(counts))
 
 
 def _store(rows: DataFrame, path: str, dataset_format: DatasetFormat) -> DataFrame:

@@ -4,13 +4,16 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from platterlake.errors import InputError, MissingInputError
 from platterlake.sources import storage
 from platterlake.sources.layouts import Layout, conform
 
-URL_SETTING = "spark.platterlake.jdbc.url"
+SETTINGS = "spark.platterlake.jdbc"
 
 _INSERT_ATTEMPTS = 3
 
@@ -19,13 +22,15 @@ _INSERT_ATTEMPTS = 3
 class Database:
     """A connection, and how tables are created through it.
 
-    ``options`` go to Spark's JDBC source as they are, for example ``user`` and ``password``.
+    ``options`` go to Spark's JDBC source as they are, for example ``driver``.
     ``table_options`` is appended to ``CREATE TABLE`` with ``{sort_key}`` filled in, for databases that
     store tables sorted: ``ENGINE = MergeTree ORDER BY ({sort_key})``.
     """
 
     spark: SparkSession
     url: str
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_options: str = ""
     text_type: str = "VARCHAR(255)"
@@ -36,10 +41,14 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that the session's ``spark.platterlake.jdbc.url`` names, else a new in-memory one.
 
-        The in-memory database lives inside this process, so it only serves a session in local mode.
+        ``spark.platterlake.jdbc.user`` and ``spark.platterlake.jdbc.password`` go with the URL. The in-memory
+        database lives inside this process, so only a session in local mode can do without one.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+        url, user, password = (spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password"))
+        if url:
+            return cls(spark, url, user, password)
+        if not storage.is_local(spark):
+            raise InputError(f"Set {SETTINGS}.url to a database that every executor can reach")
         return cls(spark, f"jdbc:derby:memory:platterlake_{uuid.uuid4().hex};create=true")
 
     def publish(self, layout: Layout, rows: DataFrame) -> None:
@@ -68,8 +77,21 @@ class Database:
 
     def read(self, layout: Layout) -> DataFrame:
         """The declared columns of a table, as the database holds them."""
-        table = self.spark.read.format("jdbc").options(**self._connection(layout), fetchsize=self.batch_size).load()
+        try:
+            table = self.spark.read.format("jdbc").options(**self._connection(layout), fetchsize=self.batch_size).load()
+        except (AnalysisException, Py4JJavaError) as error:
+            if _is_about_a_name(error):
+                raise MissingInputError(f"{layout.name} has not been published in the database") from error
+            raise
         return table.select(*(table[c.name].cast(c.dataType).alias(c.name) for c in layout.schema))
 
     def _connection(self, layout: Layout) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": layout.name}
+        login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value is not None}
+        return {**self.options, **login, "url": self.url, "dbtable": layout.name}
+
+
+def _is_about_a_name(error: AnalysisException | Py4JJavaError) -> bool:
+    """Whether the database was reached but has no such table. SQL states of class 42 say so."""
+    if isinstance(error, AnalysisException):
+        return (error.getSqlState() or "").startswith("42")
+    return "SQLSyntaxErrorException" in str(error) or "does not exist" in str(error)

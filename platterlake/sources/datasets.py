@@ -21,6 +21,8 @@ SCHEMAS = {
     "brand_rules": "rule_id bigint, model_prefix string, label string",
     "quarter_archives": "archive_path string, fetched_at timestamp_ntz, zip_bytes binary",
     "extracted_files": "file_path string, landed_at timestamp_ntz, file_bytes binary",
+    "slot_reports": "date string, serial_number string, pod_id bigint, pod_slot_num int, received_at timestamp_ntz",
+    "spare_stock": "lot_id bigint, datacenter string, model string, quantity int, lead_days int",
     "load_log": "entry_id bigint, archive_path string, load_status string, logged_at timestamp_ntz",
 }
 

@@ -56,6 +56,17 @@ ODD_CSV = (
     'long,2019-01-06,3.5" bay,,,9223372036854775808,,磐岚,0,surplus,more'
 ).encode()
 ERROR_PAGE = b"<html><body>503 Service Unavailable</body></html>"
+_ODD_LOTS = [
+    ("north", "ST4000", 1, 365),
+    ("north", "ST4000", -1, 999),
+    ("north", "ST4000", 2, 10),
+    ("south", "ST4000", None, 0),
+    ("south", "CT250", 2**31 - 1, None),
+    ("south", "CT250", 2**31 - 1, 1),
+    ("north", None, 5, 5),
+    (None, "HGST H40", 5, 5),
+    ("north", "never runs", 5, 5),
+]
 
 
 def zip_of(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -122,6 +133,14 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
             for number, prefix in {9: "ST", 3: "ST4", 4: "ST4", 99: "", 5: "S_", 6: "%", 7: " ", 8: "磐"}.items()
         ],
         **_odd_deliveries(),
+        "slot_reports": [
+            {name: row.get(name) for name in ("date", "serial_number", "pod_id", "pod_slot_num", "received_at")}
+            for row in reports[::4]
+        ],
+        "spare_stock": [
+            {"lot_id": number, "datacenter": datacenter, "model": model, "quantity": quantity, "lead_days": lead_days}
+            for number, (datacenter, model, quantity, lead_days) in enumerate(_ODD_LOTS)
+        ],
     }
 
 

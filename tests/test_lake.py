@@ -1,6 +1,8 @@
 """Lake tables: changing them in place, stopping halfway, and starting again."""
 
 import shutil
+from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from platterlake.errors import MissingInputError
 from platterlake.plans import compaction, lake
 from platterlake.plans.corrections import CorrectedDriveDays
+from platterlake.plans.retention import RetainedLake
 from platterlake.sources import storage
 from platterlake.sources.datasets import read_reports, read_table
-from platterlake.sources.tables import Table
+from platterlake.sources.tables import Table, VersionedTable
 from platterlake.statements import statement
+from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows
 
 SCHEMA = "key string, value int, part string"
@@ -57,9 +61,9 @@ def test_a_change_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_go_away(spark):
-    shared = spark.conf.get(storage.SCRATCH_SETTING, None)
+    shared = spark.conf.get(storage.SCRATCH_SETTING)
     with storage.scratch_folder(spark, "test") as folder:
-        assert folder.startswith(storage.qualified(spark, shared or spark.sparkContext.getCheckpointDir()))
+        assert folder.startswith(storage.qualified(spark, shared))
         assert storage.exists(spark, folder)
     assert not storage.exists(spark, folder)
 
@@ -81,6 +85,7 @@ def test_compaction_keeps_every_row_and_leaves_no_small_file(spark, fragmented):
     after = data_files(path)
     assert not before & after and len(after) == len({file.parent for file in before})
     assert_rows(spark.read.schema(rows.schema).parquet(path).select(rows.columns), rows.collect())
+    assert not data_files(f"{path}_journal")
     compaction.compact_lake(spark, path)
     assert data_files(path) == after
 
@@ -136,4 +141,59 @@ def test_corrections_can_come_in_any_order_and_again(spark, tmp_path, odd_dir):
     for part in ("day(issued_at) = 3", "day(issued_at) < 3", "correction_id % 2 = 0"):
         table.merge(corrections.where(part), rejects)
     assert_matches_sql(table.read(), statement("platterlake.plans", "corrections_upsert"), odd_dir)
+    assert not data_files(tmp_path / "table_journal")
     assert {row.reasons for row in spark.read.parquet(rejects).collect()} >= {"bad_kind", "bad_key"}
+
+
+def test_a_versioned_table_gives_each_keys_latest_row_across_bases_and_replays(spark, tmp_path):
+    schema, expected = "key string, value int", {}
+    table = VersionedTable(spark, str(tmp_path / "table"), schema, ["key"], batches_per_base=2)
+    for batch_id in range(7):
+        changed = {f"new {batch_id}": batch_id, f"often {batch_id % 3}": batch_id}
+        for rows in ({"lost": -1}, changed):
+            assert_rows(table.read(before=batch_id), expected.items())
+            table.upsert(batch_id, spark.createDataFrame(list(rows.items()), schema))
+        expected |= changed
+    assert_rows(table.read(), expected.items())
+    assert len(list((tmp_path / "table").iterdir())) == 4
+
+
+def expected_tiers(rows, cutoff):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[brute_force.real_date(row["date"]), row["model"]].append(row)
+    for (day, model), own in groups.items():
+        yield day, model, "expired" if day and day < cutoff else "live", *brute_force.counts(own)
+
+
+@pytest.mark.parametrize("stop_at", [None, "stage", "finish", "counts"])
+def test_expiry_in_stages_with_late_rows_and_stops_keeps_every_count(spark, tmp_path, odd_dir, monkeypatch, stop_at):
+    raw, cutoff = read_reports(spark, odd_dir), date(2019, 12, 15)
+    is_old = F.col("date").between("2019-10-01", "2019-10-20") & (F.length("date") == 10)
+    archive = F.when(is_old, "old: 1/2").otherwise(F.nullif("source_archive", F.lit("007")))
+    raw = raw.withColumn("source_archive", archive)
+    retained = RetainedLake(spark, str(tmp_path / "lake"), str(tmp_path / "counts"))
+    retained.lake.append(raw)
+    stage = Table.stage
+
+    def stopping(table, *args, **options):
+        if stop_at == "finish":
+            stage(table, *args, **options)
+        if stop_at == "counts" and table.path == retained.lake_path:
+            return stage(table, *args, **options)
+        raise ZeroDivisionError
+
+    if stop_at:
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Table, "stage", stopping)
+            retained.expire(date(2019, 10, 25))
+    else:
+        retained.expire(date(2019, 10, 25))
+    late = raw.where("serial_number = 'D03'")
+    retained.lake.append(late)
+    for _ in range(2):
+        retained.expire(cutoff)
+    rows = [row.asDict() for row in raw.union(late).collect()]
+    assert_rows(retained.tiers(), expected_tiers(rows, cutoff))
+    live = [row for row in rows if (brute_force.real_date(row["date"]) or cutoff) >= cutoff]
+    assert_rows(retained.lake.read().select(raw.columns), [tuple(row.values()) for row in live])

@@ -1,16 +1,23 @@
 """Merging folders and archives, and loading archives bit by bit."""
 
+import io
+import os
 import random
+import zipfile
+from datetime import UTC, datetime
 
 import pytest
 
 from platterlake.errors import InputError, MissingInputError, UnreadableArchiveError
 from platterlake.plans import queries
+from platterlake.plans.drive_days import load_drive_days
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.merge import merge_archives, merge_folder
 from platterlake.sources import archives, storage
 from platterlake.sources.csv_folders import read_csv
+from platterlake.sources.datasets import SCHEMAS, read_reports
 from platterlake.sources.files import list_files
+from platterlake.sources.tables import as_struct
 from tests import brute_force, made_up
 from tests.comparison import assert_rows
 
@@ -23,6 +30,7 @@ FIRST_QUARTER = made_up.zip_of(
     }
 )
 SECOND_QUARTER = made_up.zip_of({"2019-04-01.csv": made_up.APRIL_CSV})
+BROKEN_BZIP2 = made_up.zip_of({"a.csv": made_up.MARCH_CSV}, zipfile.ZIP_BZIP2).replace(b"BZh", b"xxx")
 MERGED = [
     ("2019-03-31", "S1", "ST4000", "0", "100", None),
     ("2019-03-31", "H1", "HGST H40", "1", "200", None),
@@ -52,8 +60,9 @@ def test_archives_merge_by_name_and_a_rerun_replaces_the_dataset(spark, tmp_path
         (FIRST_QUARTER[:-30], UnreadableArchiveError),
         (made_up.corrupted_zip(), UnreadableArchiveError),
         (made_up.zip_of({"notes.txt": b"no data"}), MissingInputError),
+        (BROKEN_BZIP2, UnreadableArchiveError),
     ],
-    ids=["error page", "cut short", "bad checksum", "no csv"],
+    ids=["error page", "cut short", "bad checksum", "no csv", "bad bzip2"],
 )
 def test_a_bad_archive_fails_the_merge_before_the_output_changes(spark, tmp_path, content, error):
     source = made_up.write_files(tmp_path / "in", {"site/data_Q1_2019.zip": content})
@@ -150,3 +159,39 @@ def test_a_load_that_stops_before_its_marker_is_redone_without_repeats(spark, tm
     lake.load(list_files(spark, source))
     assert_rows(lake.records().select(FIELDS), MERGED)
     assert spark.read.parquet(str(tmp_path / "lake" / "records")).count() == len(MERGED)
+
+
+def test_a_storage_failure_is_not_taken_for_damage():
+    class Flaky(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("connection reset")
+
+    with pytest.raises(archives.StorageError):
+        archives._open_zip(Flaky(FIRST_QUARTER), len(FIRST_QUARTER))
+
+
+def test_archives_become_typed_drive_days_over_several_runs_and_stops(spark, tmp_path, monkeypatch):
+    numbers = ["7", " 7", "+7.00", "7.5", "1e3", "", "2147483648", "9223372036854775808", "-0"]
+    lines = "".join(f"junk, s{row},{number},{number}\n" for row, number in enumerate(numbers))
+    numbered = made_up.zip_of({"a.csv": f"date,serial_number,pod_id,pod_slot_num\n{lines}".encode()})
+    source, data_dir, fetched = tmp_path / "in", str(tmp_path / "data"), datetime(2019, 4, 2, 3, 4, 5, 678901)
+
+    def load(files):
+        made_up.write_files(source, files)
+        for name in files:
+            os.utime(source / name, ns=(round(fetched.replace(tzinfo=UTC).timestamp() * 1e6) * 1000,) * 2)
+        return [row.archive_path for row in load_drive_days(spark, str(source), data_dir).collect()]
+
+    assert load({"data_Q1_2019 (1).zip": FIRST_QUARTER}) == [] and read_reports(spark, data_dir).isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *_: 1 / 0)
+        load({"a/data_Q1_2019.zip": numbered})
+    assert load({"b/data_Q2_2019.zip": SECOND_QUARTER[:40]}) == ["b/data_Q2_2019.zip"]
+    assert load({"b/data_Q2_2019.zip": SECOND_QUARTER}) == load({}) == []
+
+    assert spark.read.parquet(f"{data_dir}/drive_days.parquet").schema == as_struct(SCHEMAS["drive_days"])
+    pods = [(7, 7)] * 3 + [(None, None)] * 3 + [(2**31, None), (None, None), (0, 0)]
+    expected = [("junk", f" s{row}", *pod, "data_Q1_2019.zip", fetched) for row, pod in enumerate(pods)]
+    kept = ["date", "serial_number", "pod_id", "pod_slot_num", "source_archive", "received_at"]
+    april = ("2019-04-01", "S1", None, None, "data_Q2_2019.zip", fetched)
+    assert_rows(read_reports(spark, data_dir).select(kept), [*expected, april])

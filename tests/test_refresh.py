@@ -1,6 +1,7 @@
 """The reporting run, from CSV or archives to published tables and the dashboard's shapes."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -228,3 +229,44 @@ def test_a_delivery_counts_once_whether_it_is_repeated_or_interrupted(spark, row
         assert_rows(changes, [("2019-01-02", 5, 3, 4, 2, "updated"), ("2019-01-03", 1, 1, None, None, "inserted")])
         updated = [*PUBLISHED_DAILY[:3], ("2019-01-02", 5, 3), ("2019-01-03", 1, 1), PUBLISHED_DAILY[4]]
         assert_rows(warehouse.read(DAILY_SUMMARY), updated)
+
+
+def test_publishing_again_forgets_the_deliveries_that_the_new_rows_lack(spark, rows, warehouse):
+    late = spark.createDataFrame([("2019-01-02", "N", "ST1", "1")], rows.columns)
+    everything = [*PUBLISHED_DAILY[:3], ("2019-01-02", 5, 3), PUBLISHED_DAILY[4]]
+    for _ in range(2):
+        refresh.publish_summaries(rows, warehouse, [DAILY_SUMMARY])
+        merge_delivery(warehouse, late, "late")
+        assert_rows(warehouse.read(DAILY_SUMMARY), everything)
+
+    refresh.publish_summaries(rows.union(late), replace(warehouse, deliveries=["late"]), [DAILY_SUMMARY])
+    assert {row.change for row in merge_delivery(warehouse, late, "late").collect()} == {"unchanged"}
+    assert_rows(warehouse.read(DAILY_SUMMARY), everything)
+
+
+def test_a_refresh_can_end_in_a_database_that_asks_for_a_user(spark, tmp_path, source):
+    # The login is made up.
+    database = Database(spark, Database.from_session(spark).url, "dashboard", "made-up")
+    database.publish(DAILY_SUMMARY, spark.createDataFrame([("1999-01-01", 1, 1)], DAILY_SUMMARY.columns))
+    for _ in range(2):
+        refresh.full_refresh(spark, source, str(tmp_path / "lake"), database)
+    assert_all_published(database)
+    assert {entry.name for entry in (tmp_path / "lake").iterdir()} == {"branded", *(table.name for table in SUMMARIES)}
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_dashboard_is_exported_from_published_tables_or_not_at_all(spark, tmp_path, rows, warehouse, in_database):
+    published = Database.from_session(spark) if in_database else warehouse
+    target = made_up.write_files(tmp_path / "json", {"daily_summary.json": "an earlier and much longer export" * 99})
+    refresh.publish_summaries(rows, published, [DAILY_SUMMARY])
+    with pytest.raises(MissingInputError, match="yearly_summary"):
+        dashboard.export_dashboard(published, target)
+    assert (tmp_path / "json" / "daily_summary.json").read_text().startswith("an earlier")
+
+    refresh.publish_summaries(rows, published, [YEARLY_SUMMARY])
+    dashboard.export_dashboard(published, target)
+    files = {file.name: json.loads(file.read_text()) for file in (tmp_path / "json").glob("[!.]*.json")}
+    assert [tuple(record.values()) for record in files["daily_summary.json"]] == PUBLISHED_DAILY
+    assert [tuple(record.values()) for record in files["yearly_summary.json"]] == PUBLISHED_YEARLY
+    assert list(files["yearly_chart.json"].values()) == [["", "2018", "2019"], [1, 2, 7], [0, 1, 5]]
+    assert list(zip(*files["daily_chart.json"].values())) == PUBLISHED_DAILY
