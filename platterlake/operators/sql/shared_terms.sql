@@ -52,6 +52,26 @@ spans AS (
         min(day) FILTER (failed) AS failed_day
     FROM observed LEFT JOIN usual_models USING (serial_number) GROUP BY serial_number
 ),
+-- Tickets with their day, and their serial numbers as printed on the drives.
+tickets AS (
+    SELECT *, swapped_at::DATE AS swap_day,
+        translate(trim(old_serial, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS old_drive,
+        translate(trim(new_serial, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS new_drive
+    FROM drive_swaps
+),
+slot_occupants AS (
+    SELECT pod_id, pod_slot_num, day,
+        translate(trim(serial_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS drive
+    FROM usable WHERE pod_id IS NOT NULL AND pod_slot_num IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY pod_id, pod_slot_num, day ORDER BY received_at DESC, drive DESC) = 1
+),
+-- Each time that another drive reports from a slot.
+changes_of_drive AS (
+    SELECT pod_id, pod_slot_num, lag(drive) OVER slot AS old_serial, lag(day) OVER slot AS old_last_day,
+        drive AS new_serial, day AS new_first_day
+    FROM slot_occupants WINDOW slot AS (PARTITION BY pod_id, pod_slot_num ORDER BY day)
+    QUALIFY old_serial <> new_serial
+),
 -- The correction in force for each drive-day that has one.
 winning_corrections AS (
     SELECT serial_number, TRY_CAST(date AS DATE) AS day, change_kind, model, capacity_bytes,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.quality import consistency, coverage, deliveries, naming, restatements, tickets
+from platterlake.quality import consistency, coverage, deliveries, naming, restatements, slots, tickets
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import stored_archives, stored_files
 from platterlake.sources.storage import session_folder
@@ -82,6 +82,11 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.counter_regressions(read_reports(spark, data_dir))
 
 
+def slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the pods list two drives in one slot."""
+    return slots.slot_conflicts(read_table(spark, data_dir, "slot_reports"))
+
+
 def swap_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service tickets that are incomplete, repeated, or contradicted by the drives' own reports."""
     return tickets.doubtful_tickets(read_reports(spark, data_dir), read_table(spark, data_dir, "drive_swaps"))

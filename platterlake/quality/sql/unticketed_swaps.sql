@@ -1,17 +1,8 @@
-WITH occupants AS (
-    SELECT pod_id, pod_slot_num, day,
-        translate(trim(serial_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS drive
-    FROM usable WHERE pod_id IS NOT NULL AND pod_slot_num IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY pod_id, pod_slot_num, day ORDER BY received_at DESC, drive DESC) = 1
-),
-changes AS (
-    SELECT pod_id, pod_slot_num, lag(drive) OVER slot AS old_serial, lag(day) OVER slot AS old_last_day,
-        drive AS new_serial, day AS new_first_day
-    FROM occupants WINDOW slot AS (PARTITION BY pod_id, pod_slot_num ORDER BY day)
-)
-SELECT * FROM changes
-WHERE old_serial <> new_serial AND NOT EXISTS (
-    FROM drive_swaps AS ticket
-    WHERE ticket.pod_id = changes.pod_id AND ticket.pod_slot_num = changes.pod_slot_num
-        AND swapped_at::DATE BETWEEN old_last_day AND new_first_day
+SELECT * FROM changes_of_drive AS change
+WHERE NOT EXISTS (
+    FROM tickets AS ticket
+    WHERE ticket.pod_id = change.pod_id AND ticket.pod_slot_num = change.pod_slot_num
+        AND swap_day BETWEEN old_last_day AND new_first_day
 )
+AND NOT EXISTS (FROM tickets WHERE old_drive = change.old_serial AND new_drive = change.new_serial)
+AND NOT EXISTS (FROM tickets WHERE old_drive = change.new_serial AND new_drive = change.old_serial)

@@ -1,6 +1,6 @@
 """Service tickets held against what the drives themselves reported."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterlake.functions.text import blank_to_null, is_filled, tidy_serial
@@ -8,6 +8,9 @@ from platterlake.operators.drives import service_spans
 from platterlake.operators.reports import usable_reports
 from platterlake.sources import storage
 
+# Two drives that follow each other in a slot within this many days were swapped, and a ticket this near is theirs.
+SWAP_WITHIN_DAYS = 30
+
 _SLOT = ("pod_id", "pod_slot_num")
 _SAME_SWAP = ("old_serial", "new_serial", "swap_day")
 
@@ -15,6 +18,9 @@ _SAME_SWAP = ("old_serial", "new_serial", "swap_day")
 def doubtful_tickets(raw: DataFrame, swaps: DataFrame) -> DataFrame:
     """The tickets that need a second look, with all their ``issues`` joined by commas.
 
+    ``no_drive`` names neither drive. A first install has no old drive and a last removal no new one, and a ticket's
+    reason cannot be trusted to say so. So ``no_old`` and ``no_new`` go by the reports: the one drive that the ticket
+    names took over from another in its slot, or was followed by one, at about that time.
     ``unknown_old`` and ``unknown_new`` name a drive that never reported, which is usually a typing error. On
     a ``reversed`` ticket the new drive had stopped reporting by the swap and the old one had not yet begun.
     A ticket is ``repeated`` if one with a lower id has the same drives and day.
@@ -24,17 +30,30 @@ def doubtful_tickets(raw: DataFrame, swaps: DataFrame) -> DataFrame:
     copies = tickets.groupBy("swap").agg(F.min("swap_id").alias("first_id"), F.count("*").alias("copies"))
     described = tickets.join(storage.materialize(copies.where(F.col("copies") > 1)), "swap", "left")
     spans = storage.materialize(service_spans(usable_reports(raw)).drop("failed_day"))
-    for side in ("old", "new"):
+    changes = _changes_of_drive(raw, swaps)
+    changes = storage.materialize(changes.where(F.datediff("new_first_day", "old_last_day") <= SWAP_WITHIN_DAYS))
+    for side, day in (("old", "old_last_day"), ("new", "new_first_day")):
         span = spans.toDF(f"{side}_serial", f"{side}_first", f"{side}_last")
-        described = described.join(span, f"{side}_serial", "left")
+        # The calendar bounds a drive's days.
+        swapped = changes.groupBy(F.col(f"{side}_serial").alias("drive")).agg(F.collect_set(day).alias(f"{side}_swaps"))
+        described = described.join(span, f"{side}_serial", "left").withColumn("drive", tidy_serial(f"{side}_serial"))
+        described = described.join(storage.materialize(swapped), "drive", "left")
+
+    has_old, has_new, day = is_filled("old_serial"), is_filled("new_serial"), F.col("swap_day")
+    same_drive = has_old & (F.col("old_serial") == F.col("new_serial"))
+
+    def is_near(reported: Column) -> Column:
+        return day.isNull() | (F.abs(F.datediff(reported, day)) <= SWAP_WITHIN_DAYS)
 
-    same_drive, day = is_filled("old_serial") & (F.col("old_serial") == F.col("new_serial")), F.col("swap_day")
     checks = {
         "no_time": day.isNull(),
         "no_place": F.col("pod_id").isNull() | F.col("pod_slot_num").isNull(),
+        "no_drive": ~has_old & ~has_new,
+        "no_old": ~has_old & has_new & F.exists("new_swaps", is_near),
+        "no_new": has_old & ~has_new & F.exists("old_swaps", is_near),
         "same_drive": same_drive,
-        "unknown_old": is_filled("old_serial") & F.col("old_first").isNull(),
-        "unknown_new": is_filled("new_serial") & F.col("new_first").isNull(),
+        "unknown_old": has_old & F.col("old_first").isNull(),
+        "unknown_new": has_new & F.col("new_first").isNull(),
         "reversed": ~same_drive & (F.col("new_last") <= day) & (F.col("old_first") >= day),
         "repeated": F.col("swap_id") > F.col("first_id"),
     }
@@ -43,7 +62,21 @@ def doubtful_tickets(raw: DataFrame, swaps: DataFrame) -> DataFrame:
 
 
 def unticketed_swaps(raw: DataFrame, swaps: DataFrame) -> DataFrame:
-    """Each change of drive in a slot that has no ticket from the old drive's last day to the new one's first.
+    """Each change of drive in a slot for which a ticket has yet to be raised.
+
+    A change has a ticket if one for its slot is dated from the old drive's last day to the new one's first, or if one
+    names the same two drives, either way round and whatever its place and time.
+    """
+    changes = _changes_of_drive(raw, swaps)
+    no_ticket = F.col("latest_ticket").isNull() | (F.col("latest_ticket") < F.col("old_last_day"))
+    pair = F.sort_array(F.array(tidy_serial("old_serial"), tidy_serial("new_serial")))
+    ticketed = swaps.select(pair.alias("pair")).distinct()
+    unticketed = changes.where(no_ticket).withColumn("pair", pair).join(ticketed, "pair", "left_anti")
+    return unticketed.drop("pair", "latest_ticket")
+
+
+def _changes_of_drive(raw: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Each time that another drive reports from a slot, with the day of the slot's ``latest_ticket`` until then.
 
     The last report received decides a slot's drive on a day. Serial numbers are tidied first, so that a
     misspelled one is not taken for a swap.
@@ -68,5 +101,4 @@ def unticketed_swaps(raw: DataFrame, swaps: DataFrame) -> DataFrame:
         F.col("day").alias("new_first_day"),
         F.max(F.when(F.col("ticketed"), F.col("day"))).over(timeline).alias("latest_ticket"),
     )
-    no_ticket = F.col("latest_ticket").isNull() | (F.col("latest_ticket") < F.col("old_last_day"))
-    return changes.where((F.col("old_serial") != F.col("new_serial")) & no_ticket).drop("latest_ticket")
+    return changes.where(F.col("old_serial") != F.col("new_serial"))
