@@ -12,7 +12,8 @@ from tests.comparison import assert_rows
 from tests.llm import made_up
 
 LONG_ITEM = "one two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(10, LONG_ITEM), (9, LONG_ITEM.upper()), (9, "Über café"), (3, "solo"), (4, None), (5, "?!"), (None, "no id")]
+ITEMS = [(10, LONG_ITEM), (9, LONG_ITEM.upper()), (9, "Über café"), (3, "solo")]
+ITEMS += [(4, None), (5, "?!"), (None, "no id")]
 LEAKS = [
     (200, f"Before: {LONG_ITEM.title()}! After."),
     (201, "one two three four five six seven eight nine, and no more"),
@@ -63,14 +64,15 @@ def test_removing_documents_keeps_exactly_the_clean_ones(spark):
     docs = made_up.documents(spark, rows)
     kept = decontamination.remove_documents(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row, found in zip(rows, brute_force(rows, ITEMS)) if not found[2]])
+    clean = [row for row, (_, _, n_hit, _) in zip(rows, brute_force(rows, ITEMS)) if not n_hit]
+    assert_rows(kept.select("doc_id", "text"), clean)
 
 
 def test_removing_spans_leaves_the_rest_of_a_text(spark):
     docs = made_up.documents(spark, [*LEAKS, (1, None), (2, ""), (3, "  clean. "), (4, "(solo) rest")])
     cleaned = decontamination.remove_spans(docs, benchmark(spark, ITEMS))
     assert cleaned.columns == docs.columns
-    expected = [(200, "Before: After."), LEAKS[1], (202, "über café "), (202, "über café "), (203, "x "), (None, "")]
+    expected = [(200, "Before: After."), LEAKS[1], *[(202, "über café ")] * 2, (203, "x "), (None, "")]
     assert_rows(cleaned.select("doc_id", "text"), [*expected, (1, None), (2, ""), (3, "  clean. "), (4, "(rest")])
 
 

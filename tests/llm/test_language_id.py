@@ -42,7 +42,10 @@ def test_odd_texts_are_undetermined_only_without_a_letter(spark):
     guesses = made_up.documents(spark, rows).select("text", F.inline(F.array(filters.predict()))).collect()
     assert len(guesses) == len(rows)
     for text, lang, score in guesses:
-        assert lang in ALPHABETS and 0 <= score <= 1 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in ALPHABETS and 0 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_name(spark):
@@ -58,5 +61,6 @@ def test_without_training_rows_every_text_is_undetermined(spark):
 
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):
-    guessed = queries.document_languages(spark, sample_dir).where("held_out").join(read_corpus(spark, sample_dir), "doc_id")
+    held_out = queries.document_languages(spark, sample_dir).where("held_out")
+    guessed = held_out.join(read_corpus(spark, sample_dir), "doc_id")
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97

@@ -28,8 +28,8 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, sample_dir, tm
         5005: "BUY!! NOW!! " * 200,
         5006: None,
     }
-    extra = spark.createDataFrame([(n, text, "en", "test", len(text or "")) for n, text in planted.items()], docs.schema)
-    docs.union(extra).write.parquet(str(tmp_path / "documents.parquet"))
+    extra = [(doc_id, text, "en", "test", len(text or "")) for doc_id, text in planted.items()]
+    docs.union(spark.createDataFrame(extra, docs.schema)).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels", "benchmark"):
         read_corpus(spark, sample_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
 

@@ -70,7 +70,7 @@ def test_every_page_comes_back_by_its_url(spark, archive):
 
 
 def test_a_url_or_a_host_finds_only_its_own_captures(spark, archive):
-    urls = column(spark, "url", ["HTTP://hot.example.com#a", "http://site1.example.org/1", "http://zz.zz", "http://a.a"])
+    urls = column(spark, "url", ["HTTP://hot.example.com#a", "http://site1.example.org/1", "zz.zz", "a.a"])
     assert sorted(row.page_id for row in archive.fetch(urls).collect()) == [1, *range(100, 130)]
     host = archive.scan(column(spark, "prefix", ["org,example,site3)", None]))
     assert sorted(row.page_id for row in host.collect()) == list(range(3, 60, 5))
@@ -102,8 +102,9 @@ def test_an_archive_is_written_once_and_may_be_empty(spark, tmp_path):
 
 
 def test_the_sample_makes_the_round_trip(spark, sample_dir):
+    records = expected_records(read_corpus(spark, sample_dir, "pages").collect())
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), record_type, refers_to)
-        for page_id, _, record_type, refers_to, payload in expected_records(read_corpus(spark, sample_dir, "pages").collect())
+        for page_id, _, record_type, refers_to, payload in records
     ]
     assert_rows(queries.archived_pages(spark, sample_dir), expected)
