@@ -1,11 +1,16 @@
 """Typical kinds of decay: k-means over the drives' error profiles.
 
 Most drives have no error at all, so the work is done on distinct profiles weighted by their drives. K-means
-needs many restarts to avoid a poor optimum. Those run on a grid summary of bounded size, and only the best
-result is then refined on Spark over every profile.
+needs restarts to avoid a poor optimum. Spark ML runs them side by side over all profiles, and the best result is
+then refined until no cluster is empty and the drives have settled.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +18,9 @@ from platterlake.functions.sensors import SECTOR_COUNTERS, log_count
 from platterlake.operators.reports import SERIAL, usable_reports
 from platterlake.sources import storage
 
-MAX_GRID_CELLS = 4096
-
-# A coordinate is below 44, so the widest grid has at most 6^4 cells.
-_GRID_WIDTHS = (1 / 16, 1 / 4, 1 / 2, 1, 2, 8)
-_RESTARTS = 24
+_RESTARTS = 10
+# A restart only has to find the right neighbourhood, since the refinement follows.
+_RESTART_PASSES, _RESTART_TOLERANCE = 20, 0.01
 _MAX_PASSES = 300
 # Refinement ends once no more than this share of the drives would still change cluster.
 _SETTLED_SHARE = 0.002
@@ -34,11 +37,12 @@ def health_clusters(raw: DataFrame, clusters: int = 5, seed: int = 0) -> DataFra
     with storage.scratch_folder(raw.sparkSession, "profiles") as scratch:
         profiles = drives.groupBy(*SECTOR_COUNTERS).agg(F.count("*").alias("weight"))
         profiles = storage.materialize(profiles, f"{scratch}/profiles")
-        weights, points = _grid_summary(profiles)
-        if len(points):
-            centres, means = _refine(profiles, _best_of_restarts(points, weights, clusters, seed), clusters)
+        count = profiles.count()
+        if count > clusters:
+            start = _best_of_restarts(profiles, clusters, seed)
         else:
-            centres = means = np.zeros((1, len(SECTOR_COUNTERS)))
+            start = np.array(profiles.select(*SECTOR_COUNTERS).orderBy(*SECTOR_COUNTERS).collect())
+        centres, means = _refine(profiles, start, clusters) if count else [np.zeros((1, len(SECTOR_COUNTERS)))] * 2
 
     by_severity = np.argsort(means.sum(axis=1), kind="stable")
     rank = F.lit(np.argsort(by_severity).tolist())[_nearest(centres)["index"]]
@@ -62,39 +66,18 @@ def _weighted_mean() -> list[Column]:
     return [F.sum("weight").alias("weight"), F.array(*mean).alias("mean")]
 
 
-def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The weight and mean of every occupied cell of the finest grid that has few enough of them."""
-    for width in _GRID_WIDTHS:
-        cell = F.array(*(F.floor(F.col(name) / width) for name in SECTOR_COUNTERS)).alias("cell")
-        cells = profiles.groupBy(cell).agg(*_weighted_mean()).orderBy("cell").take(MAX_GRID_CELLS + 1)
-        if len(cells) <= MAX_GRID_CELLS:
-            break
-    return np.array([cell.weight for cell in cells], float), np.array([cell.mean for cell in cells])
-
-
-def _best_of_restarts(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    runs = (_k_means(points, weights, min(clusters, len(points)), random) for _ in range(_RESTARTS))
-    return min(runs, key=lambda run: run[0])[1]
+def _best_of_restarts(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    points = profiles.select(array_to_vector(F.array(*SECTOR_COUNTERS)).alias("features"), "weight")
 
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(restart: int) -> KMeansModel:
+        settings = {"maxIter": _RESTART_PASSES, "tol": _RESTART_TOLERANCE, "seed": seed * _RESTARTS + restart}
+        # The default start can find fewer than k centres among very unequal distances, and the fit then fails.
+        return KMeans(k=clusters, weightCol="weight", initMode="random", **settings).fit(points)
 
-def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, random) -> tuple[float, np.ndarray]:
-    """One weighted run from a k-means++ start: its cost and its centres."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return sum((axis[:, None] - at) ** 2 for axis, at in zip(points.T, centres.T))
-
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < clusters and pull.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        pull = weights * gaps(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
-        shares = (gaps(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        shares = shares[shares.any(axis=1)]
-        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ gaps(centres).min(axis=1), centres
+    with ThreadPoolExecutor(_RESTARTS) as threads:
+        best = min(threads.map(fit, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters())
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:

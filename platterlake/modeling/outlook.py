@@ -8,6 +8,7 @@ It cannot foresee an event that fails many healthy drives at once.
 """
 
 import math
+import statistics
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -69,20 +70,21 @@ def _hazards() -> list[tuple[Column, int, float]]:
     return [(F.col(f"hazard_{number}"), start, end) for number, (start, end) in enumerate(spans)]
 
 
-def fit_outlook(raw: DataFrame, as_of: date) -> Outlook:
+def fit_outlook(raw: DataFrame, as_of: date, silent_days: int = RETIRED_AFTER_DAYS - 1) -> Outlook:
     """Learn from the rows dated up to ``as_of``, and rate the drives that are in service on that day.
 
-    A drive is in service if it reported in the seven days up to ``as_of`` and has not failed.
+    A drive is in service if it has not failed, and last reported at most ``silent_days`` before ``as_of``: by
+    default, in the seven days up to it.
     """
     past = usable_reports(raw.where(F.col("date") <= as_of.isoformat()))
-    states = storage.materialize(_states(past, as_of))
+    states = storage.materialize(_states(past, as_of, silent_days))
     cells = storage.materialize(_hindsight(states, as_of))
     fit = fit_rates(cells, _PENALTIES)
     retirements, days = cells.agg(F.sum("retirements"), F.sum("days_observed")).first()
     return Outlook(_with_hazards(states.where(F.col("on_day") == as_of), fit), retirements / days if days else 0.0)
 
 
-def _states(reports: DataFrame, as_of: date) -> DataFrame:
+def _states(reports: DataFrame, as_of: date, silent_days: int) -> DataFrame:
     """The state of each drive ``on_day``, for the last day of every period that it ended in service."""
     days_left = F.datediff(F.lit(as_of), "day") % PERIOD_DAYS
     on_day = F.date_add("day", days_left).alias("on_day")
@@ -123,7 +125,7 @@ def _states(reports: DataFrame, as_of: date) -> DataFrame:
         SERIAL,
         "model",
         "on_day",
-        (F.datediff("on_day", "seen_until") < RETIRED_AFTER_DAYS).alias("reporting"),
+        (F.datediff("on_day", "seen_until") <= silent_days).alias("reporting"),
         F.max("seen_until").over(drive).alias("last_day"),
         F.min("failed_day").over(drive).alias("failed_day"),
         F.coalesce("model", F.lit("")).alias("make"),
@@ -196,15 +198,33 @@ def forecast_failures(raw: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def present_day(raw: DataFrame) -> date | None:
+    """The latest day that the fleet has reported, which a few rows with a wrong date or clock cannot move.
+
+    A day counts only for the rows that did not arrive before it, and only within a week of one that has at least
+    a tenth of the usual number of reports.
+    """
+    reports = usable_reports(raw).where(F.col("day") <= F.to_date("received_at"))
+    # The calendar bounds the table.
+    counts = dict(reports.groupBy("day").count().collect())
+    if not counts:
+        return None
+    usual = statistics.median(counts.values())
+    last_busy = max(day for day, count in counts.items() if count >= usual / 10)
+    return max(day for day in counts if (day - last_busy).days <= RETIRED_AFTER_DAYS)
+
+
 def remaining_life(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """For each drive in service: the days until it fails if it is kept running, and its near-term risk.
 
     ``days_left`` is the median, and four in five such drives fail between ``days_left_low`` and
-    ``days_left_high``. Days count from ``as_of``, by default the latest day reported. Beyond half a year the
-    figures extrapolate a constant hazard.
+    ``days_left_high``. Days count from ``as_of``, by default the ``present_day``. As in the drive register, a drive
+    is in service unless it has failed or been silent for over a week. Beyond half a year the figures extrapolate a
+    constant hazard.
     """
-    as_of = as_of or usable_reports(raw).agg(F.max("day")).first()[0] or date.today()
-    outlook = fit_outlook(raw, as_of)
+    # Without any report there is no drive to rate, on whatever day.
+    as_of = as_of or present_day(raw) or date(1970, 1, 1)
+    outlook = fit_outlook(raw, as_of, silent_days=RETIRED_AFTER_DAYS)
     quantiles = {"days_left_low": 0.1, "days_left": 0.5, "days_left_high": 0.9}
     return outlook.drives.select(
         SERIAL,

@@ -1,13 +1,14 @@
 """Ridge-penalized Poisson regression of failure counts on categorical factors.
 
 Spark ML's generalized linear model solves for all levels on one machine, which limits it to 4,096. Here the
-factor with the most levels, usually the model, has no limit: given the other effects, each of its levels
-has a one-dimensional optimum that the task holding that level finds itself. Newton's method then runs on
-the remaining, *shared* effects, with one Spark job per step to sum their gradient and curvature.
+number of levels has no limit. Given the other effects, each level of the widest factor, usually the model, has a
+one-dimensional optimum that the task holding that level finds itself. Newton's method then runs on the remaining,
+*shared* effects, with one Spark job per step to sum their gradient and the curvature among the commonest of them.
+If there are more, conjugate gradients finish the step, with a job for each product with the whole curvature.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterlake.errors import InputError
 from platterlake.sources import storage
 
-MAX_SHARED_LEVELS = 4096
-
+# The curvature is held as a matrix for this many shared effects. That decides the number of jobs, not the result.
+_CORE_EFFECTS = 256
 _TOLERANCE = 1e-10
 _MAX_STEPS = 100
 _LONGEST_STEP = 2.0
@@ -28,6 +28,8 @@ _LONGEST_STEP = 2.0
 # plus these, which are 50 drive-years.
 _PRIOR_DAYS = 18_250
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class RateFit:
@@ -55,11 +57,8 @@ def fit_rates(cells: DataFrame, penalties: Mapping[str, float]) -> RateFit:
         return RateFit(math.log(0.5 / (days + _PRIOR_DAYS)), levels.withColumn("effect", F.lit(0.0)))
 
     widest, *others = sorted(factors, key=lambda row: (-row.levels, row.factor))
-    if sum(row.levels for row in others) > MAX_SHARED_LEVELS:
-        sizes = {row.factor: row.levels for row in factors}
-        raise InputError(f"All factors but one must share at most {MAX_SHARED_LEVELS} levels, got {sizes}")
     shared = levels.where(F.col("factor") != widest.factor).toArrow()
-    shared = shared.sort_by([("factor", "ascending"), ("level", "ascending")])
+    shared = shared.sort_by([("days_observed", "descending"), ("factor", "ascending"), ("level", "ascending")])
     keys = list(zip(shared["factor"].to_pylist(), shared["level"].to_pylist()))
     problem = _Problem(
         positions={key: position for position, key in enumerate(keys, start=1)},
@@ -84,21 +83,37 @@ def fit_rates(cells: DataFrame, penalties: Mapping[str, float]) -> RateFit:
     return RateFit(float(solution[0]), shared_effects.unionByName(own.withColumn("factor", F.lit(widest.factor))))
 
 
+def _summed(grouped: DataFrame, vector_of_task: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+    """The sum of one vector from each task. Executors add up the entries that are not zero."""
+
+    def entries(batches: Batches) -> Batches:
+        vector = vector_of_task(batches)
+        yield pa.record_batch({"entry": np.flatnonzero(vector), "value": vector[vector != 0]})
+
+    sums = grouped.mapInArrow(entries, "entry bigint, value double").groupBy("entry").sum("value").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+
+
 def _newton(grouped: DataFrame, problem: "_Problem", point: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Newton's method on a concave objective, halving any step that overshoots."""
-    size = len(point)
+    size, core = len(point), min(len(point), _CORE_EFFECTS)
     best, step = -math.inf, np.zeros(size)
     for _ in range(_MAX_STEPS):
         trial = point + step
-        parts = grouped.mapInArrow(partial(problem.derivatives, trial), "sums binary").collect()
-        sums = sum(np.frombuffer(part.sums) for part in parts)
+        sums = _summed(grouped, partial(problem.derivatives, trial, core), 1 + 2 * size + core**2)
         objective = sums[0] - penalty @ trial**2 / 2
         if objective < best - 1e-12 * abs(best):
             step /= 2
             continue
         point, best = trial, objective
-        gradient = sums[1 : size + 1] - penalty * point
-        step = np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.diag(penalty), gradient)
+        gradient, diagonal, block = np.split(sums[1:], [size, 2 * size])
+        rough = partial(_solve_roughly, block.reshape(core, core) + np.diag(penalty[:core]), diagonal + penalty)
+
+        def curvature_times(direction: np.ndarray) -> np.ndarray:
+            return _summed(grouped, partial(problem.curvature_times, point, direction), size) + penalty * direction
+
+        gradient = gradient - penalty * point
+        step = rough(gradient) if core == size else _conjugate_gradients(curvature_times, rough, gradient)
         longest = np.abs(step).max()
         # Near the optimum the error that remains after a step is about the square of that step.
         if longest**2 < _TOLERANCE:
@@ -107,6 +122,29 @@ def _newton(grouped: DataFrame, problem: "_Problem", point: np.ndarray, penalty:
     raise RuntimeError(f"The rate fit did not converge in {_MAX_STEPS} steps")
 
 
+def _solve_roughly(block: np.ndarray, diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Solve as if the curvature had only its leading block and its diagonal."""
+    return np.concatenate([np.linalg.solve(block, wanted[: len(block)]), (wanted / diagonal)[len(block) :]])
+
+
+def _conjugate_gradients(times: Callable, solve_roughly: Callable, wanted: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = wanted``, the more exactly the nearer the optimum is."""
+    solution, residual = np.zeros_like(wanted), wanted
+    direction = solve_roughly(residual)
+    error = residual @ direction
+    enough = error * np.clip(error, 1e-8, 1e-2)
+    for _ in range(_MAX_STEPS):
+        if error <= enough:
+            break
+        bent = times(direction)
+        length = error / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        rough = solve_roughly(residual)
+        error, earlier = residual @ rough, error
+        direction = rough + error / earlier * direction
+    return solution
+
+
 @dataclass(frozen=True)
 class _Problem:
     """What a task needs to evaluate its levels of the widest factor at given shared effects."""
@@ -115,25 +153,39 @@ class _Problem:
     shared_factors: list[str]
     penalty: float
 
-    def derivatives(self, shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The objective, its gradient and its negated Hessian in the shared effects, as one vector."""
+    def derivatives(self, shared: np.ndarray, core: int, batches: Batches) -> np.ndarray:
+        """The objective, its gradient, and a diagonal and the leading block of its negated Hessian, as one vector."""
         size = len(shared)
-        objective, gradient, curvature = 0.0, np.zeros(size), np.zeros((size, size))
+        objective, gradient, diagonal = 0.0, np.zeros(size), np.zeros(size)
+        # The last row and column take the effects beyond the core, and are dropped.
+        curvature = np.zeros((core + 1, core + 1))
         for batch in batches:
             level, terms, failures, expected, own = self._solve(shared, batch)
             objective += failures @ (shared[terms].sum(axis=0) + own[level]) - expected.sum()
             objective -= self.penalty * own @ own / 2
-            coupling = np.zeros((len(own), size))
-            for term in terms:
+            coupling, in_core = np.zeros((len(own), core + 1)), np.minimum(terms, core)
+            for term, row in zip(terms, in_core):
                 gradient += np.bincount(term, failures - expected, size)
-                np.add.at(coupling, (level, term), expected)
-                for other in terms:
-                    np.add.at(curvature, (term, other), expected)
+                diagonal += np.bincount(term, expected, size)
+                np.add.at(coupling, (level, row), expected)
+                for column in in_core:
+                    np.add.at(curvature, (row, column), expected)
             # Each level's own effect follows the shared ones, which takes this much curvature away.
             curvature -= (coupling.T / (coupling[:, 0] + self.penalty)) @ coupling
-        yield pa.record_batch({"sums": [np.concatenate([[objective], gradient, curvature.ravel()]).tobytes()]})
+        return np.concatenate([[objective], gradient, diagonal, curvature[:core, :core].ravel()])
+
+    def curvature_times(self, shared: np.ndarray, direction: np.ndarray, batches: Batches) -> np.ndarray:
+        """The product of the whole negated Hessian with a direction."""
+        product = np.zeros(len(shared))
+        for batch in batches:
+            level, terms, _, expected, _ = self._solve(shared, batch)
+            moved = direction[terms].sum(axis=0)
+            followed = np.bincount(level, expected * moved) / (np.bincount(level, expected) + self.penalty)
+            for term in terms:
+                product += np.bincount(term, expected * (moved - followed[level]), len(shared))
+        return product
 
-    def own_effects(self, shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own_effects(self, shared: np.ndarray, batches: Batches) -> Batches:
         for batch in batches:
             *_, own = self._solve(shared, batch)
             yield batch.drop_columns("cells").append_column("effect", pa.array(own))

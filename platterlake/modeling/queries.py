@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.modeling import anomalies, bootstrap, clusters, factors, outlook, prediction, survival
-from platterlake.sources.datasets import read_reports
+from platterlake.modeling import anomalies, bootstrap, clusters, factors, outlook, prediction, spares, survival
+from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.storage import session_folder
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,12 @@ def failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_failures(read_reports(spark, data_dir), date(2020, 1, 1), date(2020, 3, 31))
 
 
+def spare_stock_plan(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+    """The spares that each datacenter should order of each model for the first quarter of 2020."""
+    raw, stock = read_reports(spark, data_dir), read_table(spark, data_dir, "spare_stock")
+    return spares.plan_spares(raw, stock, date(2020, 1, 1), date(2020, 3, 31), service_level)
+
+
 def remaining_life_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of service that each working drive has left, with a range."""
     return outlook.remaining_life(read_reports(spark, data_dir))

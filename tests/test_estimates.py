@@ -4,14 +4,15 @@ import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from platterlake.functions.sensors import SECTOR_COUNTERS
-from platterlake.modeling import clusters, prediction, queries
+from platterlake.modeling import clusters, outlook, poisson, prediction, queries
 from platterlake.reliability import queries as reliability
 from platterlake.reliability import sketches
 from platterlake.sources.datasets import read_reports
@@ -19,6 +20,7 @@ from tests import brute_force, made_up
 from tests.brute_force import area_under_roc, reports_by_drive
 from tests.comparison import assert_rows
 
+
 def test_distinct_drives_from_sketches(spark, data_dir):
     serials = defaultdict(list)
     for serial, reports in reports_by_drive(data_dir).items():
@@ -123,9 +125,35 @@ def test_rate_factors_match_a_dense_newton_fit(spark, data_dir):
     assert_rows(queries.rate_factor_fit(spark, data_dir), expected, tolerance=1e-8)
 
 
-@pytest.mark.parametrize("grid_cells", [clusters.MAX_GRID_CELLS, 2])
-def test_clusters_are_a_good_and_settled_k_means(spark, data_dir, grid_cells, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_GRID_CELLS", grid_cells)
+def test_rate_factors_can_have_thousands_of_levels_each(spark):
+    rng = np.random.default_rng(0)
+    levels = np.unique(np.column_stack([np.arange(15_000) % 5000, rng.integers(4500, size=15_000)]), axis=0)
+    days = rng.integers(1, 400, len(levels))
+    failures = rng.poisson(days * 0.002 * np.exp(np.sin(levels).sum(axis=1)))
+    names = {"a": levels[:, 0].astype(str), "b": levels[:, 1].astype(str)}
+    cells = spark.createDataFrame(pa.table(names | {"days_observed": days, "failures": failures}))
+    fit = poisson.fit_rates(cells, {"a": 1.0, "b": 1.0})
+
+    effects = np.zeros((2, 5000))
+    for row in fit.effects.collect():
+        effects["ab".index(row.factor), int(row.level)] = row.effect
+    assert (np.count_nonzero(effects, axis=1) > 4096).all()
+    # At the maximum, each level's surplus of failures equals its effect.
+    surplus = failures - days * np.exp(fit.intercept + effects[0, levels[:, 0]] + effects[1, levels[:, 1]])
+    assert np.array([np.bincount(column, surplus, 5000) for column in levels.T]) == pytest.approx(effects, abs=1e-7)
+
+
+@pytest.fixture(scope="module")
+def spread_dir(tmp_path_factory):
+    """Six thousand drives with as many different profiles, spread evenly on the scale that is clustered."""
+    counts = np.exp(np.random.default_rng(0).uniform(0, 12, (6000, len(SECTOR_COUNTERS)))).astype(int).tolist()
+    rows = [made_up.report(f"D{n}", date(2019, 1, 1), **dict(zip(SECTOR_COUNTERS, c))) for n, c in enumerate(counts)]
+    return made_up.write_tables(tmp_path_factory.mktemp("spread"), {"drive_days": rows})
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir", "spread_dir"])
+def test_clusters_are_a_good_and_settled_k_means(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     drives = reports_by_drive(data_dir)
     result = queries.health_clusters(spark, data_dir).collect()
     assert sorted(row.serial_number for row in result) == sorted(drives)
@@ -139,8 +167,7 @@ def test_clusters_are_a_good_and_settled_k_means(spark, data_dir, grid_cells, mo
     assert [row.severity for row in result] == pytest.approx(points.sum(axis=1))
     assert [row.distance for row in result] == pytest.approx(distances[np.arange(len(labels)), labels], abs=1e-9)
     assert (np.diff(means.sum(axis=1)) >= 0).all() and (distances.argmin(axis=1) == labels).mean() >= 0.99
-    if grid_cells > 2:
-        assert sum(row.distance**2 for row in result) <= 1.05 * min(lloyd_cost(points, seed) for seed in range(10))
+    assert sum(row.distance**2 for row in result) <= 1.05 * min(lloyd_cost(points, seed) for seed in range(10))
 
 
 def lloyd_cost(points, seed):
@@ -187,12 +214,12 @@ def test_a_risk_depends_on_no_later_row_and_the_area_is_reported(spark, tmp_path
     assert evaluation["area_under_roc"] == pytest.approx(area_under_roc(scores.label, scores.risk), abs=2e-3)
 
 
-def in_service(data_dir, as_of):
+def in_service(data_dir, as_of, silent_days=6):
     """Each drive in service on a day, with its usual model until then and its first failure afterwards."""
     drives = {}
     for serial, reports in reports_by_drive(data_dir).items():
         past = [row for row in reports if row["day"] <= as_of]
-        if any((as_of - row["day"]).days < 7 for row in past) and not brute_force.failed_day(past):
+        if any((as_of - row["day"]).days <= silent_days for row in past) and not brute_force.failed_day(past):
             drives[serial] = (brute_force.usual_model(past), brute_force.failed_day(reports) or date.max)
     return drives
 
@@ -208,5 +235,38 @@ def test_the_forecast_counts_drives_and_failures_exactly(spark, data_dir):
 def test_every_working_drive_gets_an_ordered_range(spark, data_dir):
     latest = max((row["day"] for rows in reports_by_drive(data_dir).values() for row in rows), default=date.min)
     result = queries.remaining_life_estimate(spark, data_dir).collect()
-    assert_rows([row[:3] for row in result], [(s, m, latest) for s, (m, _) in in_service(data_dir, latest).items()])
+    assert_rows([row[:3] for row in result], [(s, m, latest) for s, (m, _) in in_service(data_dir, latest, 7).items()])
     assert all(0 < row.days_left_low <= row.days_left <= row.days_left_high for row in result)
+
+
+@pytest.mark.parametrize("received_at", [datetime(2020, 3, 31), datetime(2021, 3, 31)])
+def test_a_row_dated_in_the_future_changes_no_remaining_life(spark, sample_dir, received_at):
+    raw = read_reports(spark, sample_dir)
+    expected = outlook.remaining_life(raw).collect()
+    mistyped = made_up.report(expected[0].serial_number, date(2021, 3, 30), received_at=received_at)
+    with_typo = raw.union(spark.createDataFrame(made_up.arrow_table("drive_days", [mistyped])))
+    assert_rows(outlook.remaining_life(with_typo), expected, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("service_level", [0.95, 0.5])
+def test_the_spare_plan_covers_the_demand_over_the_lead_time(spark, data_dir, service_level):
+    eve, reports, shelves = date(2019, 12, 31), reports_by_drive(data_dir), defaultdict(list)
+    for serial, (model, failed_day) in in_service(data_dir, eve).items():
+        placed = [row for row in reports[serial] if row["day"] <= eve and row["datacenter"] is not None]
+        seen = [(eve - row["day"], row["datacenter"]) for row in placed]
+        shelves[min(seen)[1] if seen else None, model].append(failed_day <= date(2020, 3, 31))
+    plan = queries.spare_stock_plan(spark, data_dir, service_level).collect()
+    assert_rows([row[:3] for row in plan], [(*shelf, len(drives)) for shelf, drives in shelves.items()])
+    for row in plan:
+        stock = [] if None in row[:2] else brute_force.table(data_dir, "spare_stock")
+        lots = [lot for lot in stock if (lot["datacenter"], lot["model"]) == row[:2]]
+        assert row.in_stock == sum(max(lot["quantity"] or 0, 0) for lot in lots)
+        assert row.lead_days == max({lot["lead_days"] for lot in lots} & set(range(1, 366)), default=30)
+        mean = row.forecast * row.lead_days / 91
+        chances = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(row.needed + 1)]
+        assert sum(chances[:-1]) < service_level <= sum(chances)
+        assert 0 <= row.forecast <= row.drives and row.to_order == max(row.needed - row.in_stock, 0)
+    past = [(serial, r["day"], r["failed"]) for serial, own in reports.items() for r in own if r["day"] <= eve]
+    rate = len({row[:2] for row in past if row[2]}) / max(len({row[:2] for row in past}), 1)
+    baseline = sum((row.drives * 91 * rate - sum(shelves[row[:2]])) ** 2 for row in plan)
+    assert sum((row.forecast - sum(shelves[row[:2]])) ** 2 for row in plan) <= 20 + baseline
