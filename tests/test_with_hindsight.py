@@ -1,15 +1,20 @@
 """Forecasts made from the past alone, held against what happened afterwards in the large sample."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
+from platterlake.functions.sensors import SECTOR_COUNTERS
 from platterlake.modeling import outlook
 from platterlake.sources.datasets import read_reports
 from tests import brute_force
 from tests.brute_force import area_under_roc, reports_by_drive
 
+# The end of the first month of every quarter that has a quarter of history before it.
+ESTIMATE_DAYS = [date(2019, 1, 31), date(2019, 4, 30), date(2019, 7, 31), date(2019, 10, 31), date(2020, 1, 31)]
+
 
 @pytest.mark.parametrize("start", [date(2019, 10, 1), date(2020, 1, 1)])
 def test_the_forecast_beats_the_fleet_wide_rate(spark, large_sample_dir, start):
@@ -23,22 +28,37 @@ def test_the_forecast_beats_the_fleet_wide_rate(spark, large_sample_dir, start):
 
 @pytest.fixture(scope="module")
 def outcomes(spark, large_sample_dir):
-    """Each estimate of remaining life, the days that its drive went on to serve, and whether it then failed."""
-    as_of, drives = date(2019, 10, 31), reports_by_drive(large_sample_dir)
-    found = []
-    for row in outlook.remaining_life(read_reports(spark, large_sample_dir), as_of).collect():
-        failed_day = brute_force.failed_day(drives[row.serial_number])
-        last_day = failed_day or max(report["day"] for report in drives[row.serial_number])
-        found.append((row, (last_day - as_of).days, failed_day is not None))
+    """By day: each estimate of remaining life, the days that its drive went on to serve, and whether it then failed."""
+    drives, found = reports_by_drive(large_sample_dir), defaultdict(list)
+    for as_of in ESTIMATE_DAYS:
+        for row in outlook.remaining_life(read_reports(spark, large_sample_dir), as_of).collect():
+            failed_day = brute_force.failed_day(drives[row.serial_number])
+            last_day = failed_day or max(report["day"] for report in drives[row.serial_number])
+            found[as_of].append((row, (last_day - as_of).days, failed_day is not None))
     return found
 
 
 def test_about_a_tenth_of_the_drives_fail_before_their_lower_bound(outcomes):
     # Drives that were retired before their lower bound say nothing about it.
-    early = [served < row.days_left_low for row, served, failed in outcomes if failed or served >= row.days_left_low]
+    estimates = outcomes[date(2019, 10, 31)]
+    early = [served < row.days_left_low for row, served, failed in estimates if failed or served >= row.days_left_low]
     assert 0.05 < np.mean(early) < 0.16
 
 
-def test_drives_with_less_life_left_fail_sooner(outcomes):
-    known = [(row, failed and served <= 30) for row, served, failed in outcomes if failed or served >= 30]
-    assert area_under_roc([int(failed) for _, failed in known], [-row.days_left for row, _ in known]) > 0.75
+def test_drives_with_less_life_left_fail_sooner(outcomes, large_sample_dir):
+    """A month in which many healthy drives fail at once lowers what any ranking can reach.
+
+    So on each day the estimate has to beat the plain error count, and only the mean has a fixed bound.
+    """
+    drives, areas = reports_by_drive(large_sample_dir), []
+
+    def errors(estimate):
+        week = [row for row in drives[estimate.serial_number] if 0 <= (estimate.as_of - row["day"]).days < 7]
+        return sum(max([0, *(row[name] or 0 for row in week)]) for name in SECTOR_COUNTERS)
+
+    for estimates in outcomes.values():
+        known = [(row, int(failed and served <= 30)) for row, served, failed in estimates if failed or served >= 30]
+        labels = [failed for _, failed in known]
+        areas.append(area_under_roc(labels, [-row.days_left for row, _ in known]))
+        assert areas[-1] > area_under_roc(labels, [errors(row) for row, _ in known])
+    assert len(areas) == len(ESTIMATE_DAYS) and np.mean(areas) > 0.75
