@@ -60,13 +60,13 @@ def find_contamination(
     found = positions.join(windows, verified, "left").where(is_first | is_hit)
     per_document = found.groupBy("doc_id", "text_key", "n_words").agg(
         F.count_if(is_first).cast("int").alias("copies"),
-        F.collect_set(F.when(is_hit, F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("hits"),
+        F.collect_set(F.when(is_hit, F.sequence("start", F.col("start") + F.col("length") - 1))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
     )
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return (
-        per_document.withColumn("spans", _merged(F.sort_array("hits")))
-        .withColumns({"n_hit": n_hit, "copy": F.explode(F.array_repeat(F.lit(0), "copies"))})
+        per_document.withColumn("hit", F.sort_array(F.array_distinct(F.flatten("hits"))))
+        .withColumns({"spans": _runs("hit"), "n_hit": F.size("hit").cast("bigint")})
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
         .select("doc_id", "text_key", "n_words", "spans", "n_hit", "item_ids")
     )
 
@@ -81,14 +81,15 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     found = _contaminated(docs, benchmark, options).select(F.struct("doc_id", "text_key", "spans").alias("found"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     same = F.col("doc_id").eqNullSafe(F.col("found.doc_id")) & (text_key() == F.col("found.text_key"))
-
-    def is_clean(_: Column, number: Column) -> Column:
-        return ~F.exists("found.spans", lambda span: (span["start"] <= number) & (number < span["end"]))
-
+    is_hit = F.col("found").isNotNull()
     words = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
-    cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(F.filter(words, is_clean), ""))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(cleaned)
-    return rows.join(found, same, "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    split = rows.join(found, same, "left").withColumn("words", F.when(is_hit, words))
+
+    hit = F.flatten(F.transform("found.spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    clean = F.transform(F.array_except(F.sequence(F.lit(0), F.size("words") - 1), hit), lambda at: F.get("words", at))
+    cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(clean, ""))
+    text = F.when(is_hit, cleaned).otherwise(F.col("text"))
+    return split.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataFrame:
@@ -121,13 +122,10 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     ).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _merged(hits: Column) -> Column:
-    """Join the sorted intervals that overlap or touch."""
+def _runs(positions: str) -> Column:
+    """The runs of successive numbers in a sorted array, each as ``start`` and exclusive ``end``."""
 
-    def add(spans: Column, hit: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
-        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-        return F.when(hit["start"] <= last["end"], extended).otherwise(F.array_append(spans, hit))
+    def edges(side: int) -> Column:
+        return F.filter(positions, lambda position, at: ~F.get(positions, at + side).eqNullSafe(position + side))
 
-    return F.aggregate(hits, F.array().cast("array<struct<start: int, end: int>>"), add)
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))

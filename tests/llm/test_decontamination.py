@@ -76,6 +76,11 @@ def test_removing_spans_leaves_the_rest_of_a_text(spark):
     assert_rows(cleaned.select("doc_id", "text"), [*expected, (1, None), (2, ""), (3, "  clean. "), (4, "(rest")])
 
 
+def test_a_long_text_with_a_hit_on_every_other_word(spark):
+    docs, items = made_up.documents(spark, [(1, "solo kept " * 100_000)]), benchmark(spark, [(3, "solo")])
+    assert decontamination.remove_spans(docs, items).first().text == "kept " * 100_000
+
+
 def test_no_documents_give_no_rows(spark):
     assert decontamination.find_contamination(made_up.documents(spark, []), benchmark(spark, ITEMS)).collect() == []
 
