@@ -1,10 +1,7 @@
 """How many spare drives each datacenter should order of each model."""
 
-import math
 from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,19 +44,19 @@ def plan_spares(raw: DataFrame, stock: DataFrame, start: date, end: date, servic
 
 def poisson_quantile(mean: Column, level: float) -> Column:
     """The least count that a Poisson variable with this mean stays within with a chance of at least ``level``."""
-
-    def least_count(expected: float) -> int:
-        if expected <= 0:
-            return 0
-        # Counts further than this from the mean have no chance that a double could tell from zero.
-        reach = 12 * math.sqrt(expected) + 40
-        counts = np.arange(max(int(expected - reach), 0), int(expected + reach))
-        log_chances = np.append(0, np.cumsum(np.log(expected / counts[1:])))
-        cumulated = np.cumsum(np.exp(log_chances - log_chances.max()))
-        return int(counts[np.searchsorted(cumulated, level * cumulated[-1])])
-
-    @F.arrow_udf("bigint")
-    def quantile(means: pa.Array) -> pa.Array:
-        return pa.array([least_count(expected) for expected in means.to_pylist()], pa.int64())
-
-    return quantile(mean)
+    # Counts further than this from the mean have no chance that a double could tell from zero.
+    reach = 12 * F.sqrt(mean) + 40
+    lowest = F.greatest(F.floor(mean - reach), F.lit(0))
+
+    def add_next(state: Column, count: Column) -> Column:
+        chance = state["chance"] * mean / count
+        short = state["short"] + (state["total"] < state["wanted"]).cast("bigint")
+        return state.withField("chance", chance).withField("total", state["total"] + chance).withField("short", short)
+
+    def add_up(wanted: Column) -> Column:
+        """Chances relative to that of the lowest count: their ``total``, and how many counts fall ``short``."""
+        start = {"chance": F.lit(1.0), "total": F.lit(1.0), "short": F.lit(0).cast("bigint"), "wanted": wanted}
+        counts = F.sequence(lowest + 1, F.ceil(mean + reach))
+        return F.aggregate(counts, F.struct(*(value.alias(name) for name, value in start.items())), add_next)
+
+    return lowest + add_up(level * add_up(F.lit(0.0))["total"])["short"]

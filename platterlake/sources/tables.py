@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from platterlake.errors import InputError
 from platterlake.functions.periods import month_of
 from platterlake.sources import storage
 
@@ -127,6 +128,8 @@ class Table:
         self.finish()
         if change_id and self.has_applied(change_id):
             return None
+        if self.partition_by and storage.matching_names(self.spark, f"{self.path}/*=*/*=*"):
+            raise InputError(f"{self.path} has folders by more columns than {self.partition_by}")
         receipts = [*filter(None, [change_id]), *(holds_only or ())]
         change = _Change(self.generation() + (holds_only is not None), receipts, self._folders_of(emptied))
         staged = storage.OwnFolder(self.spark, self.journal, "staged")

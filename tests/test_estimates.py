@@ -1,5 +1,6 @@
 """Results that are estimated or fitted: checked against brute force or for optimality."""
 
+import itertools
 import json
 import math
 from bisect import bisect_left, bisect_right
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterlake.functions.sensors import SECTOR_COUNTERS
-from platterlake.modeling import clusters, outlook, poisson, prediction, queries
+from platterlake.modeling import clusters, outlook, poisson, prediction, queries, spares
 from platterlake.reliability import queries as reliability
 from platterlake.reliability import sketches
 from platterlake.sources.datasets import read_reports
@@ -248,6 +249,16 @@ def test_a_row_dated_in_the_future_changes_no_remaining_life(spark, sample_dir,
     assert_rows(outlook.remaining_life(with_typo), expected, tolerance=1e-6)
 
 
+def test_poisson_quantiles_hold_for_tiny_and_huge_means(spark):
+    def least_count(mean):
+        chances = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in itertools.count())
+        return next(count for count, total in enumerate(itertools.accumulate(chances)) if total >= 0.95)
+
+    means = spark.createDataFrame([(mean,) for mean in (0.0, 1e-9, 0.05, 0.06, 3.0, 219.0, 900.0, 1e5)], "mean double")
+    found = means.select("mean", spares.poisson_quantile(F.col("mean"), 0.95)).collect()
+    assert all(needed == (least_count(mean) if mean else 0) for mean, needed in found)
+
+
 @pytest.mark.parametrize("service_level", [0.95, 0.5])
 def test_the_spare_plan_covers_the_demand_over_the_lead_time(spark, data_dir, service_level):
     eve, reports, shelves = date(2019, 12, 31), reports_by_drive(data_dir), defaultdict(list)
