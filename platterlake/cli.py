@@ -3,20 +3,27 @@
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platterlake.errors import InputError
-from platterlake.plans import compaction, dashboard, merge, refresh
+from platterlake.modeling import prediction, spares
+from platterlake.plans import compaction, dashboard, lake, merge, refresh
+from platterlake.plans.corrections import CorrectedDriveDays
+from platterlake.plans.drive_days import load_drive_days
 from platterlake.plans.incremental_load import ArchiveLake
+from platterlake.plans.retention import RetainedLake
 from platterlake.plans.summary_update import merge_delivery
 from platterlake.session import build_session
 from platterlake.sources import storage
 from platterlake.sources.csv_folders import read_dataset
 from platterlake.sources.database import Database
+from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import list_files
 from platterlake.sources.layouts import SUMMARIES
 from platterlake.sources.warehouse import Warehouse
@@ -41,6 +48,7 @@ _STREAM_JOBS = {
     "failure_swaps": FailureSwaps,
 }
 _ROWS_SHOWN = 40
+_PASSWORD_VARIABLE = "PLATTERLAKE_PASSWORD"
 
 Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
@@ -57,8 +65,17 @@ def reports() -> dict[str, Query]:
     return found
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
+def _published(spark: SparkSession, args: Arguments) -> Warehouse | Database:
+    if not args.tables.startswith("jdbc:"):
+        return Warehouse(spark, args.tables, args.database, getattr(args, "holds", ()))
+    password = args.password or os.environ.get(_PASSWORD_VARIABLE)
+    return Database(spark, args.tables, args.user, password, table_options=args.table_options, text_type=args.text_type)
+
+
+def _replacing(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The drive rows of the data folder, once it is clear that the target does not overlap them."""
+    storage.require_apart(spark, args.data_dir, args.target)
+    return read_reports(spark, args.data_dir)
 
 
 def _merge_archives(spark: SparkSession, args: Arguments) -> None:
@@ -77,6 +94,11 @@ def _load_archives(spark: SparkSession, args: Arguments) -> DataFrame:
     return ArchiveLake(spark, args.lake).load(list_files(spark, args.source)).orderBy("outcome", ascending=False)
 
 
+def _load_drive_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add new archives to a data folder's table of drive reports, and list the unreadable ones."""
+    return load_drive_days(spark, args.source, args.data_dir)
+
+
 def _brand(spark: SparkSession, args: Arguments) -> None:
     """Write a merged CSV dataset again with each row's brand."""
     refresh.brand_dataset(spark, args.source, args.target)
@@ -89,37 +111,36 @@ def _summarise(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Replace a published table with a summary folder."""
-    refresh.publish_folder(args.source, _TABLES[args.table], _warehouse(spark, args))
-
-
-def _publish_jdbc(spark: SparkSession, args: Arguments) -> None:
-    """Recreate a table in an SQL database from a summary folder."""
-    database = Database(spark, args.url, table_options=args.table_options, text_type=args.text_type)
-    refresh.publish_folder(args.source, _TABLES[args.table], database)
+    refresh.publish_folder(args.source, _TABLES[args.table], _published(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Brand a merged CSV dataset, summarise it and replace the published tables."""
-    refresh.full_refresh(spark, args.source, args.lake, _warehouse(spark, args), args.branded_format)
+    refresh.full_refresh(spark, args.source, args.lake, _published(spark, args), args.branded_format)
 
 
 def _refresh_from_archives(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from a folder of archives to the published tables, and list the unreadable archives."""
-    warehouse = _warehouse(spark, args)
     return refresh.archives_to_reports(
-        spark, args.source, args.lake, warehouse, args.years, args.quarters, args.branded_format
+        spark, args.source, args.lake, _published(spark, args), args.years, args.quarters, args.branded_format
     )
 
 
 def _add_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a CSV dataset of new rows to the published daily table, once."""
-    changes = merge_delivery(_warehouse(spark, args), read_dataset(spark, args.source), args.delivery_id)
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    changes = merge_delivery(warehouse, read_dataset(spark, args.source), args.delivery_id)
     return changes.where(changes.change != "unchanged").orderBy("date")
 
 
 def _json(spark: SparkSession, args: Arguments) -> None:
     """Print a published table as one JSON array."""
-    print(dashboard.json_body(_warehouse(spark, args), _TABLES[args.table]).first().body)
+    print(dashboard.json_body(_published(spark, args), _TABLES[args.table]).first().body)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the dashboard's responses and chart series as JSON files, from the published tables."""
+    dashboard.export_dashboard(_published(spark, args), args.target)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -127,6 +148,42 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compaction.compact_lake(spark, args.lake, args.partition_by)
 
 
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Replace a lake's rows from before a day by their counts per day and model."""
+    RetainedLake(spark, args.lake, args.counts, args.partition_by).expire(args.cutoff)
+
+
+def _type_rows(spark: SparkSession, args: Arguments) -> None:
+    """Store a data folder's drive rows with a real date and a failure flag, by year and quarter."""
+    lake.load_typed_lake(_replacing(spark, args), args.target)
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Build the table of drive-days from a data folder, and merge its late corrections into it."""
+    table = CorrectedDriveDays(spark, f"{args.target}/drive_days")
+    table.load(_replacing(spark, args))
+    table.merge(read_table(spark, args.data_dir, "drive_corrections"), f"{args.target}/rejected")
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Learn a predictor of failure within 30 days from the rows before a day, and save it."""
+    prediction.train(_replacing(spark, args), args.cutoff, args.target)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Write each drive's risk on every day of a period, under a saved predictor."""
+    storage.require_apart(spark, args.predictor, args.target)
+    scores = prediction.score(_replacing(spark, args), args.first, args.last, args.predictor)
+    scores.write.mode("overwrite").parquet(args.target)
+
+
+def _plan_spares(spark: SparkSession, args: Arguments) -> None:
+    """Write how many spares each datacenter should order of each model for a period."""
+    stock = read_table(spark, args.data_dir, "spare_stock")
+    plan = spares.plan_spares(_replacing(spark, args), stock, args.first, args.last, args.service_level)
+    plan.write.mode("overwrite").parquet(args.target)
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a query over a data folder, and show its first rows or write all of them."""
     query = reports()[args.name]
@@ -150,7 +207,12 @@ _ARGUMENTS = {
     "lake": {"help": "the folder of the lake"},
     "warehouse": {"help": "the folder of the published tables"},
     "table": {"choices": list(_TABLES)},
-    "url": {"help": "the JDBC URL"},
+    "tables": {"help": "the folder of the published tables, or the jdbc: URL of their SQL database"},
+    "counts": {"help": "the folder of the counts of expired rows"},
+    "predictor": {"help": "the folder of a saved predictor"},
+    "cutoff": {"type": date.fromisoformat, "help": "a day, as yyyy-MM-dd"},
+    "first": {"type": date.fromisoformat, "help": "the first day of the period"},
+    "last": {"type": date.fromisoformat, "help": "its last day"},
     "delivery_id": {"help": "a name that this delivery alone has"},
     "name": {"choices": list(reports()), "metavar": "name", "help": "one of the queries listed below"},
     "job": {"choices": list(_STREAM_JOBS), "metavar": "job", "help": "one of the jobs listed below"},
@@ -160,6 +222,10 @@ _ARGUMENTS = {
     "--quarters": {"type": int, "nargs": "+", "choices": [1, 2, 3, 4], "default": [1, 2, 3, 4]},
     "--files": {"type": int, "help": "how many files to write (default: as the data lies)"},
     "--database": {"default": "default", "help": "the catalog database of the published tables"},
+    "--holds": {"nargs": "+", "default": [], "help": "the ids of the deliveries that the new rows already hold"},
+    "--user": {"help": "the SQL database's user"},
+    "--password": {"help": f"that user's password (default: the variable {_PASSWORD_VARIABLE})"},
+    "--service-level": {"type": float, "default": 0.95, "help": "the chance that the spares last until more arrive"},
     "--branded-format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "--table-options": {"default": "", "help": "appended to CREATE TABLE, with {sort_key} filled in"},
     "--text-type": {"default": Database.text_type, "help": "the database's type for text"},
@@ -168,22 +234,31 @@ _ARGUMENTS = {
     "--every": {"help": "the interval of batches, such as '10 minutes' (default: catch up and stop)"},
     "--batch-bytes": {"type": int, "help": "the most input to take in one batch (default: all that has landed)"},
 }
+_PUBLISHED = "tables --database --user --password --table-options --text-type"
 _COMMANDS = {
     "merge-archives": (_merge_archives, "source target --years --quarters --files"),
     "merge-folder": (_merge_folder, "source target --files"),
     "load-archives": (_load_archives, "source lake"),
+    "load-drive-days": (_load_drive_days, "source data_dir"),
     "brand": (_brand, "source target"),
     "summarise": (_summarise, "table source target"),
-    "publish": (_publish, "table source warehouse --database"),
-    "publish-jdbc": (_publish_jdbc, "table source url --table-options --text-type"),
-    "refresh": (_refresh, "source lake warehouse --database --branded-format"),
+    "publish": (_publish, f"table source {_PUBLISHED} --holds"),
+    "publish-jdbc": (_publish, f"table source {_PUBLISHED}"),
+    "refresh": (_refresh, f"source lake {_PUBLISHED} --holds --branded-format"),
     "refresh-from-archives": (
         _refresh_from_archives,
-        "source lake warehouse --years --quarters --database --branded-format",
+        f"source lake {_PUBLISHED} --holds --years --quarters --branded-format",
     ),
     "add-delivery": (_add_delivery, "source delivery_id warehouse --database"),
-    "json": (_json, "table warehouse --database"),
+    "json": (_json, f"table {_PUBLISHED}"),
+    "export": (_export, f"{_PUBLISHED} target"),
     "compact": (_compact, "lake --partition-by"),
+    "expire": (_expire, "lake counts cutoff --partition-by"),
+    "type-rows": (_type_rows, "data_dir target"),
+    "correct": (_correct, "data_dir target"),
+    "train": (_train, "data_dir cutoff target"),
+    "predict": (_predict, "data_dir first last predictor target"),
+    "plan-spares": (_plan_spares, "data_dir first last target --service-level"),
     "report": (_report, "name data_dir --output"),
     "follow": (_follow, "job data_dir job_folder --every --batch-bytes"),
 }

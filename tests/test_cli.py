@@ -51,6 +51,34 @@ def test_in_one_go_and_then_a_delivery(run, tmp_path):
     assert published(run, "daily_summary", database) == [*made_up.PUBLISHED_DAILY, ("2019-04-01", 1, 0)]
 
 
+def test_from_archives_to_a_database_and_its_dashboard(spark, run, tmp_path):
+    # The login is made up.
+    database = f"{Database.from_session(spark).url} --user dashboard --password made-up"
+    assert "daily_summary" in run(f"export {database} @json", status=1)
+    run(f"refresh-from-archives @in @lake {database} --years 2019")
+    run(f"export {database} @json")
+    assert (tmp_path / "json" / "yearly_summary.json").read_text() == run(f"json yearly_summary {database}").strip()
+
+
+def test_loaded_archives_feed_the_analyses(spark, run, tmp_path):
+    run("load-drive-days @in @data")
+    run("report yearly_brand_summary @data --output @brands")
+    assert_rows(spark.read.parquet(str(tmp_path / "brands")), made_up.PUBLISHED_YEARLY_BRAND)
+
+
+def test_jobs_keep_their_output_where_they_are_told(spark, run, tmp_path, odd_dir):
+    run(f"type-rows {odd_dir} @typed")
+    assert "more columns than year" in run("expire @typed @counts 2019-10-01 --partition-by year", status=1)
+    spark.read.parquet(str(tmp_path / "typed")).write.partitionBy("year").parquet(str(tmp_path / "lake"))
+    run("expire @lake @counts 2019-10-01 --partition-by year")
+    run(f"correct {odd_dir} @corrected")
+    run(f"train {odd_dir} 2020-01-01 @predictor")
+    run(f"predict {odd_dir} 2020-01-01 2020-01-10 @predictor @risks")
+    run(f"plan-spares {odd_dir} 2020-01-01 2020-03-31 @spares --service-level 0.99")
+    for folder in ("typed", "lake", "counts", "corrected/drive_days", "corrected/rejected", "risks", "spares"):
+        assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
+
+
 def test_loading_lists_what_it_loaded(run):
     assert "data_Q1_2019.zip" in run("load-archives @in @lake")
     assert "data_Q1_2019.zip" not in run("load-archives @in @lake")
