@@ -72,11 +72,11 @@ def bind_by_name(
     """Parse blocks into one row per record: the ``origin`` columns, then the fields with these names."""
     for blocks in _portions(batches):
         tables = []
-        for header, alike in _by_header(blocks):
-            block, fields = parse_blocks(alike["text"].to_pylist(), header, names)
+        for header, rows, texts in _by_header(blocks):
+            block, fields = parse_blocks(texts, header, names)
             absent = pa.nulls(len(block), pa.string())
-            columns = [*(alike[name].take(block) for name in origin), *(fields.get(name, absent) for name in names)]
-            tables.append(pa.table(columns, schema=schema))
+            columns = [blocks[name].take(rows[block]) for name in origin]
+            tables.append(pa.table([*columns, *(fields.get(name, absent) for name in names)], schema=schema))
         yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
 
@@ -84,8 +84,8 @@ def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parse blocks into ``(name, value, occurrences)``. Readings repeat a lot, so this is far fewer rows."""
     for blocks in _portions(batches):
         columns: dict[str, list[pa.Array]] = {}
-        for header, alike in _by_header(blocks):
-            for name, values in parse_blocks(alike["text"].to_pylist(), header, header)[1].items():
+        for header, _, texts in _by_header(blocks):
+            for name, values in parse_blocks(texts, header, header)[1].items():
                 columns.setdefault(name, [pa.nulls(1, pa.string())]).append(values)
         for name, parts in columns.items():
             distinct, counts = pc.value_counts(pa.chunked_array(parts)).flatten()
@@ -103,15 +103,17 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
-def _by_header(blocks: pa.RecordBatch) -> Iterator[tuple[tuple[str, ...], pa.RecordBatch]]:
+def _by_header(blocks: pa.RecordBatch) -> Iterator[tuple[tuple[str, ...], np.ndarray, np.ndarray]]:
+    """Each distinct header, with the rows and the bytes of the blocks that have it."""
     rows: dict[tuple[str, ...], list[int]] = {}
     for row, header in enumerate(blocks["header"].to_numpy(zero_copy_only=False)):
         rows.setdefault(tuple(header), []).append(row)
-    return ((header, blocks.take(alike)) for header, alike in rows.items())
+    texts = blocks["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return ((header, np.array(alike), texts[alike]) for header, alike in rows.items())
 
 
 def parse_blocks(
-    texts: Sequence[str], header: Sequence[str], names: Sequence[str]
+    texts: Sequence[bytes], header: Sequence[str], names: Sequence[str]
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The number of the block that each record is in, and the records' fields for those names that the header has."""
     positions = {name: header.index(name) for name in names if name in header}
@@ -122,7 +124,7 @@ def parse_blocks(
         misfits.append((row.number - 1, row.text))
         return "skip"
 
-    content = f"\n{divider}\n".join(["", *texts, ""]).encode()
+    content = f"\n{divider}\n".encode().join([b"", *texts, b""])
     columns = [str(position) for position in range(len(header))]
     fitting = pyarrow.csv.read_csv(
         pa.py_buffer(content),
@@ -146,7 +148,9 @@ def parse_blocks(
     order = np.argsort(lines, kind="stable")
 
     def field(position: int) -> pa.Array:
-        values = fitting[columns[position]].combine_chunks()
+        # One block is one chunk, and combining it would only copy it.
+        values = fitting[columns[position]]
+        values = values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
         if not ragged:
             return values
         others = [record[position] or None if position < len(record) else None for record in ragged.values()]
@@ -155,5 +159,5 @@ def parse_blocks(
     return np.searchsorted(dividers, lines[order]) - 1, {name: field(at) for name, at in positions.items()}
 
 
-def _closed(text: str) -> str:
-    return text if _CLOSED_QUOTES.match(text).end() == len(text) else f'{text}"'
+def _closed(text: bytes) -> bytes:
+    return text if _CLOSED_QUOTES.fullmatch(text.decode()) else text + b'"'

@@ -33,7 +33,7 @@ def test_cutting_into_blocks_never_changes_the_records(text, block_bytes, with_m
 @given(st.lists(st.text('a,"\r\n\ufeff', max_size=24), min_size=1, max_size=4), st.integers(1, 3))
 def test_blocks_parsed_together_give_each_ones_own_records(texts, width):
     header = ["x", "y", "z"][:width]
-    block, fields = csv_blocks.parse_blocks(texts, header, [*header, "absent"])
+    block, fields = csv_blocks.parse_blocks([text.encode() for text in texts], header, [*header, "absent"])
     expected = [
         (number, *(value or None for value in [*record, "", ""][:width]))
         for number, text in enumerate(texts)
@@ -44,7 +44,7 @@ def test_blocks_parsed_together_give_each_ones_own_records(texts, width):
 
 def test_well_formed_records_never_reach_the_python_parser(monkeypatch):
     monkeypatch.setattr(csv_blocks, "_records", None)
-    block, fields = csv_blocks.parse_blocks(['1,"a\nb"\r\n\r\n2,', "3,c\n"], ["x", "y"], ["y"])
+    block, fields = csv_blocks.parse_blocks([b'1,"a\nb"\r\n\r\n2,', b"3,c\n"], ["x", "y"], ["y"])
     assert (block.tolist(), fields["y"].to_pylist()) == ([0, 0, 1], ["a\nb", None, "c"])
 
 
