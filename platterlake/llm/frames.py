@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from platterlake.sources.datasets import table_path
 
+# The most keys of documents that are broadcast. They then take under 100 MB.
+BROADCAST_KEYS = 1_000_000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` of a data folder."""
@@ -39,6 +42,17 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.join(listed.alias("listed"), same, "left_anti")
 
 
+def narrow_to(docs: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Drop most other documents before a shuffle, if the ``wanted`` ones are few enough to broadcast their ids.
+
+    This only saves work: the caller still joins exactly. ``wanted`` is counted, so it should be materialized.
+    """
+    if wanted.count() > broadcast_keys:
+        return docs
+    hashes = F.broadcast(wanted.select(F.xxhash64("doc_id").alias("wanted_hash")))
+    return docs.join(hashes, F.xxhash64("doc_id") == F.col("wanted_hash"), "left_semi")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterlake.llm import arrays
-from platterlake.llm.frames import id_and_text, shuffle_width, text_key, without
+from platterlake.llm.frames import id_and_text, narrow_to, shuffle_width, text_key, without
 from platterlake.operators.graphs import connected_components
 from platterlake.sources import storage
 
@@ -166,6 +166,7 @@ class ChosenPathJoin:
         large = storage.materialize(large, f"{scratch}/large")
 
         schema = "set_id binary, copies bigint, buckets array<bigint>, shingles array<bigint>"
+        texts = narrow_to(texts, members)
         same_row = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["text_key"] == members["text_key"])
         needed = texts.join(members.hint("shuffle_hash"), same_row).select("set_id", "copies", "buckets", "text")
         tiles = (
