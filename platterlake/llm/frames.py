@@ -34,12 +34,18 @@ def text_key() -> Column:
     return F.xxhash64(filled_text())
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that are not listed by ``doc_id`` and ``text_key``."""
-    listed, kept = unwanted.select("doc_id", "text_key").toDF("listed_id", "listed_key"), docs.alias("kept")
+def without(docs: DataFrame, unwanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The documents, with all their columns, that are not listed by ``doc_id`` and ``text_key``.
+
+    Up to ``broadcast_keys`` rows the list is broadcast, so that no text is shuffled. It is counted first, so it
+    should be materialized.
+    """
+    listed = unwanted.select("doc_id", "text_key").toDF("listed_id", "listed_key").alias("listed")
     own_key = F.xxhash64(F.coalesce(F.col("kept.text"), F.lit("")))
     same = F.col("kept.doc_id").eqNullSafe(F.col("listed.listed_id")) & (own_key == F.col("listed.listed_key"))
-    return kept.join(listed.alias("listed"), same, "left_anti")
+    if listed.count() <= broadcast_keys:
+        listed = F.broadcast(listed)
+    return docs.alias("kept").join(listed, same, "left_anti")
 
 
 def narrow_to(docs: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
