@@ -17,7 +17,8 @@ WINDOW_WORDS = 10
 # The windows are broadcast while they take at most this much memory, and joined by a shuffle beyond.
 BROADCAST_BYTES = 256 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java matches the characters of words several times faster than all that are not separators.
+_IN_WORD = r"a-z0-9A-Z\x80-\x{10FFFF}"
 _ENTRY_BYTES = 96
 
 
@@ -47,12 +48,12 @@ def find_contamination(
         .withColumn("tried", F.explode(F.array(*map(F.lit, lengths))))
         .withColumn("probe", _hash_at(lengths))
     )
-    written = F.array_join(F.slice("words", F.col("start") + 1, "tried"), " ")
     if (size or 0) <= broadcast_bytes:
-        windows = F.broadcast(windows)
+        # Cut to the window's own length, the words cannot become a join key, and are joined only where hashes match.
+        windows, written = F.broadcast(windows), _written("length")
     else:
-        positions, written = positions.withColumn("written", written).drop("words", "word"), F.col("written")
-    verified = (F.col("probe") == F.col("hash")) & (F.col("tried") == F.col("length")) & (written == F.col("window"))
+        positions, written = positions.withColumn("written", _written("tried")).drop("words", "word"), F.col("written")
+    verified = (F.col("probe") == F.col("hash")) & (F.struct("tried", written) == F.struct("length", "window"))
 
     # A document's first position is kept whether it is a hit or not, so that clean documents need no second scan.
     is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("tried") == lengths[0])
@@ -82,12 +83,12 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     same = F.col("doc_id").eqNullSafe(F.col("found.doc_id")) & (text_key() == F.col("found.text_key"))
     is_hit = F.col("found").isNotNull()
-    words = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    words = F.regexp_extract_all("text", F.lit(f"[{_IN_WORD}]+[^{_IN_WORD}]*"), 0)
     split = rows.join(found, same, "left").withColumn("words", F.when(is_hit, words))
 
     hit = F.flatten(F.transform("found.spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
     clean = F.transform(F.array_except(F.sequence(F.lit(0), F.size("words") - 1), hit), lambda at: F.get("words", at))
-    cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(clean, ""))
+    cleaned = F.concat(F.regexp_extract("text", f"^[^{_IN_WORD}]*", 0), F.array_join(clean, ""))
     text = F.when(is_hit, cleaned).otherwise(F.col("text"))
     return split.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
@@ -99,7 +100,11 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataF
 
 def _words() -> Column:
     lowered = F.translate(filled_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{_IN_WORD}]+"), 0)
+
+
+def _written(length: str) -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
 
 def _hash_at(lengths: list[int]) -> Column:

@@ -95,4 +95,5 @@ def test_the_sample_matches_brute_force_without_python_in_the_plan(spark, sample
     assert_rows(leaks, expected)
     assert any(row[-1] for row in expected)
     plan = leaks._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and not re.search("Python|Arrow|Pandas", plan)
+    assert re.search(r"BroadcastHashJoin \[probe#\w+\], \[hash#\w+\]", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
