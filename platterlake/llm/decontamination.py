@@ -14,7 +14,7 @@ from platterlake.llm.frames import filled_text, id_and_text, text_key, without
 from platterlake.sources import storage
 
 WINDOW_WORDS = 10
-# The windows are broadcast while they take at most this much memory, and joined by a shuffle beyond.
+# The windows are broadcast while they take at most this much memory. Beyond it, a bitmap of their hashes is.
 BROADCAST_BYTES = 256 << 20
 
 # Java matches the characters of words several times faster than all that are not separators.
@@ -33,7 +33,8 @@ def find_contamination(
     not listed. A null text has no words.
 
     Every position of a document is hashed and looked up among the windows, and a hit is verified word by word.
-    Only the hits are shuffled, and a document has no more of them than it has windows.
+    Only the hits are shuffled, and a document has no more of them than it has windows. If the windows take more than
+    ``broadcast_bytes``, the positions that pass a bitmap of that size are shuffled to them. The result is the same.
     """
     windows = storage.materialize(_windows(benchmark, window_words))
     entry_bytes = F.octet_length("window") + F.octet_length(F.array_join("items", " " * 16)) + _ENTRY_BYTES
@@ -48,15 +49,16 @@ def find_contamination(
         .withColumn("tried", F.explode(F.array(*map(F.lit, lengths))))
         .withColumn("probe", _hash_at(lengths))
     )
+    # A document's first position is kept whether it is a hit or not, so that clean documents need no second scan.
+    is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("tried") == lengths[0])
     if (size or 0) <= broadcast_bytes:
         # Cut to the window's own length, the words cannot become a join key, and are joined only where hashes match.
         windows, written = F.broadcast(windows), _written("length")
     else:
-        positions, written = positions.withColumn("written", _written("tried")).drop("words", "word"), F.col("written")
+        suspects = _sifted(positions, windows, max(broadcast_bytes // _ENTRY_BYTES, 1), is_first)
+        positions, written = suspects.withColumn("written", _written("tried")).drop("words", "word"), F.col("written")
     verified = (F.col("probe") == F.col("hash")) & (F.struct("tried", written) == F.struct("length", "window"))
 
-    # A document's first position is kept whether it is a hit or not, so that clean documents need no second scan.
-    is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("tried") == lengths[0])
     is_hit = F.col("length").isNotNull()
     found = positions.join(windows, verified, "left").where(is_first | is_hit)
     per_document = found.groupBy("doc_id", "text_key", "n_words").agg(
@@ -98,6 +100,18 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataF
     return storage.materialize(found.select("doc_id", "text_key", "spans").distinct())
 
 
+def _sifted(positions: DataFrame, windows: DataFrame, cells: int, exempt: Column) -> DataFrame:
+    """The positions whose ``probe`` may be a window's hash, by a bitmap of at most ``cells`` rows of 64 bits."""
+
+    def cell(hashes: str) -> Column:
+        return F.pmod(F.shiftright(hashes, 6), F.lit(cells))
+
+    bits = F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")
+    bitmap = F.broadcast(windows.groupBy(cell("hash").alias("cell")).agg(bits))
+    is_set = F.getbit("bits", F.col("probe").bitwiseAND(63).cast("int")) == 1
+    return positions.join(bitmap, cell("probe") == F.col("cell"), "left").where(exempt | is_set).drop("cell", "bits")
+
+
 def _words() -> Column:
     lowered = F.translate(filled_text(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(f"[{_IN_WORD}]+"), 0)

@@ -49,7 +49,7 @@ def benchmark(spark, items):
     return made_up.table(spark, items, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 500, 0])
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_odd_rows_match_brute_force(spark, items, broadcast_bytes):
     rows = made_up.odd_rows() + LEAKS
