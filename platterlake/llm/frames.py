@@ -40,12 +40,21 @@ def without(docs: DataFrame, unwanted: DataFrame, broadcast_keys: int = BROADCAS
     Up to ``broadcast_keys`` rows the list is broadcast, so that no text is shuffled. It is counted first, so it
     should be materialized.
     """
-    listed = unwanted.select("doc_id", "text_key").toDF("listed_id", "listed_key").alias("listed")
+    return _by_list(docs, unwanted, "left_anti", broadcast_keys)
+
+
+def among(docs: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The documents that ``without`` leaves out."""
+    return _by_list(docs, wanted, "left_semi", broadcast_keys)
+
+
+def _by_list(docs: DataFrame, keys: DataFrame, how: str, broadcast_keys: int) -> DataFrame:
+    listed = keys.select("doc_id", "text_key").toDF("listed_id", "listed_key").alias("listed")
     own_key = F.xxhash64(F.coalesce(F.col("kept.text"), F.lit("")))
     same = F.col("kept.doc_id").eqNullSafe(F.col("listed.listed_id")) & (own_key == F.col("listed.listed_key"))
     if listed.count() <= broadcast_keys:
         listed = F.broadcast(listed)
-    return docs.alias("kept").join(listed, same, "left_anti")
+    return docs.alias("kept").join(listed, same, how)
 
 
 def narrow_to(docs: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:

@@ -8,18 +8,19 @@ See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", 2
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from platterlake.llm import arrays
-from platterlake.llm.frames import id_and_text, narrow_to, shuffle_width, text_key, without
+from platterlake.llm.frames import among, id_and_text, narrow_to, shuffle_width, text_key, without
 from platterlake.operators.graphs import connected_components
 from platterlake.sources import storage
 
@@ -62,15 +63,33 @@ class ChosenPathJoin:
         A class is a set of documents connected by links, and its id is their least ``doc_id``. ``n_links`` is the
         number of other rows that a row is linked to, copies and repeated rows included.
         """
+        return self._classes(docs, self._all_links)
+
+    def keep_one(self, docs: DataFrame) -> DataFrame:
+        """The document with the least ``doc_id`` of each class, once, with all its columns.
+
+        The classes are those of ``classes``. But no link is counted here, so sets that are connected already are not
+        compared, and a group of near copies costs in proportion to its size. Rows without words all stay, and so do
+        different texts that share the least id.
+        """
+        classes = self._classes(docs, self._spanning_links)
+        stays = F.col("doc_id").eqNullSafe(F.col("class_id"))
+        kept = without(docs, classes.where(~stays))
+        twice = classes.where(stays & (F.col("n_links") > 0)).groupBy("doc_id", "text_key").count().where("count > 1")
+        if (twice := storage.materialize(twice)).isEmpty():
+            return kept
+        repeated = among(docs, twice).select(F.struct("*").alias("doc"), "doc_id", text_key().alias("text_key"))
+        return without(kept, twice).union(repeated.dropDuplicates(["doc_id", "text_key"]).select("doc.*"))
+
+    def _classes(self, docs: DataFrame, find_links: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
         texts = id_and_text(docs, text_key().alias("text_key"))
         with storage.scratch_folder(docs.sparkSession, "chosen-path") as scratch:
             schema = "doc_id bigint, text_key bigint, set_id binary, size int, paths array<bigint>"
             sketched = storage.materialize(texts.mapInArrow(self._sketch, schema), f"{scratch}/sketched")
             sets = storage.materialize(_distinct_sets(sketched), f"{scratch}/sets")
             members = storage.materialize(_members(self._leaves(sets, scratch), sets), f"{scratch}/members")
-            found = storage.materialize(self._compare_tiles(members, texts, scratch), f"{scratch}/found")
-            components = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-            linked = storage.materialize(_linked_sets(sets, found, components, scratch), f"{scratch}/linked")
+            found = find_links(members, texts, scratch)
+            linked = storage.materialize(_linked_sets(sets, found, scratch), f"{scratch}/linked")
             return storage.materialize(
                 sketched.join(linked, "set_id", "left").select(
                     "doc_id",
@@ -80,17 +99,6 @@ class ChosenPathJoin:
                 )
             )
 
-    def keep_one(self, docs: DataFrame) -> DataFrame:
-        """The document with the least ``doc_id`` of each class, once, with all its columns."""
-        classes = self.classes(docs)
-        stays = F.col("doc_id").eqNullSafe(F.col("class_id"))
-        kept = without(docs, classes.where(~stays))
-        twice = classes.where(stays & (F.col("n_links") > 0)).groupBy("doc_id", "text_key").count().where("count > 1")
-        if twice.isEmpty():
-            return kept
-        rows = kept.select(F.struct("*").alias("doc"), "doc_id", text_key().alias("text_key"))
-        return rows.dropDuplicates(["doc_id", "text_key"]).select("doc.*")
-
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingle hashes of each text, and their bounds."""
         words = arrays.split_words(pc.ascii_lower(texts))
@@ -158,32 +166,85 @@ class ChosenPathJoin:
         # A bucket is named by its members, so one that forms in several runs is compared once.
         return leaves.distinct()
 
-    def _compare_tiles(self, members: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
-        """``set_id``, ``links`` and ``root`` for each set that has links in a tile."""
+    def _all_links(self, members: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+        """Every block of a bucket meets every other, so each link is found once."""
+        large = self._large_buckets(members, scratch)
+
+        def deal(sets: DataFrame) -> DataFrame:
+            sets = sets.join(large, "bucket", "left").fillna({"blocks": 1})
+            return _meeting(sets, _block_of("blocks"), F.lit(0), F.col("blocks") - 1)
+
+        return storage.materialize(self._compare_tiles(members, texts, deal), f"{scratch}/found")
+
+    def _spanning_links(self, members: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+        """Enough links to connect the same sets as ``_all_links`` does.
+
+        Each block first meets only the next, which connects most near copies of one text. Then the sets outside a
+        bucket's largest component meet all its sets. Two sets within that component need no link of their own.
+        """
+        large = self._large_buckets(members, scratch)
+
+        def deal_to_neighbours(sets: DataFrame) -> DataFrame:
+            sets, block = sets.join(large, "bucket", "left").fillna({"blocks": 1}), _block_of("blocks")
+            return _meeting(sets, block, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+
+        found = storage.materialize(self._compare_tiles(members, texts, deal_to_neighbours), f"{scratch}/found")
+        unfinished = large.where(F.col("blocks") > 2)
+        if unfinished.isEmpty():
+            return found
+        placed = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        placed = placed.join(unfinished, "bucket", "left_semi").join(_components(found), "set_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+        placed = storage.materialize(placed, f"{scratch}/unfinished")
+        divided = storage.materialize(self._divided_buckets(placed), f"{scratch}/divided")
+        if divided.isEmpty():
+            return found
+
+        def deal_to_outsiders(sets: DataFrame) -> DataFrame:
+            is_inside, outer = F.col("component") == F.col("largest"), F.col("outer_blocks")
+            block = F.when(is_inside, outer + _block_of("inner_blocks")).otherwise(_block_of("outer_blocks"))
+            blocks_met = F.when(is_inside, outer).otherwise(outer + F.col("inner_blocks"))
+            return _meeting(sets.join(divided, "bucket"), block, F.lit(0), blocks_met - 1)
+
+        again = placed.join(divided, "bucket", "left_semi").groupBy(placed.drop("bucket").columns)
+        again = storage.materialize(again.agg(F.collect_list("bucket").alias("buckets")), f"{scratch}/again")
+        rest = self._compare_tiles(again, texts, deal_to_outsiders)
+        return found.union(storage.materialize(rest, f"{scratch}/rest"))
+
+    def _blocks_for(self, sets: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(sets / self.block_size, shingles / _BLOCK_SHINGLES)).cast("int")
+
+    def _large_buckets(self, members: DataFrame, scratch: str) -> DataFrame:
+        """Each ``bucket`` that takes several ``blocks``."""
         placed = members.select("size", F.explode("buckets").alias("bucket"))
-        blocks = F.ceil(F.greatest(F.count("*") / self.block_size, F.sum("size") / _BLOCK_SHINGLES)).cast("int")
-        large = placed.groupBy("bucket").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
-        large = storage.materialize(large, f"{scratch}/large")
+        blocks = placed.groupBy("bucket").agg(self._blocks_for(F.count("*"), F.sum("size")).alias("blocks"))
+        return storage.materialize(blocks.where(F.col("blocks") > 1), f"{scratch}/large")
+
+    def _divided_buckets(self, placed: DataFrame) -> DataFrame:
+        """Each ``bucket`` of several components, with the ``largest`` and the blocks needed inside and outside it."""
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+        inner = F.max(F.struct("sets", "shingles", "component"))
+        outer = (F.sum(name) - inner[name] for name in ("sets", "shingles"))
+        buckets = parts.groupBy("bucket").agg(
+            inner["component"].alias("largest"),
+            self._blocks_for(inner["sets"], inner["shingles"]).alias("inner_blocks"),
+            self._blocks_for(*outer).alias("outer_blocks"),
+        )
+        return buckets.where(F.col("outer_blocks") > 0)
 
-        schema = "set_id binary, copies bigint, buckets array<bigint>, shingles array<bigint>"
-        texts = narrow_to(texts, members)
+    def _compare_tiles(self, members: DataFrame, texts: DataFrame, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``set_id``, ``links`` and ``root`` for each set that has links in one of the tiles that it is dealt to."""
+        carried, texts = members.drop("size", "doc_id", "text_key").schema, narrow_to(texts, members)
         same_row = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["text_key"] == members["text_key"])
-        needed = texts.join(members.hint("shuffle_hash"), same_row).select("set_id", "copies", "buckets", "text")
-        tiles = (
-            needed.mapInArrow(self._with_shingles, schema)
-            .withColumn("bucket", F.explode("buckets"))
-            .join(large, "bucket", "left")
-            .fillna({"blocks": 1})
-            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("blocks", "other")
-        )
+        needed = texts.join(members.hint("shuffle_hash"), same_row).select(*carried.names, "text")
+        shingled = needed.mapInArrow(self._with_shingles, StructType([*carried]).add("shingles", ArrayType(LongType())))
+        tile_key = ["bucket", "low", "high"]
+        tiles = deal(shingled.withColumn("bucket", F.explode("buckets")))
+        tiles = tiles.select(*tile_key, "block", "set_id", "copies", "buckets", "shingles")
 
         def compare(tile: pa.Table) -> pa.Table:
             return _compare(tile, self.threshold)
 
-        tile_key = ["bucket", "low", "high"]
         dealt = tiles.repartition(shuffle_width(members.sparkSession), *tile_key)
         return dealt.groupBy(*tile_key).applyInArrow(compare, "set_id binary, root binary, links bigint")
 
@@ -206,12 +267,27 @@ def _members(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "copies", "size", "doc_id", "text_key").join(buckets, "set_id")
 
 
-def _linked_sets(sets: DataFrame, found: DataFrame, components: DataFrame, scratch: str) -> DataFrame:
+def _block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+
+
+def _meeting(sets: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
+    """Each set once for every tile, ``low`` by ``high``, of its ``block`` with one from ``first`` to ``last``."""
+    met = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
+    return met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _components(found: DataFrame) -> DataFrame:
+    edges = found.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).toDF("set_id", "component")
+
+
+def _linked_sets(sets: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
     """``class_id`` and ``n_links`` of the sets that have a copy or a link."""
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     labelled = (
         sets.select("set_id", "copies", "doc_id")
-        .join(links.join(components.toDF("set_id", "component"), "set_id"), "set_id", "left")
+        .join(links.join(_components(found), "set_id"), "set_id", "left")
         .select(
             "set_id",
             "doc_id",

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from platterlake.llm import queries
+from platterlake.llm import jaccard_join, queries
 from platterlake.llm.frames import read_corpus
 from platterlake.llm.jaccard_join import ChosenPathJoin
 from tests.comparison import assert_rows
@@ -61,15 +61,48 @@ def test_runs_are_enough_for_the_recall_at_the_threshold():
     assert ChosenPathJoin(threshold=1).runs == 1
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("join", [ChosenPathJoin(), ChosenPathJoin(recall=0.999999, bucket_size=4, block_size=4)])
+def test_one_row_of_each_class_stays(spark, join):
     rows = made_up.odd_rows() + planted()
     docs = made_up.documents(spark, rows)
-    kept = ChosenPathJoin().keep_one(docs)
+    kept = join.keep_one(docs)
     assert kept.columns == docs.columns
     expected = {row for row, (doc_id, class_id, _) in zip(rows, brute_force(rows)) if doc_id == class_id}
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_rare_links_in_a_crowded_bucket_are_not_lost(spark):
+    """All texts share most shingles, and so their buckets. Besides one dense group, only single pairs are linked."""
+    shared = made_up.prose(30, 100)
+    dense = [f"{shared} {made_up.prose(31, 20)} edit{number}" for number in range(40)]
+    pairs = [f"{shared} {made_up.prose(40 + number // 2, 20)} edit{number}" for number in range(60)]
+    rows = list(enumerate(dense + pairs))
+    kept = ChosenPathJoin(recall=0.9, depth=1, block_size=4).keep_one(made_up.documents(spark, rows))
+    expected = {(class_id,) for _, class_id, _ in brute_force(rows)}
+    assert len(expected) == 31
+    assert_rows(kept.select("doc_id"), expected)
+
+
+def test_a_group_of_near_copies_is_reduced_with_work_in_proportion_to_its_size(spark, monkeypatch):
+    dealt, meeting = [], jaccard_join._meeting
+
+    def counted(*arguments):
+        tiles = meeting(*arguments)
+        dealt.append(tiles.count() / tiles.select("set_id", "bucket").distinct().count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_meeting", counted)
+    docs = made_up.documents(spark, [(number, f"{made_up.prose(1, 100)} edit{number}") for number in range(600)])
+    assert [row.doc_id for row in ChosenPathJoin(block_size=20).keep_one(docs).collect()] == [0]
+    # Comparing all pairs would send each set to 30 tiles of every bucket.
+    assert sum(dealt) < 5
+
+
+def test_repeated_rows_stay_once_unless_they_have_no_words(spark):
+    docs = made_up.documents(spark, [(1, "a b"), (2, None), (3, " ")] * 2)
+    assert_rows(ChosenPathJoin().keep_one(docs).select("doc_id"), [(1,), (2,), (2,), (3,), (3,)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_link(spark, rows):
     found = ChosenPathJoin().classes(made_up.documents(spark, rows))
