@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platterlake.llm import arrays
 from platterlake.llm.encoders import Encoder, load_encoder
 from platterlake.llm.frames import id_and_text
+from platterlake.sources import storage
 
 ID_BYTES = 4
 
@@ -19,6 +20,7 @@ _SEQUENCES = """
     sequence_id bigint, ids binary,
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
 _GROUPS_PER_TASK = 4
+_SHARES_PER_GROUP = 8
 # What a row weighs besides its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
 
@@ -41,18 +43,16 @@ def pack_sequences(
     ``length`` of its ids among the ``doc_tokens`` of its document, and its ``offset`` in the sequence.
 
     A seeded hash deals the documents into groups of about ``group_bytes`` of text, whatever their source or
-    content, and each group is packed by itself. That is the only shuffle. Pieces of equal length are placed in a
-    fixed order, so a task that is run again writes the same sequences. A repeated row is packed again.
+    content, and each group is packed by itself. That is the only shuffle of the texts. Pieces of equal length are
+    placed in a fixed order, so a task that is run again writes the same sequences. A repeated row is packed again,
+    and if its repeats would fill more than a group they are spread over several.
     """
-    texts = id_and_text(docs)
-    groups = math.ceil((texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1) / group_bytes)
+    texts, total_bytes = _in_lots(id_and_text(docs), group_bytes, seed)
+    groups = math.ceil((total_bytes or 1) / group_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(groups, cores), math.ceil(groups / _GROUPS_PER_TASK))
-    dealt = (
-        texts.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text"))
-        .withColumn("group", F.pmod("lot", F.lit(groups)))
-        .withColumn("task", (F.col("group") % tasks).cast("int"))
-    )
+    grouped = texts.withColumn("group", F.pmod("lot", F.lit(groups)))
+    dealt = grouped.withColumn("task", (F.col("group") % tasks).cast("int"))
     packer = _Packer(load_encoder(tokenizer), sequence_length, end_id, pad_id)
 
     def pack(group: pa.Table) -> pa.Table:
@@ -70,6 +70,30 @@ def pieces(sequences: DataFrame) -> DataFrame:
     )
 
 
+def _in_lots(texts: DataFrame, group_bytes: int, seed: int) -> tuple[DataFrame, int]:
+    """The rows with a random ``lot`` and the number of ``copies`` that each stands for, and the bytes of them all."""
+    texts = texts.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    weight = F.octet_length("text") + _ROW_BYTES
+    lots = texts.groupBy("lot").agg(F.count("*").alias("copies"), F.sum(weight).alias("bytes"))
+    # Equal rows draw the same lot. Only the lots that they overfill keep a row of their own here.
+    overfull = F.when((F.col("copies") > 1) & (F.col("bytes") > group_bytes), F.col("lot"))
+    sizes = storage.materialize(lots.groupBy(overfull.alias("lot")).agg(F.sum("bytes").alias("bytes")))
+    total_bytes, any_overfull = sizes.agg(F.sum("bytes"), F.count("lot") > 0).first()
+    single = texts.withColumn("copies", F.lit(1).cast("bigint"))
+    if not any_overfull:
+        return single, total_bytes
+
+    repeated = texts.join(sizes, "lot", "left_semi").groupBy(texts.columns).count()
+    share = F.greatest(F.floor(group_bytes / _SHARES_PER_GROUP / weight), F.lit(1))
+    shares = repeated.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, share))).select(
+        "doc_id",
+        "text",
+        F.xxhash64("lot", "first").alias("lot"),
+        F.least(share, F.col("count") - F.col("first")).alias("copies"),
+    )
+    return single.join(sizes, "lot", "left_anti").unionByName(shares), total_bytes
+
+
 def first_fit(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
     """Put each item into the first bin with room for it, and yield that bin and the item's offset there.
 
@@ -100,8 +124,9 @@ class _Packer:
         group = group.sort_by("lot")
         ids, bounds = self._encode(group)
         doc_tokens = np.diff(bounds)
-        piece_counts = -(-doc_tokens // self.capacity)
-        doc = arrays.owners(arrays.bounds_of(piece_counts))
+        copies = np.repeat(np.arange(len(group)), group["copies"].to_numpy())
+        piece_counts = -(-doc_tokens[copies] // self.capacity)
+        doc = np.repeat(copies, piece_counts)
         start = arrays.ranges(np.zeros_like(piece_counts), piece_counts) * self.capacity
         length = np.minimum(doc_tokens[doc] - start, self.capacity)
 

@@ -1,7 +1,7 @@
 """Packed sequences give back every document's ids, and are filled as first-fit decreasing fills them."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -64,6 +64,22 @@ def test_the_order_of_the_rows_changes_nothing(spark):
     assert first == second
 
 
+@pytest.mark.parametrize("repeated", [(7, made_up.prose(7, 50)), (None, None)])
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_groups(spark, repeated):
+    rows = [repeated] * 2000 + [(number, made_up.prose(number, 5)) for number in range(100, 400)]
+    docs = made_up.documents(spark, rows)
+    packed = packing.pack_sequences(docs, BYTE_BPE, end_id=1, sequence_length=64, group_bytes=10_000)
+    found = packing.pieces(packed).collect()
+    expected = Counter(
+        (doc_id, start, zlib.crc32(np.array(ids[start : start + 64], "<u4")))
+        for (doc_id, _), ids in zip(rows, expected_ids(text for _, text in rows))
+        for start in range(0, len(ids), 64)
+    )
+    assert Counter((piece.doc_id, piece.start, piece.ids_crc32) for piece in found) == expected
+    per_group = Counter(piece.sequence_id >> 32 for piece in found)
+    assert max(per_group.values()) < len(found) / 5
+
+
 def test_no_documents_give_no_sequences(spark):
     assert packing.pieces(packing.pack_sequences(made_up.documents(spark, []), BYTE_BPE, end_id=1)).collect() == []
 
