@@ -16,6 +16,7 @@ from platterlake.errors import InputError, MissingInputError
 from platterlake.llm import decontamination, language_id, language_model, packing, pii, quality, token_counts
 from platterlake.llm.jaccard_join import ChosenPathJoin
 from platterlake.llm.nearest import PrefixForestSearch
+from platterlake.llm.pii_labelers import COMMON_NAMES
 from platterlake.llm.warc import WebArchive
 from platterlake.session import build_session
 from platterlake.sources import storage
@@ -27,6 +28,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _lines(spark: SparkSession, path: str) -> list[str]:
+    if path and not storage.exists(spark, path):
+        raise MissingInputError(f"There is no file at {path}")
+    return storage.read_text(spark, path).splitlines() if path else []
+
+
 def filter_quality(spark: SparkSession, documents: str, labels: str, *, threshold: float = 0.3) -> DataFrame:
     """Learn from the labelled documents, and keep all documents that score at least the threshold."""
     docs = _read(spark, documents)
@@ -51,10 +58,11 @@ def decontaminate(
     return remove(_read(spark, documents), _read(spark, benchmark), window_words=window_words)
 
 
-def redact(spark: SparkSession, documents: str) -> DataFrame:
-    """Put placeholders for the personal data in all documents."""
+def redact(spark: SparkSession, documents: str, *, given_names: str = "", surnames: str = "") -> DataFrame:
+    """Put placeholders for the personal data in all documents. Each option is a text file of more names to know."""
     docs = _read(spark, documents)
-    return pii.redact(docs, pii.fit_pii(docs))
+    gazetteer = COMMON_NAMES.extended(_lines(spark, given_names), _lines(spark, surnames))
+    return pii.redact(docs, pii.fit_pii(docs, gazetteer=gazetteer))
 
 
 def identify_languages(spark: SparkSession, documents: str, examples: str) -> DataFrame:

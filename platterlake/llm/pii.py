@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from platterlake.llm import arrays, pii_labelers
 from platterlake.llm.frames import id_and_text
-from platterlake.llm.pii_labelers import KINDS, LABELERS, Candidate, Span
+from platterlake.llm.pii_labelers import COMMON_NAMES, KINDS, LABELERS, Candidate, Gazetteer, Span
 from platterlake.sources import storage
 
 # What is believed of a labeler before any vote is seen, and how many votes that belief is worth.
@@ -40,8 +41,9 @@ _EXAMPLES = pa.schema(
 
 @dataclass(frozen=True)
 class PiiModel:
-    """``accuracy`` has a row per kind and a column per labeler. The others are the span classifier's weights."""
+    """``accuracy`` has a row per kind and a column per labeler. The weights are the span classifier's."""
 
+    gazetteer: Gazetteer
     accuracy: np.ndarray
     vote_weights: np.ndarray
     trait_weights: np.ndarray
@@ -60,7 +62,7 @@ class PiiModel:
 
     def find(self, text: str) -> list[tuple[str, int, int, bool]]:
         base = pii_labelers.base_spans(text)
-        scored = [(self._log_odds(candidate), candidate.span) for candidate in pii_labelers.candidates(text)]
+        scored = [(self._log_odds(found), found.span) for found in pii_labelers.candidates(text, self.gazetteer)]
         accepted = [span for log_odds, span in sorted(scored, reverse=True) if log_odds > 0]
         found = [(*span, True) for span in base]
         if accepted:
@@ -78,15 +80,17 @@ class PiiModel:
         return _NO_EVIDENCE + self.vote_weights[kind] @ votes + self.trait_weights[list(traits)].sum()
 
 
-def fit_pii(docs: DataFrame, *, sample_spans: int = 50_000, seed: int = 0) -> PiiModel:
-    """Learn a model from unlabelled documents.
+def fit_pii(
+    docs: DataFrame, *, gazetteer: Gazetteer = COMMON_NAMES, sample_spans: int = 50_000, seed: int = 0
+) -> PiiModel:
+    """Learn a model from unlabelled documents. The default ``gazetteer`` is short; extend it for the corpus at hand.
 
     The reliabilities rest on the votes of all documents, which tasks reduce to one count per pattern of votes. The
     classifier is fitted in this process to at most ``sample_spans`` distinct examples, drawn evenly from the patterns.
     Without any candidate span, every labeler keeps the reliability that is assumed at the start.
     """
     described = id_and_text(docs).select("text").mapInArrow(
-        _examples, "kind int, votes array<tinyint>, traits array<int>, spans bigint"
+        partial(_examples, gazetteer=gazetteer), "kind int, votes array<tinyint>, traits array<int>, spans bigint"
     )
     with storage.scratch_folder(docs.sparkSession, "pii") as scratch:
         distinct = described.groupBy("kind", "votes", "traits").agg(F.sum("spans").alias("spans"))
@@ -96,7 +100,7 @@ def fit_pii(docs: DataFrame, *, sample_spans: int = 50_000, seed: int = 0) -> Pi
         drawn = examples.withColumn("draw", draw).where(F.col("draw") <= _EXAMPLES_PER_VOTE_PATTERN)
         sample = drawn.orderBy("draw", "kind", "votes").limit(sample_spans).toArrow()
     accuracy = estimate_accuracy(patterns["kind"].to_numpy(), _votes(patterns), patterns["spans"].to_numpy())
-    return PiiModel(accuracy, *_fit_classifier(sample, accuracy))
+    return PiiModel(gazetteer, accuracy, *_fit_classifier(sample, accuracy))
 
 
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -153,10 +157,10 @@ def _describe(candidate: Candidate) -> tuple[int, tuple[int, ...], tuple[int, ..
     return KINDS.index(candidate.span.kind), pii_labelers.votes(candidate), tuple(hashes)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterator[pa.RecordBatch], gazetteer: Gazetteer) -> Iterator[pa.RecordBatch]:
     for docs in arrays.portions(batches):
-        seen = Counter(_describe(found) for text in docs["text"].to_pylist() for found in pii_labelers.candidates(text))
-        if seen:
+        candidates = (found for text in docs["text"].to_pylist() for found in pii_labelers.candidates(text, gazetteer))
+        if seen := Counter(map(_describe, candidates)):
             yield pa.record_batch([*map(list, zip(*seen)), list(seen.values())], schema=_EXAMPLES)
 
 

@@ -5,7 +5,7 @@ Offsets count code points, and an end is exclusive. Every pattern takes time in
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -20,12 +20,25 @@ class Span(NamedTuple):
     end: int
 
 
+class Gazetteer(NamedTuple):
+    """The lower-cased names that speak for a person. It travels with every task, so keep it to some millions."""
+
+    given_names: frozenset[str]
+    surnames: frozenset[str]
+
+    def extended(self, given_names: Iterable[str] = (), surnames: Iterable[str] = ()) -> "Gazetteer":
+        """This gazetteer with more names, in any case and with any white space around them."""
+        more = (frozenset(name.strip().lower() for name in names) for names in (given_names, surnames))
+        return Gazetteer(*(known | added for known, added in zip(self, more)))
+
+
 class Candidate(NamedTuple):
     """A span that has the shape of its kind, with its text and the lower-cased text before it."""
 
     span: Span
     value: str
     before: str
+    gazetteer: Gazetteer
 
     @property
     def digits(self) -> str:
@@ -122,7 +135,7 @@ _SHAPES = [
 ]
 
 
-def candidates(text: str) -> Iterator[Candidate]:
+def candidates(text: str, gazetteer: Gazetteer) -> Iterator[Candidate]:
     """Every span that has one of the shapes. They may overlap one another and the base spans."""
     verdicts = {}
     for kind, worth_searching, pattern in _SHAPES:
@@ -132,7 +145,7 @@ def candidates(text: str) -> Iterator[Candidate]:
         while verdicts[worth_searching] and (match := pattern.search(text, at)):
             start, end = match.span("span" if "span" in pattern.groupindex else 0)
             before = text[max(start - _CONTEXT_CHARS, 0) : start].lower()
-            yield Candidate(Span(kind, start, end), text[start:end], before)
+            yield Candidate(Span(kind, start, end), text[start:end], before, gazetteer)
             # In "Dear Maria Garcia" the second word of one pair begins the next.
             at = match.end("first") if kind == "name" else match.end()
 
@@ -163,6 +176,7 @@ _SURNAMES = frozenset(
     jones lopez martin martinez meyer miller moreau müller perez petit rodriguez sanchez schmidt schneider smith
     taylor wagner weber williams wilson""".split()
 )
+COMMON_NAMES = Gazetteer(_GIVEN_NAMES, _SURNAMES)
 # Words that are capitalised only because they open a sentence or name a thing.
 _NOT_NAMES = frozenset(
     """a an and apache dear der die das el for general in la le les license los new of on public saint san street the
@@ -207,7 +221,7 @@ def _placeholder(candidate: Candidate) -> int:
 
 def _known_start(candidate: Candidate) -> int:
     if candidate.span.kind == "name":
-        return int(candidate.value.split()[0].lower() in _GIVEN_NAMES)
+        return int(candidate.value.split()[0].lower() in candidate.gazetteer.given_names)
     prefixes = _PREFIXES.get(candidate.span.kind)
     if candidate.span.kind == "card":
         # Most digits begin like some card, so only a wrong start says anything.
@@ -220,7 +234,7 @@ def _known_end(candidate: Candidate) -> int:
     if candidate.span.kind == "email":
         # "Find us at example.com" names a site, so an ending only speaks for an address if its dot is spelled out.
         return int(bool(re.search(r"\bdot\b", candidate.value))) if last in _DOMAIN_ENDINGS else -1
-    return int(candidate.span.kind == "name" and last in _SURNAMES)
+    return int(candidate.span.kind == "name" and last in candidate.gazetteer.surnames)
 
 
 def _common_word(candidate: Candidate) -> int:
