@@ -4,6 +4,7 @@ Items of varying length, such as the words of several texts, lie in one flat arr
 ``bounds[i]`` to ``bounds[i + 1]``.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ import xxhash
 # Texts are worked on in portions of about this size, which bounds a task's memory whatever Spark's batches hold.
 PORTION_BYTES = 4 << 20
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Successive runs of items. Each holds at most ``limit`` in all, besides its first item."""
@@ -29,9 +32,23 @@ def portions(batches: Iterable[pa.RecordBatch], name: str = "text", limit: int =
             yield batch[rows]
 
 
-def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """``portions`` for a lone column."""
-    return (batch["text"] for batch in portions(pa.table({"text": texts}).to_batches()))
+def text_pieces(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Texts without nulls in portions of about ``limit`` bytes, with the row that each piece comes from.
+
+    A longer text comes in several pieces, in order and cut at ASCII white space. So the memory that the work on a
+    portion takes grows with the longest word, and not with the longest text.
+    """
+    data, bounds = utf8_bytes(texts)
+    rows, edges = list(range(len(texts))), bounds.tolist()
+    for row in np.flatnonzero(np.diff(bounds) > limit).tolist():
+        cut = edges[row]
+        while gap := _WHITE_SPACE.search(data, cut + limit, edges[row + 1]):
+            rows.append(row)
+            edges.append(cut := gap.start())
+    rows, edges = np.sort(rows), np.sort(edges)
+    pieces = strings(data, edges)
+    for some in cuts_by_size(np.diff(edges) + 64, limit):
+        yield rows[some], pieces[some]
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -66,13 +83,18 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(column).to_numpy(), bounds_of(pc.list_value_length(column).to_numpy())
 
 
-def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings without nulls. The bytes are not copied."""
-    _, offsets, data = (strings := strings.cast(pa.large_string())).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
+    _, offsets, data = (texts := texts.cast(pa.large_string())).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``utf8_bytes``."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,13 +1,14 @@
 """Tell a text's language from the character n-grams of its words, with bit-sliced Bloom filters.
 
-Each language has a Bloom filter of its typical n-grams. All filters have the same size and hash functions and are
-stored interleaved, so a slot is a bit mask of languages, and the AND of an n-gram's few slots names every language
-that has it. A text goes to the language with the most hits, less those that its filter would give by chance.
+Each language has a Bloom filter of its typical n-grams. Eight languages with about as many n-grams share a *bank*, in
+which their filters are stored interleaved. So a slot is a bit mask of languages, and the AND of an n-gram's few slots
+names all of the bank that have it. Each bank is as large as its own languages need (Bingmann et al., "COBS: a compact
+bit-sliced signature index", 2019). A text goes to the language with the most hits that chance does not explain.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,106 +16,166 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platterlake.errors import InputError
 from platterlake.llm import arrays
 from platterlake.llm.frames import filled_text
 from platterlake.sources import storage
 
 UNDETERMINED = "und"
+# More than have an ISO 639-3 code. A column with more values than this does not hold languages.
+MAX_LANGUAGES = 8192
 
 _GRAM_SIZES = (2, 3, 4)
-# Each probe reads its slot from other bits of the n-gram's hash.
-_PROBE_SHIFTS = (0, 18, 36)
-_SLOTS_PER_GRAM = 16
+# Each probe scales 32 other bits of the n-gram's hash to a slot.
+_PROBE_SHIFTS = (0, 16, 32)
+_PROBE_MASK = (1 << 32) - 1
+_BANK_LANGUAGES = 8
+# So many standard deviations of the chance hits are taken off a language's hits before languages are compared.
+_DOUBT = 3.0
 _COUNTED_WORDS = 1 << 19
 _CHARACTERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
-class LanguageFilters:
-    """``masks`` has a row per slot, whose bit ``i`` belongs to the filter of ``languages[i]``."""
+class Bank:
+    """``masks`` has a byte per slot, whose bit ``i`` belongs to the filter of the language numbered ``members[i]``."""
 
-    languages: list[str]
+    members: np.ndarray
     masks: np.ndarray
 
-    @cached_property
+    def holders(self, grams: np.ndarray) -> np.ndarray:
+        """The mask of the members whose filter has each n-gram."""
+        slots = ((grams >> shift & _PROBE_MASK) * len(self.masks) >> 32 for shift in _PROBE_SHIFTS)
+        return np.bitwise_and.reduce([self.masks[slot.view(np.int64)] for slot in slots])
+
     def false_positive_rates(self) -> np.ndarray:
-        filled = [np.mean(self.masks[:, i // 8] >> i % 8 & 1) for i in range(len(self.languages))]
-        return np.minimum(np.array(filled) ** len(_PROBE_SHIFTS), 1 - 1e-9)
+        filled = [np.count_nonzero(self.masks & 1 << bit) / len(self.masks) for bit in range(len(self.members))]
+        return np.minimum(np.array(filled) ** len(_PROBE_SHIFTS), 1 - 1e-12)
+
+
+@dataclass(frozen=True)
+class LanguageFilters:
+    """The ``languages`` in order of their names, their filters, and the measured false-positive rate of each."""
+
+    languages: list[str]
+    banks: list[Bank]
+    false_positive_rates: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        return sum(bank.masks.nbytes for bank in self.banks)
 
     def predict(self) -> Column:
         """``lang``, the language of ``text``, and ``score``, the share of its n-grams that this language has.
 
-        A text that is null or has no letter is ``und`` with score 0, as is any text if no language was learned.
-        A tie goes to the language whose name sorts first.
+        Languages are compared by a lower confidence bound of that share, so the hits of a filter that is nearly full
+        are no evidence. A text that is null or has no letter is ``und`` with score 0, as is any text if no language
+        was learned. A tie goes to the language whose name sorts first. A very long text is counted piece by piece.
         """
 
         @F.arrow_udf("lang string, score double")
         def language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.predict_texts(some) for some in arrays.text_portions(texts)])
+            return self.predict_texts(texts)
 
         # Spark would otherwise read a text again for each of the two fields.
         return language.asNondeterministic()(filled_text())
 
     def predict_texts(self, texts: pa.Array) -> pa.StructArray:
-        words = arrays.split_words(texts)
-        # The last column counts all n-grams.
-        word_hits = np.zeros((len(self.languages) + 1, len(words.distinct)), np.int64)
-        for word, grams in _grams(words.distinct):
-            probed = [self.masks[grams >> shift & np.uint64(len(self.masks) - 1)] for shift in _PROBE_SHIFTS]
-            holders = np.bitwise_and.reduce(probed)
-            for i in range(len(self.languages)):
-                word_hits[i] += np.bincount(word[holders[:, i // 8] >> i % 8 & 1 > 0], minlength=len(words.distinct))
-            word_hits[-1] += np.bincount(word, minlength=len(words.distinct))
-        *hits, total = (arrays.sums(counts[words.codes], words.bounds) for counts in word_hits)
-
-        chance = self.false_positive_rates[:, None]
-        shares = (np.reshape(hits, (-1, len(texts))) / np.maximum(total, 1) - chance) / (1 - chance)
-        shares = np.vstack([shares, np.where(total > 0, -np.inf, np.inf)])
-        best = shares.argmax(axis=0)
-        score = np.where(best < len(self.languages), shares.max(axis=0).clip(0, 1), 0)
+        hits, total = self._count_hits(texts)
+        chance, grams = self.false_positive_rates[:, None], np.maximum(total, 1)
+        shares = (hits / grams - chance) / (1 - chance)
+        assured = shares - _DOUBT * np.sqrt(chance / (1 - chance) / grams)
+        best = np.vstack([assured, np.where(total > 0, -np.inf, np.inf)]).argmax(axis=0)
+        score = np.vstack([shares, np.zeros(len(texts))])[best, np.arange(len(texts))].clip(0, 1)
         lang = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
-
-def fit_languages(docs: DataFrame, *, typical_share: float = 0.25, filter_bytes: int = 16 << 20) -> LanguageFilters:
+    def _count_hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many n-grams of each text each language's filter has, and how many there are."""
+        # The last row counts all n-grams.
+        counts = np.zeros((len(self.languages) + 1, len(texts)), np.int64)
+        # A portion takes a count for each of its words and each language, so many languages make it smaller.
+        for rows, pieces in arrays.text_pieces(texts, arrays.PORTION_BYTES // (1 + len(self.banks) // 8)):
+            words = arrays.split_words(pieces)
+            per_word = np.zeros((len(counts), len(words.distinct)), np.int64)
+            for word, grams in _grams(words.distinct):
+                for bank in self.banks:
+                    holders = bank.holders(grams)
+                    for bit, member in enumerate(bank.members):
+                        per_word[member] += np.bincount(word[holders & 1 << bit > 0], minlength=len(words.distinct))
+                per_word[-1] += np.bincount(word, minlength=len(words.distinct))
+            for own, found in zip(counts, per_word):
+                np.add.at(own, rows, arrays.sums(found[words.codes], words.bounds))
+        return counts[:-1], counts[-1]
+
+
+def fit_languages(
+    docs: DataFrame, *, typical_share: float = 0.25, false_positive_rate: float = 0.001, filter_bytes: int = 64 << 20
+) -> LanguageFilters:
     """Learn from all rows with a ``text`` and a non-null ``lang``.
 
     Quotations and wrong labels would in the end put every n-gram in every language. So a language keeps an n-gram
     only if it uses it at least ``typical_share`` as often as the language that uses it most.
-    The filters take at most ``filter_bytes``; the fuller they are, the larger the correction for false positives.
+
+    Every filter is sized for its n-grams at ``false_positive_rate``. If together they would take more than
+    ``filter_bytes``, the largest are made smaller. They still hold all their n-grams, and the higher rate that they
+    then have is measured and allowed for. Raises ``InputError`` for more than ``MAX_LANGUAGES`` languages.
     """
+    spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), filled_text().alias("text")).dropna()
     counted = labelled.mapInArrow(_count_grams, "lang string, gram bigint, uses bigint")
-    with storage.scratch_folder(docs.sparkSession, "languages") as scratch:
+    with storage.scratch_folder(spark, "languages") as scratch:
         counts = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
         counts = storage.materialize(counts, f"{scratch}/grams")
         sizes = counts.groupBy("lang").agg(F.sum("uses").alias("total"), F.count("*").alias("grams"))
-        sizes = sizes.toArrow().sort_by("lang")
-        width = max(-(-len(sizes) // 8), 1)
-        wanted = _SLOTS_PER_GRAM * max(sizes["grams"].to_pylist(), default=1)
-        slots = 1 << min(wanted.bit_length(), max(filter_bytes // width, 1).bit_length() - 1)
+        sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
+        if len(sizes) > MAX_LANGUAGES:
+            raise InputError(f"The column lang has over {MAX_LANGUAGES} values")
+
+        members, bounds = _lay_out(sizes["grams"].to_numpy(), false_positive_rate, filter_bytes)
+        seats = np.zeros((3, len(sizes)), np.int64)
+        for own, first, end in zip(members, bounds, bounds[1:]):
+            seats[0, own], seats[1, own], seats[2, own] = first, end - first, np.arange(len(own))
+        seated = pa.table([sizes["lang"], sizes["total"], *seats], ["lang", "total", "first_slot", "slots", "bit"])
 
-        numbered = docs.sparkSession.createDataFrame(sizes.append_column("number", pa.array(np.arange(len(sizes)))))
         rate = F.col("uses") / F.col("total")
         top = F.max(rate).over(Window.partitionBy("gram"))
-        rates = counts.join(F.broadcast(numbered), "lang").withColumn("top", top)
-        cells = _filled_cells(rates.where(rate >= typical_share * F.col("top")), slots, width).toArrow()
-    masks = np.zeros(slots * width, np.uint8)
-    masks[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
-    return LanguageFilters(sizes["lang"].to_pylist(), masks.reshape(slots, width))
-
-
-def _filled_cells(typical: DataFrame, slots: int, width: int) -> DataFrame:
-    """The bytes of the filters that are not zero, from each ``gram`` and the ``number`` of a language that has it."""
-    probes = F.array(*(F.shiftrightunsigned("gram", shift).bitwiseAND(slots - 1) for shift in _PROBE_SHIFTS))
-    cell = (F.col("slot") * width + F.floor(F.col("number") / 8)).cast("int")
-    mask = F.bit_or(F.expr("shiftleft(1, cast(number % 8 as int))")).cast("smallint")
-    return typical.withColumn("slot", F.explode(probes)).groupBy(cell.alias("cell")).agg(mask.alias("mask"))
+        rates = counts.join(F.broadcast(spark.createDataFrame(seated)), "lang").withColumn("top", top)
+        octets = _filled_octets(rates.where(rate >= typical_share * F.col("top"))).toArrow()
+    masks = np.zeros(bounds[-1] // 8 + 1, "<i8")
+    masks[octets["octet"].to_numpy()] = octets["masks"].to_numpy()
+    banks = [Bank(own, masks.view(np.uint8)[first:end]) for own, first, end in zip(members, bounds, bounds[1:])]
+    measured = np.zeros(len(sizes))
+    for bank in banks:
+        measured[bank.members] = bank.false_positive_rates()
+    return LanguageFilters(sizes["lang"].to_pylist(), banks, measured)
+
+
+def _lay_out(grams: np.ndarray, false_positive_rate: float, filter_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The languages of each bank, and the bounds of the banks' slots, given each language's number of n-grams."""
+    by_size = np.argsort(grams, kind="stable")
+    members = [by_size[first : first + _BANK_LANGUAGES] for first in range(0, len(grams), _BANK_LANGUAGES)]
+    probes = len(_PROBE_SHIFTS)
+    slots_per_gram = -probes / math.log1p(-(false_positive_rate ** (1 / probes)))
+    slots, left = [], min(filter_bytes, 1 << 31)
+    for number, own in enumerate(members):
+        # What the small banks do not need is shared among the larger ones.
+        slots.append(max(min(math.ceil(grams[own].max() * slots_per_gram), left // (len(members) - number)), 1))
+        left -= slots[-1]
+    return members, arrays.bounds_of(slots)
+
+
+def _filled_octets(typical: DataFrame) -> DataFrame:
+    """The ``masks`` of every ``octet`` of slots that is not empty, from each ``gram`` and its language's seat."""
+    probes = (F.shiftrightunsigned("gram", shift).bitwiseAND(_PROBE_MASK) for shift in _PROBE_SHIFTS)
+    slots = F.array(*(F.col("first_slot") + F.shiftright(probe * F.col("slots"), 32) for probe in probes))
+    masks = F.bit_or(F.expr("shiftleft(1L, int(slot % 8 * 8 + bit))")).alias("masks")
+    return typical.withColumn("slot", F.explode(slots)).groupBy(F.shiftright("slot", 3).alias("octet")).agg(masks)
 
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word and hash of every n-gram. They come from runs of letters, lower-cased and with a gap at each end."""
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(words), "", " ")
+    padded = pc.binary_join_element_wise("", pc.utf8_lower(words).cast(pa.string()), "", " ")
     bounds = arrays.bounds_of(pc.utf8_length(padded).to_numpy())
     characters = np.frombuffer(arrays.utf8_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     is_letter = np.bincount(characters, minlength=1) > 0
@@ -135,14 +196,16 @@ def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words are counted first, so that the n-grams of each are cut out once for many portions."""
     pending: dict[str, list[pa.Table]] = {}
+    held = 0
     for docs in arrays.portions(batches):
         for lang in docs["lang"].unique().to_pylist():
-            words = arrays.split_words(docs["text"].filter(pc.equal(docs["lang"], lang)))
-            uses = np.bincount(words.codes, minlength=len(words.distinct))
-            pending.setdefault(lang, []).append(pa.table({"key": words.distinct, "uses": uses}))
-        if sum(len(table) for tables in pending.values() for table in tables) > _COUNTED_WORDS:
-            yield from _grams_of_words(pending)
-            pending = {}
+            for _, pieces in arrays.text_pieces(docs["text"].filter(pc.equal(docs["lang"], lang))):
+                words = arrays.split_words(pieces)
+                uses = np.bincount(words.codes, minlength=len(words.distinct))
+                pending.setdefault(lang, []).append(pa.table({"key": words.distinct, "uses": uses}))
+                if (held := held + len(uses)) > _COUNTED_WORDS:
+                    yield from _grams_of_words(pending)
+                    pending, held = {}, 0
     yield from _grams_of_words(pending)
 
 

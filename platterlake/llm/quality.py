@@ -1,6 +1,7 @@
 """A quality classifier that learns from labels of whole documents which of their passages matter.
 
-Every passage is encoded, a gated attention weighs the passages of a document, and their weighted mean is scored
+A passage is encoded from a learned embedding of its words and word pairs, from how its words are written, and from how
+many of them training never saw. A gated attention weighs the passages of a document, and their weighted mean is scored
 (Ilse, Tomczak and Welling, "Attention-based deep multiple instance learning", 2018). Only the text is an input.
 """
 
@@ -9,54 +10,70 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterlake.llm import arrays
+from platterlake.llm import arrays, passages
 from platterlake.llm.frames import filled_text, id_and_text
+from platterlake.llm.passages import Bags
 
-PASSAGE_WORDS = 64
+# The embedding has this many rows for words, and as many again for pairs of words.
+BUCKETS = 1 << 16
+VOCABULARY_BITS = 24
+# A passage counts as if it had this many more words that are all known, since a few unknown ones say little.
+BENEFIT_OF_DOUBT = 4
 
-# The kinds of bytes: lower case, upper case, digits, full stops, commas, other symbols, and those beyond ASCII.
-_LOWER, _UPPER, _DIGIT, _STOP, _COMMA, _SYMBOL, _BEYOND = _BYTE_KINDS = range(7)
-_LENGTHS = 12
-_WORD_BUCKETS = 16
-# How many values each trait of a word has: first byte, last byte, mix of bytes, length and hash bucket.
-_TRAIT_SIZES = (len(_BYTE_KINDS), len(_BYTE_KINDS), 16, _LENGTHS, _WORD_BUCKETS)
-_FEATURES = sum(_TRAIT_SIZES) + 4
-_HIDDEN, _ATTENTION = 24, 12
-_BAGS_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 64, 0.01, 0.05
+_PAIR_FACTOR = np.uint32(0x9E3779B1)
+_EMBEDDED, _HIDDEN, _ATTENTION = 4, 24, 12
+_BAGS_PER_STEP, _DECOYS_PER_STEP = 56, 8
+_LEARNING_RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.01, 20.0, 0.05
+_SAMPLE = "doc_id bigint, label double, traits array<float>, sizes array<int>, words array<int>"
+
+Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The learned weights, and the mean and spread that passage features are standardised with."""
+    """The learned weights, the mean and spread of the passage traits, and a bitmap of the words that training saw."""
 
-    weights: dict[str, np.ndarray]
+    weights: Weights
     mean: np.ndarray
     spread: np.ndarray
+    vocabulary: np.ndarray
 
     def score(self) -> Column:
-        """The chance from 0 to 1 that the ``text`` is labelled 1. It is 0 for a text that is null or has no words."""
+        """The chance from 0 to 1 that the ``text`` is labelled 1. It is 0 for a text that is null or has no words.
+
+        A text of many megabytes is encoded piece by piece, and the attention then runs over all its passages.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([np.zeros(0), *map(self.score_texts, arrays.text_portions(texts))]))
+            return pa.array(self.score_texts(texts))
 
         # Spark would otherwise score a text again for every expression that uses the score.
         return quality.asNondeterministic()(filled_text())
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        features, bounds = describe_passages(texts)
-        scores, filled = np.zeros(len(texts)), np.diff(bounds) > 0
-        scores[filled] = _Pass(self.weights, (features - self.mean) / self.spread, np.unique(bounds)).chance
-        return scores
+        evidence, weight = np.zeros((2, len(texts)))
+        for rows, pieces in arrays.text_pieces(texts):
+            bags = passages.describe(pieces)
+            encoded, row = self.encode(bags), rows[arrays.owners(bags.bounds)]
+            np.add.at(evidence, row, encoded.salience * encoded.verdict)
+            np.add.at(weight, row, encoded.salience)
+        has_words = weight > 0
+        return np.where(has_words, _sigmoid(evidence / np.where(has_words, weight, 1)), 0)
 
     def attention(self, text: str) -> np.ndarray:
         """The weight of each passage of one text, to see what decided its score."""
-        features, bounds = describe_passages(pa.array([text]))
-        return _Pass(self.weights, (features - self.mean) / self.spread, np.unique(bounds)).attention
+        salience = self.encode(passages.describe(pa.array([text]))).salience
+        return salience / salience.sum()
+
+    def encode(self, bags: Bags) -> "Encoded":
+        unknown = arrays.sums(~_is_known(self.vocabulary, bags.words), bags.word_bounds)
+        # Centred and scaled about as the traits are.
+        strangeness = 8 * unknown / (bags.sizes + BENEFIT_OF_DOUBT) - 2
+        return Encoded(self.weights, np.column_stack([(bags.traits - self.mean) / self.spread, strangeness]), bags)
 
 
 def fit_quality(
@@ -70,9 +87,10 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents to which ``labels`` gives a ``quality`` of 0 or 1 by ``doc_id``.
 
-    Tasks encode a random sample of whole documents, at most ``sample_documents`` with at most ``sample_bytes`` of
-    text, and the small network is fitted to their features in this process. Null labels and ids are left out, and
-    repeated labels are averaged. Without any labelled words, every text with words scores 0.5.
+    Tasks describe a random sample of whole documents, at most ``sample_documents`` with at most ``sample_bytes`` of
+    text, and the small network is fitted to them in this process. Labels seldom cover gibberish, so every step also
+    shows it a few *decoys*: good documents with unknown words in place of their own, labelled 0. Null labels and ids
+    are left out, and repeated labels are averaged. Without any labelled words, every text with words scores 0.5.
     """
     texts = id_and_text(docs)
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -81,11 +99,11 @@ def fit_quality(
     drawn = known.join(sizes, "doc_id").where(F.col("bytes") <= sample_bytes).orderBy(*at_random)
     within_budget = drawn.limit(sample_documents).withColumn("bytes", F.sum("bytes").over(Window.orderBy(*at_random)))
     chosen = F.broadcast(within_budget.where(F.col("bytes") <= sample_bytes).select("doc_id", "label"))
-    bags = texts.join(chosen, "doc_id").mapInArrow(_bags, "doc_id bigint, label double, features array<float>")
-    sample = bags.toArrow().sort_by("doc_id")
+    sample = texts.join(chosen, "doc_id").mapInArrow(_describe, _SAMPLE).toArrow().sort_by("doc_id")
 
-    values, bounds = arrays.flat(sample["features"])
-    return _train(values.reshape(-1, _FEATURES), bounds // _FEATURES, sample["label"].to_numpy(), steps, seed)
+    (traits, _), (lengths, bounds), (words, _) = (arrays.flat(sample[name]) for name in ("traits", "sizes", "words"))
+    bags = Bags(traits.reshape(-1, passages.TRAITS), words.view(np.uint32), arrays.bounds_of(lengths), bounds)
+    return _train(bags, sample["label"].to_numpy(), steps, np.random.default_rng(seed))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -93,106 +111,96 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return docs.where(model.score() >= threshold)
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in arrays.portions(batches):
-        features, bounds = describe_passages(docs["text"])
-        bags = docs.select(["doc_id", "label"]).append_column(
-            "features", arrays.lists(features.ravel(), bounds * _FEATURES)
-        )
-        yield bags.filter(np.diff(bounds) > 0)
+        bags = passages.describe(docs["text"])
+        described = {
+            "doc_id": docs["doc_id"],
+            "label": docs["label"],
+            "traits": arrays.lists(bags.traits.ravel(), bags.bounds * passages.TRAITS),
+            "sizes": arrays.lists(bags.sizes.astype(np.int32), bags.bounds),
+            "words": arrays.lists(bags.words.view(np.int32), bags.text_bounds),
+        }
+        yield pa.record_batch(described).filter(np.diff(bags.bounds) > 0)
 
 
-def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for each passage of each text, and the bounds of each text's rows.
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
 
-    A text is divided evenly into passages of at most ``PASSAGE_WORDS`` words. The features are the shares of
-    words with each trait, how much the passage repeats itself and its text, and its length.
-    """
-    words = arrays.split_words(texts)
-    lengths, doc = np.diff(words.bounds), arrays.owners(words.bounds)
-    bounds = arrays.bounds_of(-(-lengths // PASSAGE_WORDS))
-    total, passages = len(doc), int(bounds[-1])
-    passage = bounds[doc] + (np.arange(total) - words.bounds[doc]) * np.diff(bounds)[doc] // lengths[doc]
-
-    def count(flagged: np.ndarray) -> np.ndarray:
-        return np.bincount(flagged, minlength=passages)[:, None]
-
-    columns = [
-        np.bincount(passage * size + trait[words.codes], minlength=passages * size).reshape(passages, size)
-        for trait, size in zip(_word_traits(words), _TRAIT_SIZES)
-    ]
-    in_passage = np.sort(passage << 32 | words.codes)
-    columns.append(count(in_passage[1:][np.diff(in_passage) == 0] >> 32))
-    columns.append(count(passage[1:][(np.diff(words.codes) == 0) & (np.diff(passage) == 0)]))
-    columns.append(count(_repeated_triples(words, doc, passage)))
-    sizes = count(passage)
-    return np.hstack([np.hstack(columns) / sizes, sizes / PASSAGE_WORDS]).astype(np.float32), bounds
-
-
-def _word_traits(words: arrays.Words) -> list[np.ndarray]:
-    kind_of = np.full(256, _SYMBOL, np.uint8)
-    kind_of[ord("a") : ord("z") + 1], kind_of[ord("A") : ord("Z") + 1] = _LOWER, _UPPER
-    kind_of[ord("0") : ord("9") + 1], kind_of[list(b".,")], kind_of[128:] = _DIGIT, (_STOP, _COMMA), _BEYOND
-    data, bounds = arrays.utf8_bytes(words.distinct)
-    kinds = kind_of[data]
-    holds = (arrays.sums(kinds == kind, bounds) > 0 for kind in (_LOWER, _UPPER, _DIGIT, _SYMBOL))
-    mix = sum(held << bit for bit, held in enumerate(holds))
-    length = np.minimum(pc.utf8_length(words.distinct).to_numpy(), _LENGTHS) - 1
-    traits = [kinds[bounds[:-1]], kinds[bounds[1:] - 1], mix, length, words.distinct_hashes() % _WORD_BUCKETS]
-    return [trait.astype(np.uint8) for trait in traits]
-
-
-def _repeated_triples(words: arrays.Words, doc: np.ndarray, passage: np.ndarray) -> np.ndarray:
-    """The passage of every run of three words that stands earlier in the same text too."""
-    triples = arrays.window_hashes(arrays.scramble((doc << 32 | words.codes).astype(np.uint64)), 3)
-    bits = max(int(passage[-1]) if len(passage) else 0, 1).bit_length()
-    ordered = np.sort(triples >> bits << bits | passage[: len(triples)].astype(np.uint64))
-    return (ordered[1:][np.diff(ordered >> bits) == 0] & np.uint64((1 << bits) - 1)).astype(np.int64)
 
+def _slots(words: np.ndarray) -> np.ndarray:
+    return words >> 32 - VOCABULARY_BITS
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+
+def _is_known(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    slots = _slots(words)
+    return vocabulary[slots >> 3] >> (slots & 7) & 1 > 0
 
 
-class _Pass:
-    """The network applied to bags of passages, none of them empty."""
+def _vocabularies(bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the words that stand in any of the texts, and of those that stand in several."""
+    once, again = np.zeros((2, 1 << VOCABULARY_BITS), bool)
+    for slots in np.split(_slots(bags.words), bags.text_bounds[1:-1]):
+        again[slots] = once[slots]
+        once[slots] = True
+    return np.packbits(once, bitorder="little"), np.packbits(again, bitorder="little")
 
-    def __init__(self, weights: dict[str, np.ndarray], features: np.ndarray, bounds: np.ndarray):
-        self.weights, self.features, self.bag, starts = weights, features, arrays.owners(bounds), bounds[:-1]
-        self.hidden = np.tanh(features @ weights["encode"] + weights["encode_bias"])
-        self.content, self.gate = np.tanh(self.hidden @ weights["content"]), _sigmoid(self.hidden @ weights["gate"])
-        relevance = (self.content * self.gate) @ weights["attend"]
-        raised = np.exp(relevance - np.maximum.reduceat(relevance, starts)[self.bag])
-        self.attention = raised / np.add.reduceat(raised, starts)[self.bag]
-        self.pooled = np.add.reduceat(self.attention[:, None] * self.hidden, starts)
-        self.chance = _sigmoid(self.pooled @ weights["decide"] + weights["decide_bias"])
 
-    def gradients(self, labels: np.ndarray) -> dict[str, np.ndarray]:
+class Encoded:
+    """The network applied to passages. A text's log-odds are the mean of their ``verdict``, weighed by ``salience``.
+
+    The verdict is linear in a passage's representation, so that is the same as judging their weighted mean.
+    """
+
+    def __init__(self, weights: Weights, features: np.ndarray, bags: Bags):
+        self._weights, self._bags = weights, bags
+        before = np.roll(bags.words, 1)
+        before[bags.word_bounds[:-1]] = 0
+        pairs = BUCKETS + (before * _PAIR_FACTOR + bags.words >> 16) % BUCKETS
+        self._tokens = np.column_stack([bags.words % BUCKETS, pairs]).ravel().astype(np.intp)
+        embedded = [arrays.sums(row[self._tokens], 2 * bags.word_bounds) / bags.sizes for row in weights["embedding"]]
+
+        self._inputs = np.column_stack([features, *embedded])
+        self._hidden = hidden = np.tanh(self._inputs @ weights["encode"] + weights["encode_bias"])
+        self._content, self._gate = np.tanh(hidden @ weights["content"]), _sigmoid(hidden @ weights["gate"])
+        self.salience = np.exp((self._content * self._gate) @ weights["attend"])
+        self.verdict = hidden @ weights["decide"] + weights["decide_bias"]
+
+    def log_odds(self) -> np.ndarray:
+        """Of each text, none of which may be empty."""
+        bounds = self._bags.bounds
+        return arrays.sums(self.salience * self.verdict, bounds) / arrays.sums(self.salience, bounds)
+
+    def gradients(self, labels: np.ndarray) -> Weights:
         """The derivatives of the mean cross-entropy."""
-        weights, error = self.weights, (self.chance - labels) / len(labels)
-        share = error[self.bag] * self.attention
-        by_relevance = share * ((self.hidden - self.pooled[self.bag]) @ weights["decide"])
+        weights, hidden, content, gate = self._weights, self._hidden, self._content, self._gate
+        text, sizes, log_odds = arrays.owners(self._bags.bounds), self._bags.sizes, self.log_odds()
+        attention = self.salience / arrays.sums(self.salience, self._bags.bounds)[text]
+        by_verdict = (_sigmoid(log_odds) - labels)[text] / len(labels) * attention
+        by_relevance = by_verdict * (self.verdict - log_odds[text])
         by_product = np.outer(by_relevance, weights["attend"])
-        by_content = by_product * self.gate * (1 - self.content**2)
-        by_gate = by_product * self.content * self.gate * (1 - self.gate)
-        by_hidden = np.outer(share, weights["decide"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
-        by_input = by_hidden * (1 - self.hidden**2)
+        by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
+        by_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_input = (np.outer(by_verdict, weights["decide"]) + by_attention) * (1 - hidden**2)
+        by_token = (weights["encode"][-_EMBEDDED:] @ by_input.T / sizes).repeat(2 * sizes, axis=1)
         return {
-            "encode": self.features.T @ by_input,
+            "embedding": np.stack([np.bincount(self._tokens, row, 2 * BUCKETS) for row in by_token]),
+            "encode": self._inputs.T @ by_input,
             "encode_bias": by_input.sum(axis=0),
-            "content": self.hidden.T @ by_content,
-            "gate": self.hidden.T @ by_gate,
-            "attend": (self.content * self.gate).T @ by_relevance,
-            "decide": self.pooled.T @ error,
-            "decide_bias": error.sum(keepdims=True),
+            "content": hidden.T @ by_content,
+            "gate": hidden.T @ by_gate,
+            "attend": (content * gate).T @ by_relevance,
+            "decide": hidden.T @ by_verdict,
+            "decide_bias": by_verdict.sum(keepdims=True),
         }
 
 
-def _train(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> QualityModel:
-    """Adam with decoupled weight decay, on random batches of bags."""
-    random = np.random.default_rng(seed)
-    weights = {
-        "encode": random.normal(0, 0.3 / np.sqrt(_FEATURES), (_FEATURES, _HIDDEN)),
+def _first_weights(random: np.random.Generator) -> Weights:
+    features = passages.TRAITS + 1
+    spreads = np.repeat([0.3 / np.sqrt(features), 1 / np.sqrt(_EMBEDDED)], [features, _EMBEDDED])
+    return {
+        "embedding": np.zeros((_EMBEDDED, 2 * BUCKETS)),
+        "encode": random.normal(0, spreads[:, None], (len(spreads), _HIDDEN)),
         "encode_bias": np.zeros(_HIDDEN),
         "content": random.normal(0, 1 / np.sqrt(_HIDDEN), (_HIDDEN, _ATTENTION)),
         "gate": random.normal(0, 1 / np.sqrt(_HIDDEN), (_HIDDEN, _ATTENTION)),
@@ -200,19 +208,39 @@ def _train(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps:
         "decide": np.zeros(_HIDDEN),
         "decide_bias": np.zeros(1),
     }
+
+
+def _batches(
+    bags: Bags, labels: np.ndarray, vocabulary: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[Bags, np.ndarray]]:
+    """Random batches without end. Only a good text that is mostly of known words makes a telling decoy."""
+    known = arrays.sums(_is_known(vocabulary, bags.words), bags.text_bounds)
+    familiar = np.flatnonzero((labels > 0.5) & (2 * known > np.diff(bags.text_bounds) + 2 * BENEFIT_OF_DOUBT))
+    while True:
+        real = random.integers(len(labels), size=_BAGS_PER_STEP)
+        decoys = random.choice(familiar, _DECOYS_PER_STEP if len(familiar) else 0)
+        batch = bags.take(np.concatenate([real, decoys]))
+        replaced = batch.words[batch.text_bounds[len(real)] :]
+        replaced[:] = random.integers(1 << 32, size=len(replaced))
+        yield batch, np.concatenate([labels[real], np.zeros(len(decoys))])
+
+
+def _train(bags: Bags, labels: np.ndarray, steps: int, random: np.random.Generator) -> QualityModel:
+    """Adam with decoupled weight decay. The embedding takes plain steps, which move rare words only a little."""
+    weights, (seen, seen_again) = _first_weights(random), _vocabularies(bags)
     if not len(labels):
-        return QualityModel(weights, np.zeros(_FEATURES), np.ones(_FEATURES))
+        return QualityModel(weights, np.zeros(passages.TRAITS), np.ones(passages.TRAITS), seen)
     # The floor keeps a trait that the sample hardly has from looking extreme in other texts.
-    mean, spread = features.mean(axis=0, dtype=np.float64), features.std(axis=0, dtype=np.float64) + 0.1
-    momentum, energy = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        bags = random.integers(len(labels), size=_BAGS_PER_STEP)
-        sizes = bounds[bags + 1] - bounds[bags]
-        batch = (features[arrays.ranges(bounds[bags], sizes)] - mean) / spread
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        for name, gradient in _Pass(weights, batch, arrays.bounds_of(sizes)).gradients(labels[bags]).items():
+    mean, spread = bags.traits.mean(axis=0, dtype=np.float64), bags.traits.std(axis=0, dtype=np.float64) + 0.1
+    # A word of a training text is known only if another has it, so it is as often unknown as in a new text.
+    learner = QualityModel(weights, mean, spread, seen_again)
+    momentum, energy = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    for step, (batch, wanted) in zip(range(1, steps + 1), _batches(bags, labels, seen_again, random)):
+        gradients, fading = learner.encode(batch).gradients(wanted), 1 - (step - 1) / steps
+        weights["embedding"] -= fading * _EMBEDDING_RATE * gradients.pop("embedding")
+        for name, gradient in gradients.items():
             momentum[name] += 0.1 * (gradient - momentum[name])
             energy[name] += 0.01 * (gradient**2 - energy[name])
             direction = momentum[name] / (1 - 0.9**step) / (np.sqrt(energy[name] / (1 - 0.99**step)) + 1e-6)
-            weights[name] -= rate * (direction + _WEIGHT_DECAY * weights[name])
-    return QualityModel(weights, mean, spread)
+            weights[name] -= fading * _LEARNING_RATE * (direction + _WEIGHT_DECAY * weights[name])
+    return QualityModel(weights, mean, spread, seen)

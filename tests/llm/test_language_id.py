@@ -1,11 +1,16 @@
 """Languages are told apart on held-out texts, also by filters that are far too full."""
 
+import random
+import re
+from collections import Counter, defaultdict
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from platterlake.llm import queries
-from platterlake.llm.frames import read_corpus
+from platterlake.errors import InputError
+from platterlake.llm import arrays, language_id, queries
+from platterlake.llm.frames import in_fold, read_corpus
 from platterlake.llm.language_id import fit_languages
 from tests.comparison import assert_rows
 from tests.llm import made_up
@@ -28,7 +33,7 @@ def training(spark):
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 1 << 12])
 def test_unseen_texts_get_their_language(spark, filter_bytes):
     filters = fit_languages(training(spark), filter_bytes=filter_bytes)
-    assert filters.languages == list(ALPHABETS) and filters.masks.nbytes <= filter_bytes
+    assert filters.languages == list(ALPHABETS) and filters.nbytes <= filter_bytes
     texts = [made_up.prose(99, 200, letters) for letters in ALPHABETS.values()]
     foreign = made_up.prose(0, 3000, list("бгджзиклмнптфцчшщыэюя"))
     *own, unknown = filters.predict_texts(pa.array([*texts, foreign])).to_pylist()
@@ -64,3 +69,60 @@ def test_held_out_documents_of_the_sample(spark, sample_dir):
     held_out = queries.document_languages(spark, sample_dir).where("held_out")
     guessed = held_out.join(read_corpus(spark, sample_dir), "doc_id")
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+def plain_grams(text):
+    runs = [f" {run} " for run in re.findall(r"[^\W\d_]+", text.lower())]
+    return [run[start : start + size] for run in runs for size in (2, 3, 4) for start in range(len(run) - size + 1)]
+
+
+def test_predictions_equal_those_from_exact_sets_of_n_grams(spark, sample_dir):
+    docs, uses = read_corpus(spark, sample_dir).withColumn("held_out", in_fold(4, 2)).collect(), defaultdict(Counter)
+    for doc in docs:
+        if not doc.held_out:
+            uses[doc.lang].update(plain_grams(doc.text))
+    totals = {lang: own.total() for lang, own in uses.items()}
+    top = {gram: max(uses[lang][gram] / totals[lang] for lang in uses) for own in uses.values() for gram in own}
+    typical = {lang: {gram for gram, n in uses[lang].items() if n / totals[lang] >= top[gram] / 4} for lang in uses}
+
+    guesses = {row.doc_id: row for row in queries.document_languages(spark, sample_dir).collect()}
+    for doc in docs:
+        if doc.held_out and (grams := plain_grams(doc.text)):
+            shares = {lang: sum(gram in own for gram in grams) / len(grams) for lang, own in typical.items()}
+            assert shares[guesses[doc.doc_id].lang_pred] == max(shares.values())
+            assert guesses[doc.doc_id].score == pytest.approx(max(shares.values()), abs=0.02)
+
+
+def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
+    relabelled = F.when(in_fold(4, 2), "xx").otherwise(F.col("lang"))
+    read_corpus(spark, sample_dir).withColumn("lang", relabelled).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = queries.document_languages(spark, sample_dir).collect()
+    assert_rows(queries.document_languages(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("texts", "options"), [(800, {}), (100, {"filter_bytes": 1 << 16})])
+def test_a_language_with_a_huge_script_takes_no_other_texts_even_if_its_filter_is_full(spark, texts, options):
+    # 68 made-up languages of few n-grams, and one of made-up words that have 3,000 new n-grams in every text.
+    rng, script = random.Random(0), [chr(code) for code in range(0x4E00, 0x9FA5)]
+    alphabets = {f"l{number:02}": rng.sample(LETTERS, 5) for number in range(68)}
+    rows = [(lang, made_up.prose(0, 600, letters)) for lang, letters in alphabets.items()]
+    rows += [("zh", " ".join("".join(rng.choices(script, k=20)) for _ in range(50))) for _ in range(texts)]
+    filters = fit_languages(labelled(spark, rows), **options)
+
+    *small, huge = filters.false_positive_rates
+    assert huge > 0.99 if options else max(*small, huge) < 0.002
+    guesses = filters.predict_texts(pa.array([made_up.prose(1, 40, letters) for letters in alphabets.values()]))
+    assert guesses.field("lang").to_pylist() == list(alphabets)
+
+
+def test_a_text_in_many_pieces_is_counted_as_a_whole(spark, monkeypatch):
+    filters, texts = fit_languages(training(spark)), pa.array(["", made_up.prose(7, 900), "ab", made_up.prose(8, 700)])
+    whole = filters.predict_texts(texts)
+    monkeypatch.setattr(arrays, "PORTION_BYTES", 100)
+    assert filters.predict_texts(texts) == whole
+
+
+def test_a_column_of_other_things_than_languages_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 10)
+    with pytest.raises(InputError, match="over 10 values"):
+        fit_languages(training(spark))

@@ -1,22 +1,29 @@
 """The classifier finds the one passage that decides a label, and is right on held-out documents."""
 
+import math
+import random
+import re
+import string
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from platterlake.llm import quality, queries
-from platterlake.llm.frames import read_corpus
+from platterlake.llm import passages, quality, queries
+from platterlake.llm.frames import in_fold, read_corpus
 from tests.comparison import assert_rows
 from tests.llm import made_up
 
 # Made-up junk, one passage long.
-JUNK = " ".join(["BUY$$$ NOW!!!"] * (quality.PASSAGE_WORDS // 2))
+JUNK = " ".join(["BUY$$$ NOW!!!"] * (passages.PASSAGE_WORDS // 2))
 
 
 def bag(number: int, good: bool) -> str:
-    passages = [made_up.prose(100 * number + part, quality.PASSAGE_WORDS) for part in range(8)]
-    return " ".join(passage if good or part != number % 8 else JUNK for part, passage in enumerate(passages))
+    parts = [made_up.prose(100 * number + part, passages.PASSAGE_WORDS) for part in range(8)]
+    return " ".join(passage if good or part != number % 8 else JUNK for part, passage in enumerate(parts))
 
 
 def labels(spark, rows):
@@ -40,13 +47,14 @@ def test_one_bad_passage_decides_and_draws_the_attention(model):
 def test_gradients_equal_finite_differences(model):
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(0, 0.3, values.shape) for name, values in model.weights.items()}
-    features, bounds, wanted = rng.normal(size=(6, len(model.mean))), np.array([0, 1, 4, 6]), np.array([1, 0, 1])
+    bags = passages.describe(pa.array([made_up.prose(0, words) for words in (3, 150, 70)]))
+    features, wanted = rng.normal(size=(6, passages.TRAITS + 1)), np.array([1, 0, 1])
 
     def loss(changed):
-        chance = quality._Pass(weights | changed, features, bounds).chance
-        return -np.log(np.where(wanted, chance, 1 - chance)).mean()
+        log_odds = quality.Encoded(weights | changed, features, bags).log_odds()
+        return np.log1p(np.exp(np.where(wanted, -log_odds, log_odds))).mean()
 
-    for name, gradient in quality._Pass(weights, features, bounds).gradients(wanted).items():
+    for name, gradient in quality.Encoded(weights, features, bags).gradients(wanted).items():
         step = rng.normal(0, 1e-6, gradient.shape)
         slope = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert (gradient * step).sum() == pytest.approx(slope, rel=1e-4)
@@ -68,8 +76,79 @@ def test_without_labels_every_text_scores_a_half(spark, rows):
     assert_rows(docs.select(quality.fit_quality(docs, labels(spark, [])).score()), [(0.5,)] * len(rows))
 
 
-def test_held_out_documents_of_the_sample_are_told_apart(spark, large_sample_dir):
-    scored = queries.quality_scores(spark, large_sample_dir).where("held_out")
-    judged = scored.join(read_corpus(spark, large_sample_dir, "labels"), "doc_id")
-    shares = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()
-    assert len(shares) == 2 and min(share for _, share in shares) > 0.9
+def plain_shape(word):
+    """The four columns of the traits that a word counts in."""
+    classes = [rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"\.", rb",", rb"[\x00-\x7f]", rb"[\x80-\xff]"]
+    kinds = [next(n for n, own in enumerate(classes) if re.match(own, bytes([byte]))) for byte in word.encode()]
+    mix = sum(1 << bit for bit, kind in enumerate((0, 1, 2, 5)) if kind in kinds)
+    return kinds[0], 7 + kinds[-1], 14 + mix, 29 + min(len(word), 12)
+
+
+def plain_score(model, text):
+    words, weights = re.findall(r"[^\x20\x09-\x0D]+", text or ""), model.weights
+    count, triples, encoded, saliences = math.ceil(len(words) / 64), list(zip(words, words[1:], words[2:])), [], []
+    for number in range(count):
+        places = [place for place in range(len(words)) if place * count // len(words) == number]
+        own = [words[place] for place in places]
+        shapes = Counter(column for word in own for column in plain_shape(word))
+        repeats = [
+            len(own) - len(set(own)),
+            sum(a == b for a, b in zip(own, own[1:])),
+            sum(triples[place] in triples[:place] for place in places if place < len(triples)),
+        ]
+        traits = np.float32([*np.divide([*(shapes[n] for n in range(42)), *repeats], len(own)), len(own) / 64])
+        hashes = [xxhash.xxh3_64_intdigest(word.strip(string.punctuation).lower().encode()) % 2**32 for word in own]
+        unknown = sum(not model.vocabulary[word >> 11] >> (word >> 8) % 8 & 1 for word in hashes)
+        pairs = [2**16 + (before * 0x9E3779B1 + word) % 2**32 // 2**16 for before, word in zip([0, *hashes], hashes)]
+        embedded = sum(weights["embedding"][:, token] for token in [word % 2**16 for word in hashes] + pairs) / len(own)
+        inputs = [*(traits - model.mean) / model.spread, 8 * unknown / (len(own) + 4) - 2, *embedded]
+        encoded.append(hidden := np.tanh(inputs @ weights["encode"] + weights["encode_bias"]))
+        gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
+        saliences.append(math.exp(gated @ weights["attend"]))
+    if not words:
+        return 0
+    pooled = np.average(encoded, axis=0, weights=saliences)
+    return 1 / (1 + math.exp(-pooled @ weights["decide"] - weights["decide_bias"][0]))
+
+
+def test_a_plain_loop_gives_the_same_scores(model):
+    texts = [bag(1000, True), bag(3, False), "", "x", "Été, 3.14 東京 a b c a b c -- BUY$$$", made_up.prose(9, 71)]
+    assert model.score_texts(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts], rel=1e-9)
+
+
+@pytest.mark.parametrize(("good", "bad"), [("warm kind", "vile scam"), ("dog bites man", "man bites dog")])
+def test_words_and_their_order_are_learned(spark, good, bad):
+    def text(seed, is_good):
+        return " ".join(f"{made_up.prose(10 * seed + part, 9)} {good if is_good else bad}" for part in range(5))
+
+    docs = made_up.documents(spark, [(number, text(number, number % 2)) for number in range(1500)])
+    model = quality.fit_quality(docs, labels(spark, [(number, number % 2) for number in range(1500)]))
+    scores = model.score_texts(pa.array([text(number, number % 2) for number in range(2000, 2200)]))
+    assert np.mean((scores >= 0.5) == np.arange(200) % 2) > 0.95
+
+
+def test_one_bad_passage_at_the_end_of_a_text_of_several_pieces_counts(model):
+    huge = " ".join(bag(number, True) for number in range(40)).replace(" ", " " * 250)
+    assert len(huge) > 4 << 20
+    clean, spoilt = model.score_texts(pa.array([huge, f"{huge} {JUNK} {JUNK}"]))
+    assert spoilt < clean and clean > 0.9
+
+
+def test_held_out_documents_of_the_sample_are_told_apart_and_gibberish_fails(spark, large_sample_dir):
+    docs = read_corpus(spark, large_sample_dir)
+    model = queries.quality_model(spark, docs, large_sample_dir)
+    held_out = docs.where(in_fold(5, 0)).join(read_corpus(spark, large_sample_dir, "labels"), "doc_id").toArrow()
+    passed, is_good = model.score_texts(held_out["text"].combine_chunks()) >= 0.3, held_out["quality"].to_numpy() == 1
+    assert passed[is_good].mean() > 0.98 and passed[~is_good].mean() < 0.05
+
+    # Made-up gibberish: good texts with every lower-case letter replaced.
+    rng, good = random.Random(0), [text for text in held_out["text"].filter(is_good).to_pylist() if len(text) > 100]
+    scrambled = [re.sub("[a-z]", lambda _: rng.choice("qxzjkvw"), text) for text in good[:200]]
+    assert model.score_texts(pa.array(scrambled)).max() < 0.3
+
+
+def test_flipping_the_held_out_labels_changes_nothing(spark, sample_dir, tmp_path):
+    flipped = F.when(in_fold(5, 0), 1 - F.col("quality")).otherwise(F.col("quality"))
+    read_corpus(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_corpus(spark, sample_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, sample_dir).collect())
