@@ -1,8 +1,9 @@
 """Find and redact personal data, by weak supervision.
 
 Spans in four strict formats always count. On every other span of a suspicious shape, regex, gazetteer and context
-labelers vote. Expectation-maximisation over the votes of the whole corpus estimates how reliable each labeler is,
-which turns the votes into soft labels. A span classifier that also sees shape and context learns from those.
+labelers vote, and the gazetteer first learns the names that the corpus itself introduces with a title.
+Expectation-maximisation over the votes of the whole corpus estimates how reliable each labeler is, which turns the
+votes into soft labels. A span classifier that also sees shape and context learns from those.
 """
 
 import re
@@ -10,11 +11,12 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterlake.llm import arrays, pii_labelers
@@ -26,7 +28,6 @@ from platterlake.sources import storage
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 20
 _EM_STEPS, _DESCENT_STEPS = 50, 200
 _TRAIT_BUCKETS, _TRAITS = 1 << 16, 3
-_EXAMPLES_PER_VOTE_PATTERN = 500
 # A span on which no labeler votes, or whose votes cancel out, starts below even odds.
 _NO_EVIDENCE = -1.0
 
@@ -52,7 +53,8 @@ class PiiModel:
         """The ``kind``, ``start`` and ``end`` of the personal data in ``text``, and whether it ``is_base``.
 
         Spans are ordered by kind as in ``KINDS``, then by start. Base spans of different kinds may overlap; an
-        added span overlaps no other. A null text has none.
+        added span overlaps no other. Of two that would, the likelier stays; on a tie the longer, then the earlier, then
+        the kind listed first. A span is as long as its value, however long that is. A null text has none.
         """
         return _per_text(lambda text: self.find(text or ""), _SPANS, _ARROW_SPANS)
 
@@ -63,7 +65,7 @@ class PiiModel:
     def find(self, text: str) -> list[tuple[str, int, int, bool]]:
         base = pii_labelers.base_spans(text)
         scored = [(self._log_odds(found), found.span) for found in pii_labelers.candidates(text, self.gazetteer)]
-        accepted = [span for log_odds, span in sorted(scored, reverse=True) if log_odds > 0]
+        accepted = [span for log_odds, span in sorted(scored, key=_precedence) if log_odds > 0]
         found = [(*span, True) for span in base]
         if accepted:
             taken = np.zeros(len(text), bool)
@@ -83,26 +85,52 @@ class PiiModel:
 def fit_pii(
     docs: DataFrame, *, gazetteer: Gazetteer = COMMON_NAMES, sample_spans: int = 50_000, seed: int = 0
 ) -> PiiModel:
-    """Learn a model from unlabelled documents. The default ``gazetteer`` is short; extend it for the corpus at hand.
+    """Learn a model from unlabelled documents. ``gazetteer`` is extended by ``introduced_names``.
 
     The reliabilities rest on the votes of all documents, which tasks reduce to one count per pattern of votes. The
     classifier is fitted in this process to at most ``sample_spans`` distinct examples, drawn evenly from the patterns.
     Without any candidate span, every labeler keeps the reliability that is assumed at the start.
     """
+    gazetteer = gazetteer.extended(*introduced_names(docs))
     described = id_and_text(docs).select("text").mapInArrow(
         partial(_examples, gazetteer=gazetteer), "kind int, votes array<tinyint>, traits array<int>, spans bigint"
     )
     with storage.scratch_folder(docs.sparkSession, "pii") as scratch:
         distinct = described.groupBy("kind", "votes", "traits").agg(F.sum("spans").alias("spans"))
         examples = storage.materialize(distinct, f"{scratch}/examples")
-        patterns = examples.groupBy("kind", "votes").agg(F.sum("spans").alias("spans")).toArrow()
-        draw = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64(F.lit(seed), "traits")))
-        drawn = examples.withColumn("draw", draw).where(F.col("draw") <= _EXAMPLES_PER_VOTE_PATTERN)
-        sample = drawn.orderBy("draw", "kind", "votes").limit(sample_spans).toArrow()
+        # There are no more patterns than ways in which the labelers can vote.
+        patterns = examples.groupBy("kind", "votes").agg(F.sum("spans").alias("spans"), F.count("*").alias("examples"))
+        patterns = patterns.toArrow()
+        sizes = F.broadcast(docs.sparkSession.createDataFrame(patterns.drop_columns("spans")))
+        # The n-th example of any pattern has a turn of about n.
+        turn = (F.xxhash64(F.lit(seed), "kind", "votes", "traits") / 2.0**64 + 0.5) * F.col("examples")
+        sample = examples.join(sizes, ["kind", "votes"]).orderBy(turn).limit(sample_spans).toArrow()
     accuracy = estimate_accuracy(patterns["kind"].to_numpy(), _votes(patterns), patterns["spans"].to_numpy())
     return PiiModel(gazetteer, accuracy, *_fit_classifier(sample, accuracy))
 
 
+def introduced_names(docs: DataFrame, least_share: float = 1e-6) -> tuple[list[str], list[str]]:
+    """The given names and the surnames that follow a title anywhere in the corpus, as in "Dr. Ada Q. Lovelace".
+
+    A name counts if it stands in at least ``least_share`` of all such places, so neither list can be longer than
+    the inverse of that share.
+    """
+    titles, part = "|".join(pii_labelers.TITLES), pii_labelers.NAME_PART
+    titled = rf"(?=[A-Z])\b(?:(?:{titles})\.? )++({part} {pii_labelers.INITIALS}{part})(?!\p{{L}})"
+    # Looking for a literal is many times faster than the pattern, and rules most texts out.
+    has_title = reduce(or_, (F.col("text").contains(title) for title in pii_labelers.TITLES))
+    names = docs.where(has_title).select(F.explode(F.regexp_extract_all("text", F.lit(titled))).alias("name"))
+    words = F.split(F.lower("name"), " ")
+    names = names.where(~F.arrays_overlap(words, F.lit(sorted(pii_labelers.NOT_NAMES))))
+    ends = names.select(F.posexplode(F.array(words[0], F.element_at(words, -1))).alias("end", "word"))
+    with storage.scratch_folder(docs.sparkSession, "names") as scratch:
+        counts = storage.materialize(ends.groupBy("end", "word").count(), f"{scratch}/counts")
+        places = counts.where(F.col("end") == 0).agg(F.sum("count")).scalar()
+        found = counts.where(F.col("count") >= least_share * places).toArrow()
+    given, surnames = (found["word"].filter(found["end"].to_numpy() == end).to_pylist() for end in (0, 1))
+    return given, surnames
+
+
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
     """All documents with all their columns, and placeholders for the personal data in their ``text``."""
     return docs.withColumn("text", model.redacted())
@@ -123,6 +151,11 @@ def estimate_accuracy(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray)
     return accuracy
 
 
+def _precedence(scored: tuple[float, Span]) -> tuple:
+    log_odds, span = scored
+    return -log_odds, span.start - span.end, span.start, KINDS.index(span.kind)
+
+
 def _soft_labels(kinds: np.ndarray, votes: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
     return _sigmoid((votes * _logit(accuracy)[kinds]).sum(axis=1))
 

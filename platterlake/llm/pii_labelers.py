@@ -4,12 +4,14 @@ Offsets count code points, and an end is exclusive. Every pattern takes time in
 """
 
 import ipaddress
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "name")
+KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "name", "address")
 
 _CONTEXT_CHARS = 40
 
@@ -33,11 +35,12 @@ class Gazetteer(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A span that has the shape of its kind, with its text and the lower-cased text before it."""
+    """A span that has the shape of its kind, with its text and the lower-cased text around it."""
 
     span: Span
     value: str
     before: str
+    after: str
     gazetteer: Gazetteer
 
     @property
@@ -102,7 +105,17 @@ def base_spans(text: str) -> list[Span]:
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
 _SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey")
-_CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}+"
+_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_CAPITALISED = f"{_UPPER}{_LOWER}{{1,30}}+"
+# One part of a name, such as Maria, MARIA, McDonald, O'Brien or Smith-Jones, and the initials between two parts.
+NAME_PART = f"{_UPPER}(?:(?:'{_UPPER})?{_LOWER}{{1,30}}+(?:-?{_CAPITALISED})?|{_UPPER}{{1,30}}+)"
+INITIALS = rf"(?:{_UPPER}\. ){{0,2}}"
+# What stands before a full name in English, French, German and Spanish.
+TITLES = ("Dear", "Dr", "Frau", "Herr", "Madame", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Sra")
+# Kinds of street: those that follow its name, those that are joined to it, and those that precede it.
+_STREETS_AFTER = ("Avenue", "Ave", "Boulevard", "Blvd", "Court", "Drive", "Lane", "Road", "Rd", "Street", "St", "Way")
+_STREETS_JOINED = ("allee", "gasse", "platz", "strasse", "straße", "weg")
+_STREETS_BEFORE = ("avenida", "avenue", "boulevard", "calle", "rue")
 # Each shape with its kind and a quick test of whether a text is worth searching. A group marks the span itself.
 _SHAPES = [
     (kind, worth_searching, re.compile("".join(pattern)))
@@ -126,11 +139,28 @@ _SHAPES = [
             r"(?=[+(0-9])(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?",
             r"(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}\b",
         ),
+        ("phone", _has_digit, r"[0-9](?<![\w.+-].)[0-9]{8,11}+(?![\w-]|\.[0-9])"),
         ("national_id", _has_digit, r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"),
         ("iban", _has_digit, r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-        ("secret", _has_digit, r"(?<![\w+/-])(?=[A-Za-z_+/-]{1,64}+[0-9])[A-Za-z0-9_+/-]{20,255}+(?![\w@])"),
-        ("secret", _holds("=", ":"), f"(?i:{'|'.join(_SECRET_WORDS)})", r""" ?[=:] ?["']?(?P<span>[^\s"',;]{6,255})"""),
-        ("name", bool, rf"(?P<first>{_CAPITALISED}) (?!(?P=first)\b){_CAPITALISED}\b"),
+        ("secret", _has_digit, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+=*+(?![\w@])"),
+        (
+            "secret",
+            _holds("=", ":"),
+            f"(?i:{'|'.join(_SECRET_WORDS)})",
+            r"""["']? ?[=:] ?["']?(?P<span>[^\s"',;]{6,}+)""",
+        ),
+        ("name", bool, rf"(?P<first>{NAME_PART}) {INITIALS}(?!(?P=first)\b){NAME_PART}\b"),
+        (
+            "address",
+            _has_digit,
+            rf"[0-9](?<!\w.)[0-9]{{0,4}}+,? (?:(?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(_STREETS_AFTER)})",
+            rf"|(?:{'|'.join(_STREETS_BEFORE)})(?: [a-z]{{2,3}}){{0,2}}(?: {_CAPITALISED}){{1,3}})\b",
+        ),
+        (
+            "address",
+            _holds(*(f"{street} " for street in _STREETS_JOINED)),
+            rf"{_UPPER}{_LOWER}{{2,30}}(?:{'|'.join(_STREETS_JOINED)}) [0-9]{{1,4}}+[a-z]?\b",
+        ),
     ]
 ]
 
@@ -144,8 +174,8 @@ def candidates(text: str, gazetteer: Gazetteer) -> Iterator[Candidate]:
         at = 0
         while verdicts[worth_searching] and (match := pattern.search(text, at)):
             start, end = match.span("span" if "span" in pattern.groupindex else 0)
-            before = text[max(start - _CONTEXT_CHARS, 0) : start].lower()
-            yield Candidate(Span(kind, start, end), text[start:end], before, gazetteer)
+            before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+            yield Candidate(Span(kind, start, end), text[start:end], before.lower(), after.lower(), gazetteer)
             # In "Dear Maria Garcia" the second word of one pair begins the next.
             at = match.end("first") if kind == "name" else match.end()
 
@@ -164,24 +194,25 @@ _PREFIXES = {
     "secret": ("AIza", "AKIA", "ASIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-"),
 }
 _DOMAIN_ENDINGS = ("com", "de", "edu", "es", "fr", "gov", "io", "net", "org", "uk")
-# Frequent given names and surnames in English, French, German and Spanish.
+# Frequent given names and surnames of several regions. A corpus adds its own to them.
 _GIVEN_NAMES = frozenset(
-    """alice ana andrea anna antonio barbara carlos carmen charles claire daniel david elena elizabeth emily emma hans
-    james jane jean jennifer john jose josé joseph juan julia klaus laura linda lucia luis maria maría marie mary
-    michael michel nathalie patricia paul peter pierre richard robert sarah sophie stefan susan thomas
-    william""".split()
+    """ahmed aisha ali alice amit ana andrea anna antonio barbara carlos carmen charles claire daniel david elena
+    elizabeth emily emma fatima hans hiroshi ivan james jane jean jennifer jing john jose josé joseph juan julia klaus
+    laura linda lucia luis maria maría marie mary michael michel mohammed nathalie olga patricia paul peter pierre priya
+    rahul richard robert sarah sophie stefan susan thomas wei william yuki""".split()
 )
 _SURNAMES = frozenset(
-    """anderson becker bernard brown davis doe dubois dupont durand fernandez fischer garcia garcía gonzalez johnson
-    jones lopez martin martinez meyer miller moreau müller perez petit rodriguez sanchez schmidt schneider smith
-    taylor wagner weber williams wilson""".split()
+    """anderson becker bernard brown chen davis doe dubois dupont durand fernandez fischer garcia garcía gonzalez hassan
+    ivanov johnson jones khan kim kumar lopez martin martinez meyer miller moreau müller nguyen patel perez petit
+    rodriguez rossi sanchez sato schmidt schneider sharma silva singh smith suzuki taylor wagner wang weber williams
+    wilson zhang""".split()
 )
 COMMON_NAMES = Gazetteer(_GIVEN_NAMES, _SURNAMES)
 # Words that are capitalised only because they open a sentence or name a thing.
-_NOT_NAMES = frozenset(
-    """a an and apache dear der die das el for general in la le les license los new of on public saint san street the
-    this to university version""".split()
-)
+NOT_NAMES = frozenset(
+    """a an and apache customer der die das el for general in la le les license los madam new of on public saint san
+    service sir street support team the this to university valued version""".split()
+) | {title.lower() for title in TITLES}
 # Words that announce each kind, and words that announce some other number or code.
 _CUES = {
     "email": {"contact", "email", "mail", "write"},
@@ -191,9 +222,14 @@ _CUES = {
     "national_id": {"security", "social", "ssn"},
     "iban": {"account", "bank", "iban"},
     "secret": {"bearer", "key", *_SECRET_WORDS},
-    "name": {"dear", "dr", "frau", "herr", "madame", "monsieur", "mr", "mrs", "ms", "name", "prof", "señor", "sra"},
+    "name": {"name", *(title.lower() for title in TITLES)},
+    "address": {"address", "adresse", "deliver", "lives", "ship", "wohnt"},
 }
 _COUNTER_CUES = {"checksum", "commit", "hash", "invoice", "isbn", "order", "part", "serial", "sha", "version"}
+# What only a person does.
+_PERSONAL_VERBS = re.compile(r",? (?:asked|died|dijo|explained|replied|sagte|said|says|told|was born|writes|wrote)\b")
+# A word, a dotted name or the start of a call, and a variable or template that stands for a value.
+_CODE = re.compile(r"[A-Z]?[a-z]++(?:[._][a-z]++)*+[.!?]?|[A-Za-z_][\w.]*+[(\[].*|[$<{%].*[>})]|\$[A-Z_]++")
 
 
 def _strict_format(candidate: Candidate) -> int:
@@ -219,6 +255,16 @@ def _placeholder(candidate: Candidate) -> int:
     return -int(len(set(filter(str.isalnum, candidate.value))) <= 2)
 
 
+def _entropy(candidate: Candidate) -> int:
+    """Speaks for a value whose characters look drawn at random. Hexadecimal ones are as often mere checksums."""
+    value = candidate.value
+    if candidate.span.kind != "secret" or len(value) < 12 or re.fullmatch("[0-9a-fA-F-]+", value):
+        return 0
+    bits = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
+    runs = sum(1 for _ in re.finditer("[a-z]+|[A-Z]+|[0-9]+", value))
+    return int(bits > 0.8 * math.log2(min(len(value), 36)) and 3 * runs > len(value))
+
+
 def _known_start(candidate: Candidate) -> int:
     if candidate.span.kind == "name":
         return int(candidate.value.split()[0].lower() in candidate.gazetteer.given_names)
@@ -230,18 +276,24 @@ def _known_start(candidate: Candidate) -> int:
 
 
 def _known_end(candidate: Candidate) -> int:
-    last = re.split(r"\W", candidate.value.lower())[-1]
+    """A known surname, ending of a domain, or kind of street. The shape of an address includes the last."""
+    if candidate.span.kind == "address":
+        return 1
     if candidate.span.kind == "email":
+        last = re.split(r"\W", candidate.value.lower())[-1]
         # "Find us at example.com" names a site, so an ending only speaks for an address if its dot is spelled out.
         return int(bool(re.search(r"\bdot\b", candidate.value))) if last in _DOMAIN_ENDINGS else -1
-    return int(candidate.span.kind == "name" and last in candidate.gazetteer.surnames)
+    return int(candidate.span.kind == "name" and candidate.value.split()[-1].lower() in candidate.gazetteer.surnames)
 
 
 def _common_word(candidate: Candidate) -> int:
-    return -int(candidate.span.kind == "name" and not _NOT_NAMES.isdisjoint(candidate.value.lower().split()))
+    return -int(candidate.span.kind == "name" and not NOT_NAMES.isdisjoint(candidate.value.lower().split()))
 
 
 def _cue(candidate: Candidate) -> int:
+    if candidate.span.kind == "secret" and _CODE.fullmatch(candidate.value):
+        # In "token = next(tokens)" the cue names a variable, and announces nothing.
+        return 0
     return int(not _CUES[candidate.span.kind].isdisjoint(candidate.words_before))
 
 
@@ -249,21 +301,22 @@ def _counter_cue(candidate: Candidate) -> int:
     return -int(not _COUNTER_CUES.isdisjoint(candidate.words_before[-2:]))
 
 
-def _assigned(candidate: Candidate) -> int:
-    return int(bool(_cue(candidate) and re.search(r"[=:] ?[\"']?\Z", candidate.before)))
+def _acts(candidate: Candidate) -> int:
+    return int(candidate.span.kind == "name" and bool(_PERSONAL_VERBS.match(candidate.after)))
 
 
-# Each labeler votes 1 for personal, -1 against, or 0 to abstain.
+# Each labeler votes 1 for personal, -1 against, or 0 to abstain. No two look at the same evidence.
 LABELERS = {
     "regex: strict format": _strict_format,
     "regex: checksum": _checksum,
     "regex: placeholder": _placeholder,
+    "regex: entropy": _entropy,
     "gazetteer: known start": _known_start,
     "gazetteer: known end": _known_end,
     "gazetteer: common word": _common_word,
     "context: cue": _cue,
     "context: counter-cue": _counter_cue,
-    "context: assigned": _assigned,
+    "context: acts": _acts,
 }
 
 
