@@ -3,13 +3,16 @@
 In each run the sets are split on a token sampled from each by MinHash, and every bucket that is still large is
 split again on a fresh token. Two sets of similarity ``s`` sample the same token with chance ``s``, so they stay
 together to the last split with chance ``s ** depth``, and runs are repeated until a pair at the threshold is found
-with the target recall. Within a bucket all pairs are compared exactly, so no link is false.
+with the target recall. A bucket that is still large then is split on its rarest shingles, which loses no link (see
+``prefix_filter``). Within a bucket pairs are compared exactly, so no link is false.
 See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", 2018.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from platterlake.llm import arrays
 from platterlake.llm.frames import among, id_and_text, narrow_to, shuffle_width, text_key, without
+from platterlake.llm.prefix_filter import split_crowded
 from platterlake.operators.graphs import connected_components
 from platterlake.sources import storage
 
@@ -30,6 +34,12 @@ _BLOCK_SHINGLES = 1 << 20
 _MATRIX_CELLS = 1 << 22
 _CACHED_SHINGLES = 1 << 16
 
+# The roles of a set in a large bucket. Two passive sets need not meet, nor two that are both inside its largest
+# component. Blocks are numbered in this order of roles, so that each role meets one range of them.
+_INSIDE, _ACTIVE, _PASSIVE, _INSIDE_AND_PASSIVE = _ROLES = range(4)
+_FIRST_ROLE_MET = [_ACTIVE, _INSIDE, _INSIDE, _ACTIVE]
+_LAST_ROLE_MET = [_PASSIVE, _INSIDE_AND_PASSIVE, _ACTIVE, _ACTIVE]
+
 
 @dataclass(frozen=True)
 class ChosenPathJoin:
@@ -40,8 +50,9 @@ class ChosenPathJoin:
     to nothing. ``recall`` is the least chance of finding any one link.
 
     Documents with equal sets are joined as one, however many they are. A bucket of over ``bucket_size`` sets is
-    split, ``depth`` times at most. What is still together then is compared in tiles of two blocks of about
-    ``block_size`` sets, each tile in a task of its own. Tasks return counts and spanning edges, never all pairs.
+    split on sampled tokens ``depth`` times, and then on its rarest shingles. Near copies, which nothing can split, are
+    compared in tiles of two blocks of about ``block_size`` sets. Tasks return counts and spanning edges, never all
+    pairs. A text's set is held whole, so a task needs about ten times the size of its longest text.
     """
 
     threshold: float = 0.8
@@ -87,7 +98,7 @@ class ChosenPathJoin:
             schema = "doc_id bigint, text_key bigint, set_id binary, size int, paths array<bigint>"
             sketched = storage.materialize(texts.mapInArrow(self._sketch, schema), f"{scratch}/sketched")
             sets = storage.materialize(_distinct_sets(sketched), f"{scratch}/sets")
-            members = storage.materialize(_members(self._leaves(sets, scratch), sets), f"{scratch}/members")
+            members = storage.materialize(_members(self._leaves(sets, texts, scratch), sets), f"{scratch}/members")
             found = find_links(members, texts, scratch)
             linked = storage.materialize(_linked_sets(sets, found, scratch), f"{scratch}/linked")
             return storage.materialize(
@@ -145,34 +156,41 @@ class ChosenPathJoin:
     def _first_leaf_depth(self) -> int:
         return min(_FIRST_LEAF_DEPTH, self.depth)
 
-    def _leaves(self, sets: DataFrame, scratch: str) -> DataFrame:
-        """``set_id`` and ``bucket`` for the last bucket of each set in each run, unless the set is alone there."""
+    def _leaves(self, sets: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+        """``set_id``, ``bucket`` and ``is_passive`` for the last buckets of each set, unless it is alone there."""
         steps = self.depth - self._first_leaf_depth + 1
         path = F.slice("paths", F.col("run") * steps + 1, steps)
         walking = sets.select("set_id", "paths", F.explode(F.sequence(F.lit(0), F.lit(self.runs - 1))).alias("run"))
-        walking, leaves = walking.select("set_id", path.alias("path")), None
+        walking, leaves = walking.select("set_id", path.alias("path")), []
+        is_large = F.col("sets") > self.bucket_size
         for step in range(steps):
-            placed = walking.withColumn("leaf", F.col("path")[step])
+            placed = walking.select("set_id", "path", F.col("path")[step].alias("leaf"))
+            # A bucket is named by its members, so one that forms in several runs is compared once.
             shared = placed.groupBy("leaf").agg(
                 F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("bucket")
             )
             shared = storage.materialize(shared.where(F.col("sets") > 1), f"{scratch}/shared-{step}")
             placed = storage.materialize(placed.join(shared, "leaf"), f"{scratch}/placed-{step}")
-            is_split = (F.col("sets") > self.bucket_size) & F.lit(step < steps - 1)
-            ended = placed.where(~is_split).select("set_id", "bucket")
-            leaves, walking = leaves.union(ended) if leaves else ended, placed.where(is_split).select("set_id", "path")
-            if shared.where(is_split).isEmpty():
-                break
-        # A bucket is named by its members, so one that forms in several runs is compared once.
-        return leaves.distinct()
+            leaves.append(placed.where(~is_large).select("set_id", "bucket", F.lit(False).alias("is_passive")))
+            if shared.where(is_large).isEmpty():
+                return reduce(DataFrame.union, leaves)
+            walking = placed.where(is_large)
+
+        crowded = sets.select("set_id", "doc_id", "text_key").join(walking, "set_id", "left_semi")
+        shingled = self._shingled(storage.materialize(crowded, f"{scratch}/crowded"), texts)
+        shingled = storage.materialize(shingled, f"{scratch}/crowded-shingles")
+        split = split_crowded(walking.select("set_id", "bucket").distinct(), shingled, self.threshold, scratch)
+        return reduce(DataFrame.union, [*leaves, split])
 
     def _all_links(self, members: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
-        """Every block of a bucket meets every other, so each link is found once."""
-        large = self._large_buckets(members, scratch)
+        """Every block of a bucket meets every other that it could have a link to, so each link is found once."""
+        role = F.when(_is_passive(), _PASSIVE).otherwise(_ACTIVE)
+        large = storage.materialize(self._large_buckets(_placed(members), role), f"{scratch}/large")
 
         def deal(sets: DataFrame) -> DataFrame:
-            sets = sets.join(large, "bucket", "left").fillna({"blocks": 1})
-            return _meeting(sets, _block_of("blocks"), F.lit(0), F.col("blocks") - 1)
+            sets, is_small = sets.join(large, "bucket", "left"), F.col("starts").isNull()
+            one_block = F.lit([int(later > _ACTIVE) for later in range(len(_ROLES) + 1)])
+            return _meeting_by_role(sets, F.when(is_small, _ACTIVE).otherwise(role), F.coalesce("starts", one_block))
 
         return storage.materialize(self._compare_tiles(members, texts, deal), f"{scratch}/found")
 
@@ -182,65 +200,53 @@ class ChosenPathJoin:
         Each block first meets only the next, which connects most near copies of one text. Then the sets outside a
         bucket's largest component meet all its sets. Two sets within that component need no link of their own.
         """
-        large = self._large_buckets(members, scratch)
+        large = storage.materialize(self._large_buckets(_placed(members), F.lit(_ACTIVE)), f"{scratch}/large")
+        blocks = F.coalesce(F.array_max("starts"), F.lit(1))
 
         def deal_to_neighbours(sets: DataFrame) -> DataFrame:
-            sets, block = sets.join(large, "bucket", "left").fillna({"blocks": 1}), _block_of("blocks")
-            return _meeting(sets, block, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+            sets, block = sets.join(large, "bucket", "left"), _block_of(blocks)
+            return _meeting(sets, block, F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1))
 
         found = storage.materialize(self._compare_tiles(members, texts, deal_to_neighbours), f"{scratch}/found")
-        unfinished = large.where(F.col("blocks") > 2)
+        unfinished = large.where(blocks > 2)
         if unfinished.isEmpty():
             return found
-        placed = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        placed = placed.join(unfinished, "bucket", "left_semi").join(_components(found), "set_id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+        placed = _placed(members).join(unfinished, "bucket", "left_semi").join(_components(found), "set_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "set_id")).drop("buckets")
         placed = storage.materialize(placed, f"{scratch}/unfinished")
-        divided = storage.materialize(self._divided_buckets(placed), f"{scratch}/divided")
+        divided = storage.materialize(_divided_buckets(placed), f"{scratch}/divided")
         if divided.isEmpty():
             return found
 
+        inside = F.when(_is_passive(), _INSIDE_AND_PASSIVE).otherwise(_INSIDE)
+        role = F.when(F.col("component") == F.col("largest"), inside).when(_is_passive(), _PASSIVE).otherwise(_ACTIVE)
+        blocked = divided.join(self._large_buckets(placed.join(divided, "bucket"), role), "bucket")
+        blocked = storage.materialize(blocked, f"{scratch}/blocked")
+
         def deal_to_outsiders(sets: DataFrame) -> DataFrame:
-            is_inside, outer = F.col("component") == F.col("largest"), F.col("outer_blocks")
-            block = F.when(is_inside, outer + _block_of("inner_blocks")).otherwise(_block_of("outer_blocks"))
-            blocks_met = F.when(is_inside, outer).otherwise(outer + F.col("inner_blocks"))
-            return _meeting(sets.join(divided, "bucket"), block, F.lit(0), blocks_met - 1)
+            return _meeting_by_role(sets.join(blocked, "bucket"), role, F.col("starts"))
 
         again = placed.join(divided, "bucket", "left_semi").groupBy(placed.drop("bucket").columns)
         again = storage.materialize(again.agg(F.collect_list("bucket").alias("buckets")), f"{scratch}/again")
         rest = self._compare_tiles(again, texts, deal_to_outsiders)
         return found.union(storage.materialize(rest, f"{scratch}/rest"))
 
-    def _blocks_for(self, sets: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(sets / self.block_size, shingles / _BLOCK_SHINGLES)).cast("int")
-
-    def _large_buckets(self, members: DataFrame, scratch: str) -> DataFrame:
-        """Each ``bucket`` that takes several ``blocks``."""
-        placed = members.select("size", F.explode("buckets").alias("bucket"))
-        blocks = placed.groupBy("bucket").agg(self._blocks_for(F.count("*"), F.sum("size")).alias("blocks"))
-        return storage.materialize(blocks.where(F.col("blocks") > 1), f"{scratch}/large")
-
-    def _divided_buckets(self, placed: DataFrame) -> DataFrame:
-        """Each ``bucket`` of several components, with the ``largest`` and the blocks needed inside and outside it."""
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
-        inner = F.max(F.struct("sets", "shingles", "component"))
-        outer = (F.sum(name) - inner[name] for name in ("sets", "shingles"))
-        buckets = parts.groupBy("bucket").agg(
-            inner["component"].alias("largest"),
-            self._blocks_for(inner["sets"], inner["shingles"]).alias("inner_blocks"),
-            self._blocks_for(*outer).alias("outer_blocks"),
-        )
-        return buckets.where(F.col("outer_blocks") > 0)
+    def _large_buckets(self, placed: DataFrame, role: Column) -> DataFrame:
+        """Each ``bucket`` of several blocks, with ``starts``: the first block of each role, and then their number."""
+
+        def blocks(counts: Column) -> Column:
+            sets, shingles = F.count_if(counts), F.sum(F.when(counts, F.col("size")))
+            return F.ceil(F.greatest(sets / self.block_size, shingles / _BLOCK_SHINGLES)).cast("int")
+
+        starts = F.array(*accumulate((blocks(role == own) for own in _ROLES), initial=F.lit(0)))
+        buckets = placed.groupBy("bucket").agg(starts.alias("starts"), blocks(F.lit(True)).alias("blocks"))
+        return buckets.where(F.col("blocks") > 1).drop("blocks")
 
     def _compare_tiles(self, members: DataFrame, texts: DataFrame, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``set_id``, ``links`` and ``root`` for each set that has links in one of the tiles that it is dealt to."""
-        carried, texts = members.drop("size", "doc_id", "text_key").schema, narrow_to(texts, members)
-        same_row = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["text_key"] == members["text_key"])
-        needed = texts.join(members.hint("shuffle_hash"), same_row).select(*carried.names, "text")
-        shingled = needed.mapInArrow(self._with_shingles, StructType([*carried]).add("shingles", ArrayType(LongType())))
         tile_key = ["bucket", "low", "high"]
-        tiles = deal(shingled.withColumn("bucket", F.explode("buckets")))
-        tiles = tiles.select(*tile_key, "block", "set_id", "copies", "buckets", "shingles")
+        tiles = deal(_placed(self._shingled(members.drop("size"), texts)))
+        tiles = tiles.select(*tile_key, "block", "set_id", "copies", "buckets", "passive_in", "shingles")
 
         def compare(tile: pa.Table) -> pa.Table:
             return _compare(tile, self.threshold)
@@ -248,6 +254,15 @@ class ChosenPathJoin:
         dealt = tiles.repartition(shuffle_width(members.sparkSession), *tile_key)
         return dealt.groupBy(*tile_key).applyInArrow(compare, "set_id binary, root binary, links bigint")
 
+    def _shingled(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each of some materialized sets once, with its ``shingles`` in place of its ``doc_id`` and ``text_key``."""
+        carried, texts = sets.drop("doc_id", "text_key").schema, narrow_to(texts, sets)
+        # A struct equals another that has a null in the same place. Repeated rows are dropped on their way to the join.
+        row = F.struct("doc_id", "text_key").alias("row")
+        distinct = texts.select(row, "text").dropDuplicates(["row"])
+        needed = distinct.join(sets.select(row, *carried.names), "row").select(*carried.names, "text")
+        return needed.mapInArrow(self._with_shingles, StructType([*carried]).add("shingles", ArrayType(LongType())))
+
     def _with_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in arrays.portions(batches):
             shingles, bounds = self._shingle_sets(sets["text"])
@@ -262,15 +277,40 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 
 def _members(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set that is in any bucket, with all its ``buckets``."""
-    buckets = leaves.groupBy("set_id").agg(F.collect_list("bucket").alias("buckets"))
+    """Each set that is in any bucket, with all its ``buckets`` and those that it is ``passive_in``."""
+    buckets = leaves.groupBy("set_id").agg(
+        F.collect_set("bucket").alias("buckets"),
+        F.collect_set(F.when(F.col("is_passive"), F.col("bucket"))).alias("passive_in"),
+    )
     return sets.select("set_id", "copies", "size", "doc_id", "text_key").join(buckets, "set_id")
 
 
-def _block_of(blocks: str) -> Column:
+def _placed(members: DataFrame) -> DataFrame:
+    return members.withColumn("bucket", F.explode("buckets"))
+
+
+def _is_passive() -> Column:
+    return F.array_contains("passive_in", F.col("bucket"))
+
+
+def _divided_buckets(placed: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several components, with the ``largest``."""
+    parts = placed.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    return parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+
+
+def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("set_id"), blocks).cast("int")
 
 
+def _meeting_by_role(sets: DataFrame, role: Column, starts: Column) -> DataFrame:
+    """``_meeting`` for blocks that each hold sets of one role."""
+    block = starts[role] + _block_of(starts[role + 1] - starts[role])
+    first, end = starts[F.lit(_FIRST_ROLE_MET)[role]], starts[F.lit(_LAST_ROLE_MET)[role] + 1]
+    return _meeting(sets.where(first < end), block, first, end - 1)
+
+
 def _meeting(sets: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
     """Each set once for every tile, ``low`` by ``high``, of its ``block`` with one from ``first`` to ``last``."""
     met = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
@@ -303,8 +343,7 @@ def _linked_sets(sets: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare every set of a tile's low block with every set of its high block."""
-    # A repeated row brings its set twice.
-    tile = tile.take(np.unique(tile["set_id"].to_numpy(), return_index=True)[1])
+    tile = tile.sort_by("set_id")
     bucket, block = tile["bucket"][0].as_py(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
 
@@ -312,10 +351,13 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     sizes, common = np.diff(bounds), _common_values(shingles, arrays.owners(bounds), left, right, len(tile))
     linked = (common / (sizes[left, None] + sizes[right] - common) >= threshold) & (left[:, None] != right)
     if linked.any():
-        # Two sets can meet in several buckets. Their link counts in the one with the least id.
-        buckets, bounds = arrays.flat(tile["buckets"])
-        earlier = buckets < bucket
-        linked &= _common_values(buckets[earlier], arrays.owners(bounds)[earlier], left, right, len(tile)) == 0
+        # Two sets can meet in several buckets. Their link counts in the least where they are not both passive.
+        def shared(name: str, compare: np.ufunc) -> np.ndarray:
+            buckets, bounds = arrays.flat(tile[name])
+            chosen = compare(buckets, bucket)
+            return _common_values(buckets[chosen], arrays.owners(bounds)[chosen], left, right, len(tile))
+
+        linked &= (shared("buckets", np.less) == shared("passive_in", np.less)) & (shared("passive_in", np.equal) == 0)
 
     neighbours = np.zeros((len(tile), len(tile)), bool)
     neighbours[np.ix_(left, right)] = linked

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from platterlake.llm import jaccard_join, queries
 from platterlake.llm.frames import read_corpus
@@ -98,6 +99,46 @@ def test_a_group_of_near_copies_is_reduced_with_work_in_proportion_to_its_size(s
     assert sum(dealt) < 5
 
 
+def template_pages(count, own_words, copied=50):
+    """Pages of 150 shared words and some of their own. Every so often one is a near copy of the one before it."""
+    shared, pages = made_up.prose(50, 150), []
+    for number in range(count):
+        own = " ".join(f"w{number}.{place}" for place in range(own_words(number)))
+        pages.append(f"{pages[-1]} more" if number % copied == 1 else f"{shared} {own}")
+    return list(enumerate(pages))
+
+
+def test_pages_of_one_template_with_own_parts_of_any_length_match_brute_force(spark):
+    rows = template_pages(140, lambda number: number * 7 % 60, copied=9)
+    join, expected = ChosenPathJoin(recall=0.999999, bucket_size=8, block_size=8), brute_force(rows)
+    assert_rows(join.classes(made_up.documents(spark, rows)).drop("text_key"), expected)
+    assert_rows(join.keep_one(made_up.documents(spark, rows)).select("doc_id"), {row[1:2] for row in expected})
+
+
+@pytest.mark.parametrize(
+    ("method", "own_words", "share_kept"),
+    [("classes", lambda _: 50, 0.98), ("keep_one", lambda _: 50, 0.98), ("classes", lambda n: 30 * bool(n), 0)],
+    ids=["classes", "keep_one", "all linked to the bare template"],
+)
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch, method, own_words, share_kept):
+    compared, meeting = Counter(), jaccard_join._meeting
+
+    def counted(*arguments):
+        tiles = meeting(*arguments)
+        low, high = (F.count_if(F.col("block") == F.col(side)) for side in ("low", "high"))
+        compared[count] += sum(row[-1] for row in tiles.groupBy("bucket", "low", "high").agg(low * high).collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_meeting", counted)
+    for count in (1000, 4000):
+        docs = made_up.documents(spark, template_pages(count, own_words))
+        found = getattr(ChosenPathJoin(bucket_size=8, block_size=256), method)(docs)
+        classes = found.select("class_id" if method == "classes" else "doc_id").distinct().count()
+        # Up to one link in a thousand may be missed.
+        assert 0 <= classes - max(share_kept * count, 1) <= (1 - share_kept) * count / 1000
+    assert 0 < compared[4000] <= 6 * compared[1000]
+
+
 def test_repeated_rows_stay_once_unless_they_have_no_words(spark):
     docs = made_up.documents(spark, [(1, "a b"), (2, None), (3, " ")] * 2)
     assert_rows(ChosenPathJoin().keep_one(docs).select("doc_id"), [(1,), (2,), (2,), (3,), (3,)])
