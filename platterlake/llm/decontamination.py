@@ -32,30 +32,35 @@ def find_contamination(
     ``item_ids`` are the distinct items whose windows occur, sorted as text. An item with a null id hits words but is
     not listed. A null text has no words.
 
-    Every position of a document is hashed and looked up among the windows, and a hit is verified word by word.
-    Only the hits are shuffled, and a document has no more of them than it has windows. If the windows take more than
-    ``broadcast_bytes``, the positions that pass a bitmap of that size are shuffled to them. The result is the same.
+    Every position of a document is hashed and looked up among the windows, and a hit is verified word by word. The
+    windows of short items are tried only where their first word stands, so they cost little however many lengths
+    they have. Only the hits are shuffled, and a document has no more of them than it has windows. If the windows take
+    more than ``broadcast_bytes``, the positions that pass a bitmap of that size are shuffled to them. The result is
+    the same.
     """
     windows = storage.materialize(_windows(benchmark, window_words))
     entry_bytes = F.octet_length("window") + F.octet_length(F.array_join("items", " " * 16)) + _ENTRY_BYTES
     lengths, size = windows.agg(F.collect_set("length"), F.sum(entry_bytes)).first()
-    lengths = sorted(lengths) or [window_words]
+    longest, cells = max(lengths, default=window_words), max(broadcast_bytes // _ENTRY_BYTES, 1)
 
     positions = (
         id_and_text(docs)
         .select("doc_id", text_key().alias("text_key"), _words().alias("words"))
         .withColumn("n_words", F.size("words").cast("bigint"))
         .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("tried", F.explode(F.array(*map(F.lit, lengths))))
-        .withColumn("probe", _hash_at(lengths))
     )
+    if len(lengths) > 1:
+        positions = _with_lengths(positions, windows, longest, cells)
+    else:
+        positions = positions.withColumn("tried", F.lit(longest))
+    positions = positions.withColumn("probe", _hash_at(longest))
     # A document's first position is kept whether it is a hit or not, so that clean documents need no second scan.
-    is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("tried") == lengths[0])
+    is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("tried") == longest)
     if (size or 0) <= broadcast_bytes:
         # Cut to the window's own length, the words cannot become a join key, and are joined only where hashes match.
         windows, written = F.broadcast(windows), _written("length")
     else:
-        suspects = _sifted(positions, windows, max(broadcast_bytes // _ENTRY_BYTES, 1), is_first)
+        suspects = _sifted(positions, windows, cells, is_first)
         positions, written = suspects.withColumn("written", _written("tried")).drop("words", "word"), F.col("written")
     verified = (F.col("probe") == F.col("hash")) & (F.struct("tried", written) == F.struct("length", "window"))
 
@@ -100,6 +105,21 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataF
     return storage.materialize(found.select("doc_id", "text_key", "spans").distinct())
 
 
+def _with_lengths(positions: DataFrame, windows: DataFrame, longest: int, cells: int) -> DataFrame:
+    """Each position once for every length ``tried`` there: the longest, and those of windows that its word may open.
+
+    Words are looked up by their hash in a table of at most ``cells`` rows.
+    """
+
+    def cell(word: Column | str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(cells))
+
+    short = windows.where(F.col("length") < longest).groupBy(cell(F.substring_index("window", " ", 1)).alias("opening"))
+    openings = F.broadcast(short.agg(F.array_append(F.collect_set("length"), longest).alias("lengths")))
+    opened = positions.join(openings, cell("word") == F.col("opening"), "left")
+    return opened.select(*positions.columns, F.explode(F.coalesce("lengths", F.lit([longest]))).alias("tried"))
+
+
 def _sifted(positions: DataFrame, windows: DataFrame, cells: int, exempt: Column) -> DataFrame:
     """The positions whose ``probe`` may be a window's hash, by a bitmap of at most ``cells`` rows of 64 bits."""
 
@@ -121,10 +141,10 @@ def _written(length: str) -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
 
-def _hash_at(lengths: list[int]) -> Column:
-    """The hash of the ``tried`` words from ``start`` on. Those beyond the end are null, which a hash skips."""
-    words = [F.get("words", F.col("start") + shift) for shift in range(lengths[-1])]
-    return F.coalesce(*(F.when(F.col("tried") == length, F.xxhash64(*words[:length])) for length in lengths))
+def _hash_at(longest: int) -> Column:
+    """The hash of the ``tried`` words from ``start`` on. Further words are null, which a hash skips."""
+    words = (F.when(F.col("tried") > shift, F.get("words", F.col("start") + shift)) for shift in range(longest))
+    return F.xxhash64(*words)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

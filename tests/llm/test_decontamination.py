@@ -81,6 +81,16 @@ def test_a_long_text_with_a_hit_on_every_other_word(spark):
     assert decontamination.remove_spans(docs, items).first().text == "kept " * 100_000
 
 
+def test_short_items_are_tried_only_where_their_first_word_stands(spark, monkeypatch):
+    tried, with_lengths = [], decontamination._with_lengths
+    monkeypatch.setattr(decontamination, "_with_lengths", lambda *args: tried.append(with_lengths(*args)) or tried[0])
+    items = [(length, " ".join([f"opens{length}", *["on"] * (length - 1)])) for length in range(1, 11)]
+    rows = [(1, f"{made_up.prose(1, 1000)} opens3 on on")]
+    found = decontamination.find_contamination(made_up.documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), [(1, 1003, 3, ["3"])])
+    assert tried[0].count() == 1003 + 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert decontamination.find_contamination(made_up.documents(spark, []), benchmark(spark, ITEMS)).collect() == []
 
