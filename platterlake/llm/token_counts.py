@@ -6,13 +6,13 @@ two such boundaries, clear of both their edges, the left chunk is right up to it
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platterlake.llm import arrays
@@ -23,14 +23,18 @@ from platterlake.sources import storage
 _WIDENING = 8
 _CHUNKS_PER_BATCH = 64
 _STRETCHES = pa.map_(pa.int64(), pa.int64())
+# A chunk runs from ``start`` to ``tail_chars`` beyond the ``next_start``, or to the end if that is null. It shares its
+# first ``head_chars`` with the chunk before it.
+_PLACE = ("start", "next_start", "head_chars", "tail_chars")
+_CHUNK = "digest binary, start bigint, next_start bigint, head_chars bigint, tail_chars bigint"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the library of the file ``tokenizer`` counts them.
 
     A text that fits one chunk is counted where it lies. Longer ones are cut every ``chunk_chars``, with
-    ``overlap_chars`` more, and their copies are encoded once. If two chunks have no stretch in common, their text
-    is cut again with a wider overlap, in the end as one chunk. Neither size can change a count.
+    ``overlap_chars`` more, and their copies are encoded once. If two chunks have no stretch in common, those two
+    alone are encoded again with a wider overlap, in the end as one chunk. Neither size can change a count.
     A null or empty text has no bytes and no tokens.
     """
     if not 0 < overlap_chars <= chunk_chars:
@@ -54,66 +58,89 @@ def _count_whole(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterato
 
 
 def _count_in_chunks(texts: DataFrame, encoder: Encoder, step: int, overlap: int) -> DataFrame:
-    width, passes, pending = shuffle_width(texts.sparkSession), [], texts
-    while True:
-        chunks = pending.mapInArrow(
-            partial(_cut, step=step, overlap=overlap), "digest binary, start bigint, is_last boolean, text string"
-        )
-        encoded = chunks.repartition(width, "digest", "start").distinct().mapInArrow(
-            partial(_encode, encoder=encoder, step=step, overlap=overlap),
-            "digest binary, start bigint, is_last boolean, n_tokens bigint,"
-            "head map<bigint, bigint>, tail map<bigint, bigint>",
-        )
-        counts = storage.materialize(_splice(encoded))
-        passes.append(counts.where(F.col("n_tokens").isNotNull()))
-        unaligned = counts.where(F.col("n_tokens").isNull())
-        if unaligned.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
-        pending, overlap = texts.join(unaligned, "digest", "left_semi"), overlap * _WIDENING
-        step = max(step, overlap)
-
-
-def _cut(batches: Iterator[pa.RecordBatch], step: int, overlap: int) -> Iterator[pa.RecordBatch]:
+    def chunk(start: Column) -> Column:
+        place = (start, F.when(start + step < F.col("chars") - overlap, start + step), F.lit(overlap), F.lit(overlap))
+        return F.struct(*(value.cast("bigint").alias(name) for value, name in zip(place, _PLACE)))
+
+    starts = F.sequence(F.lit(0), F.col("chars") - overlap - 1, F.lit(step))
+    planned = texts.withColumn("chars", F.length("text")).withColumn("chunks", F.transform(starts, chunk))
+    with storage.scratch_folder(texts.sparkSession, "chunks") as scratch:
+        seams = storage.materialize(_splice(_encoded(planned, encoder)), f"{scratch}/seams")
+        for attempt in count():
+            unaligned = seams.where(F.col("share").isNull())
+            if unaligned.isEmpty():
+                return storage.materialize(seams.groupBy("digest").agg(F.sum("share").alias("n_tokens")))
+            if not attempt:
+                texts = texts.join(unaligned, "digest", "left_semi").dropDuplicates(["digest"])
+                texts = storage.materialize(texts, f"{scratch}/texts")
+            kept, widened = _widen(seams, step)
+            encoded = kept.unionByName(_encoded(texts.join(widened, "digest"), encoder))
+            seams = storage.materialize(_splice(encoded), f"{scratch}/seams-{attempt}")
+
+
+def _encoded(planned: DataFrame, encoder: Encoder) -> DataFrame:
+    """Cut each text into its ``chunks``, and deal those out to be encoded. Copies of a chunk meet, and become one."""
+    chunks = planned.select("digest", "text", "chunks").mapInArrow(_cut, f"{_CHUNK}, text string")
+    return chunks.repartition(shuffle_width(planned.sparkSession), "digest", "start").distinct().mapInArrow(
+        partial(_encode, encoder=encoder),
+        f"{_CHUNK}, n_tokens bigint, head map<bigint, bigint>, tail map<bigint, bigint>",
+    )
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for digest, value in zip(batch["digest"], batch["text"]):
+        for digest, value, chunks in zip(batch["digest"], batch["text"], batch["chunks"]):
             text = value.as_py()
-            starts = range(0, max(len(text) - overlap, 1), step)
-            for first in range(0, len(starts), _CHUNKS_PER_BATCH):
-                some = starts[first : first + _CHUNKS_PER_BATCH]
-                yield pa.record_batch(
-                    {
-                        "digest": pa.repeat(digest, len(some)),
-                        "start": list(some),
-                        "is_last": [start == starts[-1] for start in some],
-                        "text": [text[start : start + step + overlap] for start in some],
-                    }
-                )
-
-
-def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, step: int, overlap: int) -> Iterator[pa.RecordBatch]:
+            for first in range(0, len(chunks), _CHUNKS_PER_BATCH):
+                some = pa.RecordBatch.from_struct_array(chunks.values[first : first + _CHUNKS_PER_BATCH])
+                parts = [text[start : end and end + tail] for start, end, _, tail in zip(*some.to_pydict().values())]
+                yield some.add_column(0, "digest", pa.repeat(digest, len(some))).append_column("text", pa.array(parts))
+
+
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     """Each chunk's tokens, and the stretches of its two overlaps with the number of its tokens before each."""
     reach = encoder.reach
 
-    def stretches(boundaries: list[tuple[int, int]], zone: int) -> list[tuple[int, int]]:
+    def stretches(boundaries: list[tuple[int, int]], zone: int, overlap: int) -> list[tuple[int, int]]:
         inside = [(at - zone, before) for at, before in boundaries if reach <= at - zone <= overlap - reach]
         return [(begin * overlap + end, before) for (begin, before), (end, _) in pairwise(inside) if begin < end]
 
     for chunks in arrays.portions(batches):
         counts, heads, tails = [], [], []
-        for text in chunks["text"].to_pylist():
-            count, boundaries = encoder.stable_boundaries(text)
-            counts.append(count)
-            heads.append(stretches(boundaries, 0))
-            tails.append(stretches(boundaries, step))
+        for start, end, head, tail, text in zip(*chunks.select([*_PLACE, "text"]).to_pydict().values()):
+            tokens, boundaries = encoder.stable_boundaries(text)
+            counts.append(tokens)
+            heads.append(stretches(boundaries, 0, head))
+            tails.append(stretches(boundaries, end - start, tail) if end else [])
         found = {"n_tokens": counts, "head": pa.array(heads, _STRETCHES), "tail": pa.array(tails, _STRETCHES)}
-        yield pa.record_batch({name: chunks[name] for name in ("digest", "start", "is_last")} | found)
+        yield pa.record_batch({name: chunks[name] for name in ("digest", *_PLACE)} | found)
+
+
+def _in_text_order() -> WindowSpec:
+    return Window.partitionBy("digest").orderBy("start")
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
-    """``n_tokens`` of each text, or null if a pair of its chunks does not align."""
-    seams = encoded.withColumn("next_head", F.lead("head").over(Window.partitionBy("digest").orderBy("start")))
+    """Each chunk with its ``share`` of its text's tokens, which is null if it does not align with the next."""
+    seams = encoded.withColumn("next_head", F.lead("head").over(_in_text_order()))
     common = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")))
     # Up to the seam, less what the next chunk will count although it lies before the seam.
     own = F.try_element_at("tail", common) - F.try_element_at("next_head", common)
-    shares = seams.select("digest", F.when(F.col("is_last"), F.col("n_tokens")).otherwise(own).alias("share"))
-    return shares.groupBy("digest").agg(F.when(F.count("share") == F.count("*"), F.sum("share")).alias("n_tokens"))
+    share = F.when(F.col("next_start").isNull(), F.col("n_tokens")).otherwise(own)
+    return seams.select(*encoded.columns, share.alias("share"))
+
+
+def _widen(seams: DataFrame, widest: int) -> tuple[DataFrame, DataFrame]:
+    """The chunks that align at both ends, and for each text the ``chunks`` that take the place of its others."""
+    fails, order = F.col("share").isNull(), _in_text_order()
+    wider = F.when(fails, F.col("tail_chars") * _WIDENING).otherwise(F.col("tail_chars"))
+    head = F.coalesce(F.lag(wider).over(order), "head_chars")
+    marked = seams.withColumns(
+        {"changes": fails | F.lag(fails, 1, False).over(order), "head_chars": head, "tail_chars": wider}
+    )
+    # A chunk whose overlap would reach into the next one becomes part of the chunk before it.
+    changed = marked.where("changes").withColumn("chunk", F.count_if(F.col("head_chars") <= widest).over(order))
+    ends = {"start": F.min_by, "next_start": F.max_by, "head_chars": F.min_by, "tail_chars": F.max_by}
+    merged = changed.groupBy("digest", "chunk").agg(*(ends[name](name, "start").alias(name) for name in _PLACE))
+    widened = merged.groupBy("digest").agg(F.collect_list(F.struct(*_PLACE)).alias("chunks"))
+    return marked.where(~F.col("changes")).drop("changes", "share"), widened

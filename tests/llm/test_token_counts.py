@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from platterlake.errors import InputError
-from platterlake.llm import queries
+from platterlake.llm import queries, token_counts
 from platterlake.llm.encoders import load_encoder, vocabulary_file
 from platterlake.llm.frames import read_corpus
 from platterlake.llm.token_counts import count_tokens
@@ -54,6 +54,20 @@ def test_small_chunks_of_odd_texts_are_spliced_or_widened(spark, name):
     assert_rows(counted, expected_rows(path, rows))
 
 
+def test_only_the_chunks_at_a_failed_seam_are_encoded_again(spark, monkeypatch):
+    chunks, encoded = [], token_counts._encoded
+
+    def counted(planned, encoder):
+        chunks.append(sum(len(row.chunks) for row in planned.select("chunks").collect()))
+        return encoded(planned, encoder)
+
+    monkeypatch.setattr(token_counts, "_encoded", counted)
+    rows = [(1, f"{made_up.prose(1, 8000)[:40_500]} {'z' * 1200} {made_up.prose(2, 8000)}")]
+    counts = count_tokens(made_up.documents(spark, rows), BYTE_BPE, chunk_chars=1000, overlap_chars=100)
+    assert_rows(counts, expected_rows(BYTE_BPE, rows))
+    assert chunks[0] > 80 and chunks[1:] == [2]
+
+
 def test_no_documents_give_no_counts(spark):
     assert count_tokens(made_up.documents(spark, []), BYTE_BPE).collect() == []
 
