@@ -1,29 +1,40 @@
 """Nearest neighbours by inner product, with a forest of hash prefixes.
 
-Each tree gives every vector a long string of random-hyperplane bits and keeps the strings in a sorted array, so
-all that share a prefix lie side by side. A query descends in every tree to its longest matching prefix. Then all
-trees ascend together, a bit at a time, until there are enough candidates, and those are ranked exactly.
-See Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search", 2005.
+Each tree gives every vector a long string of random-hyperplane bits and keeps the strings in a sorted array, so all
+that share a prefix lie side by side. The arrays are built once and stored in *leaves*, files of successive strings, and
+a query is sent only to the leaves that hold its prefixes. It first descends in every tree to its longest matches. Then
+all trees ascend together, until a row that beats its k-th best so far would most likely have been met.
+See Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search", 2005, and for the rule to stop
+Aumüller et al., "PUFFINN: parameterless and universally fast finding of nearest neighbors", 2019.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
+from platterlake.errors import InputError
 from platterlake.llm import arrays
-from platterlake.llm.frames import shuffle_width
+from platterlake.sources import storage
+from platterlake.sources.files import FileAccess
 
-_HASH_BITS = 32
-_QUERIES_AT_ONCE = 256
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+# The directory of the leaves goes to every task, so leaves grow rather than become more than about this many.
+MAX_LEAVES = 1 << 19
 
-# Given a shard's ids and vectors, returns what lists the rows to score for each of some queries.
-_Index = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], list[np.ndarray]]]
+# A string holds the length of its vector, then its tree, then the hash. One sorted array then holds every tree.
+_LENGTH_BITS, _TREE_BITS, _HASH_BITS = 16, 7, 40
+# The first ascent stops this many bits short. It costs a fraction, and its better k-th score shortens the second.
+_ASCENTS = (2, 0)
+_SCORES_AT_ONCE = 1 << 21
+_VISITS = "leaf int, low bigint, high bigint, query_id bigint, embedding array<double>, bound double"
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -34,43 +45,67 @@ class PrefixForestSearch:
     null, empty, all zero, or has a null or non-finite component. Only vectors of the same length are compared, and a
     query never finds its own id. An id that is repeated is found once, with its best score.
 
-    A hash deals the rows into shards of about ``shard_rows``, so copies of one vector spread evenly. Each shard is
-    indexed whole, and meets the queries in blocks of about ``block_queries``. How many candidates are enough depends
-    on the data: every shard measures it against brute force, for ``calibration_queries`` of its own rows, and takes
-    as many as give the ``recall`` there.
+    Each true neighbour is found with a chance of at least ``recall``. What that costs depends on the data: a query
+    with close neighbours stays in a few leaves, and one among random vectors, or among rows much shorter than the
+    longest, has to ascend to a large share of them. More ``trees`` lower that share, and each stores every vector.
     """
 
     k: int = 20
-    trees: int = 128
-    recall: float = 0.97
-    calibration_queries: int = 128
-    shard_rows: int = 16_384
-    block_queries: int = 65_536
+    trees: int = 8
+    recall: float = 0.93
+    leaf_rows: int = 4096
     seed: int = 0
 
     def search(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. A tie goes to the smaller ``vec_id``."""
-        return self._search(rows, queries, lambda ids, vectors: _Forest(self, ids, vectors).candidates)
+        with storage.scratch_folder(rows.sparkSession, "forest") as scratch:
+            forest = self._build(rows, f"{scratch}/leaves")
+            pending = storage.materialize(_unanswered(queries), f"{scratch}/queries")
+            best = self._best(forest.candidates(pending))
+            for short_by in _ASCENTS:
+                best = storage.materialize(best, f"{scratch}/best-{short_by}")
+                bounds = best.where(F.col("rank") == self.k).select("query_id", F.col("score").alias("bound"))
+                depth = self._depth_for(F.try_divide("bound", F.col("norm") * forest.longest)) + short_by
+                pending = pending.drop("bound").join(bounds, "query_id", "left")
+                pending = pending.withColumns({"reached": F.least("reached", "depth"), "depth": depth})
+                pending = storage.materialize(pending, f"{scratch}/queries-{short_by}")
+                found = forest.candidates(pending.where(F.col("depth") < F.col("reached")))
+                best = self._best(found.unionByName(best.drop("rank")))
+            return storage.materialize(best)
 
     def exact(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
-        """The same columns by brute force, to measure the recall of ``search``."""
-        return self._search(rows, queries, lambda ids, _: lambda some: [np.arange(len(ids))] * len(some))
-
-    def _search(self, rows: DataFrame, queries: DataFrame, index: _Index) -> DataFrame:
-        rows, queries = _usable(rows), _usable(queries)
-        shards, blocks = rows.count() // self.shard_rows + 1, queries.count() // self.block_queries + 1
-
-        def dealt(side: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-            placed = side.withColumn(own, F.pmod(F.xxhash64(F.lit(self.seed), "vec_id"), F.lit(count)).cast("int"))
-            placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            tile = ["shard", "block", "dimensions"]
-            return placed.repartition(shuffle_width(side.sparkSession), *tile).groupBy(*tile)
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_tile(shard, block, index, self.k)
-
-        tiles = dealt(rows, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+        """The same columns by brute force, to measure the recall of ``search`` on some queries."""
+        with storage.scratch_folder(rows.sparkSession, "forest") as scratch:
+            tree = replace(self, trees=1)._build(rows, f"{scratch}/leaves")
+            at_the_root = _unanswered(queries).withColumn("depth", F.lit(0.0))
+            return storage.materialize(self._best(tree.candidates(at_the_root)))
+
+    def _build(self, rows: DataFrame, folder: str) -> "_Forest":
+        rows = _usable(rows)
+        count, longest, length = rows.agg(F.count("*"), F.max("norm"), F.max(F.size("embedding"))).first()
+        if (length or 0) >= 1 << _LENGTH_BITS or self.trees > 1 << _TREE_BITS:
+            raise InputError(f"A forest takes {1 << _TREE_BITS} trees and under {1 << _LENGTH_BITS} components")
+        precision = np.float32 if rows.schema["embedding"].dataType.elementType == FloatType() else np.float64
+        forest = _Forest(self, longest or 1.0, precision, folder)
+
+        # Copies of a vector tie, so however many there are, only those with the smallest ids can ever be found.
+        copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        findable = rows.select("vec_id", "embedding").distinct().withColumn("copy", copy).where(f"copy <= {self.k + 1}")
+        entries = findable.mapInArrow(forest.entries, "string bigint, vec_id bigint, vector binary")
+        leaf_rows = max(self.leaf_rows, count * self.trees // MAX_LEAVES)
+        entries.orderBy("string", "vec_id").write.option("maxRecordsPerFile", leaf_rows).parquet(folder)
+
+        leaves = rows.sparkSession.read.schema("string bigint").parquet(folder).groupBy("_metadata.file_name")
+        directory = leaves.agg(F.min("string").alias("first"), F.max("string").alias("last")).toArrow()
+        return replace(forest, directory=directory.sort_by([("first", "ascending"), ("last", "ascending")]))
+
+    def _depth_for(self, cosine: Column) -> Column:
+        """The mean length of prefix at which a row at this angle shares one in any tree with the chance ``recall``."""
+        same_bit = 1 - F.acos(F.least(cosine, F.lit(1 - 1e-9))) / math.pi
+        depth = math.log(1 - (1 - self.recall) ** (1 / self.trees)) / F.log(same_bit)
+        return F.when(cosine.between(-0.99, 1.01), F.least(depth, F.lit(_HASH_BITS - _ASCENTS[0]))).otherwise(0.0)
+
+    def _best(self, found: DataFrame) -> DataFrame:
         best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
@@ -84,110 +119,166 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-    finite = F.forall("embedding", lambda value: (F.abs(value) < math.inf).eqNullSafe(True))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(usable).withColumn("dimensions", F.size("embedding"))
-
-
-def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), arrays.flat(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
-
-
-def _nearest(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, query_id: int, query: np.ndarray, k: int):
-    """The best ``k`` distinct ids among ascending ``rows``, as rows and scores."""
-    rows = rows[ids[rows] != query_id]
-    # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-    scores = np.einsum("ij,j->i", vectors[rows], query)
-    firsts = np.flatnonzero(np.diff(ids[rows], prepend=ids[rows[:1]] - 1))
-    if len(firsts) < len(rows):
-        rows, scores = rows[firsts], np.maximum.reduceat(scores, firsts)
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
-    best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
-    return rows[best], scores[best]
-
-
-def _search_tile(shard: pa.Table, block: pa.Table, index: _Index, k: int) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
-    (ids, vectors), (query_ids, queries) = _vectors(shard), _vectors(block)
-    candidates, found = index(ids, vectors), []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = slice(first, first + _QUERIES_AT_ONCE)
-        for query_id, query, rows in zip(query_ids[some], queries[some], candidates(queries[some])):
-            best, scores = _nearest(ids, vectors, rows, query_id, query, k)
-            found.append((np.full(len(best), query_id), ids[best], scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+    # Spark takes NaN for the greatest number.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    is_complete = F.size(F.array_compact("embedding")) == F.size("embedding")
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_complete & (largest > 0) & (largest < math.inf))
+    return usable.withColumn("norm", F.sqrt(squares))
+
 
+def _unanswered(queries: DataFrame) -> DataFrame:
+    """Queries with the ``depth`` to ascend to, none as yet, the one that they have ``reached``, and a ``bound``."""
+    unknown = F.lit(None).cast("double")
+    return _usable(queries).withColumnRenamed("vec_id", "query_id").withColumns(
+        {"depth": unknown, "reached": F.lit(math.inf), "bound": unknown}
+    )
 
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors have one length, and those vectors as a matrix."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            yield alike, arrays.flat(alike["embedding"])[0].astype(np.float64).reshape(-1, length)
+
+
+@dataclass(frozen=True)
 class _Forest:
-    """The trees of one shard, one after the other in a single sorted array."""
-
-    def __init__(self, settings: PrefixForestSearch, ids: np.ndarray, vectors: np.ndarray):
-        self._size, self._trees = len(vectors), settings.trees
-        # So many rows hold ``k`` distinct ids besides a query's own.
-        self._fewest = settings.k + 1 + len(ids) - len(np.unique(ids))
-        random = np.random.default_rng(settings.seed)
-        self._planes = random.standard_normal((vectors.shape[1] + 1, self._trees * _HASH_BITS), np.float32)
-        # One more coordinate gives all rows the same length. The largest inner product is then the least angle.
-        scaled = vectors / np.abs(vectors).max()
-        squares = (scaled**2).sum(axis=1)
-        strings = self._hash(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).T.ravel()
-        order = np.argsort(strings, kind="stable")
-        self._strings, self._rows = strings[order], (order % self._size).astype(np.int32)
-        self._enough = self._calibrate(settings, ids, vectors)
-
-    def candidates(self, queries: np.ndarray) -> list[np.ndarray]:
-        return [self._ascend(*ranges, self._enough) for ranges in zip(*self._descend(queries))]
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's string in each tree, with the tree's number above its bits."""
-        parts = np.array_split(vectors.astype(np.float32), len(vectors) // 1024 + 1)
-        strings = np.concatenate([np.packbits(part @ self._planes > 0, axis=1).view(">u4") for part in parts])
-        return strings.astype(np.int64) | np.arange(self._trees) << _HASH_BITS
-
-    def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, prefix length from the longest to none, and tree: the range of strings that match."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        strings = self._hash(np.column_stack([scaled, np.zeros(len(queries))])).T
-        # Sorted probes stay within one part of the array at a time.
-        order = np.argsort(strings, axis=None)
-        probes = strings.ravel()[order]
-        ranges = np.empty((2, _HASH_BITS + 1, strings.size), np.int32)
-        for dropped in range(_HASH_BITS + 1):
-            prefixes = probes >> dropped << dropped
-            for side, probe in enumerate((prefixes, prefixes + (1 << dropped))):
-                ranges[side, dropped, order] = np.searchsorted(self._strings, probe)
-        begins, ends = ranges.reshape(2, _HASH_BITS + 1, *strings.shape).transpose(0, 3, 1, 2)
-        return begins, ends
-
-    def _ascend(self, begins: np.ndarray, ends: np.ndarray, enough: int) -> np.ndarray:
-        """The rows that share the longest prefix for which the trees together hold ``enough`` matches.
-
-        At that length only as many trees are widened as it takes.
-        """
-        sizes = ends - begins
-        dropped = min(int(np.searchsorted(sizes.sum(axis=1), enough)), _HASH_BITS)
-        narrow = sizes[dropped - 1] if dropped else np.zeros(self._trees, np.int64)
-        gained = sizes[dropped] - narrow
-        widened = narrow.sum() + np.cumsum(gained) - gained < enough
-        starts = np.where(widened, begins[dropped], begins[max(dropped - 1, 0)])
-        chosen = np.zeros(self._size, bool)
-        chosen[self._rows[arrays.ranges(starts, np.where(widened, sizes[dropped], narrow))]] = True
-        # A row can match in many trees, so enough matches may still be too few rows.
-        if chosen.sum() < min(self._fewest, self._size):
-            return self._ascend(begins, ends, 2 * enough)
-        return np.flatnonzero(chosen)
-
-    def _calibrate(self, settings: PrefixForestSearch, ids: np.ndarray, vectors: np.ndarray) -> int:
-        """The number of matches at which a sample of rows, taken as queries, find their neighbours."""
-        sample = np.random.default_rng(settings.seed).permutation(self._size)[: settings.calibration_queries]
-        everything = np.arange(self._size)
-        truths = [_nearest(ids, vectors, everything, ids[row], vectors[row], settings.k)[0] for row in sample]
-        ranges, enough = list(zip(*self._descend(vectors[sample]))), 4 * self._fewest
-        while enough < self._size * self._trees:
-            found = (np.isin(truth, self._ascend(*own, enough)).sum() for truth, own in zip(truths, ranges))
-            if sum(found) >= settings.recall * sum(map(len, truths)):
-                break
-            enough = math.ceil(1.4 * enough)
-        return enough
+    """The leaves in ``folder``. The ``directory`` has each one's ``file_name``, ``first`` and ``last`` string."""
+
+    settings: PrefixForestSearch
+    longest: float
+    precision: type
+    folder: str
+    directory: pa.Table | None = None
+
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, vectors in _by_length(batches):
+            # One more coordinate gives all rows the same length. The largest inner product is then the least angle.
+            scaled = vectors / self.longest
+            strings = self._strings(scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0)))
+            stored = pa.array([vector.tobytes() for vector in vectors.astype(self.precision)])
+            for own in strings.T:
+                yield pa.record_batch({"string": own, "vec_id": rows["vec_id"], "vector": stored})
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every ``leaf`` with strings from ``low`` to ``high`` that it has yet to see."""
+        return queries.mapInArrow(self._route, _VISITS)
+
+    def candidates(self, queries: DataFrame) -> DataFrame:
+        """The best rows of every visit that reach its query's ``bound``. Spark splits the visits of a busy leaf."""
+        by_leaf = self.visits(queries).hint("rebalance", "leaf").sortWithinPartitions("leaf", "low", "high")
+        return by_leaf.mapInArrow(self._search_leaves, _FOUND)
+
+    def _strings(self, vectors: np.ndarray, last_coordinate: np.ndarray) -> np.ndarray:
+        length, trees = vectors.shape[1], self.settings.trees
+        planes = np.random.default_rng(self.settings.seed).standard_normal((length + 1, trees * _HASH_BITS))
+        bits = (np.column_stack([vectors, last_coordinate]) @ planes > 0).reshape(-1, trees, _HASH_BITS)
+        return bits @ (1 << np.arange(_HASH_BITS)) | (length << _TREE_BITS | np.arange(trees)) << _HASH_BITS
+
+    def _prefix_ranges(self, strings: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest string with each one's prefix. A fraction of depth is a share of the trees."""
+        trees = self.settings.trees
+        dropped = _HASH_BITS - np.fmin(depth[:, None] + np.arange(trees) / trees, _HASH_BITS).astype(np.int64)
+        return strings >> dropped << dropped, strings | (1 << dropped) - 1
+
+    def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, lasts = (self.directory[name].to_numpy() for name in ("first", "last"))
+        for queries, vectors in _by_length(batches):
+            strings = self._strings(vectors / np.abs(vectors).max(axis=1, keepdims=True), np.zeros(len(vectors)))
+            depth, reached = (queries[name].to_numpy(zero_copy_only=False) for name in ("depth", "reached"))
+            (low, high), (seen_low, seen_high) = (self._prefix_ranges(strings, own) for own in (depth, reached))
+            # What lies on either side of the range that the query has seen, if it has seen any.
+            has_seen = np.isfinite(reached)[:, None]
+            low, high = (
+                np.hstack([low, np.where(has_seen, seen_high, high) + 1]).ravel(),
+                np.hstack([np.where(has_seen, seen_low - 1, high), high]).ravel(),
+            )
+            query = np.arange(len(queries)).repeat(2 * self.settings.trees)
+            descends, first = np.isnan(depth)[query], np.searchsorted(lasts, low)
+            first[descends] = first[descends].clip(max=len(lasts) - 1)
+            leaves = np.where(descends, first >= 0, np.searchsorted(firsts, high, "right") - first) * (low <= high)
+            for some in arrays.cuts_by_size(leaves * vectors.shape[1], _SCORES_AT_ONCE):
+                visit = np.arange(len(leaves))[some].repeat(leaves[some])
+                yield pa.record_batch(
+                    {
+                        "leaf": arrays.ranges(first[some], leaves[some]).astype(np.int32),
+                        "low": low[visit],
+                        "high": pa.array(high[visit], mask=descends[visit]),
+                        "query_id": queries["query_id"].take(query[visit]),
+                        "embedding": queries["embedding"].take(query[visit]).cast(pa.list_(pa.float64())),
+                        "bound": queries["bound"].take(query[visit]).fill_null(-math.inf),
+                    }
+                )
+
+    def _search_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        access, number, leaf = FileAccess(), None, None
+        for visits, vectors in _by_length(batches):
+            for some in _runs(visits["leaf"].to_numpy()):
+                if number != (number := visits["leaf"][some.start].as_py()):
+                    with access.open({"location": f"{self.folder}/{self.directory['file_name'][number]}"}) as file:
+                        leaf = _Leaf(pq.ParquetFile(file).read(use_threads=False), self.precision, self.settings.k)
+                yield from leaf.search(visits[some], vectors[some])
+
+
+def _runs(*keys: np.ndarray) -> Iterator[slice]:
+    """The runs of rows that are equal in all keys."""
+    edges = [0, *(np.flatnonzero(np.any([np.diff(key) for key in keys], axis=0)) + 1).tolist(), len(keys[0])]
+    return map(slice, edges, edges[1:])
+
+
+class _Leaf:
+    """Successive strings of the sorted array, with their rows."""
+
+    def __init__(self, entries: pa.Table, precision: type, k: int):
+        self._strings, self._ids = entries["string"].to_numpy(), entries["vec_id"].to_numpy()
+        vectors = entries["vector"].to_pylist()
+        self._values = np.frombuffer(b"".join(vectors), precision).astype(np.float64)
+        self._bounds = arrays.bounds_of([len(vector) for vector in vectors]) // np.dtype(precision).itemsize
+        # So many rows of one tree hold ``k`` distinct ids besides a query's own.
+        distinct = sum(len(np.unique(self._ids[tree])) for tree in _runs(self._strings >> _HASH_BITS))
+        self._enough = k + 1 + len(self._ids) - distinct
+
+    def search(self, visits: pa.RecordBatch, queries: np.ndarray) -> Iterator[pa.RecordBatch]:
+        low, descends = visits["low"].to_numpy(), visits["high"].is_null().to_numpy(zero_copy_only=False)
+        begin, end = self._between(low, pc.coalesce(visits["high"], visits["low"]).to_numpy())
+        begin[descends], end[descends] = self._longest_matches(low[descends])
+        query_ids, bounds, found = visits["query_id"].to_numpy(), visits["bound"].to_numpy(), []
+        for alike in _runs(begin, end):
+            rows = slice(begin[alike.start], end[alike.start])
+            step = _SCORES_AT_ONCE // (rows.stop - rows.start + 1) + 1
+            for first in range(alike.start, alike.stop if rows.stop > rows.start else 0, step):
+                some = slice(first, min(first + step, alike.stop))
+                found.append(self._rank(rows, query_ids[some], queries[some], bounds[some]))
+        if found:
+            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    def _between(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.searchsorted(self._strings, low), np.searchsorted(self._strings, high, "right")
+
+    def _longest_matches(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows with the longest prefix of each string that enough rows have, or else all of its tree."""
+        dropped = np.arange(_HASH_BITS + 1)[:, None]
+        begin, end = self._between(strings >> dropped << dropped, strings | (1 << dropped) - 1)
+        chosen = (end - begin < self._enough).sum(axis=0).clip(max=_HASH_BITS), np.arange(len(strings))
+        return begin[chosen], end[chosen]
+
+    def _rank(self, rows: slice, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        ids = self._ids[rows]
+        vectors = self._values[self._bounds[rows.start] : self._bounds[rows.stop]].reshape(len(ids), -1)
+        rough = queries @ vectors.T
+        rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+        crowded = (rough >= (bounds - rounding)[:, None]).sum(axis=1) > self._enough
+        if crowded.any():
+            bounds = bounds.copy()
+            bounds[crowded] = np.partition(rough[crowded], -self._enough, axis=1)[:, -self._enough]
+        query, row = np.nonzero(~(rough < (bounds - rounding)[:, None]) & (query_ids[:, None] != ids))
+        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+        scores = np.empty(len(row))
+        for some in arrays.cuts_by_size(np.full(len(row), vectors.shape[1]), _SCORES_AT_ONCE):
+            scores[some] = (queries[query[some]] * vectors[row[some]]).sum(axis=1)
+        order = np.lexsort((ids[row], -scores, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query, query) < self._enough]
+        return [query_ids[query[best]], ids[row[best]], scores[best]]

@@ -1,6 +1,7 @@
 """The forest finds at least nine in ten of the true neighbours, with exact scores and a fixed order."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -39,24 +40,44 @@ def test_no_rows_or_no_queries_give_no_neighbours(spark):
     assert PrefixForestSearch().search(none, some).collect() == PrefixForestSearch().search(some, none).collect() == []
 
 
-def test_shards_and_blocks_keep_the_recall_with_unequal_lengths_and_a_hot_vector(spark):
+def test_many_leaves_keep_the_recall_with_unequal_lengths_and_a_hot_vector(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 16)) * rng.lognormal(0, 0.5, (3000, 1))
     vectors[::3] = vectors[0]
     listed = list(enumerate(vectors.tolist()))
-    search, rows = PrefixForestSearch(k=10, shard_rows=1000, block_queries=64), embeddings(spark, listed)
+    search, rows = PrefixForestSearch(k=10, leaf_rows=300), embeddings(spark, listed)
     wanted = rows.where(F.col("vec_id") % 20 == 0)
     exact = search.exact(rows, wanted)
     assert_rows(exact, brute_force(listed, listed[::20], 10))
     assert nearest.recall(search.search(rows, wanted), exact) >= 0.9
 
 
-def test_clustered_vectors_need_few_candidates():
-    rng = np.random.default_rng(0)
-    vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + rng.normal(0, 0.2, (4000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    candidates = nearest._Forest(PrefixForestSearch(), np.arange(4000), vectors).candidates(vectors[::50])
-    assert np.mean([len(rows) for rows in candidates]) < 100
+def test_the_work_on_clustered_vectors_grows_about_as_they_do(spark, monkeypatch):
+    shuffled, scored, route = Counter(), Counter(), nearest._Forest.visits
+
+    def counted(forest, wanted):
+        visits = route(forest, wanted)
+        strings = np.sort(wanted.sparkSession.read.parquet(forest.folder).select("string").toArrow()["string"])
+        ranges = visits.select("query_id", "low", "high").distinct().toArrow()
+        ascents = ranges.drop_null()
+        matches = np.searchsorted(strings, ascents["high"], "right") - np.searchsorted(strings, ascents["low"])
+        shuffled[len(strings)] += visits.count()
+        scored[len(strings)] += matches.sum() + 40 * (len(ranges) - len(ascents))
+        return visits
+
+    rng, search = np.random.default_rng(0), PrefixForestSearch(leaf_rows=500)
+    for clusters in (100, 400):
+        vectors = np.repeat(rng.normal(size=(clusters, 32)), 40, axis=0) + rng.normal(0, 0.2, (40 * clusters, 32))
+        listed = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+        with monkeypatch.context() as patch:
+            patch.setattr(nearest._Forest, "visits", counted)
+            found = search.search(embeddings(spark, listed), embeddings(spark, listed[::20])).collect()
+        truth = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(listed, listed[::100], 20)}
+        assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
+
+    small, large = sorted(scored)
+    assert shuffled[large] <= 6 * shuffled[small] and scored[large] <= 6 * scored[small]
+    assert scored[large] < 0.05 * len(listed) * len(listed[::20])
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
