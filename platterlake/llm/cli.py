@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterlake.errors import InputError, MissingInputError
-from platterlake.llm import decontamination, language_id, language_model, packing, pii, quality, token_counts
+from platterlake.llm import decontamination, language_id, language_model, packing, pii, quality, secrets, token_counts
+from platterlake.llm.clustering import OrchardKMeans
 from platterlake.llm.jaccard_join import ChosenPathJoin
 from platterlake.llm.nearest import PrefixForestSearch
 from platterlake.llm.pii_labelers import COMMON_NAMES
+from platterlake.llm.resampling import ImportanceResampler
+from platterlake.llm.secret_samples import labelled_samples
 from platterlake.llm.warc import WebArchive
 from platterlake.session import build_session
 from platterlake.sources import storage
@@ -104,6 +107,29 @@ def search(spark: SparkSession, embeddings: str, queries: str, *, neighbours: in
     return PrefixForestSearch(neighbours).search(_read(spark, embeddings), _read(spark, queries))
 
 
+def cluster(spark: SparkSession, embeddings: str, *, clusters: int, dimensions: int, rounds: int = 5) -> DataFrame:
+    """Group embeddings by k-means, and give each its cluster and its squared distance from the centroid."""
+    rows, kmeans = _read(spark, embeddings), OrchardKMeans(clusters, dimensions, rounds)
+    return kmeans.assign(rows, kmeans.fit(rows))
+
+
+def resample(
+    spark: SparkSession, documents: str, target: str, *, share: float = 0.05, least_words: int = 20, seed: int = 0
+) -> DataFrame:
+    """Draw a share of the documents, favouring those whose n-grams are like those of the target texts."""
+    resampler = ImportanceResampler(share, least_words, seed=seed)
+    return resampler.keep_drawn(_read(spark, documents), _read(spark, target))
+
+
+def remove_secrets(spark: SparkSession, documents: str, *, samples: str = "") -> DataFrame:
+    """Put placeholders for passwords, keys and tokens. The option is a table of more examples: value and is_secret."""
+    docs = _read(spark, documents)
+    examples = labelled_samples(docs)
+    if samples:
+        examples = examples.unionByName(_read(spark, samples).select(examples.columns))
+    return secrets.redact(docs, secrets.fit_scanner(examples))
+
+
 _COMMANDS = (
     filter_quality,
     deduplicate,
@@ -116,6 +142,9 @@ _COMMANDS = (
     archive,
     fetch,
     search,
+    cluster,
+    resample,
+    remove_secrets,
 )
 
 

@@ -1,14 +1,21 @@
 """Each operator over a whole table of a data folder, with the settings used in production."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterlake.llm import decontamination, language_id, language_model, packing, pii, quality, token_counts, warc
+from platterlake.llm.clustering import OrchardKMeans
 from platterlake.llm.encoders import vocabulary_file
 from platterlake.llm.frames import in_fold, read_corpus
 from platterlake.llm.jaccard_join import ChosenPathJoin
 from platterlake.llm.nearest import PrefixForestSearch
 from platterlake.llm.pii_labelers import BASE_KINDS
+from platterlake.llm.resampling import ImportanceResampler
+from platterlake.llm.secret_samples import labelled_samples
+from platterlake.llm.secrets import BASE_KINDS as SECRET_FORMATS
+from platterlake.llm.secrets import fit_scanner
 from platterlake.sources.storage import session_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -72,6 +79,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those in the four strict formats."""
+    docs = read_corpus(spark, data_dir)
+    found = docs.select("doc_id", pii.fit_pii(docs).spans().alias("spans"))
+    return _span_report(found, F.filter("spans", lambda span: span["is_base"]), BASE_KINDS)
+
+
+def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
+    """Per document: how many ``base`` spans it has of each kind, their digest, and all its ``spans`` written out."""
 
     def listed(spans: Column | str) -> Column:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -80,11 +94,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    docs = read_corpus(spark, data_dir)
-    found = docs.select("doc_id", pii.fit_pii(docs).spans().alias("spans"))
-    base = F.filter("spans", lambda span: span["is_base"])
     digest = F.sha2(listed(base), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), digest, listed("spans").alias("spans"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +123,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guess = language_id.fit_languages(docs.where(~held_out)).predict()
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings of 64 components into 40 clusters, each with its inertia and a digest of its centroid."""
+    rows, kmeans = read_corpus(spark, data_dir, "embeddings"), OrchardKMeans(clusters=40, dimensions=64, seed=2)
+    codebook = kmeans.fit(rows)
+    digests = F.lit(codebook.digests()).cast("array<string>")
+    return kmeans.assign(rows, codebook).withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark, and draw a twentieth of those with 20 words or more."""
+    docs, target = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return ImportanceResampler(seed=42).draw(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets, with counts and a digest of those in the three fixed formats."""
+    docs = read_corpus(spark, data_dir)
+    found = docs.select("doc_id", fit_scanner(labelled_samples(docs)).spans().alias("spans"))
+    return _span_report(found, F.filter("spans", lambda span: span["kind"].isin(*SECRET_FORMATS)), SECRET_FORMATS)

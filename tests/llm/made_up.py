@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns of their own.
 CLASHING = ("score", "text_key", "words", "group", "row", "doc", "found", "set_id", "listed_id", "digest", "kept")
+CLASHING += ("rank", "weight", "cluster", "distance", "vector", "spans")
 
 _SYLLABLES = "an be cor da el fi gu ha in jo ka lu mi no or pa qui re sa tu ul ve wo xi yo ze".split()
 

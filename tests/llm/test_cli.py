@@ -14,6 +14,8 @@ TABLES = {
     "labels": {"doc_id": [1, 3, 4], "quality": [1, 0, 1]},
     "benchmark": {"item_id": [1], "text": ["buy now"]},
     "pages": {"page_id": [1, 2], "url": ["https://example.org/a", "https://example.com/"], "html": ["one", "two"]},
+    "keys": {"doc_id": [1], "text": ["use q7Zx0Lk9Vw3Rj8Pb2Xm5Ty1N once"]},
+    "samples": {"value": ["readOnlyReplica"], "is_secret": [False]},
     "embeddings": {"vec_id": [1, 2, 3], "embedding": [[1.0, 0.0], [2.0, 0.1], [-1.0, 1.0]]},
 }
 
@@ -40,6 +42,9 @@ def run(spark, tmp_path):
         ("count-tokens documents bpe output", "n_bytes", [len(text) for text in TABLES["documents"]["text"]]),
         ("pack documents bpe output --end-id 1", "sequence_id", [0]),
         ("search embeddings embeddings output --neighbours 1", "vec_id", [1, 1, 2]),
+        ("cluster embeddings output --clusters 3 --dimensions 2", "cluster", [0, 1, 2]),
+        ("resample documents benchmark output --share 0.34", "doc_id", [1]),
+        ("remove-secrets keys output --samples samples", "text", ["use [SECRET] once"]),
     ],
 )
 def test_a_command_writes_its_rows(run, tmp_path, line, column, expected):

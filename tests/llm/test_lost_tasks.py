@@ -3,8 +3,10 @@
 import pyarrow as pa
 
 from platterlake.llm import packing, token_counts
+from platterlake.llm.clustering import OrchardKMeans
 from platterlake.llm.encoders import vocabulary_file
 from platterlake.llm.jaccard_join import ChosenPathJoin
+from platterlake.llm.resampling import ImportanceResampler
 from platterlake.llm.warc import WebArchive
 from tests.comparison import assert_rows
 from tests.llm import made_up
@@ -24,6 +26,15 @@ def test_packing_counting_and_joining(spark):
         assert_rows(operator(unreliable(docs)), operator(docs).collect())
 
 
+def test_resampling_and_clustering(spark):
+    docs, kmeans = made_up.documents(spark, ROWS), OrchardKMeans(clusters=3, dimensions=2, rounds=2)
+    resampler, target = ImportanceResampler(share=0.3), made_up.documents(spark, ROWS[:2])
+    assert_rows(resampler.draw(unreliable(docs), unreliable(target)), resampler.draw(docs, target).collect())
+    rows = spark.range(50).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding")
+    expected = kmeans.assign(rows, kmeans.fit(rows)).collect()
+    assert_rows(kmeans.assign(unreliable(rows), kmeans.fit(unreliable(rows))), expected)
+
+
 def test_files_of_lost_tasks_do_not_count_in_an_archive(spark, tmp_path):
     rows = [(number, f"http://example.org/{number}", text) for number, text in ROWS]
     pages = made_up.table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
