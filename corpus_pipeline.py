@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with ``labels`` and
 ``benchmark``. All but the last return documents with the columns that they were given, whatever those are. An empty
-table passes through every stage as an empty one.
+table passes through every stage as an empty one, and every stage reads a text to its end, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +16,35 @@ from platterlake.sources import storage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, and with them null and empty texts. Repeated rows stay."""
+    """Drop the documents that the classifier rejects, and with them null and empty texts. Repeated rows stay.
+
+    A score at the threshold passes. A very long text is judged by all its passages.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the least ``doc_id`` of each group of copies and near copies. Texts without words stay."""
+    """Keep one row with the least ``doc_id`` of each group of copies and near copies. Texts without words stay.
+
+    A repeated row stays once, and different texts that tie for the least id all stay. A very long text is compared by
+    all its shingles.
+    """
     return ChosenPathJoin().keep_one(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of any benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a window of any benchmark item. Null and empty texts hold none.
+
+    Repeated rows stay or go together. A very long text goes for one window anywhere in it.
+    """
     return decontamination.remove_documents(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data, and count ``n_chars`` again. Every row stays, and a null text stays null."""
+    """Put placeholders for personal data, and count ``n_chars`` again. Every row stays, and a null text stays null.
+
+    A very long text is searched to its end, and a very long secret is replaced whole.
+    """
     redacted = pii.redact(docs, pii.fit_pii(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -41,7 +54,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence of 2,048 tokens.
 
-    A null or empty text is the one id that ends a document, and a repeated row is packed again.
+    A null or empty text is the one id that ends a document, and a repeated row is packed again. A very long text is
+    cut into as many pieces as it needs.
     """
     sequences = packing.pack_sequences(docs, vocabulary_file(queries.TOKENIZER), end_id=queries.END_OF_DOCUMENT)
     return packing.pieces(sequences)
