@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platterlake.modeling import anomalies, bootstrap, clusters, factors, outlook, prediction, spares, survival
+from platterlake.modeling.transfers import plan_transfers
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.storage import session_folder
 
@@ -51,6 +52,12 @@ def spare_stock_plan(spark: SparkSession, data_dir: str, service_level: float =
     return spares.plan_spares(raw, stock, date(2020, 1, 1), date(2020, 3, 31), service_level)
 
 
+def spare_transfers(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+    """Which datacenter should send spares to which for the first quarter of 2020, and what is left to order."""
+    raw, stock = read_reports(spark, data_dir), read_table(spark, data_dir, "spare_stock")
+    return plan_transfers(raw, stock, date(2020, 1, 1), date(2020, 3, 31), service_level)
+
+
 def remaining_life_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of service that each working drive has left, with a range."""
     return outlook.remaining_life(read_reports(spark, data_dir))

@@ -11,7 +11,7 @@ from platterlake.operators.reports import SERIAL, usable_reports
 LONGEST_LEAD_DAYS = 365
 USUAL_LEAD_DAYS = 30
 
-_SHELF = ["datacenter", "model"]
+SHELF = ["datacenter", "model"]
 
 
 def plan_spares(raw: DataFrame, stock: DataFrame, start: date, end: date, service_level: float) -> DataFrame:
@@ -29,17 +29,22 @@ def plan_spares(raw: DataFrame, stock: DataFrame, start: date, end: date, servic
     sightings = usable_reports(raw.where(F.col("date") <= eve.isoformat()).dropna(subset="datacenter"))
     latest = F.min(F.struct(-F.unix_date("day"), "datacenter"))["datacenter"]
     places = sightings.groupBy(SERIAL).agg(latest.alias("datacenter"))
-    demand = outlook.drives.join(places, SERIAL, "left").groupBy(*_SHELF).agg(
+    demand = outlook.drives.join(places, SERIAL, "left").groupBy(*SHELF).agg(
         F.count("*").alias("drives"), F.sum(outlook.failure_chance(days, retiring=True)).alias("forecast")
     )
-    shelves = stock.groupBy(*_SHELF).agg(
-        F.sum(F.greatest("quantity", F.lit(0))).alias("in_stock"),
-        F.max(F.when(F.col("lead_days").between(1, LONGEST_LEAD_DAYS), F.col("lead_days"))).alias("lead_days"),
-    )
-    plan = demand.join(shelves, _SHELF, "left").fillna({"in_stock": 0, "lead_days": USUAL_LEAD_DAYS})
+    plan = demand.join(shelves(stock), SHELF, "left").fillna({"in_stock": 0, "lead_days": USUAL_LEAD_DAYS})
     plan = plan.withColumn("needed", poisson_quantile(F.col("forecast") * F.col("lead_days") / days, service_level))
     to_order = F.greatest(F.col("needed") - F.col("in_stock"), F.lit(0))
-    return plan.select(*_SHELF, "drives", "in_stock", "lead_days", "forecast", "needed", to_order.alias("to_order"))
+    return plan.select(*SHELF, "drives", "in_stock", "lead_days", "forecast", "needed", to_order.alias("to_order"))
+
+
+def shelves(stock: DataFrame) -> DataFrame:
+    """The spares ``in_stock`` and the ``lead_days`` of each datacenter and model that has lots."""
+    longest = F.max(F.when(F.col("lead_days").between(1, LONGEST_LEAD_DAYS), F.col("lead_days")))
+    return stock.groupBy(*SHELF).agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("in_stock"),
+        F.coalesce(longest, F.lit(USUAL_LEAD_DAYS)).alias("lead_days"),
+    )
 
 
 def poisson_quantile(mean: Column, level: float) -> Column:

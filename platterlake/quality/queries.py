@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platterlake.quality import consistency, coverage, deliveries, naming, restatements, slots, tickets
+from platterlake.quality.stale_listings import stale_listings
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import stored_archives, stored_files
 from platterlake.sources.storage import session_folder
@@ -87,6 +88,11 @@ def slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.slot_conflicts(read_table(spark, data_dir, "slot_reports"))
 
 
+def stale_slot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drives that a pod still lists after they have failed, retired or gone elsewhere."""
+    return stale_listings(read_table(spark, data_dir, "slot_reports"), read_reports(spark, data_dir))
+
+
 def swap_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service tickets that are incomplete, repeated, or contradicted by the drives' own reports."""
     return tickets.doubtful_tickets(read_reports(spark, data_dir), read_table(spark, data_dir, "drive_swaps"))

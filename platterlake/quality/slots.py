@@ -8,7 +8,13 @@ from platterlake.functions.text import is_filled, real_date
 from platterlake.operators.reports import SERIAL, each_day
 from platterlake.sources import storage
 
-_SLOT = ("pod_id", "pod_slot_num")
+SLOT = ("pod_id", "pod_slot_num")
+
+
+def listed_days(listings: DataFrame) -> DataFrame:
+    """The mask of the ``days`` of each ``month`` on which a slot lists a drive."""
+    listed = listings.where(is_filled(SERIAL)).withColumn("day", real_date("date")).dropna(subset=[*SLOT, "day"])
+    return listed.groupBy(*SLOT, month_of("day").alias("month"), SERIAL).agg(F.bit_or(day_bit("day")).alias("days"))
 
 
 def slot_conflicts(listings: DataFrame) -> DataFrame:
@@ -18,16 +24,14 @@ def slot_conflicts(listings: DataFrame) -> DataFrame:
     slot's latest day. Listings are first reduced to a mask of days per slot, drive and month, so that repeats cost
     nothing, and a slot's window has one row per day however many drives answer with its id.
     """
-    listed = listings.where(is_filled(SERIAL)).withColumn("day", real_date("date")).dropna(subset=[*_SLOT, "day"])
-    masks = listed.groupBy(*_SLOT, month_of("day").alias("month"), SERIAL).agg(F.bit_or(day_bit("day")).alias("days"))
-    masks = storage.materialize(masks)
-    days = each_day(masks, "days").groupBy(*_SLOT, "month", "day").agg(F.count("*").alias("drives"))
+    masks = storage.materialize(listed_days(listings))
+    days = each_day(masks, "days").groupBy(*SLOT, "month", "day").agg(F.count("*").alias("drives"))
 
-    timeline = Window.partitionBy(*_SLOT).orderBy("day")
+    timeline = Window.partitionBy(*SLOT).orderBy("day")
     numbered = days.withColumns(
         {"run": F.count_if(F.col("drives") == 1).over(timeline), "is_last": F.lead("day").over(timeline).isNull()}
     )
-    run_months = numbered.where(F.col("drives") > 1).groupBy(*_SLOT, "month", "run").agg(
+    run_months = numbered.where(F.col("drives") > 1).groupBy(*SLOT, "month", "run").agg(
         F.bit_or(day_bit("day")).alias("run_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -35,15 +39,15 @@ def slot_conflicts(listings: DataFrame) -> DataFrame:
         F.max("is_last").alias("ongoing"),
     )
     run_months = storage.materialize(run_months)
-    runs = run_months.groupBy(*_SLOT, "run").agg(
+    runs = run_months.groupBy(*SLOT, "run").agg(
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.sum(F.bit_count("run_days")).alias("conflict_days"),
         F.max("peak_drives").alias("peak_drives"),
         F.max("ongoing").alias("ongoing"),
     )
-    involved = masks.join(run_months, [*_SLOT, "month"]).where(F.col("days").bitwiseAND(F.col("run_days")) != 0)
-    serials = involved.groupBy(*_SLOT, "run").agg(F.sort_array(F.collect_set(SERIAL)).alias("serials"))
-    return runs.join(serials, [*_SLOT, "run"]).select(
-        *_SLOT, "first_day", "last_day", "conflict_days", "serials", "peak_drives", "ongoing"
+    involved = masks.join(run_months, [*SLOT, "month"]).where(F.col("days").bitwiseAND(F.col("run_days")) != 0)
+    serials = involved.groupBy(*SLOT, "run").agg(F.sort_array(F.collect_set(SERIAL)).alias("serials"))
+    return runs.join(serials, [*SLOT, "run"]).select(
+        *SLOT, "first_day", "last_day", "conflict_days", "serials", "peak_drives", "ongoing"
     )
