@@ -11,20 +11,22 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.errors import InputError
-from platterlake.modeling import prediction, spares
-from platterlake.plans import compaction, dashboard, lake, merge, refresh
+from platterlake.errors import InputError, ReconciliationError
+from platterlake.modeling import prediction, spares, transfers
+from platterlake.plans import compaction, curation, dashboard, lake, merge, refresh
 from platterlake.plans.corrections import CorrectedDriveDays
 from platterlake.plans.drive_days import load_drive_days
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.retention import RetainedLake
+from platterlake.plans.rollback import withdraw_archives
 from platterlake.plans.summary_update import merge_delivery
 from platterlake.session import build_session
 from platterlake.sources import storage
-from platterlake.sources.csv_folders import read_dataset
+from platterlake.sources.csv_datasets import read_dataset
 from platterlake.sources.database import Database
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import list_files
+from platterlake.sources.lakes import Lake
 from platterlake.sources.layouts import SUMMARIES
 from platterlake.sources.warehouse import Warehouse
 from platterlake.streaming.alerts import ErrorAlerts, VaultAlerts
@@ -69,7 +71,12 @@ def _published(spark: SparkSession, args: Arguments) -> Warehouse | Database:
     if not args.tables.startswith("jdbc:"):
         return Warehouse(spark, args.tables, args.database, getattr(args, "holds", ()))
     password = args.password or os.environ.get(_PASSWORD_VARIABLE)
-    return Database(spark, args.tables, args.user, password, table_options=args.table_options, text_type=args.text_type)
+    settings = {"table_options": args.table_options, "text_type": args.text_type, "swap": args.swap}
+    return Database(spark, args.tables, args.user, password, **settings)
+
+
+def _lake(spark: SparkSession, args: Arguments) -> Lake:
+    return Lake(spark, args.lake, args.partition_by, name=args.table_name)
 
 
 def _replacing(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -126,10 +133,18 @@ def _refresh_from_archives(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _curate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean and correct a data folder's reports, and publish their summaries if every row is accounted for."""
+    corrections = read_table(spark, args.data_dir, "drive_corrections")
+    ledger = curation.curated_refresh(_replacing(spark, args), corrections, args.target, _published(spark, args))
+    return ledger.groupBy("brand").sum(*curation.LEDGER_COUNTS).toDF("brand", *curation.LEDGER_COUNTS).orderBy("brand")
+
+
 def _add_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a CSV dataset of new rows to the published daily table, once."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    changes = merge_delivery(warehouse, read_dataset(spark, args.source), args.delivery_id)
+    rows = read_dataset(spark, args.source, ["date", "serial_number", "failure"])
+    changes = merge_delivery(warehouse, rows, args.delivery_id)
     return changes.where(changes.change != "unchanged").orderBy("date")
 
 
@@ -143,14 +158,33 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     dashboard.export_dashboard(_published(spark, args), args.target)
 
 
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Add a data folder's drive rows to a lake, in order of date."""
+    storage.require_apart(spark, args.data_dir, args.lake)
+    _lake(spark, args).append(read_reports(spark, args.data_dir))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a lake's small files into large ones."""
-    compaction.compact_lake(spark, args.lake, args.partition_by)
+    compaction.compact_lake(_lake(spark, args))
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Replace a lake's rows from before a day by their counts per day and model."""
-    RetainedLake(spark, args.lake, args.counts, args.partition_by).expire(args.cutoff)
+    RetainedLake(spark, args.lake, args.counts, args.partition_by, args.table_name).expire(args.cutoff)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take archives back out of a lake and its published tables, and list the published rows that change."""
+    rows = withdraw_archives(_lake(spark, args), Warehouse(spark, args.warehouse, args.database), args.archives)
+    is_unchanged = rows.drive_count.eqNullSafe(rows.previous_count) & (rows.drive_failures == rows.previous_failures)
+    return rows.where(~is_unchanged).orderBy(rows.report.desc(), "period", "brand")
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that a lake no longer uses. Delete them once no query that began before its change runs."""
+    for folder in _lake(spark, args).superseded():
+        print(folder)
 
 
 def _type_rows(spark: SparkSession, args: Arguments) -> None:
@@ -184,6 +218,13 @@ def _plan_spares(spark: SparkSession, args: Arguments) -> None:
     plan.write.mode("overwrite").parquet(args.target)
 
 
+def _plan_transfers(spark: SparkSession, args: Arguments) -> None:
+    """Write which datacenter should send spares to which for a period, and what is left to order."""
+    stock = read_table(spark, args.data_dir, "spare_stock")
+    plan = transfers.plan_transfers(_replacing(spark, args), stock, args.first, args.last, args.service_level)
+    plan.write.mode("overwrite").parquet(args.target)
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a query over a data folder, and show its first rows or write all of them."""
     query = reports()[args.name]
@@ -213,6 +254,7 @@ _ARGUMENTS = {
     "cutoff": {"type": date.fromisoformat, "help": "a day, as yyyy-MM-dd"},
     "first": {"type": date.fromisoformat, "help": "the first day of the period"},
     "last": {"type": date.fromisoformat, "help": "its last day"},
+    "archives": {"nargs": "+", "help": "the names of archives, as in source_archive"},
     "delivery_id": {"help": "a name that this delivery alone has"},
     "name": {"choices": list(reports()), "metavar": "name", "help": "one of the queries listed below"},
     "job": {"choices": list(_STREAM_JOBS), "metavar": "job", "help": "one of the jobs listed below"},
@@ -229,12 +271,15 @@ _ARGUMENTS = {
     "--branded-format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "--table-options": {"default": "", "help": "appended to CREATE TABLE, with {sort_key} filled in"},
     "--text-type": {"default": Database.text_type, "help": "the database's type for text"},
+    "--swap": {"nargs": "+", "default": [], "help": "statements that put {staging} in the place of {table}"},
     "--partition-by": {"default": "source_archive"},
+    "--table-name": {"help": "the lake's name in the catalog (default: one made from its path)"},
     "--output": {"help": "a Parquet folder to replace with the result"},
     "--every": {"help": "the interval of batches, such as '10 minutes' (default: catch up and stop)"},
     "--batch-bytes": {"type": int, "help": "the most input to take in one batch (default: all that has landed)"},
 }
-_PUBLISHED = "tables --database --user --password --table-options --text-type"
+_PUBLISHED = "tables --database --user --password --table-options --text-type --swap"
+_LAKE = "lake --partition-by --table-name"
 _COMMANDS = {
     "merge-archives": (_merge_archives, "source target --years --quarters --files"),
     "merge-folder": (_merge_folder, "source target --files"),
@@ -249,16 +294,21 @@ _COMMANDS = {
         _refresh_from_archives,
         f"source lake {_PUBLISHED} --holds --years --quarters --branded-format",
     ),
+    "curate": (_curate, f"data_dir target {_PUBLISHED} --holds"),
     "add-delivery": (_add_delivery, "source delivery_id warehouse --database"),
     "json": (_json, f"table {_PUBLISHED}"),
     "export": (_export, f"{_PUBLISHED} target"),
-    "compact": (_compact, "lake --partition-by"),
-    "expire": (_expire, "lake counts cutoff --partition-by"),
+    "append": (_append, f"data_dir {_LAKE}"),
+    "compact": (_compact, _LAKE),
+    "expire": (_expire, f"{_LAKE} counts cutoff"),
+    "withdraw": (_withdraw, f"{_LAKE} warehouse archives --database"),
+    "superseded": (_superseded, _LAKE),
     "type-rows": (_type_rows, "data_dir target"),
     "correct": (_correct, "data_dir target"),
     "train": (_train, "data_dir cutoff target"),
     "predict": (_predict, "data_dir first last predictor target"),
     "plan-spares": (_plan_spares, "data_dir first last target --service-level"),
+    "plan-transfers": (_plan_transfers, "data_dir first last target --service-level"),
     "report": (_report, "name data_dir --output"),
     "follow": (_follow, "job data_dir job_folder --every --batch-bytes"),
 }
@@ -287,15 +337,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for input that cannot be processed."""
+    """Run one command. The exit status is 1 for input that cannot be processed, and 2 for counts that disagree."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("platterlake").setLevel(logging.INFO)
     try:
         rows = args.run(build_session(f"platterlake {args.command}"), args)
-    except InputError as error:
+    except (InputError, ReconciliationError) as error:
         print(f"platterlake: {error}", file=sys.stderr)
-        return 1
+        return 1 if isinstance(error, InputError) else 2
     if rows is not None:
         rows.show(_ROWS_SHOWN, truncate=False)
     return 0

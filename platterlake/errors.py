@@ -1,6 +1,6 @@
-"""The errors a job raises about its input. All are raised before any output changes."""
+"""The errors that jobs raise. Those about the input are raised before any output changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 
 class InputError(ValueError):
@@ -23,3 +23,11 @@ class UnreadableArchiveError(InputError):
         self.total = total
         others = f" and {total - len(paths)} more" if total > len(paths) else ""
         super().__init__(f"Unreadable archives: {', '.join(paths)}{others}")
+
+
+class ReconciliationError(RuntimeError):
+    """The steps of a run disagree about its counts, so nothing was published."""
+
+    def __init__(self, differences: Mapping[str, Mapping[str, int]]):
+        self.differences = differences
+        super().__init__(f"Nothing was published, because the counts disagree: {differences}")

@@ -1,5 +1,8 @@
 """Small helpers for naming and choosing column values."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +14,25 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted_name(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """Any text as an SQL literal, for the statements that take no parameters."""
+    return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
+
+
+def is_among(value: ColumnOrName, values: Collection) -> Column:
+    """Like ``isin``, but a null matches a None."""
+    is_listed = column(value).isin([own for own in values if own is not None])
+    return is_listed | column(value).isNull() if None in values else is_listed
 
 
 def positive(value: ColumnOrName) -> Column:

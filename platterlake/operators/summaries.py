@@ -33,13 +33,15 @@ def with_brand(rows: DataFrame, rules: BrandRules = BRAND_RULES) -> DataFrame:
     return rows.withColumn("brand", brand("model", rules))
 
 
-def partial_counts(rows: DataFrame, *keys: str) -> DataFrame:
+def partial_counts(rows: DataFrame, *keys: str, with_rows: bool = False) -> DataFrame:
     """Both measures by ``day`` and the keys. The null day, for unreadable dates, may come in several rows.
 
     Rows are grouped by the text of their date, so each distinct date is parsed once and not once per row.
+    ``with_rows`` adds ``row_count``, the number of all rows.
     """
-    by_text = rows.groupBy("date", *keys).agg(*measures())
-    return by_text.select(real_date("date").alias("day"), *keys, *MEASURES)
+    by_text = rows.groupBy("date", *keys).agg(*measures(), F.count("*").alias("row_count"))
+    counts = by_text.select(real_date("date").alias("day"), *keys, *MEASURES, "row_count")
+    return counts if with_rows else counts.drop("row_count")
 
 
 def dated_counts(counts: DataFrame) -> DataFrame:

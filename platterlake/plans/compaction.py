@@ -1,74 +1,81 @@
-"""Rewrite a lake's many small files into a few large ones, in place."""
+"""Rewrite a lake's many small files into a few large ones, each with one range of days."""
 
 import math
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterlake.errors import MissingInputError
-from platterlake.functions.columns import named
+from platterlake.functions.columns import is_among, named
 from platterlake.functions.text import is_failure, is_filled
 from platterlake.operators.summaries import MEASURES
 from platterlake.sources import storage
-from platterlake.sources.files import BINARY_FILES
-from platterlake.sources.tables import Table, no_rows
+from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
 
 LARGEST_FILE_BYTES = 128 << 20
 SMALLEST_FILE_BYTES = 8 << 20
 
-_RUN_ROWS_LOG2 = 14
 
+def compact_lake(lake: Lake, file_bytes: int | None = None) -> None:
+    """Compact each partition whose files average under a quarter of ``file_bytes``.
 
-def compact_lake(
-    spark: SparkSession, path: str, partition_by: str = "source_archive", file_bytes: int | None = None
-) -> None:
-    """Compact each partition folder whose files average under a quarter of ``file_bytes``.
-
-    By default files are as large as still gives every core one to write, within the two limits above.
-    A partition's old files and their replacements are never readable together, and a run that was stopped
-    is completed by the next. Nothing else may write to the lake until a run has completed. The new files pass
-    through the lake's journal, which is empty again when a run ends.
+    By default files are as large as still gives every core one to write, within the two limits above. Every row is
+    written once. A partition's old files and their replacements are never readable together, and a run that is stopped
+    has changed either nothing or everything. Nothing else may write to the lake during a run.
     """
-    lake = Table(spark, path, partition_by=partition_by)
-    lake.finish()
-    if not lake.exists():
-        raise MissingInputError(f"There is no lake at {path}")
-    # One row per partition folder, all of which Spark has just listed in this process anyway.
-    partitions = file_inventory(spark, path, partition_by).collect()
-    bytes_per_core = sum(row["bytes"] for row in partitions) // spark.sparkContext.defaultParallelism
+    # A lake has a bounded number of partitions.
+    partitions = file_inventory(lake).collect()
+    bytes_per_core = sum(row["bytes"] for row in partitions) // lake.spark.sparkContext.defaultParallelism
     file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
     files_wanted = {
-        row[partition_by]: math.ceil(row["bytes"] / file_bytes)
+        row[lake.partition_by]: math.ceil(row["bytes"] / file_bytes)
         for row in partitions
         if row["file_count"] > 1 and row["bytes"] / row["file_count"] < file_bytes / 4
     }
     if files_wanted:
-        lake.rewrite(lambda rows: _regroup(rows, partition_by, files_wanted))
+        with storage.scratch_folder(lake.spark, "compaction") as scratch:
+            lake.replace_partitions(_regroup(lake.read(), lake.partition_by, files_wanted, scratch))
+
 
+def _regroup(rows: DataFrame, partition_by: str, files_wanted: dict[str | None, int], scratch: str) -> DataFrame:
+    """Give every output file a task of its own, and cut each partition's rows, in order of day, into equal runs.
 
-def _regroup(rows: DataFrame, partition_by: str, files_wanted: dict[str | None, int]) -> DataFrame:
-    """Give every output file a task of its own, and deal each partition's rows out among its files."""
+    Spark's own range partitioning would read all columns once more for its sample, and could cut a small partition in
+    two. Here the rows of each day are counted from that one column, in the partitions that take several files.
+    """
     values, files = list(files_wanted), list(files_wanted.values())
     *first_files, total = accumulate(files, initial=0)
     plan = pa.table({"_value": pa.array(values, pa.string()), "_files": files, "_first_file": first_files})
 
-    partition = named(partition_by)
-    # Runs of neighbouring rows stay together, which keeps them compressing well.
-    run = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _RUN_ROWS_LOG2))
-    chosen = rows.where(partition.isin(values) | partition.isNull()).withColumn("_run", run)
-    planned = chosen.join(rows.sparkSession.createDataFrame(plan), partition.eqNullSafe(F.col("_value")))
-    output_file = F.col("_first_file") + F.pmod("_run", "_files")
-    return planned.repartitionById(total, output_file.cast("int")).select(*map(named, rows.columns))
-
-
-def file_inventory(spark: SparkSession, path: str, partition_by: str = "source_archive") -> DataFrame:
-    """``file_count`` and ``bytes`` of each partition folder. No file is opened."""
-    if not storage.matching_names(spark, f"{path}/{partition_by}=*"):
-        return no_rows(spark, f"`{partition_by}` string, file_count bigint, bytes bigint")
-    files = spark.read.format("binaryFile").schema(f"{BINARY_FILES}, `{partition_by}` string").load(path)
-    return files.groupBy(partition_by).agg(F.count("*").alias("file_count"), F.sum("length").alias("bytes"))
+    partition, draw = named(partition_by), F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    chosen = with_sort_day(rows.where(is_among(partition, values)).withColumn("_draw", draw))
+    planned = chosen.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), partition.eqNullSafe(F.col("_value")))
+    output_file = F.col("_first_file")
+    if large := [value for value, count in files_wanted.items() if count > 1]:
+        days = _rows_by_day(chosen.where(is_among(partition, large)), partition_by)
+        days = storage.materialize(days, f"{scratch}/days")
+        same_day = partition.eqNullSafe(F.col("_partition")) & F.col("_day").eqNullSafe(F.col("_counted_day"))
+        planned = planned.join(days, same_day, "left")
+        # A day's rows fill its stretch at random, so a day with very many rows is shared by several files.
+        place = (F.col("_before") + F.pmod("_draw", "_rows")) / F.col("_total")
+        output_file += F.coalesce(F.floor(place * F.col("_files")), F.lit(0))
+    dealt = planned.repartitionById(total, output_file.cast("int")).select(*map(named, rows.columns), "_day")
+    return in_date_order(dealt, partition_by)
+
+
+def _rows_by_day(rows: DataFrame, partition_by: str) -> DataFrame:
+    """The ``_rows`` of each partition and day, how many come ``_before`` them, and the partition's ``_total``."""
+    keys = named(partition_by).alias("_partition"), F.col("_day").alias("_counted_day")
+    days, partition = rows.groupBy(*keys).agg(F.count("*").alias("_rows")), Window.partitionBy("_partition")
+    so_far = F.sum("_rows").over(partition.orderBy(F.asc_nulls_last("_counted_day")))
+    return days.withColumns({"_before": so_far - F.col("_rows"), "_total": F.sum("_rows").over(partition)})
+
+
+def file_inventory(lake: Lake) -> DataFrame:
+    """``file_count`` and ``bytes`` of each partition. No file is opened."""
+    sizes = F.count("*").alias("file_count"), F.sum("bytes").alias("bytes")
+    return lake.files().groupBy(named(lake.partition_by)).agg(*sizes)
 
 
 def lake_contents(rows: DataFrame, files: DataFrame, partition_by: str = "source_archive") -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterlake.functions.periods import month_of
-from platterlake.operators.corrections import DELETE, invalid_corrections, valid_corrections, winner
+from platterlake.operators.corrections import DELETE, PRECEDENCE, invalid_corrections, valid_corrections, winner
 from platterlake.operators.reports import DRIVE_DAY, per_drive_day, usable_reports
 from platterlake.sources import storage
-from platterlake.sources.tables import Table
+from platterlake.sources.lakes import Lake
+from platterlake.sources.tables import months_near
 
 _VALUES = ("model", "capacity_bytes", "failed")
 _SCHEMA = """
@@ -29,38 +30,42 @@ class CorrectedDriveDays:
     path: str
 
     @property
-    def _table(self) -> Table:
-        return Table(self.spark, self.path, _SCHEMA, partition_by="month")
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.path, "month", _SCHEMA)
 
     def load(self, raw: DataFrame) -> None:
         """Replace the table with the raw rows: their greatest model and capacity, failed if any failed."""
         greatest = [F.max(name).alias(name) for name in ("model", "capacity_bytes")]
-        drive_days = per_drive_day(usable_reports(raw), *greatest)
-        self._table.replace(drive_days.withColumns({"in_base": F.lit(True), "month": month_of("day")}))
+        self.lake.replace(_by_month(per_drive_day(usable_reports(raw), *greatest).withColumn("in_base", F.lit(True))))
 
     def merge(self, corrections: DataFrame, rejects_path: str) -> None:
-        """Apply the corrections. Those with a bad key or kind replace the table at ``rejects_path``."""
+        """Apply the corrections. Those with a bad key or kind replace the table at ``rejects_path``.
+
+        The months that they touch are read once and written once, and no other is read.
+        """
         invalid_corrections(corrections).write.mode("overwrite").parquet(rejects_path)
-        offered = valid_corrections(corrections).withColumn("in_base", F.lit(False))
+        winners = valid_corrections(corrections).groupBy(*DRIVE_DAY).agg(winner("change_kind", *_VALUES))
         with storage.scratch_folder(self.spark, "corrections") as scratch:
-            winners = storage.materialize(_settle(offered), f"{scratch}/winners")
-
-            def apply(current: DataFrame) -> DataFrame:
-                current = self._table.partitions_touched(current, winners)
-                contested = current.join(winners, list(DRIVE_DAY), "left_semi").unionByName(winners)
-                untouched = current.join(winners, list(DRIVE_DAY), "left_anti")
-                return self._table.clustered(untouched.unionByName(_settle(contested)))
-
-            self._table.rewrite(apply)
+            winners = storage.materialize(winners, f"{scratch}/winners")
+            if months := months_near(winners):
+                current = self.lake.read().where(F.col("month").isin(months))
+                self.lake.replace_partitions(_by_month(_settle(current.join(winners, list(DRIVE_DAY), "full"))))
 
     def read(self) -> DataFrame:
         """The drive-days that remain, each with its ``origin``: ``base``, ``updated`` or ``inserted``."""
         origin = F.when(F.col("change_kind").isNull(), "base").when(F.col("in_base"), "updated").otherwise("inserted")
-        remaining = self._table.read().where(~F.col("change_kind").eqNullSafe(DELETE))
+        remaining = self.lake.read().where(~F.col("change_kind").eqNullSafe(DELETE))
         return remaining.select(*DRIVE_DAY, *_VALUES, origin.alias("origin"))
 
 
-def _settle(versions: DataFrame) -> DataFrame:
-    """The latest version of each drive-day. A base row has no time of issue, so any correction beats it."""
-    settled = versions.groupBy(*DRIVE_DAY).agg(F.max("in_base").alias("in_base"), winner("change_kind", *_VALUES))
-    return settled.select(*DRIVE_DAY, "in_base", "winner.*", month_of("day").alias("month"))
+def _settle(paired: DataFrame) -> DataFrame:
+    """The later of each stored row and its ``winner``. A base row has no time of issue, so any correction beats it."""
+    offered, stored = (F.struct(*(F.col(f"{side}{name}") for name in PRECEDENCE)) for side in ("winner.", ""))
+    names = (*PRECEDENCE, "change_kind", *_VALUES)
+    values = (F.when(offered > stored, F.col(f"winner.{name}")).otherwise(F.col(name)).alias(name) for name in names)
+    return paired.select(*DRIVE_DAY, F.coalesce("in_base", F.lit(False)).alias("in_base"), *values)
+
+
+def _by_month(drive_days: DataFrame) -> DataFrame:
+    """Gather a small month's rows into one file, and split a large month over many tasks."""
+    return drive_days.withColumn("month", month_of("day")).hint("rebalance", "month")

@@ -8,7 +8,7 @@ from platterlake.functions.text import as_whole_number
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.sources import storage
 from platterlake.sources.archives import archive_period
-from platterlake.sources.csv_files import CsvDelivery
+from platterlake.sources.csv_files import Delivery
 from platterlake.sources.datasets import SCHEMAS, table_path
 from platterlake.sources.files import file_name, list_files
 from platterlake.sources.tables import as_struct, no_rows
@@ -37,7 +37,7 @@ def load_drive_days(spark: SparkSession, source: str, data_dir: str) -> DataFram
     return lake.log().where(failed).select("archive_path", "problem")
 
 
-def _typed_rows(delivery: CsvDelivery, archives: DataFrame) -> DataFrame:
+def _typed_rows(delivery: Delivery, archives: DataFrame) -> DataFrame:
     origin = {"source_archive": file_name("archive_path"), "received_at": F.col("landed_at")}
     columns = as_struct(SCHEMAS["drive_days"])
 

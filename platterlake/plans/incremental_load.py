@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from platterlake.operators.summaries import MEASURES, measures
 from platterlake.sources import archives, storage
-from platterlake.sources.csv_files import REPORT_COLUMNS, CsvDelivery
+from platterlake.sources.csv_files import REPORT_COLUMNS, Delivery
 from platterlake.sources.tables import no_rows
 
 _LOG = "archive_path string, load_status string, problem string, logged_at timestamp_ntz, load_id int"
 _OUTCOMES = "archive_path string, outcome string, row_count bigint, drive_count bigint, drive_failures bigint"
 _COMMITTED = "_COMMITTED"
 
-Shape = Callable[[CsvDelivery, DataFrame], DataFrame]
+Shape = Callable[[Delivery, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,13 @@ class ArchiveLake:
             return None
 
         load_id = max(self.loads(), default=0) + 1
-        with storage.scratch_folder(self.spark, "unpacked") as scratch:
-            unpacked = archives.unpack(available.join(pending, "path", "left_semi"), scratch)
-            unpacked.log_unreadable()
-            records = shape(unpacked.delivery, pending)
+        with storage.scratch_folder(self.spark, "survey") as scratch:
+            surveyed = archives.survey(available.join(pending, "path", "left_semi"), scratch)
+            surveyed.log_unreadable()
+            records = shape(surveyed.delivery, pending)
             records.write.mode("overwrite").parquet(self.folder("records", load_id))
             entries = pending.select(F.col("path").alias("archive_path")).join(
-                unpacked.unreadable, "archive_path", "left"
+                surveyed.unreadable, "archive_path", "left"
             )
             entries.select(
                 "archive_path",

@@ -29,11 +29,11 @@ def merge_archives(
     """
     storage.require_apart(spark, source, target)
     chosen = archives.choose_quarters(list_files(spark, source), years, quarters)
-    with storage.scratch_folder(spark, "unpacked") as scratch:
-        unpacked = archives.unpack(chosen, scratch)
-        unpacked.require_intact()
-        unpacked.delivery.require_files(f"the chosen archives of {source}")
-        write_csv(unpacked.delivery.records(), target, files=files)
+    with storage.scratch_folder(spark, "survey") as scratch:
+        surveyed = archives.survey(chosen, scratch)
+        surveyed.require_intact()
+        surveyed.delivery.require_files(f"the chosen archives of {source}")
+        write_csv(surveyed.delivery.records(), target, files=files)
 
 
 def merge_folder(spark: SparkSession, source: str, target: str, *, files: int | None = None) -> None:
@@ -43,6 +43,6 @@ def merge_folder(spark: SparkSession, source: str, target: str, *, files: int |
     """
     storage.require_apart(spark, source, target)
     with storage.scratch_folder(spark, "delivered") as scratch:
-        delivery = csv_files.read_files(list_files(spark, source)).stored_in(scratch)
+        delivery = csv_files.read_files(list_files(spark, source), scratch).stored_in(scratch)
         delivery.require_files(source)
         write_csv(delivery.records(), target, files=files)

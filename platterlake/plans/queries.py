@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterlake.operators.reports import SERIAL
-from platterlake.plans import dashboard, lake, refresh
+from platterlake.plans import curation, dashboard, lake, refresh
 from platterlake.plans.corrections import CorrectedDriveDays
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.retry import retry_once
@@ -127,3 +127,9 @@ def row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into accepted and quarantined ones, and return the latter with their reasons."""
     quarantined = lake.validate(read_reports(spark, data_dir), session_folder(spark, "validated")).quarantined
     return quarantined.select("date", SERIAL, "model", "capacity_bytes", "failure", "source_archive", "reasons")
+
+
+def curated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and correct the reports, publish their summaries, and account for every row by day and brand."""
+    raw, corrections = read_reports(spark, data_dir), read_table(spark, data_dir, "drive_corrections")
+    return curation.curated_refresh(raw, corrections, session_folder(spark, "curated"), Warehouse.temporary(spark))

@@ -1,21 +1,23 @@
 """The reporting run: brand the merged rows, summarise them and publish the summaries.
 
 Each step can be run alone, passing its result on as a CSV folder. ``full_refresh`` and
-``archives_to_reports`` run all of them and aggregate the drive rows only once. Every step replaces its
-output completely, so the way to recover from a stop is to run it again.
+``archives_to_reports`` run all of them, aggregate the drive rows only once, and publish only if all steps agree on
+their counts. Every step replaces its output completely, so the way to recover from a stop is to run it again.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.errors import SchemaError
 from platterlake.operators import summaries
+from platterlake.plans.reconciliation import Reconciliation, row_totals, sums_of
 from platterlake.plans.retry import retry_once
 from platterlake.sources import archives, layouts, storage
+from platterlake.sources.csv_datasets import open_dataset
 from platterlake.sources.csv_files import REPORT_COLUMNS, read_summary_folder
-from platterlake.sources.csv_folders import read_csv, read_dataset, write_csv
+from platterlake.sources.csv_folders import read_csv, write_csv
 from platterlake.sources.database import Database
 from platterlake.sources.files import list_files
 from platterlake.sources.layouts import Layout
@@ -25,24 +27,23 @@ DatasetFormat = Literal["parquet", "csv"]
 Destination = Warehouse | Database
 
 # How each summary is added up from the counts by day and brand.
-_ROLL_UPS = {
+ROLL_UPS = {
     layouts.DAILY_SUMMARY: summaries.daily,
     layouts.YEARLY_SUMMARY: summaries.yearly,
     layouts.YEARLY_BRAND_SUMMARY: summaries.yearly_by_brand,
 }
 
-
-def _read_rows(spark: SparkSession, source: str, needed: Sequence[str], *targets: str) -> DataFrame:
-    storage.require_apart(spark, source, *targets)
-    rows = read_dataset(spark, source)
-    if absent := [name for name in needed if name not in rows.columns]:
-        raise SchemaError(f"{source} lacks the columns {absent}")
-    return rows
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def brand_dataset(spark: SparkSession, source: str, target: str) -> None:
     """Replace the CSV folder ``target`` with the rows of the CSV dataset ``source``, plus their brand."""
-    write_csv(summaries.with_brand(_read_rows(spark, source, ["model"], target)), target)
+    storage.require_apart(spark, source, target)
+    with open_dataset(spark, source) as dataset:
+        dataset.require(["model"])
+        # The folder is marked complete only once it is clear that the scan need not be repeated.
+        dataset.scan(lambda rows: write_csv(summaries.with_brand(rows), target, **_UNMARKED))
+    storage.write_marker(spark, f"{target}/_SUCCESS")
 
 
 def _counts_for(rows: DataFrame, tables: Sequence[Layout]) -> DataFrame:
@@ -52,26 +53,33 @@ def _counts_for(rows: DataFrame, tables: Sequence[Layout]) -> DataFrame:
 
 def summarise(rows: DataFrame, layout: Layout) -> DataFrame:
     """The daily, yearly or yearly brand summary of drive rows."""
-    return _ROLL_UPS[layout](_counts_for(rows, [layout]))
+    return ROLL_UPS[layout](_counts_for(rows, [layout]))
 
 
 def write_summary(rows: DataFrame, layout: Layout, target: str, files: int = 1) -> DataFrame:
     """Replace the CSV folder ``target`` with one summary of the rows, and return it as read back."""
-    summary = summarise(rows, layout)
-    write_csv(summary, target, files=files)
-    return read_csv(rows.sparkSession, target, summary.schema)
+    return _write_back(summarise(rows, layout), target, files)
 
 
 def summarise_dataset(spark: SparkSession, source: str, layout: Layout, target: str) -> DataFrame:
     """``write_summary`` for the rows of a merged or branded CSV dataset."""
+    storage.require_apart(spark, source, target)
     needed = [name for name in REPORT_COLUMNS if name != "model" or "brand" in layout.sort_by]
-    return write_summary(_read_rows(spark, source, needed, target), layout, target)
+    with open_dataset(spark, source) as dataset:
+        path = f"{dataset.scratch}/counts"
+        counts = dataset.scan(lambda rows: storage.materialize(_counts_for(rows, [layout]), path), needed)
+        return _write_back(ROLL_UPS[layout](counts), target, files=1)
+
+
+def _write_back(rows: DataFrame, target: str, files: int | None = None) -> DataFrame:
+    write_csv(rows, target, files=files)
+    return read_csv(rows.sparkSession, target, rows.schema)
 
 
 def publish_folder(source: str, layout: Layout, destination: Destination) -> None:
     """Replace a published table with a summary folder. No CSV file or a misfit value leaves it untouched."""
     if isinstance(destination, Warehouse):
-        storage.require_apart(destination.spark, source, destination.table(layout).path)
+        storage.require_apart(destination.spark, source, destination.folder(layout))
     destination.publish(layout, read_summary_folder(destination.spark, source))
 
 
@@ -83,7 +91,7 @@ def publish_summaries(rows: DataFrame, destination: Destination, tables: Sequenc
     with storage.scratch_folder(destination.spark, "counts") as scratch:
         counts = storage.materialize(_counts_for(rows, tables), f"{scratch}/counts")
         for layout in tables:
-            destination.publish(layout, _ROLL_UPS[layout](counts))
+            destination.publish(layout, ROLL_UPS[layout](counts))
 
 
 def full_refresh(
@@ -91,11 +99,16 @@ def full_refresh(
 ) -> None:
     """From the merged CSV dataset to the three published tables, in a warehouse or an SQL database.
 
-    ``lake`` receives the branded dataset in ``branded`` and one CSV folder per summary. Missing input fails
-    before any output changes, and a step that fails is tried once more.
+    ``lake`` receives the branded dataset in ``branded``, one CSV folder per summary, and the counts of all steps in
+    ``reconciliation.json``. If the rows read, stored and summed differ, ``ReconciliationError`` is raised and nothing
+    is published. Missing input fails before any output changes, and a step that fails is tried once more.
     """
-    _require_own_folders(source, lake, destination)
-    _report(_read_rows(spark, source, REPORT_COLUMNS), lake, destination, branded_format)
+    require_own_folders(source, lake, destination, "branded")
+    accounts = Reconciliation()
+    with open_dataset(spark, source) as dataset:
+        dataset.require(REPORT_COLUMNS)
+        branded = retry_once(dataset.scan, lambda rows: _brand(rows, lake, branded_format, accounts))
+    _report(branded, accounts, lake, destination)
 
 
 def archives_to_reports(
@@ -112,39 +125,45 @@ def archives_to_reports(
     Unreadable archives add nothing. They are logged, listed in ``unreadable_archives`` in the lake, and
     returned.
     """
-    _require_own_folders(source, lake, destination)
-    storage.require_apart(spark, source, f"{lake}/unreadable_archives")
-    chosen = archives.choose_quarters(list_files(spark, source), years, quarters)
-    with storage.scratch_folder(spark, "unpacked") as scratch:
-        unpacked = archives.unpack(chosen, scratch)
-        unpacked.log_unreadable()
-        unpacked.delivery.require_files(f"the chosen archives of {source}")
-        _report(unpacked.delivery.records(reserved=["brand"]), lake, destination, branded_format)
-        retry_once(write_csv, unpacked.unreadable, f"{lake}/unreadable_archives")
-    return read_csv(spark, f"{lake}/unreadable_archives", unpacked.unreadable.schema)
-
-
-def _require_own_folders(source: str, lake: str, destination: Destination) -> None:
-    """Refuse a run whose input, lake folders and tables would overwrite one another."""
-    folders = [f"{lake}/{name}" for name in ("branded", *(layout.name for layout in layouts.SUMMARIES))]
-    is_in_folders = isinstance(destination, Warehouse)
-    tables = [destination.table(layout).path for layout in layouts.SUMMARIES] if is_in_folders else []
-    storage.require_apart(destination.spark, source, *folders, *tables)
+    require_own_folders(source, lake, destination, "branded", "unreadable_archives")
+    chosen, accounts = archives.choose_quarters(list_files(spark, source), years, quarters), Reconciliation()
+    with storage.scratch_folder(spark, "survey") as scratch:
+        surveyed = archives.survey(chosen, scratch)
+        surveyed.log_unreadable()
+        surveyed.delivery.require_files(f"the chosen archives of {source}")
+        branded = retry_once(_brand, surveyed.delivery.records(reserved=["brand"]), lake, branded_format, accounts)
+        _report(branded, accounts, lake, destination)
+        return retry_once(_write_back, surveyed.unreadable, f"{lake}/unreadable_archives")
+
+
+def require_own_folders(source: str | None, lake: str, destination: Destination, *outputs: str) -> None:
+    """Refuse a run whose input, tables, summary folders and other ``outputs`` would overwrite one another."""
+    folders = [f"{lake}/{name}" for name in (*outputs, *(layout.name for layout in layouts.SUMMARIES))]
+    tables = list(map(destination.folder, layouts.SUMMARIES)) if isinstance(destination, Warehouse) else []
+    if source:
+        storage.require_apart(destination.spark, source, *folders, *tables)
     for table in tables:
         storage.require_apart(destination.spark, table, *folders)
 
 
-def _report(rows: DataFrame, lake: str, destination: Destination, branded_format: DatasetFormat) -> None:
-    branded = retry_once(_store, summaries.with_brand(rows), f"{lake}/branded", branded_format)
-    with storage.scratch_folder(destination.spark, "counts") as scratch:
-        counts = retry_once(storage.materialize, summaries.partial_counts(branded, "brand"), f"{scratch}/counts")
-        for layout, roll_up in _ROLL_UPS.items():
-            retry_once(write_csv, roll_up(counts), f"{lake}/{layout.name}")
-            retry_once(destination.publish, layout, roll_up(counts))
+def publish_reconciled(counts: DataFrame, accounts: Reconciliation, lake: str, destination: Destination) -> None:
+    """Write the three summaries of stored counts by day and brand, and publish them if all steps so far agree."""
+    for layout, roll_up in ROLL_UPS.items():
+        write = partial(write_csv, path=f"{lake}/{layout.name}")
+        retry_once(accounts.counted, layout.name, roll_up(counts), sums_of(*summaries.MEASURES), write)
+    accounts.settle(destination.spark, lake)
+    for layout, roll_up in ROLL_UPS.items():
+        retry_once(destination.publish, layout, roll_up(counts))
 
 
-def _store(rows: DataFrame, path: str, dataset_format: DatasetFormat) -> DataFrame:
-    if dataset_format == "parquet":
-        return storage.materialize(rows, path)
-    write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+def _brand(rows: DataFrame, lake: str, dataset_format: DatasetFormat, accounts: Reconciliation) -> DataFrame:
+    store, path = storage.materialize if dataset_format == "parquet" else _write_back, f"{lake}/branded"
+    return accounts.counted("read", rows, row_totals(), lambda read: store(summaries.with_brand(read), path))
+
+
+def _report(branded: DataFrame, accounts: Reconciliation, lake: str, destination: Destination) -> None:
+    with storage.scratch_folder(destination.spark, "counts") as scratch:
+        counts = summaries.partial_counts(branded, "brand", with_rows=True)
+        store = partial(storage.materialize, path=f"{scratch}/counts")
+        counts = retry_once(accounts.counted, "branded", counts, sums_of("row_count", *summaries.MEASURES), store)
+        publish_reconciled(counts, accounts, lake, destination)

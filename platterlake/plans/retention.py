@@ -1,7 +1,7 @@
 """Expire old drive rows from a lake into counts per day and model, from which every summary can still be rebuilt.
 
 The counts of the rows that a run will remove are set aside first, under the id of that change to the lake. They are
-added to the table of counts once the lake has a receipt for the change, and that table takes each id only once. So
+added to the table of counts once the lake has applied the change, and that table takes each id only once. So
 wherever a run stops, the next one neither loses nor doubles a row.
 """
 
@@ -9,14 +9,14 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterlake.errors import MissingInputError
-from platterlake.functions.columns import named
+from platterlake.functions.columns import is_among, named
 from platterlake.functions.text import real_date
-from platterlake.operators.summaries import MEASURES, measures
+from platterlake.operators.summaries import MEASURES, partial_counts
 from platterlake.sources import storage
+from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
 from platterlake.sources.tables import Table
 
 _SUMS = ("row_count", *MEASURES)
@@ -31,10 +31,11 @@ class RetainedLake:
     lake_path: str
     counts_path: str
     partition_by: str = "source_archive"
+    table_name: str | None = None
 
     @property
-    def lake(self) -> Table:
-        return Table(self.spark, self.lake_path, partition_by=self.partition_by)
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.lake_path, self.partition_by, name=self.table_name)
 
     @property
     def _counts(self) -> Table:
@@ -47,57 +48,44 @@ class RetainedLake:
     def expire(self, cutoff: date) -> None:
         """Replace the rows with a real date before ``cutoff`` by their counts, whenever they arrived.
 
-        Only partitions that hold such rows are rewritten. Add late rows with ``lake.append``; the next run adds
-        those of expired days to their counts.
+        The lake's files are in order of date, so finding those rows reads hardly any others. Only partitions that hold
+        some are rewritten. Add late rows with ``lake.append``; the next run adds those of expired days to their counts.
         """
         storage.require_apart(self.spark, self.lake_path, self.counts_path)
-        if not self.lake.exists():
-            raise MissingInputError(f"There is no lake at {self.lake_path}")
+        rows, partition = self.lake.read(), named(self.partition_by)
         self._settle()
-        if not self._has_partitions():
-            return
-        counted = _count(self.lake.read(), self.partition_by).withColumn("expires", F.col("day") < cutoff)
         with storage.scratch_folder(self.spark, "retention") as scratch:
-            counted = storage.materialize(counted.fillna({"expires": False}), f"{scratch}/counts")
-            # One row for each partition folder.
-            partitions = counted.groupBy(named(self.partition_by)).agg(F.min("expires"), F.max("expires")).collect()
-            if not any(some_expire for _, _, some_expire in partitions):
+            expired = partial_counts(rows.where(is_before(cutoff)), *{"model", self.partition_by}, with_rows=True)
+            expired = storage.materialize(expired, f"{scratch}/counts")
+            # A lake has a bounded number of partitions.
+            if not (touched := [value for (value,) in expired.select(partition).distinct().collect()]):
                 return
-            _add_up(counted.where("expires")).write.mode("overwrite").parquet(self._pending)
+            _add_up(expired).write.mode("overwrite").parquet(self._pending)
         change_id = uuid.uuid4().hex
         storage.write_marker(self.spark, f"{self._pending}/_CHANGE-{change_id}")
 
-        mixed = [value for value, all_expire, some_expire in partitions if some_expire and not all_expire]
-        partition = named(self.partition_by)
-        in_mixed = partition.isin(mixed) | (partition.isNull() & F.lit(None in mixed))
-        stays = ~(real_date("date") < cutoff).eqNullSafe(True)
-        emptied = [value for value, all_expire, _ in partitions if all_expire]
-        self.lake.rewrite(lambda rows: rows.where(in_mixed & stays), change_id, emptied=emptied)
+        staying = with_sort_day(rows.where(is_among(partition, touched))).where(~is_before(cutoff).eqNullSafe(True))
+        self.lake.replace_partitions(in_date_order(staying, self.partition_by), touched, [change_id])
         self._settle()
 
     def tiers(self) -> DataFrame:
         """The counts per ``day`` and ``model``, by ``tier``: ``expired`` as stored, and ``live`` from the lake."""
-        tiers = self._counts.read().withColumn("tier", F.lit("expired"))
-        if self._has_partitions():
-            tiers = tiers.unionByName(_add_up(_count(self.lake.read())).withColumn("tier", F.lit("live")))
-        return tiers.select("day", "model", "tier", *_SUMS)
-
-    def _has_partitions(self) -> bool:
-        return bool(storage.matching_names(self.spark, f"{self.lake_path}/{self.partition_by}=*"))
+        expired = self._counts.read().withColumn("tier", F.lit("expired"))
+        live = _add_up(partial_counts(self.lake.read(), "model", with_rows=True)).withColumn("tier", F.lit("live"))
+        return expired.unionByName(live).select("day", "model", "tier", *_SUMS)
 
     def _settle(self) -> None:
-        """Finish the last change to the lake, and add the counts of what it removed."""
-        self.lake.finish()
+        """Add the counts of what the last change to the lake removed."""
         for marker in storage.matching_names(self.spark, f"{self._pending}/_CHANGE-*"):
             if self.lake.has_applied(change_id := marker.removeprefix("_CHANGE-")):
                 removed = self.spark.read.schema(_COUNTS).parquet(self._pending)
                 self._counts.rewrite(lambda counts: _add_up(counts.unionByName(removed)), change_id)
 
 
-def _count(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partial counts. Rows are grouped by the text of their date, so each distinct one is parsed once."""
-    by_text = rows.groupBy("date", "model", *map(named, keys)).agg(F.count("*").alias("row_count"), *measures())
-    return by_text.withColumn("day", real_date("date"))
+def is_before(cutoff: date) -> Column:
+    """Whether a row has a real date before the cutoff. The range of text is the part that Parquet can skip by."""
+    in_range = (F.col("date") >= date.min.isoformat()) & (F.col("date") < cutoff.isoformat())
+    return in_range & real_date("date").isNotNull()
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -20,13 +20,13 @@ def merge_delivery(warehouse: Warehouse, rows: DataFrame, delivery_id: str) -> D
     counted once: sending it again, or restarting, only returns what it changed the first time. Publishing the
     table anew forgets every delivery but those that the warehouse says the new rows hold, which change nothing.
     """
-    table = warehouse.table(DAILY_SUMMARY)
-    table.finish()
-    changes_path = f"{table.path}_changes/{table.generation()}/delivery-{quote(delivery_id, safe='')}"
-    is_new = not table.has_applied(delivery_id)
+    version, name = warehouse.version(DAILY_SUMMARY), f"delivery-{quote(delivery_id, safe='')}"
+    changes_path = f"{warehouse.folder(DAILY_SUMMARY)}_changes/{version.generation}/{name}"
+    is_new = delivery_id not in version.changes
     if is_new or not storage.exists(warehouse.spark, f"{changes_path}/_SUCCESS"):
         delivered = conform(daily_summary(rows if is_new else rows.limit(0)), DAILY_SUMMARY)
-        _compare(table.read(), delivered).write.mode("overwrite").parquet(changes_path)
+        published = warehouse.read(DAILY_SUMMARY) if version.number else delivered.limit(0)
+        _compare(published, delivered).write.mode("overwrite").parquet(changes_path)
     changes = warehouse.spark.read.schema(_CHANGES).parquet(changes_path)
     warehouse.upsert(DAILY_SUMMARY, changes.where(F.col("change") != "unchanged"), delivery_id)
     return changes

@@ -1,33 +1,47 @@
-"""ZIP archives of daily CSV files, opened inside tasks."""
+"""ZIP archives of daily CSV files, opened inside tasks.
 
+An archive that is damaged anywhere must contribute nothing, and the columns must be known before the first record. So
+archives are first *surveyed*: every member is inflated to verify its checksum, and only its header is kept. The records
+are then read straight from the archives. Inflating twice is cheaper than storing the inflated text in between.
+"""
+
+import json
 import logging
-import lzma
-import struct
-import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import BinaryIO
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platterlake.errors import UnreadableArchiveError
 from platterlake.functions.periods import require_quarters
-from platterlake.sources import csv_blocks, storage
-from platterlake.sources.csv_files import CsvDelivery
-from platterlake.sources.files import FileAccess, file_name, for_each_file, handle, is_data_path, spread
+from platterlake.sources import csv_blocks, storage, zip_members
+from platterlake.sources.csv_files import Delivery
+from platterlake.sources.files import (
+    FileAccess,
+    file_name,
+    for_each_file,
+    handle,
+    is_data_path,
+    register_source,
+    spread,
+)
+from platterlake.sources.zip_members import DAMAGE, ZippedCsv, open_zip
 
 log = logging.getLogger(__name__)
 
-# An archive on shared storage is unpacked by one task for every this many bytes of it.
+# An archive on shared storage is verified by one task for every this many bytes of it.
 SHARE_BYTES = 32 << 20
 
 _QUARTER_NAME = r"\Adata_Q([1-4])_([0-9]{4})\.zip\z"
 _PATHS_IN_A_MESSAGE = 100
-# What a damaged, encrypted or foreign file raises. The bzip2 decoder raises a plain OSError.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
-_SMALLEST_ZIP_BYTES = 22
+_HEADER_BYTES = 4 << 10
+_SURVEY = """
+    archive_path string, location string, archive_size bigint,
+    member string, entry int, checksum bigint, size bigint, header array<string>, problem string"""
 
 
 def archive_period() -> tuple[Column, Column]:
@@ -43,35 +57,6 @@ def choose_quarters(archives: DataFrame, years: Sequence[int], quarters: Sequenc
     return archives.where(year.isin(list(years)) & quarter.isin(list(quarters)))
 
 
-class StorageError(Exception):
-    """An archive could not be fetched. That says nothing about the archive, so its task fails and is run again."""
-
-
-class _Fetched:
-    """A stream whose failures cannot be mistaken for those of a decoder."""
-
-    def __init__(self, stream: BinaryIO):
-        self._stream = stream
-
-    def read(self, size: int | None = None) -> bytes:
-        try:
-            return self._stream.read(size)
-        except OSError as error:
-            raise StorageError(error) from error
-
-    def __getattr__(self, name: str):
-        return getattr(self._stream, name)
-
-
-def _open_zip(stream: BinaryIO, size: int) -> zipfile.ZipFile:
-    if size < _SMALLEST_ZIP_BYTES:
-        raise zipfile.BadZipFile("File is too short")
-    archive = zipfile.ZipFile(_Fetched(stream))
-    if any(not 0 <= entry.header_offset < size for entry in archive.infolist()):
-        raise zipfile.BadZipFile("A member lies outside the file")
-    return archive
-
-
 def list_members(archives: DataFrame) -> DataFrame:
     """``path``, ``member`` and ``size_bytes`` from each archive's directory, without unpacking anything.
 
@@ -81,8 +66,8 @@ def list_members(archives: DataFrame) -> DataFrame:
     def visit(access: FileAccess, file: dict) -> list[tuple]:
         with access.open(file) as stream:
             try:
-                entries = _open_zip(stream, file["size"]).infolist()
-            except _DAMAGE:
+                entries = open_zip(stream, file["size"]).infolist()
+            except DAMAGE:
                 return [(file["path"], None, None)]
         return [(file["path"], e.filename, e.file_size) for e in entries if not e.filename.endswith("/")]
 
@@ -91,10 +76,54 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class UnpackedArchives:
+class ArchiveDelivery(Delivery):
+    """The data files inside ``archives``, as a stored table of their ``members``."""
+
+    members: DataFrame
+    archives: DataFrame
+    origin = zip_members.ORIGIN
+
+    @property
+    def headers(self) -> DataFrame:
+        return self.members
+
+    def where(self, condition: Column | str) -> "ArchiveDelivery":
+        """Only the members whose ``archive_path``, ``member``, ``size`` or ``header`` meet a condition.
+
+        No other member is inflated again, and an archive in a folder is not even opened if it has none of them.
+        """
+        return replace(self, members=storage.materialize(self.members.where(condition)))
+
+    def _parse(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        if handle(self.archives) == "content":
+            return self._parse_stored(names, schema)
+        spark = self.members.sparkSession
+        options = {
+            "members": json.dumps([unquote(file) for file in self.members.inputFiles()]),
+            "names": json.dumps(list(names)),
+            "cores": spark.sparkContext.defaultParallelism,
+        }
+        return spark.read.format(register_source(spark, ZippedCsv)).schema(schema).load(**options)
+
+    def _parse_stored(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """An archive that lies in a table cannot be fetched in parts, so it is read by the task that scans it."""
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                archive = open_zip(FileAccess().open(file), file["size"])
+                entries = [archive.infolist()[number] for number in sorted(file["entries"])]
+                yield from zip_members.member_blocks(archive, file["path"], entries)
+
+        wanted = self.members.groupBy(F.col("archive_path").alias("path")).agg(F.collect_set("entry").alias("entries"))
+        chosen = self.archives.select("path", "size", "content").join(wanted, "path")
+        return chosen.mapInArrow(lambda batches: zip_members.parse(blocks(batches), names, schema), schema)
+
+
+@dataclass(frozen=True)
+class Survey:
     """The CSV files of the intact archives, and ``archive_path`` and ``problem`` of the others."""
 
-    delivery: CsvDelivery
+    delivery: ArchiveDelivery
     unreadable: DataFrame
     unreadable_count: int
 
@@ -113,54 +142,45 @@ class UnpackedArchives:
         return self.unreadable.orderBy("archive_path").take(_PATHS_IN_A_MESSAGE)
 
 
-def unpack(archives: DataFrame, scratch: str, share_bytes: int = SHARE_BYTES) -> UnpackedArchives:
-    """Inflate every member once, keeping the text of the data files in a scratch folder.
+def survey(archives: DataFrame, scratch: str, share_bytes: int = SHARE_BYTES) -> Survey:
+    """Verify every member of a file set of archives, keeping one row for each data file in a scratch folder.
 
-    Every member's checksum is verified on the way. An archive that fails anywhere contributes nothing, not
-    even the members before the damage.
+    An archive that fails anywhere contributes nothing, not even the members before the damage.
     """
-    schema = "archive_path string, member string, header array<string>, text string, problem string"
-    blocks = for_each_file(_shares(archives, share_bytes), _unpack_share, schema)
-    origin = ("archive_path", "member")
-    blocks = CsvDelivery(blocks, origin).stored_in(scratch).blocks
-
-    problems = blocks.where(F.col("problem").isNotNull())
-    unreadable = problems.groupBy("archive_path").agg(F.min("problem").alias("problem"))
-    # Once stored, the list is known to be small, so dropping those archives shuffles no text.
-    unreadable = storage.materialize(unreadable, f"{scratch}/unreadable")
-    count = unreadable.count()
-    intact = blocks.join(unreadable, "archive_path", "left_anti") if count else blocks
-    return UnpackedArchives(CsvDelivery(intact, origin), unreadable, count)
+    surveyed = for_each_file(spread(_shares(archives, share_bytes), scratch), _survey_share, _SURVEY)
+    members = storage.materialize(surveyed, f"{scratch}/surveyed")
+    problems = members.dropna(subset="problem").groupBy("archive_path").agg(F.min("problem").alias("problem"))
+    unreadable = storage.materialize(problems, f"{scratch}/unreadable")
+    if count := unreadable.count():
+        members = storage.materialize(members.join(unreadable, "archive_path", "left_anti"), f"{scratch}/intact")
+    return Survey(ArchiveDelivery(members, archives), unreadable, count)
 
 
 def _shares(archives: DataFrame, share_bytes: int) -> DataFrame:
     """Split large archives into shares: share k of n takes every n-th member, starting with the k-th."""
     # Sharing stored content would copy it to every task. A cell is at most 2 GB, so it stays whole.
     shares = F.lit(1) if handle(archives) == "content" else F.greatest(F.ceil(F.col("size") / share_bytes), F.lit(1))
-    return spread(
-        archives.select(
-            "path",
-            handle(archives),
-            F.col("size").alias("archive_size"),
-            (F.col("size") / shares).alias("size"),
-            shares.alias("shares"),
-            F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
-        )
+    return archives.select(
+        "path",
+        handle(archives),
+        F.col("size").alias("archive_size"),
+        (F.col("size") / shares).alias("size"),
+        shares.alias("shares"),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
     )
 
 
-def _unpack_share(access: FileAccess, file: dict) -> Iterator[tuple]:
-    path, member = file["path"], None
+def _survey_share(access: FileAccess, file: dict) -> Iterator[tuple]:
+    source = file["path"], file.get("location"), file["archive_size"]
     with access.open(file) as stream:
         try:
-            archive = _open_zip(stream, file["archive_size"])
-            for entry in archive.infolist()[file["share"] :: file["shares"]]:
-                member = entry.filename
+            archive = open_zip(stream, file["archive_size"])
+            for number, entry in list(enumerate(archive.infolist()))[file["share"] :: file["shares"]]:
                 with archive.open(entry) as content:
-                    if is_data_path(member):
-                        for header, text in csv_blocks.read_blocks(content):
-                            yield path, member, header, text, None
+                    if is_data_path(entry.filename):
+                        header, _ = next(csv_blocks.read_blocks(content, _HEADER_BYTES))
+                        yield *source, entry.filename, number, entry.CRC, entry.file_size, header, None
                     while content.read(csv_blocks.BLOCK_BYTES):
                         pass
-        except _DAMAGE as damage:
-            yield path, member, None, None, str(damage) or type(damage).__name__
+        except DAMAGE as damage:
+            yield *source, None, None, None, None, None, str(damage) or type(damage).__name__

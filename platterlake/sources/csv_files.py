@@ -4,6 +4,7 @@ Fields keep their text and are null when empty or absent. Byte-order marks, blan
 are ignored. If a header repeats a name, the first counts.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ from platterlake.sources.files import FileAccess, data_files, for_each_file, han
 REPORT_COLUMNS = ("date", "serial_number", "model", "failure")
 # Spark's CSV source reads no more columns than this.
 MAX_COLUMNS = 20_480
+BLOCKS = "file_path string, header array<string>, text string"
 
 # Small row groups let the blocks of one large file be scanned by many tasks.
 _BLOCK_FILE_OPTIONS = {
@@ -30,35 +32,35 @@ _BLOCK_FILE_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class CsvDelivery:
-    """Delivered CSV text, as blocks with a ``header``, a ``text`` and the ``origin`` columns."""
+class Delivery(ABC):
+    """Delivered CSV files, each known by its ``origin`` columns."""
 
-    blocks: DataFrame
     origin: tuple[str, ...]
 
-    def stored_in(self, folder: str) -> "CsvDelivery":
-        """Read the sources once, into a scratch folder. Later steps then all see the same content."""
-        path = f"{folder}/blocks"
-        self.blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(path)
-        return CsvDelivery(self.blocks.sparkSession.read.schema(self.blocks.schema).parquet(path), self.origin)
+    @property
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """The origin and the ``header`` of every file, at least once."""
+
+    @abstractmethod
+    def _parse(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """The origin and the named fields of every record, as the columns of ``schema``."""
 
     def names(self) -> list[str]:
         """The names in any header, in order of first appearance over the sorted origins."""
-        layouts = self.blocks.groupBy("header").agg(F.min(F.struct(*self.origin)).alias("origin"))
+        layouts = self.headers.groupBy("header").agg(F.min(F.struct(*self.origin)).alias("origin"))
         first_seen = (
             layouts.select("origin", F.posexplode("header").alias("position", "name"))
             .groupBy("name")
             .agg(F.min(F.struct("origin", "position")).alias("first_seen"))
         )
         names = [row.name for row in first_seen.orderBy("first_seen").select("name").take(MAX_COLUMNS + 1)]
-        if len(names) > MAX_COLUMNS:
-            raise InputError(f"The headers hold over {MAX_COLUMNS} names; some file probably has no header")
+        require_usable(names)
         return names
 
     def require_files(self, source: str) -> None:
         """Fail unless there is at least one CSV file, empty or not."""
-        if self.blocks.select(*self.origin).isEmpty():
+        if self.headers.select(*self.origin).isEmpty():
             raise MissingInputError(f"No CSV files found in {source}")
 
     def records(self, names: Sequence[str] | None = None, reserved: Sequence[str] = ()) -> DataFrame:
@@ -70,9 +72,29 @@ class CsvDelivery:
         if names is None:
             names = list(dict.fromkeys([*self.names(), *REPORT_COLUMNS]))
         columns = [*self.origin, *column_names(names, [*self.origin, *reserved])]
-        schema = StructType([StructField(name, StringType()) for name in columns])
+        return self._parse(names, StructType([StructField(name, StringType()) for name in columns]))
+
+
+@dataclass(frozen=True)
+class CsvDelivery(Delivery):
+    """Loose files, as ``BLOCKS`` of their text."""
+
+    blocks: DataFrame
+    origin = ("file_path",)
+
+    @property
+    def headers(self) -> DataFrame:
+        return self.blocks
+
+    def stored_in(self, folder: str) -> "CsvDelivery":
+        """Read the sources once, into a scratch folder. Later steps then all see the same content."""
+        path = f"{folder}/blocks"
+        self.blocks.write.mode("overwrite").options(**_BLOCK_FILE_OPTIONS).parquet(path)
+        return CsvDelivery(self.blocks.sparkSession.read.schema(self.blocks.schema).parquet(path))
+
+    def _parse(self, names: Sequence[str], schema: StructType) -> DataFrame:
         parse = partial(csv_blocks.bind_by_name, origin=self.origin, names=names, schema=to_arrow_schema(schema))
-        return self.blocks.where(F.col("text") != "").select(*self.origin, "header", "text").mapInArrow(parse, schema)
+        return self.blocks.where(F.col("text") != "").mapInArrow(parse, schema)
 
     def value_counts(self) -> DataFrame:
         """``column_name``, ``value`` and ``occurrences``, counted within each batch but not across them.
@@ -83,6 +105,11 @@ class CsvDelivery:
         return blocks.mapInArrow(csv_blocks.count_values, "column_name string, value string, occurrences bigint")
 
 
+def require_usable(names: Sequence[str]) -> None:
+    if len(names) > MAX_COLUMNS:
+        raise InputError(f"The headers hold over {MAX_COLUMNS} names; some file probably has no header")
+
+
 def column_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     """A usable column name for each header name.
 
@@ -101,21 +128,20 @@ def column_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     return [chosen[name] for name in names]
 
 
-def deliver(files: DataFrame) -> CsvDelivery:
-    """Every file of a file set, whatever its name, with ``file_path`` as its origin."""
+def blocks_of(access: FileAccess, file: dict) -> Iterator[tuple]:
+    with access.stream(file) as stream:
+        for header, text in csv_blocks.read_blocks(stream):
+            yield file["path"], header, text
 
-    def visit(access: FileAccess, file: dict) -> Iterator[tuple]:
-        with access.stream(file) as stream:
-            for header, text in csv_blocks.read_blocks(stream):
-                yield file["path"], header, text
 
-    schema = "file_path string, header array<string>, text string"
-    return CsvDelivery(for_each_file(files.select("path", handle(files)), visit, schema), ("file_path",))
+def deliver(files: DataFrame) -> CsvDelivery:
+    """Every file of a file set, whatever its name."""
+    return CsvDelivery(for_each_file(files.select("path", handle(files)), blocks_of, BLOCKS))
 
 
-def read_files(files: DataFrame) -> CsvDelivery:
-    """The data files of a file set, with ``file_path`` as their origin."""
-    return deliver(spread(data_files(files)))
+def read_files(files: DataFrame, scratch: str | None = None) -> CsvDelivery:
+    """The data files of a file set. Their listing is kept in ``scratch``, or else until the application ends."""
+    return deliver(spread(data_files(files), scratch))
 
 
 def read_headers(files: DataFrame) -> DataFrame:

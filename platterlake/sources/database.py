@@ -1,9 +1,16 @@
-"""Published tables in an SQL database, reached over JDBC."""
+"""Published tables in an SQL database, reached over JDBC.
+
+Every task inserts its rows in a transaction of its own, so a table that is being loaded is incomplete for a while, and
+stays so if the load fails. Rows are therefore loaded into a staging table, which then takes the published table's place
+in one transaction. A reader sees the old rows or the new ones, never none.
+"""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +22,17 @@ from platterlake.sources.layouts import Layout, conform
 
 SETTINGS = "spark.platterlake.jdbc"
 
+# The swap for a database that commits after every change of its schema. The table keeps its old definition.
+SWAP_ROWS = ("DELETE FROM {table}", "INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
 _INSERT_ATTEMPTS = 3
+# How a table is renamed: the usual way, and that of other databases by the name in their URL.
+_RENAME = "ALTER TABLE {staging} RENAME TO {table}"
+_OTHER_RENAMES = {
+    "db2": "RENAME TABLE {staging} TO {table}",
+    "derby": "RENAME TABLE {staging} TO {table}",
+    "sqlserver": "EXEC sp_rename '{staging}', '{table}'",
+}
 
 
 @dataclass(frozen=True)
@@ -25,6 +42,10 @@ class Database:
     ``options`` go to Spark's JDBC source as they are, for example ``driver``.
     ``table_options`` is appended to ``CREATE TABLE`` with ``{sort_key}`` filled in, for databases that
     store tables sorted: ``ENGINE = MergeTree ORDER BY ({sort_key})``.
+
+    The old table is dropped and the staging table renamed, if the database can do both in one transaction, and
+    otherwise the swap is ``SWAP_ROWS``. ``swap`` names other statements, such as for a database without transactions:
+    ``EXCHANGE TABLES {table} AND {staging}``.
     """
 
     spark: SparkSession
@@ -36,6 +57,7 @@ class Database:
     text_type: str = "VARCHAR(255)"
     batch_size: int = 10_000
     max_connections: int = 4
+    swap: Sequence[str] = ()
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -52,14 +74,37 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:platterlake_{uuid.uuid4().hex};create=true")
 
     def publish(self, layout: Layout, rows: DataFrame) -> None:
-        """Drop and recreate a table, and insert the rows in bulk, in key order.
+        """Recreate a table from its declared columns, with the rows inserted in bulk and in key order.
 
-        The rows are computed and checked before the table is dropped. A task that is lost just after its
-        commit inserts its rows twice, so the table is counted afterwards and recreated if the count is off.
-        After an error, publish again.
+        After an error the old table is still there. Publish again; that also replaces a staging table left behind.
         """
+        staging = f"{layout.name}_staging"
+        self._load(layout, rows, staging)
+        is_new = self._table(layout.name) is None
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = ", ".join(dialect.quoteIdentifier(name) for name in layout.schema.names)
+        rename = _OTHER_RENAMES.get(self.url.split(":")[1], _RENAME)
+        with self._transaction() as connection:
+            if is_new:
+                statements = [rename]
+            elif self.swap or not connection.getMetaData().supportsDataDefinitionAndDataManipulationTransactions():
+                statements = [*(self.swap or SWAP_ROWS), "DROP TABLE {staging}"]
+            else:
+                statements = ["DROP TABLE {table}", rename]
+            for statement in statements:
+                statement = statement.format(table=layout.name, staging=staging, columns=columns)
+                connection.createStatement().executeUpdate(statement)
+
+    def read(self, layout: Layout) -> DataFrame:
+        """The declared columns of a table, as the database holds them."""
+        if (table := self._table(layout.name)) is None:
+            raise MissingInputError(f"{layout.name} has not been published in the database")
+        return table.select(*(table[c.name].cast(c.dataType).alias(c.name) for c in layout.schema))
+
+    def _load(self, layout: Layout, rows: DataFrame, staging: str) -> None:
+        """A task that is lost just after its commit inserts its rows twice, so a load is counted and maybe repeated."""
         options = {
-            **self._connection(layout),
+            **self._connection(staging),
             "batchsize": self.batch_size,
             "numPartitions": self.max_connections,
             "createTableOptions": self.table_options.format(sort_key=", ".join(layout.sort_by)),
@@ -71,23 +116,42 @@ class Database:
             sent = checked.count()
             for _ in range(_INSERT_ATTEMPTS):
                 checked.orderBy(*layout.sort_by).write.format("jdbc").mode("overwrite").options(**options).save()
-                if (stored := self.read(layout).count()) == sent:
+                if (stored := self._table(staging).count()) == sent:
                     return
-        raise RuntimeError(f"{layout.name} holds {stored} rows after {sent} were inserted")
+        raise RuntimeError(f"{staging} holds {stored} rows after {sent} were inserted")
 
-    def read(self, layout: Layout) -> DataFrame:
-        """The declared columns of a table, as the database holds them."""
+    def _table(self, name: str) -> DataFrame | None:
         try:
-            table = self.spark.read.format("jdbc").options(**self._connection(layout), fetchsize=self.batch_size).load()
+            return self.spark.read.format("jdbc").options(**self._connection(name), fetchsize=self.batch_size).load()
         except (AnalysisException, Py4JJavaError) as error:
             if _is_about_a_name(error):
-                raise MissingInputError(f"{layout.name} has not been published in the database") from error
+                return None
             raise
-        return table.select(*(table[c.name].cast(c.dataType).alias(c.name) for c in layout.schema))
 
-    def _connection(self, layout: Layout) -> dict[str, str]:
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection made as Spark makes its own. What it does is committed if the block ends well."""
+        jvm, settings = self.spark._jvm, {name: str(value) for name, value in self._connection("none").items()}
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            in_transaction = connection.getMetaData().supportsTransactions()
+            connection.setAutoCommit(not in_transaction)
+            try:
+                yield connection
+            except BaseException:
+                if in_transaction:
+                    connection.rollback()
+                raise
+            if in_transaction:
+                connection.commit()
+        finally:
+            connection.close()
+
+    def _connection(self, table: str) -> dict[str, str]:
         login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value is not None}
-        return {**self.options, **login, "url": self.url, "dbtable": layout.name}
+        return {**self.options, **login, "url": self.url, "dbtable": table}
 
 
 def _is_about_a_name(error: AnalysisException | Py4JJavaError) -> bool:

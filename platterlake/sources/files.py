@@ -7,13 +7,17 @@ readers of CSV files and archives take either form.
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
+from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,14 +26,18 @@ from platterlake.functions.columns import ColumnOrName, column
 from platterlake.sources import storage
 
 BYTES_PER_TASK = 128 << 20
-# The columns of Spark's ``binaryFile`` source.
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# How Spark names the folder of a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # The levels of a tree whose folders are dealt out to tasks. Below them a task walks its own subtree.
 _SHUFFLED_LEVELS = 2
 _LISTING = "path string, size bigint, modified_micros bigint, is_folder boolean"
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8 << 20
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 16 << 10
+
+_registered_sources: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
 
 
 class FileAccess:
@@ -52,6 +60,10 @@ class FileAccess:
         filesystem, path = self.resolve(file["location"])
         return filesystem.open_input_stream(path)
 
+    def info(self, location: str) -> pyarrow.fs.FileInfo:
+        filesystem, path = self.resolve(location)
+        return filesystem.get_file_info(path)
+
     def entries(self, location: str, recursive: bool) -> Iterator[tuple[str, pyarrow.fs.FileInfo]]:
         """What a folder holds, each entry with its path below that folder."""
         filesystem, path = self.resolve(location)
@@ -72,32 +84,54 @@ class FileAccess:
         return filesystem, f"{base.rstrip('/')}/{path}"
 
 
-def for_each_file(
-    files: DataFrame, visit: Callable[[FileAccess, dict], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """The rows that ``visit`` yields for every file. They leave the task in Arrow batches of bounded size."""
+def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of bounded size."""
+    held, characters = [], 0
+    for row in rows:
+        held.append(row)
+        characters += sum(len(value) for value in row if isinstance(value, str))
+        if len(held) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            yield pa.record_batch([list(values) for values in zip(*held)], schema=schema)
+            held, characters = [], 0
+    if held:
+        yield pa.record_batch([list(values) for values in zip(*held)], schema=schema)
+
+
+def for_each_file(files: DataFrame, visit: Callable[[FileAccess, dict], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``visit`` yields for every file."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(values) for values in zip(*rows)], schema=arrow_schema)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        access, rows, characters = FileAccess(), [], 0
-        for batch in batches:
-            for file in batch.to_pylist():
-                for row in visit(access, file):
-                    rows.append(row)
-                    characters += sum(len(value) for value in row if isinstance(value, str))
-                    if len(rows) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
-                        yield to_batch(rows)
-                        rows, characters = [], 0
-        if rows:
-            yield to_batch(rows)
+        access, listed = FileAccess(), (file for batch in batches for file in batch.to_pylist())
+        return as_batches((row for file in listed for row in visit(access, file)), arrow_schema)
 
     return files.mapInArrow(run, struct)
 
 
+def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Successive runs of files with at most ``limit`` bytes in all. A larger file is a run of its own."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        end = max(int(np.searchsorted(ends, ends[first] - sizes[first] + limit, "right")), first + 1)
+        yield slice(first, end)
+        first = end
+
+
+def fill_tasks(sizes: np.ndarray, cores: int) -> Iterator[slice]:
+    """The run of files that each task reads: enough tasks for all cores, and for the bytes there are."""
+    costs = sizes + _OPENING_BYTES
+    return runs_of(costs, min(math.ceil(1.05 * costs.sum() / cores), BYTES_PER_TASK))
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a data source known to a session, once, and return the name of its format."""
+    if source.name() not in (known := _registered_sources.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        known.add(source.name())
+    return source.name()
+
+
 def handle(files: DataFrame) -> str:
     """The column through which the files of this set are opened."""
     return "content" if "content" in files.columns else "location"
@@ -123,7 +157,7 @@ def stored_files(extracted_files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> DataFrame:
-    """The file set of a folder, listed by tasks.
+    """The file set of a folder, listed by tasks, or of a single file.
 
     Spark's own listing is not used because it hides names that start with ``_`` or ``.``, and sites do
     deliver data under such names.
@@ -131,10 +165,14 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> D
     if not storage.exists(spark, folder):
         raise MissingInputError(f"There is no folder {folder}")
     root = storage.qualified(spark, folder).rstrip("/")
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    entries = _open_folders(entries, root, to_the_bottom=False)
-    if recursive:
-        for level in range(1, _SHUFFLED_LEVELS + 1):
+    one_row = spark.range(1, numPartitions=1)
+    if storage.is_file(spark, root):
+        root, _, name = root.rpartition("/")
+        entries = for_each_file(one_row, lambda access, _: [_entry(name, access.info(f"{root}/{name}"))], _LISTING)
+    else:
+        entries = one_row.select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+        entries = _open_folders(entries, root, to_the_bottom=False)
+        for level in range(1, _SHUFFLED_LEVELS + 1 if recursive else 1):
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
             entries = _open_folders(entries, root, to_the_bottom=level == _SHUFFLED_LEVELS)
     return entries.where(~F.col("is_folder")).select(
@@ -145,6 +183,10 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> D
     )
 
 
+def _entry(path: str, file: pyarrow.fs.FileInfo) -> tuple:
+    return path, file.size, (file.mtime_ns or 0) // 1000, False
+
+
 def _open_folders(entries: DataFrame, root: str, to_the_bottom: bool) -> DataFrame:
     """Replace every folder entry by what it holds, and pass the files through."""
 
@@ -155,18 +197,21 @@ def _open_folders(entries: DataFrame, root: str, to_the_bottom: bool) -> DataFra
         for name, info in access.entries(f"{root}/{entry['path']}", to_the_bottom):
             path = f"{entry['path']}/{name}".lstrip("/")
             if info.is_file:
-                yield path, info.size, (info.mtime_ns or 0) // 1000, False
+                yield _entry(path, info)
             elif info.type == pyarrow.fs.FileType.Directory and not to_the_bottom:
                 yield path, None, None, True
 
     return for_each_file(entries, visit, _LISTING)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal a listing out to enough tasks for the bytes it names. Stored content is read where it lies."""
+def spread(files: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Deal a listing out to enough tasks for the bytes it names. Stored content is read where it lies.
+
+    The listing is kept in ``scratch``, or else until the application ends.
+    """
     if handle(files) == "content":
         return files
-    files = storage.materialize(files)
+    files = storage.materialize(files, scratch and f"{scratch}/listing")
     count, size = files.agg(F.count("*"), F.sum("size")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, max(cores, math.ceil((size or 0) / BYTES_PER_TASK)))
@@ -178,6 +223,13 @@ def file_name(path: ColumnOrName = "path") -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_value(path: ColumnOrName, key: str) -> Column:
+    """The value that the first folder named ``key=value`` in a path stands for, else null."""
+    written = F.regexp_extract(path, f"(?:^|/){re.escape(key)}=([^/]*)/", 1)
+    value = F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
+    return F.when(~written.isin("", NO_VALUE), value)
+
+
 def read_verdict(path: ColumnOrName = "path") -> Column:
     """``read`` for a data file, and ``not_csv`` or ``mac_folder`` for one to skip.
 

@@ -3,10 +3,12 @@
 Everything goes through Hadoop's file system layer, so any location that Spark can write to works.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
+def without_patterns(path: str) -> str:
+    """A glob pattern that matches this path alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last name of every path that matches a glob pattern."""
     filesystem, location = _resolve(spark, pattern)
@@ -43,6 +60,11 @@ def numbered(spark: SparkSession, pattern: str, separator: str = "-") -> list[in
     return sorted(int(name.rpartition(separator)[2]) for name in matching_names(spark, pattern))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     filesystem, location = _resolve(spark, path)
@@ -59,6 +81,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is seen whole or not at all. Fails if another writer has made it first."""
+    filesystem, location = _resolve(spark, path)
+    write_text(spark, unfinished := f"{location.getParent().toString()}/.unfinished-{uuid.uuid4().hex}", text)
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, unfinished)[1], location):
+        raise OSError(f"Could not create {path}; is another job writing there?")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     filesystem, location = _resolve(spark, path)
@@ -102,6 +132,11 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
             raise InputError(f"The output {target} overlaps {source}")
 
 
+def source_folders(rows: DataFrame) -> set[str]:
+    """The folders of the tables that a DataFrame reads, without their partition folders."""
+    return {re.sub(r"(/[^/]*=[^/]*)*/[^/]*\Z", "", unquote(file)) for file in rows.inputFiles()}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

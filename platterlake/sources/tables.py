@@ -1,25 +1,20 @@
-"""Parquet tables that can be changed safely by a job that may stop at any moment.
+"""Parquet tables for the state of jobs that may stop at any moment. Large tables of drive rows are ``lakes``.
 
 All three kinds are plain Parquet folders, and each expects one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
-from platterlake.errors import InputError
 from platterlake.functions.periods import month_of
 from platterlake.sources import storage
 
-# How Spark names the folder of a partition without a value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 def as_struct(schema: StructType | str) -> StructType:
     """Accept a schema or its DDL text."""
@@ -38,104 +33,70 @@ def months_near(rows: DataFrame, days: int = 0) -> list[date]:
     return [row[0] for row in rows.select(near).distinct().collect()]
 
 
-@dataclass(frozen=True)
-class _Change:
-    """What finishing a staged change takes besides copying its rows."""
-
-    generation: int
-    receipts: Sequence[str]
-    emptied: Sequence[str]
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table whose rows are changed in place, one whole partition at a time.
+    """A small table of counts or alerts, changed in place one whole partition at a time.
 
     Overwriting a partition with a result read from that same partition would lose it if the job stopped
     halfway. So the new partitions are first staged in a journal beside the table and marked ready, and only
     then copied in, after which the staged copy is removed. The next writer finishes a copy that was cut short.
     The journal also keeps a receipt for each change with an id, so that a change sent twice is applied once.
-
-    Without a ``schema``, the table has every column found in its files and its partition values are text.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | str | None = None
+    schema: StructType | str
     partition_by: str | None = None
-    sort_by: Sequence[str] = ()
 
     @property
     def journal(self) -> str:
         return f"{self.path.rstrip('/')}_journal"
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
-        """The current rows; none if the table has a schema and has never been written."""
-        if self.schema and not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self._scan(self.path)
+        """The current rows; none if the table has never been written."""
+        return self._scan(self.path) if storage.exists(self.spark, self.path) else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table with rows that do not depend on it."""
         self.finish()
-        self._write(self._sorted(self.clustered(rows)), self.path, "static")
+        self._write(self._clustered(rows), self.path, "static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files. A change that was cut short is finished first, since it would overwrite them."""
-        self.finish()
-        self._writer(self.clustered(rows)).mode("append").parquet(self.path)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows that share their keys with a changed row, and add the rest of the changes.
 
-        Only the partitions that the changes fall in are read and written, so the keys must decide the
-        partition. ``changes`` is read more than once.
+        Only the partitions that the changes fall in are read and written, so the keys must decide the partition.
+        Its values are collected, so partition by something bounded, such as a month. ``changes`` is read repeatedly.
         """
 
         def merge(current: DataFrame) -> DataFrame:
-            old, new = self.partitions_touched(current, changes).alias("old"), changes.alias("new")
+            if self.partition_by:
+                touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+                current = current.where(F.col(self.partition_by).isin(touched))
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            return self.clustered(old.join(new, same_key, "left_anti").unionByName(changes))
+            unchanged = current.alias("old").join(changes.alias("new"), same_key, "left_anti")
+            return self._clustered(unchanged.unionByName(changes))
 
-        self.rewrite(merge, change_id)
+        self.rewrite(merge)
 
-    def rewrite(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None = None, **options) -> None:
+    def rewrite(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
         """Replace the partitions for which ``rebuild(current rows)`` has rows, and keep the others.
 
         A table without partitions is replaced as a whole. Nothing changes if ``rebuild`` or its plan
-        fails, or if a change with this id has been applied before. ``options`` are those of ``stage``.
+        fails, or if a change with this id has been applied before.
         """
-        if staged := self.stage(rebuild, change_id, **options):
+        if staged := self.stage(rebuild, change_id):
             self.finish()
             staged.remove()
 
-    def stage(
-        self,
-        rebuild: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-        *,
-        emptied: Sequence[str | None] = (),
-        holds_only: Sequence[str] | None = None,
-    ) -> storage.OwnFolder | None:
-        """The first half of ``rewrite``: compute the change into the journal and mark it ready.
-
-        ``emptied`` names text partitions that are left without rows. If the new rows do not build on the old
-        ones, ``holds_only`` lists the changes that they contain, and the receipts of all others lapse.
-        """
+    def stage(self, rebuild: Callable[[DataFrame], DataFrame], change_id: str | None) -> storage.OwnFolder | None:
+        """The first half of ``rewrite``: compute the change into the journal and mark it ready."""
         self.finish()
-        if change_id and self.has_applied(change_id):
+        if change_id and storage.exists(self.spark, self._receipt(change_id)):
             return None
-        if self.partition_by and storage.matching_names(self.spark, f"{self.path}/*=*/*=*"):
-            raise InputError(f"{self.path} has folders by more columns than {self.partition_by}")
-        receipts = [*filter(None, [change_id]), *(holds_only or ())]
-        change = _Change(self.generation() + (holds_only is not None), receipts, self._folders_of(emptied))
         staged = storage.OwnFolder(self.spark, self.journal, "staged")
         try:
             self._write(rebuild(self.read()), f"{staged.path}/rows", "static")
-            storage.write_text(self.spark, f"{staged.path}/change.json", json.dumps(asdict(change)))
+            storage.write_text(self.spark, f"{staged.path}/change_id", change_id or "")
         except Exception:
             staged.remove()
             raise
@@ -148,67 +109,25 @@ class Table:
             staged = f"{self.journal}/{marker.removeprefix('ready-')}"
             if storage.exists(self.spark, f"{staged}/done"):
                 continue
-            change = _Change(**json.loads(storage.read_text(self.spark, f"{staged}/change.json")))
             if not self.partition_by or storage.matching_names(self.spark, f"{staged}/rows/{self.partition_by}=*"):
-                ready = self._sorted(self._scan(f"{staged}/rows"))
-                self._write(ready, self.path, "dynamic" if self.partition_by else "static")
-            if change.emptied:
-                nothing = no_rows(self.spark, self.read().drop(self.partition_by).schema)
-                for folder in change.emptied:
-                    nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-            for change_id in change.receipts:
-                storage.write_marker(self.spark, self._receipt(change_id, change.generation))
-            if change.generation:
-                storage.write_marker(self.spark, f"{self.journal}/generation-{change.generation}")
+                self._write(self._scan(f"{staged}/rows"), self.path, "dynamic" if self.partition_by else "static")
+            if change_id := storage.read_text(self.spark, f"{staged}/change_id"):
+                storage.write_marker(self.spark, self._receipt(change_id))
             storage.write_marker(self.spark, f"{staged}/done")
 
-    def generation(self) -> int:
-        """How often the table has been started afresh. Receipts count only within one generation."""
-        return max(storage.numbered(self.spark, f"{self.journal}/generation-*"), default=0)
-
-    def has_applied(self, change_id: str) -> bool:
-        return storage.exists(self.spark, self._receipt(change_id, self.generation()))
-
-    def partitions_touched(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions that the changes fall in.
-
-        The partition values are collected, so partition by something bounded, such as a month or a bucket.
-        """
-        if not self.partition_by:
-            return current
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        return current.where(F.col(self.partition_by).isin(touched))
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather a small partition's rows into one file, and split a large partition over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _receipt(self, change_id: str, generation: int) -> str:
-        return f"{self.journal}/applied/{generation}/change-{quote(change_id, safe='')}"
-
-    def _folders_of(self, values: Sequence[str | None]) -> list[str]:
-        wanted = {f"{self.partition_by}={_NO_VALUE if value is None else value}" for value in values}
-        folders = storage.matching_names(self.spark, f"{self.path}/{self.partition_by}=*") if wanted else []
-        return [folder for folder in folders if unquote(folder) in wanted]
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.sort_by) if self.sort_by else rows
+    def _receipt(self, change_id: str) -> str:
+        return f"{self.journal}/applied/change-{quote(change_id, safe='')}"
 
     def _scan(self, path: str) -> DataFrame:
-        schema = self.schema
-        if schema is None:
-            found = self.spark.read.option("mergeSchema", True).parquet(path).schema
-            # Left to itself Spark would read the partition 007 as 7, and write it back to another folder.
-            schema = StructType(
-                [StructField(c.name, StringType()) if c.name == self.partition_by else c for c in found]
-            )
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(path, partitionBy=self.partition_by)
 
 
 @dataclass(frozen=True)

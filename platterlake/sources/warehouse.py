@@ -1,16 +1,34 @@
-"""Published tables: sorted Parquet folders that are registered in Spark's catalog."""
+"""Published tables: views in Spark's catalog, each over the newest of a few sorted Parquet folders.
+
+A publication is written to the folder that has been out of use the longest. It takes effect when it saves its number
+there, and the view is then altered to read it. So a reader sees the old rows or the new ones, never none, and a
+publication that fails or is stopped changes nothing. A table takes one writer at a time.
+"""
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterlake.errors import InputError, MissingInputError
+from platterlake.functions.columns import quoted_name, quoted_text
 from platterlake.sources import storage
 from platterlake.sources.layouts import Layout, conform
-from platterlake.sources.tables import Table
+
+# A query that has begun keeps its files while one publication fewer than this follow.
+VERSIONS_KEPT = 3
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: how often it had been published afresh by then, and the ids of the changes since."""
+
+    number: int = 0
+    generation: int = 0
+    changes: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -32,47 +50,85 @@ class Warehouse:
         return cls(spark, storage.session_folder(spark, "warehouse"), f"platterlake_{uuid.uuid4().hex}")
 
     def table_name(self, layout: Layout) -> str:
-        return f"`{self.database}`.`{layout.name}`"
+        return f"{quoted_name(self.database)}.{quoted_name(layout.name)}"
 
-    def table(self, layout: Layout) -> Table:
-        path = f"{storage.qualified(self.spark, self.location)}/{layout.name}"
-        return Table(self.spark, path, layout.schema, sort_by=layout.sort_by)
+    def folder(self, layout: Layout) -> str:
+        """The folder of all versions of a table."""
+        return f"{storage.qualified(self.spark, self.location)}/{layout.name}"
+
+    def version(self, layout: Layout) -> Version:
+        """The current version of a table. Its number is 0 if the table has never been published."""
+        numbers = storage.numbered(self.spark, f"{storage.without_patterns(self.folder(layout))}/*/_version-*")
+        if not numbers:
+            return Version()
+        return Version(**json.loads(storage.read_text(self.spark, self._version_file(layout, numbers[-1]))))
 
     def publish(self, layout: Layout, rows: DataFrame) -> None:
         """Replace a table completely. The old one stays until the new rows are checked and stored."""
-        table = self.table(layout)
-        staged = table.stage(lambda _: conform(rows, layout), holds_only=self.deliveries)
-        if self.spark.catalog.tableExists(self.table_name(layout)):
-            self.spark.sql(f"DROP TABLE {self.table_name(layout)}")
-        table.finish()
-        staged.remove()
-        self._register(layout)
+        current = self.version(layout)
+        self._switch(layout, rows, Version(current.number + 1, current.generation + 1, list(self.deliveries)))
+
+    def amend(self, layout: Layout, rows: DataFrame, change_ids: Collection[str] = ()) -> None:
+        """Replace a table with rows that build on it, and record the ids of the changes that they add."""
+        current = self.version(layout)
+        self._switch(layout, rows, Version(current.number + 1, current.generation, [*current.changes, *change_ids]))
 
     def upsert(self, layout: Layout, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace or add the rows with these sort keys. A change whose id was seen before is skipped."""
-        self.table(layout).upsert(conform(rows, layout), layout.sort_by, change_id)
-        self._register(layout)
+        current, rows = self.version(layout), conform(rows, layout)
+        if change_id in current.changes:
+            self._point(layout, current.number)
+            return
+        if current.number:
+            same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in layout.sort_by]
+            rows = self.read(layout).alias("old").join(rows.alias("new"), same_key, "left_anti").unionByName(rows)
+        self.amend(layout, rows, [change_id] if change_id else [])
 
     def read(self, layout: Layout) -> DataFrame:
-        """The declared columns of a published table, also in a session whose catalog has not met it yet.
+        """The declared columns of a published table. Its view is made, or caught up, if the catalog is behind.
 
         Fails if another warehouse has since published under the same name.
         """
-        table, name = self.table(layout), self.table_name(layout)
-        if not table.exists():
+        if not (number := self.version(layout).number):
             raise MissingInputError(f"{layout.name} has not been published in {self.location}")
-        self._register(layout)
-        registered = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location")
-        if not registered or storage.qualified(self.spark, registered) != storage.qualified(self.spark, table.path):
-            raise InputError(f"{name} stands for {registered}; give {self.location} a database of its own")
-        return self.spark.table(name).select(*layout.schema.names)
-
-    def _register(self, layout: Layout) -> None:
-        catalog, name = self.spark.catalog, self.table_name(layout)
-        if catalog.tableExists(name):
-            catalog.refreshTable(name)
-            return
-        if not catalog.databaseExists(self.database):
-            location = storage.qualified(self.spark, self.location).replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
-        catalog.createTable(name, self.table(layout).path, "parquet", layout.schema)
+        details = self._details(layout)
+        if details and details.get("view_text") not in {self._query(layout, slot) for slot in range(VERSIONS_KEPT)}:
+            name, other = self.table_name(layout), details.get("view_text") or details.get("location")
+            raise InputError(f"{name} stands for {other}; give {self.location} a database of its own")
+        if details.get("view_text") != self._query(layout, number):
+            self._point(layout, number)
+        return self.spark.table(self.table_name(layout))
+
+    def _switch(self, layout: Layout, rows: DataFrame, version: Version) -> None:
+        if self._details(layout).get("type") == "MANAGED":
+            raise InputError(f"{self.table_name(layout)} holds data of its own; choose another database")
+        in_order = conform(rows, layout).orderBy(*layout.sort_by)
+        in_order.write.mode("overwrite").parquet(self._rows(layout, version.number))
+        storage.commit_text(self.spark, self._version_file(layout, version.number), json.dumps(asdict(version)))
+        self._point(layout, version.number)
+
+    def _point(self, layout: Layout, number: int) -> None:
+        name, kind = self.table_name(layout), self._details(layout).get("type")
+        if kind == "EXTERNAL":
+            # Only the name is taken over. The files of an external table stay where they are.
+            self.spark.sql(f"DROP TABLE {name}")
+        elif not kind and not self.spark.catalog.databaseExists(quoted_name(self.database)):
+            location = quoted_text(storage.qualified(self.spark, self.location))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(self.database)} LOCATION {location}")
+        # CREATE OR REPLACE would drop the view first, and so leave a moment without it.
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {self._query(layout, number)}")
+
+    def _details(self, layout: Layout) -> dict:
+        name = self.table_name(layout)
+        if not self.spark.catalog.tableExists(name):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+    def _query(self, layout: Layout, number: int) -> str:
+        return f"SELECT * FROM parquet.{quoted_name(storage.without_patterns(self._rows(layout, number)))}"
+
+    def _rows(self, layout: Layout, number: int) -> str:
+        return f"{self.folder(layout)}/slot-{number % VERSIONS_KEPT}"
+
+    def _version_file(self, layout: Layout, number: int) -> str:
+        return f"{self._rows(layout, number)}/_version-{number}"

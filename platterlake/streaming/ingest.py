@@ -1,6 +1,6 @@
 """Take in what arrives, exactly once: files, and the reports within them."""
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,13 @@ from platterlake.functions.text import is_filled
 from platterlake.operators.reports import SERIAL, usable_reports, with_day
 from platterlake.operators.summaries import measures
 from platterlake.sources import csv_files, storage
-from platterlake.sources.files import data_files, list_files, stored_files
+from platterlake.sources.files import stored_files
+from platterlake.sources.landing import stream_csv_files
 from platterlake.sources.tables import BatchTable, no_rows
 from platterlake.streaming.job import StreamJob, arrived_within
 
 CHECKED_FOR_DAYS = 30
 
-_FINISHED = "_FINISHED"
 _REPORT_KEY = (SERIAL, "day", "model", "failed")
 _DISTINCT = "serial_number string, day date, model string, failed boolean, first_received timestamp_ntz"
 
@@ -26,14 +26,18 @@ class FileIngest(StreamJob):
 
     def start(self, landed_files: DataFrame) -> StreamingQuery:
         """Follow a stream with the columns of the table of unpacked files."""
-        return self._start(stored_files(landed_files), self._store)
+
+        def store(files: DataFrame, batch_id: int) -> None:
+            self._store(csv_files.read_files(files).blocks, batch_id)
+
+        return self._start(stored_files(landed_files), store)
 
     def follow(self, data_dir: str) -> StreamingQuery:
         return self.start(self._landing(data_dir, "extracted_files"))
 
-    def _store(self, files: DataFrame, batch_id: int) -> None:
+    def _store(self, blocks: DataFrame, batch_id: int) -> None:
         with storage.scratch_folder(self.spark, "landed") as scratch:
-            records = csv_files.read_files(files).stored_in(scratch).records(reserved=["batch_id"])
+            records = csv_files.CsvDelivery(blocks).stored_in(scratch).records(reserved=["batch_id"])
             records.write.mode("overwrite").parquet(f"{self.path}/records/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
@@ -50,31 +54,22 @@ class FileIngest(StreamJob):
 class FolderIngest(FileIngest):
     """The same ingest for plain CSV files that land anywhere below a folder.
 
-    Spark's file source hides names that start with ``_`` or ``.``, and sites do deliver data under them. So the
-    stream is only a clock. At each tick the folder is listed, and the files that no finished load has taken are
-    loaded. Upload under a name that does not end in ``.csv`` and then rename, so that none is read half written.
+    Upload under a name that does not end in ``.csv`` and then rename, so that no file is read half written. A path is
+    taken once, also if its file is replaced later.
     """
 
     def follow(self, data_dir: str) -> StreamingQuery:
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return self._start(ticks, lambda _tick, _number: self._catch_up(data_dir))
-
-    def _catch_up(self, folder: str) -> None:
-        finished = storage.numbered(self.spark, f"{self.path}/taken/*/{_FINISHED}-*")
-        landed = data_files(list_files(self.spark, folder))
-        if finished:
-            taken = self.spark.read.schema("path string").parquet(*(f"{self.path}/taken/{n}" for n in finished))
-            landed = landed.join(taken, "path", "left_anti")
-        with self._computed(landed) as pending:
-            count, size = pending.agg(F.count("*"), F.sum("size")).first()
-            loads = min(count, math.ceil((size or 1) / self.batch_bytes) if self.batch_bytes else 1)
-            for share in range(loads):
-                # A load that is stopped before its marker leaves its number, and its folders, to the next one.
-                number = len(finished) + share
-                files = pending.where(F.pmod(F.xxhash64("path"), F.lit(loads)) == share)
-                self._store(files, number)
-                files.select("path").write.mode("overwrite").parquet(f"{self.path}/taken/{number}")
-                storage.write_marker(self.spark, f"{self.path}/taken/{number}/{_FINISHED}-{number}")
+        """Without an interval, this returns once the job has caught up, with the query stopped."""
+        blocks = stream_csv_files(self.spark, data_dir, f"{self.path}/checkpoint/landed", self.batch_bytes)
+        if self.every:
+            return self._start(blocks, self._store)
+        # Told to take what is available, Spark would give a Python source a single batch.
+        query = replace(self, every="0 seconds")._start(blocks, self._store)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
 
 
 class ReportDedupe(StreamJob):

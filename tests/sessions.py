@@ -1,4 +1,4 @@
-"""Changing the shared session for the length of one test."""
+"""Changing and measuring the shared session for the length of one test."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,3 +16,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def bytes_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Filled, when the block ends, with the bytes of files that the JVM has ``read`` and ``written`` during it."""
+
+    def totals() -> dict[str, int]:
+        counters = list(spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+        return {"read": sum(c.getBytesRead() for c in counters), "written": sum(c.getBytesWritten() for c in counters)}
+
+    before, moved = totals(), {}
+    yield moved
+    moved.update({name: total - before[name] for name, total in totals().items()})

@@ -9,6 +9,7 @@ import pytest
 
 from platterlake import cli
 from platterlake.sources.database import Database
+from platterlake.sources.lakes import Lake
 from platterlake.sources.layouts import YEARLY_SUMMARY
 from tests import made_up
 from tests.comparison import assert_rows
@@ -75,8 +76,26 @@ def test_jobs_keep_their_output_where_they_are_told(spark, run, tmp_path, odd_di
     run(f"train {odd_dir} 2020-01-01 @predictor")
     run(f"predict {odd_dir} 2020-01-01 2020-01-10 @predictor @risks")
     run(f"plan-spares {odd_dir} 2020-01-01 2020-03-31 @spares --service-level 0.99")
-    for folder in ("typed", "lake", "counts", "corrected/drive_days", "corrected/rejected", "risks", "spares"):
+    run(f"plan-transfers {odd_dir} 2020-01-01 2020-03-31 @transfers")
+    for folder in ("typed", "counts", "corrected/rejected", "risks", "spares", "transfers"):
         assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
+    for folder, key in (("lake", "year"), ("corrected/drive_days", "month")):
+        assert not Lake(spark, str(tmp_path / folder), key).read().isEmpty()
+
+
+def test_an_archive_is_withdrawn_from_the_lake_and_the_tables(run, tmp_path):
+    database = f"cli_{uuid.uuid4().hex}"
+    made_up.write_files(tmp_path, {"in/data_Q2_2019.zip": made_up.zip_of({"a.csv": made_up.APRIL_CSV})})
+    run(f"refresh-from-archives @in @reports @tables --years 2019 --database {database}")
+    run("load-drive-days @in @data")
+    run("append @data @lake")
+    assert "2018-12-31" in run(f"withdraw @lake @tables data_Q1_2019.zip --database {database}")
+    assert published(run, "daily_summary", database) == [("2019-04-01", 1, 0)]
+    assert run("superseded @lake").split() == [f"file:{tmp_path}/lake/source_archive=data_Q1_2019.zip"]
+
+
+def test_curating_shows_the_ledger_by_brand(run, odd_dir):
+    assert "superseded" in run(f"curate {odd_dir} @curated @tables --database cli_{uuid.uuid4().hex}")
 
 
 def test_loading_lists_what_it_loaded(run):
@@ -92,7 +111,7 @@ def test_a_report_is_shown_or_written(spark, run, tmp_path, odd_dir):
 
 @pytest.mark.parametrize(
     ("job", "table", "row_count"),
-    [("drive_status", "status", 2), ("daily_summary", "daily_summary", 1), ("failure_swaps", "matches", 1)],
+    [("drive_status", "status", 2), ("daily_summary", "daily_summary/*", 1), ("failure_swaps", "matches", 1)],
 )
 def test_a_streaming_job_catches_up_and_stops(spark, run, tmp_path, job, table, row_count):
     reports = [made_up.report("a", date(2019, 1, 1), "1"), made_up.report("b", date(2019, 1, 1))]

@@ -4,19 +4,22 @@ import shutil
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from platterlake.errors import MissingInputError
+from platterlake.errors import InputError, MissingInputError
 from platterlake.plans import compaction, lake
 from platterlake.plans.corrections import CorrectedDriveDays
-from platterlake.plans.retention import RetainedLake
+from platterlake.plans.retention import RetainedLake, is_before
 from platterlake.sources import storage
 from platterlake.sources.datasets import read_reports, read_table
+from platterlake.sources.lakes import Lake
 from platterlake.sources.tables import Table, VersionedTable
 from platterlake.statements import statement
-from tests import brute_force
+from tests import brute_force, sessions
 from tests.comparison import assert_matches_sql, assert_rows
 
 SCHEMA = "key string, value int, part string"
@@ -78,40 +81,98 @@ def fragmented(spark, tmp_path, odd_dir):
     return path, raw.unionByName(extra, allowMissingColumns=True)
 
 
-def test_compaction_keeps_every_row_and_leaves_no_small_file(spark, fragmented):
-    path, rows = fragmented
-    before = data_files(path)
-    compaction.compact_lake(spark, path)
-    after = data_files(path)
-    assert not before & after and len(after) == len({file.parent for file in before})
-    assert_rows(spark.read.schema(rows.schema).parquet(path).select(rows.columns), rows.collect())
-    assert not data_files(f"{path}_journal")
-    compaction.compact_lake(spark, path)
-    assert data_files(path) == after
+def files_read(rows):
+    return {Path(unquote(urlparse(row[0]).path)) for row in rows.select("_metadata.file_path").distinct().collect()}
 
 
-def test_compaction_resumes_after_a_stop(spark, fragmented, monkeypatch):
-    path, rows = fragmented
-    with monkeypatch.context() as patch:
-        patch.setattr(Table, "rewrite", Table.stage)
-        compaction.compact_lake(spark, path)
-    shutil.rmtree(Path(path, "source_archive=007"))
-    compaction.compact_lake(spark, path)
-    assert_rows(spark.read.schema(rows.schema).parquet(path).select(rows.columns), rows.collect())
+def size_of(files):
+    return sum(file.stat().st_size for file in files)
 
 
-def test_compaction_splits_a_large_partition(spark, tmp_path):
-    path = str(tmp_path / "lake")
-    rows = spark.range(0, 40_000, 1, 40).withColumn("source_archive", F.lit("007"))
-    rows.write.partitionBy("source_archive").parquet(path)
-    compaction.compact_lake(spark, path, file_bytes=sum(file.stat().st_size for file in data_files(path)) // 3)
-    assert 2 <= len(data_files(Path(path, "source_archive=007"))) == len(data_files(path)) <= 4
-    assert spark.read.parquet(path).select("id").distinct().count() == spark.read.parquet(path).count() == 40_000
+def test_compaction_keeps_every_row_writes_it_once_and_leaves_no_small_file_in_the_table(spark, fragmented):
+    (path, rows), table = fragmented, Lake(spark, fragmented[0])
+    before = data_files(path)
+    with sessions.bytes_moved(spark) as moved:
+        compaction.compact_lake(table)
+    after = files_read(spark.table(table.table_name))
+    assert not before & after and len(after) == len({file.parent for file in before})
+    assert_rows(spark.table(table.table_name).select(rows.columns), rows.collect())
+    assert data_files(path) == before | after and moved["written"] < 1.1 * size_of(after)
+
+    assert {Path(folder.removeprefix("file:")) for folder in table.superseded()} == {file.parent for file in before}
+    for folder in {file.parent for file in before}:
+        shutil.rmtree(folder)
+    compaction.compact_lake(table)
+    assert data_files(path) == files_read(table.read()) == after and table.superseded() == []
+
+
+@pytest.mark.parametrize("stop_at", ["before taking effect", "between two partitions"])
+def test_compaction_resumes_after_a_stop(spark, fragmented, monkeypatch, stop_at):
+    (path, rows), sql = fragmented, spark.sql
+    table, partitions = Lake(spark, path), len({file.parent for file in data_files(path)})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        if stop_at == "before taking effect":
+            patch.setattr(storage, "commit_text", lambda *_: 1 / 0)
+        patch.setattr(spark, "sql", lambda statement: (sql(statement), 1 / ("SET LOCATION" not in statement))[0])
+        compaction.compact_lake(table)
+    assert_rows(spark.table(table.table_name).select(rows.columns), rows.collect())
+
+    compaction.compact_lake(table)
+    # A catalog that has never met the lake finds the same files.
+    for restarted in (table, Lake(spark, path, name=f"{table.table_name}_again")):
+        assert_rows(restarted.read().select(rows.columns), rows.collect())
+        assert len(files_read(restarted.read())) == partitions
+    assert len(table.superseded()) == partitions + (stop_at == "before taking effect")
+
+
+def dated_rows(spark, count, files):
+    """Rows of 400 days in random order. One day has a third of them, and a few have no real date."""
+    day = "date_add(DATE '2019-01-01', if(id % 3 = 0, 200, pmod(hash(id), 400)))"
+    date_text = f"if(id % 500 = 0, elt(int(id % 3) + 1, '2018-02-30', '1/7/19', null), string({day})) AS date"
+    others = ["string(id) AS serial_number", "'ST1' AS model", "'0' AS failure", "'007' AS source_archive"]
+    return spark.range(0, count, 1, files).selectExpr(date_text, *others)
+
+
+def test_compaction_splits_a_large_partition_into_equal_ranges_of_days(spark, tmp_path):
+    table = Lake(spark, str(tmp_path / "lake"))
+    dated_rows(spark, 40_000, 40).write.partitionBy("source_archive").parquet(table.path)
+    compaction.compact_lake(table, file_bytes=size_of(data_files(table.path)) // 6 + 1)
+    files = [pq.ParquetFile(file).read()["date"].to_pylist() for file in sorted(files_read(table.read()))]
+    days = [brute_force.real_date(text) or date.max for texts in files for text in texts]
+    assert len(files) == 6 and days == sorted(days) and max(map(len, files)) < 7000
+    assert table.read().select("serial_number").distinct().count() == table.read().count() == 40_000
+
+
+def test_an_expiry_that_expires_nothing_reads_almost_no_rows_and_changes_nothing(spark, tmp_path):
+    retained = RetainedLake(spark, str(tmp_path / "lake"), str(tmp_path / "counts"))
+    retained.lake.append(dated_rows(spark, 300_000, 4))
+    for cutoff, share in ((date(2019, 1, 1), 0.02), (date(2019, 2, 1), 0.1)):
+        expired = retained.lake.read().where(is_before(cutoff))
+        expired.collect()
+        scan = expired._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() < share * 300_000
+    before = data_files(tmp_path)
+    retained.expire(date(2019, 1, 1))
+    assert data_files(tmp_path) == before
+
+
+def test_rows_are_appended_to_a_moved_partition_and_stray_files_are_reported(spark, tmp_path):
+    table, odd = Lake(spark, str(tmp_path / "it's a lake"), "part"), "${x}'\\"
+    table.append(spark.createDataFrame([("a", 1, odd), ("b", 2, None)], SCHEMA))
+    table.replace_partitions(table.read().where("key = 'a'").withColumn("value", F.lit(5)), [odd, None])
+    table.append(spark.createDataFrame([("c", odd, "new"), ("d", None, "new")], "key string, part string, more string"))
+    expected = [("a", 5, None, odd), ("c", None, "new", odd), ("d", None, "new", None)]
+    assert_rows(table.read().select("key", "value", "more", "part"), expected)
+
+    assert len(table.superseded()) == 2
+    spark.createDataFrame([("e", 1, None)], SCHEMA).write.mode("append").partitionBy("part").parquet(table.path)
+    with pytest.raises(InputError, match="after that partition had been moved"):
+        table.superseded()
 
 
 def test_compacting_a_lake_that_is_not_there_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        compaction.compact_lake(spark, str(tmp_path / "absent"))
+        compaction.compact_lake(Lake(spark, str(tmp_path / "absent")))
 
 
 def test_one_quarter_of_the_typed_lake_is_read_and_replaced_alone(spark, tmp_path, odd_dir):
@@ -141,10 +202,19 @@ def test_corrections_can_come_in_any_order_and_again(spark, tmp_path, odd_dir):
     for part in ("day(issued_at) = 3", "day(issued_at) < 3", "correction_id % 2 = 0"):
         table.merge(corrections.where(part), rejects)
     assert_matches_sql(table.read(), statement("platterlake.plans", "corrections_upsert"), odd_dir)
-    assert not data_files(tmp_path / "table_journal")
     assert {row.reasons for row in spark.read.parquet(rejects).collect()} >= {"bad_kind", "bad_key"}
 
 
+def test_a_correction_writes_its_month_once_and_no_other(spark, tmp_path, odd_dir):
+    table = CorrectedDriveDays(spark, str(tmp_path / "table"))
+    table.load(read_reports(spark, odd_dir))
+    before = files_read(table.lake.read())
+    table.merge(read_table(spark, odd_dir, "drive_corrections").where("date LIKE '2019-10-%'"), f"{tmp_path}/rejects")
+    after = files_read(table.lake.read())
+    assert [file.parent.name for file in before ^ after] == ["month=2019-10-01"] * 2
+    assert data_files(tmp_path / "table") == before | after
+
+
 def test_a_versioned_table_gives_each_keys_latest_row_across_bases_and_replays(spark, tmp_path):
     schema, expected = "key string, value int", {}
     table = VersionedTable(spark, str(tmp_path / "table"), schema, ["key"], batches_per_base=2)
@@ -166,7 +236,9 @@ def expected_tiers(rows, cutoff):
         yield day, model, "expired" if day and day < cutoff else "live", *brute_force.counts(own)
 
 
-@pytest.mark.parametrize("stop_at", [None, "stage", "finish", "counts"])
+@pytest.mark.parametrize(
+    "stop_at", [None, (Lake, "replace_partitions"), (storage, "commit_text"), (Table, "stage"), (Table, "_scan")]
+)
 def test_expiry_in_stages_with_late_rows_and_stops_keeps_every_count(spark, tmp_path, odd_dir, monkeypatch, stop_at):
     raw, cutoff = read_reports(spark, odd_dir), date(2019, 12, 15)
     is_old = F.col("date").between("2019-10-01", "2019-10-20") & (F.length("date") == 10)
@@ -174,18 +246,9 @@ def test_expiry_in_stages_with_late_rows_and_stops_keeps_every_count(spark, tmp_
     raw = raw.withColumn("source_archive", archive)
     retained = RetainedLake(spark, str(tmp_path / "lake"), str(tmp_path / "counts"))
     retained.lake.append(raw)
-    stage = Table.stage
-
-    def stopping(table, *args, **options):
-        if stop_at == "finish":
-            stage(table, *args, **options)
-        if stop_at == "counts" and table.path == retained.lake_path:
-            return stage(table, *args, **options)
-        raise ZeroDivisionError
-
     if stop_at:
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(Table, "stage", stopping)
+            patch.setattr(*stop_at, lambda *_: 1 / 0)
             retained.expire(date(2019, 10, 25))
     else:
         retained.expire(date(2019, 10, 25))

@@ -13,12 +13,12 @@ from platterlake.plans import queries
 from platterlake.plans.drive_days import load_drive_days
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.merge import merge_archives, merge_folder
-from platterlake.sources import archives, storage
+from platterlake.sources import archives, storage, zip_members
 from platterlake.sources.csv_folders import read_csv
 from platterlake.sources.datasets import SCHEMAS, read_reports
 from platterlake.sources.files import list_files
 from platterlake.sources.tables import as_struct
-from tests import brute_force, made_up
+from tests import brute_force, made_up, sessions
 from tests.comparison import assert_rows
 
 FIRST_QUARTER = made_up.zip_of(
@@ -100,10 +100,32 @@ def test_output_may_not_overlap_its_input(spark, tmp_path, target):
 def test_a_large_archive_is_shared_between_tasks(spark, tmp_path):
     members = {f"{number}.csv": f"serial_number\nS{number}\n".encode() for number in range(25)}
     files = list_files(spark, made_up.write_files(tmp_path / "in", {"big.zip": made_up.zip_of(members)}))
-    unpacked = archives.unpack(files, str(tmp_path / "scratch"), share_bytes=400)
-    assert len(unpacked.delivery.blocks.inputFiles()) > 1
+    surveyed = archives.survey(files, str(tmp_path / "scratch"), share_bytes=400)
+    assert len(surveyed.delivery.members.inputFiles()) > 1 and surveyed.delivery.records().rdd.getNumPartitions() > 1
     expected = [("big.zip", f"{number}.csv", f"S{number}") for number in range(25)]
-    assert_rows(unpacked.delivery.records(["serial_number"]), expected)
+    assert_rows(surveyed.delivery.records(["serial_number"]), expected)
+
+
+def test_each_large_member_has_a_task_of_its_own_and_no_text_is_stored(spark, tmp_path):
+    rng = random.Random(0)
+    members = {f"{number}.csv": b"model\n" + rng.randbytes(360_000).hex("\n", 40).encode() for number in range(4)}
+    files = list_files(spark, made_up.write_files(tmp_path / "in", {"big.zip": made_up.zip_of(members)}))
+    with sessions.bytes_moved(spark) as moved:
+        records = archives.survey(files, str(tmp_path / "scratch")).delivery.records()
+        assert records.count() == 36_000 and records.rdd.getNumPartitions() == 4
+    assert moved["written"] < sum(map(len, members.values())) / 100
+
+
+def test_a_filter_on_members_opens_no_other_archive_and_affects_no_other_query(spark, tmp_path):
+    source = made_up.write_files(tmp_path / "in", {"q1.zip": FIRST_QUARTER, "q2.zip": SECOND_QUARTER})
+    delivery = archives.survey(list_files(spark, source), str(tmp_path / "scratch")).delivery
+    records = delivery.records(FIELDS)
+    assert [records.where("archive_path = 'q2.zip'").count(), records.count()] == [1, 3]
+
+    made_up.write_files(tmp_path / "in", {"q1.zip": made_up.zip_of({"q1/2019-03-31.csv": made_up.APRIL_CSV})})
+    assert_rows(delivery.where("member LIKE '2019-04-%'").records(FIELDS).select(FIELDS), MERGED[2:])
+    with pytest.raises(Exception, match="q1.zip has changed since it was verified"):
+        records.collect()
 
 
 def test_damage_anywhere_in_an_archive_never_fails_the_job_or_leaks_records(spark, tmp_path):
@@ -113,9 +135,9 @@ def test_damage_anywhere_in_an_archive_never_fails_the_job_or_leaks_records(spar
         content[rng.randrange(len(content))] = rng.randrange(256)
         damaged[f"{number}.zip"] = bytes(content[: rng.choice([None, None, None, rng.randrange(len(content))])])
     files = list_files(spark, made_up.write_files(tmp_path / "in", damaged))
-    unpacked = archives.unpack(files, str(tmp_path / "scratch"))
-    unreadable = {row.archive_path for row in unpacked.unreadable.collect()}
-    records = unpacked.delivery.records(FIELDS).collect()
+    surveyed = archives.survey(files, str(tmp_path / "scratch"))
+    unreadable = {row.archive_path for row in surveyed.unreadable.collect()}
+    records = surveyed.delivery.records(FIELDS).collect()
     assert 100 < len(unreadable) < len(damaged)
     assert not unreadable & {row.archive_path for row in records}
     assert {tuple(row[2:]) for row in records} == set(MERGED[:2])
@@ -166,8 +188,8 @@ def test_a_storage_failure_is_not_taken_for_damage():
         def read(self, size=None):
             raise OSError("connection reset")
 
-    with pytest.raises(archives.StorageError):
-        archives._open_zip(Flaky(FIRST_QUARTER), len(FIRST_QUARTER))
+    with pytest.raises(zip_members.StorageError):
+        zip_members.open_zip(Flaky(FIRST_QUARTER), len(FIRST_QUARTER))
 
 
 def test_archives_become_typed_drive_days_over_several_runs_and_stops(spark, tmp_path, monkeypatch):

@@ -9,7 +9,7 @@ from platterlake.cli import reports
 from platterlake.operators import summaries
 from platterlake.plans.lake import select_periods
 from platterlake.quality.deliveries import duplicate_files
-from platterlake.sources.archives import unpack
+from platterlake.sources.archives import survey
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import stored_archives
 from tests.sessions import settings
@@ -49,8 +49,10 @@ def test_chosen_periods_reach_the_parquet_reader(spark, sample_dir, whole_plans)
 
 
 def test_dropping_damaged_archives_shuffles_no_text(spark, tmp_path, odd_dir):
-    unpacked = unpack(stored_archives(read_table(spark, odd_dir, "quarter_archives")), str(tmp_path))
-    assert unpacked.unreadable_count and "hashpartitioning" not in plan_of(unpacked.delivery.blocks)
+    surveyed = survey(stored_archives(read_table(spark, odd_dir, "quarter_archives")), str(tmp_path))
+    records = surveyed.delivery.records()
+    assert surveyed.unreadable_count and records.collect()
+    assert "BroadcastHashJoin" in plan_of(records) and "SortMergeJoin" not in plan_of(records)
 
 
 def test_a_hot_group_of_copies_is_split_over_tasks(spark):

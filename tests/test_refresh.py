@@ -1,6 +1,7 @@
 """The reporting run, from CSV or archives to published tables and the dashboard's shapes."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
@@ -8,15 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from platterlake.errors import InputError, MissingInputError, SchemaError
+from platterlake.errors import InputError, MissingInputError, ReconciliationError, SchemaError
 from platterlake.operators import summaries
 from platterlake.plans import dashboard, refresh
 from platterlake.plans.summary_update import merge_delivery
+from platterlake.sources import storage
 from platterlake.sources.csv_folders import read_csv
-from platterlake.sources.database import Database
+from platterlake.sources.database import SWAP_ROWS, Database
 from platterlake.sources.datasets import read_reports
 from platterlake.sources.layouts import DAILY_SUMMARY, SUMMARIES, YEARLY_SUMMARY, conform
-from platterlake.sources.tables import Table
 from platterlake.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparison import assert_rows
@@ -135,7 +136,7 @@ def test_a_summary_folder_is_bound_by_name_and_stored_in_order(spark, tmp_path,
         "below/d.csv": "date,drive_count,drive_failures\n1999-01-01,1,1\n",
     }
     refresh.publish_folder(made_up.write_files(tmp_path / "summary", parts), DAILY_SUMMARY, warehouse)
-    files = sorted((tmp_path / "tables" / "daily_summary").glob("*.parquet"))
+    files = sorted((tmp_path / "tables" / "daily_summary").rglob("*.parquet"))
     assert [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()] == PUBLISHED_DAILY
     assert_rows(spark.table(warehouse.table_name(DAILY_SUMMARY)), PUBLISHED_DAILY)
 
@@ -169,13 +170,68 @@ def test_another_catalog_finds_the_published_files(spark, rows, warehouse):
     assert_rows(Warehouse(spark, warehouse.location, f"{warehouse.database}_2").read(YEARLY_SUMMARY), PUBLISHED_YEARLY)
 
 
-def test_database_tables_are_recreated_even_after_a_failed_insert(spark, rows):
-    database = Database.from_session(spark)
-    refresh.publish_summaries(rows.limit(2), database, [DAILY_SUMMARY])
-    with pytest.raises(Exception, match="truncation"):
-        refresh.publish_summaries(rows, Database(spark, database.url, text_type="VARCHAR(3)"), [DAILY_SUMMARY])
+@pytest.mark.parametrize("swap", [(), SWAP_ROWS], ids=["tables", "rows"])
+def test_a_failed_insert_or_swap_leaves_the_old_rows_and_a_rerun_replaces_them(spark, rows, swap):
+    database, old = replace(Database.from_session(spark), swap=swap), [("1999-01-01", 1, 1)]
+    database.publish(DAILY_SUMMARY, spark.createDataFrame(old, DAILY_SUMMARY.columns))
+    failing_swap = [*(swap or ["DROP TABLE {table}"]), "junk"]
+    for message, fault in {"truncation": {"text_type": "VARCHAR(3)"}, "Syntax": {"swap": failing_swap}}.items():
+        with pytest.raises(Exception, match=message):
+            refresh.publish_summaries(rows, replace(database, **fault), [DAILY_SUMMARY])
+        assert_rows(database.read(DAILY_SUMMARY), old)
     refresh.publish_summaries(rows, database)
     assert_all_published(database)
+    assert database._table("daily_summary_staging") is None
+
+
+def test_a_reader_sees_old_or_new_rows_while_a_table_is_replaced(spark, warehouse):
+    def publish(*numbers):
+        for number in numbers:
+            warehouse.publish(YEARLY_SUMMARY, spark.range(3).selectExpr("int(id)", f"{number}L", "0L").toDF(*names))
+
+    names, seen = YEARLY_SUMMARY.schema.names, set()
+    publish(0)
+    begun = spark.table(warehouse.table_name(YEARLY_SUMMARY))
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(publish, 1, 2)
+        while not writer.done():
+            seen.add(tuple(row.drive_count for row in spark.table(warehouse.table_name(YEARLY_SUMMARY)).collect()))
+    assert writer.result() is None and seen <= {(0, 0, 0), (1, 1, 1), (2, 2, 2)}
+    assert {row.drive_count for row in begun.collect()} == {0}
+
+
+@pytest.mark.parametrize("fails", ["while writing", "before taking effect"])
+def test_a_failed_publication_leaves_the_old_rows_and_versions_do_not_pile_up(
+    spark, tmp_path, rows, warehouse, monkeypatch, fails
+):
+    for _ in range(4):
+        refresh.publish_summaries(rows, warehouse, [YEARLY_SUMMARY])
+    count = "bigint(raise_error('lost'))" if fails == "while writing" else "id"
+    new = spark.range(1).selectExpr("1 year", f"{count} drive_count", "id drive_failures")
+    monkeypatch.setattr(storage, "commit_text", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="lost" if fails == "while writing" else "zero"):
+        warehouse.publish(YEARLY_SUMMARY, new)
+    assert_rows(spark.table(warehouse.table_name(YEARLY_SUMMARY)), PUBLISHED_YEARLY)
+    assert_rows(warehouse.read(YEARLY_SUMMARY), PUBLISHED_YEARLY)
+    assert len(list((tmp_path / "tables" / "yearly_summary").iterdir())) == 3
+
+
+@pytest.mark.parametrize("fault", ["branded", "yearly_summary"])
+def test_nothing_is_published_if_a_step_loses_rows(spark, tmp_path, source, rows, warehouse, monkeypatch, fault):
+    refresh.publish_summaries(rows.limit(1), warehouse)
+    before, store = dashboard.all_reports(warehouse).collect(), storage.materialize
+
+    def losing(rows, path=None):
+        stored = store(rows, path)
+        return stored.where("date IS NOT NULL") if path and path.endswith(fault) else stored
+
+    monkeypatch.setattr(storage, "materialize", losing)
+    if fault == "yearly_summary":
+        monkeypatch.setitem(refresh.ROLL_UPS, YEARLY_SUMMARY, lambda counts: summaries.yearly(counts.dropna()))
+    with pytest.raises(ReconciliationError) as raised:
+        refresh.full_refresh(spark, source, str(tmp_path / "lake"), warehouse)
+    assert [raised.value.differences["drive_count"][step] for step in ("read", fault)] == [10, 9]
+    assert_rows(dashboard.all_reports(warehouse), before)
 
 
 def insert_twice(monkeypatch, times):
@@ -215,13 +271,14 @@ def test_the_dashboard_gets_records_in_key_order(tmp_path, rows, warehouse):
     assert series["yearly"] == (["", "2018", "2019"], [1, 2, 7], [0, 1, 5])
 
 
-def test_a_delivery_counts_once_whether_it_is_repeated_or_interrupted(spark, rows, warehouse, monkeypatch):
+@pytest.mark.parametrize("stop_at", [(storage, "commit_text"), (Warehouse, "_point")], ids=["before", "after"])
+def test_a_delivery_counts_once_whether_it_is_repeated_or_interrupted(spark, rows, warehouse, monkeypatch, stop_at):
     refresh.publish_summaries(rows, warehouse, [DAILY_SUMMARY])
     late = spark.createDataFrame(
         made_up.arrow_table("drive_days", [made_up.report("N", date(2019, 1, day), "1") for day in (2, 3)])
     )
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "rewrite", lambda table, *args: (table.stage(*args), 1 / 0))
+        patch.setattr(*stop_at, lambda *_: 1 / 0)
         merge_delivery(warehouse, late, "late/1")
 
     for _ in range(2):
@@ -251,7 +308,8 @@ def test_a_refresh_can_end_in_a_database_that_asks_for_a_user(spark, tmp_path, s
     for _ in range(2):
         refresh.full_refresh(spark, source, str(tmp_path / "lake"), database)
     assert_all_published(database)
-    assert {entry.name for entry in (tmp_path / "lake").iterdir()} == {"branded", *(table.name for table in SUMMARIES)}
+    written = {entry.name for entry in (tmp_path / "lake").glob("[!.]*")}
+    assert written == {"branded", "reconciliation.json", *(table.name for table in SUMMARIES)}
 
 
 @pytest.mark.parametrize("in_database", [False, True])

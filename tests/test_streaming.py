@@ -2,12 +2,14 @@
 
 import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from platterlake.sources.datasets import stream_table
+from platterlake.sources.landing import LandedCsvReader
 from platterlake.sources.layouts import DAILY_SUMMARY
 from platterlake.streaming.alerts import ErrorAlerts, VaultAlerts
 from platterlake.streaming.drives import DriveStatus, SilentDrives
@@ -190,9 +192,9 @@ def test_a_folder_gives_all_its_files_also_those_that_spark_would_hide(spark, tm
     def store_and_die(self, files, number):
         store(self, files, number)
         if number:
-            raise OSError("lost before the marker")
+            raise OSError("lost before the commit")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the marker"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the commit"):
         patch.setattr(FolderIngest, "_store", store_and_die)
         job.follow(inbox).awaitTermination()
     job.follow(inbox).awaitTermination()
@@ -201,6 +203,39 @@ def test_a_folder_gives_all_its_files_also_those_that_spark_would_hide(spark, tm
     assert_rows(job.file_counts(), [*expected, (".hidden/_resent.csv", 2, 2, 1)])
 
 
+def test_a_landed_file_is_offered_once_whatever_its_time_and_no_earlier_load_is_reread(tmp_path, monkeypatch):
+    def restarted():
+        return LandedCsvReader(f"file:{tmp_path}/in", f"file:{tmp_path}/log", load_bytes=0, cores=1, schema=None)
+
+    for number in range(5):
+        made_up.write_files(tmp_path / "in", {f"{number}.csv": "a\n", f"{number}.csv.part": "a"})
+        os.utime(tmp_path / "in" / f"{number}.csv", (1e9 - number,) * 2)
+        assert restarted().latestOffset() == restarted().latestOffset() == {"loads": number + 1}
+
+    opened, load = [], LandedCsvReader._load
+    monkeypatch.setattr(LandedCsvReader, "_load", lambda *arguments: opened.append(arguments[-1]) or load(*arguments))
+    [replayed] = restarted().partitions({"loads": 3}, {"loads": 4})
+    assert restarted().latestOffset() == {"loads": 5} and [file["path"] for file in replayed.value] == ["3.csv"]
+    assert [name for name in opened if name.startswith("load")] == ["load-3.parquet"]
+
+
+def test_following_a_folder_takes_files_as_they_land_and_leaves_no_scratch(spark, tmp_path):
+    job, inbox = FolderIngest(spark, str(tmp_path / "job"), every="1 second"), tmp_path / "in"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, query = set(shared.glob("*-*")), job.follow(made_up.write_files(inbox, {}))
+    try:
+        for number in (1, 2):
+            made_up.write_files(inbox, {"upload": made_up.MARCH_CSV})
+            (inbox / "upload").rename(inbox / f"{number}.csv")
+            # The first call can return for a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.read().count() == 2 * number
+    finally:
+        query.stop()
+    assert set(shared.glob("*-*")) == before
+
+
 def land(folder, deliveries):
     """One file for each list of reports, to be taken in this order."""
     (folder / "drive_days.parquet").mkdir(parents=True, exist_ok=True)
