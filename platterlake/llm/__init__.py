@@ -5,5 +5,5 @@ Unless its docstring says otherwise, an operator takes a DataFrame with an integ
 - reads a null text as an empty one, and passes a null ``doc_id`` through as null;
 - gives a repeated row a result of its own, and an empty table an empty result;
 - ignores every other column whatever its name, or hands it on unchanged if it returns the documents themselves;
-- reads each text to its end, however long it is.
+- reads each text to its end, however long it is, in one task that needs 3 to 13 times its size in memory.
 """
