@@ -87,7 +87,8 @@ def _replacing(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge_archives(spark: SparkSession, args: Arguments) -> None:
     """Merge the CSV files inside the chosen quarters' archives into one CSV dataset."""
-    merge.merge_archives(spark, args.source, args.target, args.years, args.quarters, files=args.files)
+    options = {"members": args.members, "files": args.files}
+    merge.merge_archives(spark, args.source, args.target, args.years, args.quarters, **options)
 
 
 def _merge_folder(spark: SparkSession, args: Arguments) -> None:
@@ -169,6 +170,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compaction.compact_lake(_lake(spark, args))
 
 
+def _cluster(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Sort the partitions of a lake whose days are scattered, and list how each partition is laid out."""
+    compaction.cluster_lake(_lake(spark, args))
+    return compaction.date_layout(_lake(spark, args)).orderBy("first_day")
+
+
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Replace a lake's rows from before a day by their counts per day and model."""
     RetainedLake(spark, args.lake, args.counts, args.partition_by, args.table_name).expire(args.cutoff)
@@ -262,6 +269,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder of the stored tables"},
     "--years": {"type": int, "nargs": "+", "required": True},
     "--quarters": {"type": int, "nargs": "+", "choices": [1, 2, 3, 4], "default": [1, 2, 3, 4]},
+    "--members": {"help": "an SQL pattern for the names of the files to take from the archives (default: all)"},
     "--files": {"type": int, "help": "how many files to write (default: as the data lies)"},
     "--database": {"default": "default", "help": "the catalog database of the published tables"},
     "--holds": {"nargs": "+", "default": [], "help": "the ids of the deliveries that the new rows already hold"},
@@ -281,7 +289,7 @@ _ARGUMENTS = {
 _PUBLISHED = "tables --database --user --password --table-options --text-type --swap"
 _LAKE = "lake --partition-by --table-name"
 _COMMANDS = {
-    "merge-archives": (_merge_archives, "source target --years --quarters --files"),
+    "merge-archives": (_merge_archives, "source target --years --quarters --members --files"),
     "merge-folder": (_merge_folder, "source target --files"),
     "load-archives": (_load_archives, "source lake"),
     "load-drive-days": (_load_drive_days, "source data_dir"),
@@ -300,6 +308,7 @@ _COMMANDS = {
     "export": (_export, f"{_PUBLISHED} target"),
     "append": (_append, f"data_dir {_LAKE}"),
     "compact": (_compact, _LAKE),
+    "cluster": (_cluster, _LAKE),
     "expire": (_expire, f"{_LAKE} counts cutoff"),
     "withdraw": (_withdraw, f"{_LAKE} warehouse archives --database"),
     "superseded": (_superseded, _LAKE),

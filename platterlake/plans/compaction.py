@@ -1,14 +1,15 @@
-"""Rewrite a lake's many small files into a few large ones, each with one range of days."""
+"""Rewrite a lake's small or unsorted files into large ones, each with one range of days in order."""
 
 import math
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from platterlake.functions.columns import is_among, named
-from platterlake.functions.text import is_failure, is_filled
+from platterlake.functions.text import is_failure, is_filled, real_date
 from platterlake.operators.summaries import MEASURES
 from platterlake.sources import storage
 from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
@@ -24,16 +25,44 @@ def compact_lake(lake: Lake, file_bytes: int | None = None) -> None:
     written once. A partition's old files and their replacements are never readable together, and a run that is stopped
     has changed either nothing or everything. Nothing else may write to the lake during a run.
     """
+    _rewrite(lake, file_bytes, lambda own, aim: own.file_count > 1 and own.bytes / own.file_count < aim / 4)
+
+
+def cluster_lake(lake: Lake, file_bytes: int | None = None, tolerance: float = 2.0) -> None:
+    """Sort each partition whose days are spread over more than ``tolerance`` times their rows, as compaction would.
+
+    A filter on the date then skips nearly all other rows. Files that the lake wrote itself are in order already.
+    """
+    scattered = date_layout(lake).where(F.col("rows_spanned") > tolerance * F.col("row_count"))
+    values = {value for (value,) in scattered.select(named(lake.partition_by)).collect()}
+    _rewrite(lake, file_bytes, lambda own, _: own[0] in values)
+
+
+def date_layout(lake: Lake) -> DataFrame:
+    """Per partition: its ``row_count``, its ``first_day`` and ``last_day``, and how well a filter on them can skip.
+
+    ``rows_spanned`` adds up, over all files and days, the rows from a day's first in the file to its last. That many
+    are read to fetch each day once. It equals ``row_count`` if every day lies in one run. Only ``date`` is read.
+    """
+    partition, place = named(lake.partition_by).cast("string").alias(lake.partition_by), F.col("_metadata.row_index")
+    runs = lake.read().groupBy(partition, "_metadata.file_name", real_date("date").alias("day")).agg(
+        F.count("*").alias("row_count"), (F.max(place) - F.min(place) + 1).alias("rows_spanned")
+    )
+    return runs.groupBy(named(lake.partition_by)).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("rows_spanned").alias("rows_spanned"),
+    )
+
+
+def _rewrite(lake: Lake, file_bytes: int | None, is_due: Callable[[Row, int], bool]) -> None:
+    """Rewrite the partitions that are due, by their row of ``file_inventory`` and the size of file that is aimed at."""
     # A lake has a bounded number of partitions.
     partitions = file_inventory(lake).collect()
-    bytes_per_core = sum(row["bytes"] for row in partitions) // lake.spark.sparkContext.defaultParallelism
+    bytes_per_core = sum(own.bytes for own in partitions) // lake.spark.sparkContext.defaultParallelism
     file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
-    files_wanted = {
-        row[lake.partition_by]: math.ceil(row["bytes"] / file_bytes)
-        for row in partitions
-        if row["file_count"] > 1 and row["bytes"] / row["file_count"] < file_bytes / 4
-    }
-    if files_wanted:
+    if files_wanted := {own[0]: math.ceil(own.bytes / file_bytes) for own in partitions if is_due(own, file_bytes)}:
         with storage.scratch_folder(lake.spark, "compaction") as scratch:
             lake.replace_partitions(_regroup(lake.read(), lake.partition_by, files_wanted, scratch))
 

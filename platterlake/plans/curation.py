@@ -39,7 +39,7 @@ def curated_refresh(raw: DataFrame, corrections: DataFrame, target: str, destina
     """
     spark, accounts = raw.sparkSession, Reconciliation()
     paths = {name: f"{target}/{name}" for name in _TABLES}
-    for source in storage.source_folders(raw) | storage.source_folders(corrections) or [None]:
+    for source in {storage.source_folder(raw), storage.source_folder(corrections)}:
         refresh.require_own_folders(source, target, destination, *_TABLES)
 
     def store(name: str, rows: DataFrame) -> DataFrame:

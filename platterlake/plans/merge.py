@@ -7,6 +7,7 @@ is read once, so repeats in the result are repeats in the data.
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from platterlake.sources import archives, csv_files, storage
 from platterlake.sources.csv_folders import write_csv
@@ -20,11 +21,13 @@ def merge_archives(
     years: Sequence[int] = (2019,),
     quarters: Sequence[int] = (1,),
     *,
+    members: str | None = None,
     files: int | None = None,
 ) -> None:
     """Replace ``target`` with the records of the archives below ``source`` for these years and quarters.
 
     Fails, leaving ``target`` as it is, if a chosen archive is unreadable or none holds a CSV file.
+    ``members`` takes only the files whose name in their archive is like an SQL pattern, such as ``%2019-03-__.csv``.
     ``files`` asks for that many output files.
     """
     storage.require_apart(spark, source, target)
@@ -32,8 +35,9 @@ def merge_archives(
     with storage.scratch_folder(spark, "survey") as scratch:
         surveyed = archives.survey(chosen, scratch)
         surveyed.require_intact()
-        surveyed.delivery.require_files(f"the chosen archives of {source}")
-        write_csv(surveyed.delivery.records(), target, files=files)
+        delivery = surveyed.delivery.where(F.col("member").like(members)) if members else surveyed.delivery
+        delivery.require_files(f"the chosen archives of {source}")
+        write_csv(delivery.records(), target, files=files)
 
 
 def merge_folder(spark: SparkSession, source: str, target: str, *, files: int | None = None) -> None:

@@ -9,11 +9,13 @@ import json
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platterlake.errors import UnreadableArchiveError
@@ -22,6 +24,7 @@ from platterlake.sources import csv_blocks, storage, zip_members
 from platterlake.sources.csv_files import Delivery
 from platterlake.sources.files import (
     FileAccess,
+    bytes_per_task,
     file_name,
     for_each_file,
     handle,
@@ -35,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # An archive on shared storage is verified by one task for every this many bytes of it.
 SHARE_BYTES = 32 << 20
+# Text that only one task can inflate is dealt out to be parsed by many, if there is more of it than this.
+HUGE_BYTES = 512 << 20
 
 _QUARTER_NAME = r"\Adata_Q([1-4])_([0-9]{4})\.zip\z"
 _PATHS_IN_A_MESSAGE = 100
@@ -81,6 +86,7 @@ class ArchiveDelivery(Delivery):
 
     members: DataFrame
     archives: DataFrame
+    huge_bytes: int = HUGE_BYTES
     origin = zip_members.ORIGIN
 
     @property
@@ -95,28 +101,48 @@ class ArchiveDelivery(Delivery):
         return replace(self, members=storage.materialize(self.members.where(condition)))
 
     def _parse(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        if handle(self.archives) == "content":
-            return self._parse_stored(names, schema)
-        spark = self.members.sparkSession
-        options = {
-            "members": json.dumps([unquote(file) for file in self.members.inputFiles()]),
-            "names": json.dumps(list(names)),
-            "cores": spark.sparkContext.defaultParallelism,
-        }
-        return spark.read.format(register_source(spark, ZippedCsv)).schema(schema).load(**options)
-
-    def _parse_stored(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        """An archive that lies in a table cannot be fetched in parts, so it is read by the task that scans it."""
-
-        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for file in (file for batch in batches for file in batch.to_pylist()):
-                archive = open_zip(FileAccess().open(file), file["size"])
-                entries = [archive.infolist()[number] for number in sorted(file["entries"])]
-                yield from zip_members.member_blocks(archive, file["path"], entries)
-
-        wanted = self.members.groupBy(F.col("archive_path").alias("path")).agg(F.collect_set("entry").alias("entries"))
-        chosen = self.archives.select("path", "size", "content").join(wanted, "path")
-        return chosen.mapInArrow(lambda batches: zip_members.parse(blocks(batches), names, schema), schema)
+        totals = F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.count_if(F.col("size") > self.huge_bytes)
+        count, size, huge = self._units().agg(*totals).first()
+        task_bytes = bytes_per_task(count, size, self.members.sparkSession.sparkContext.defaultParallelism)
+        if not huge:
+            return self._parse_in_place(names, schema, task_bytes)
+
+        units = self._units().where(F.col("size") > self.huge_bytes)
+        blocks = for_each_file(self._opened(units, huge), zip_members.member_blocks, zip_members.BLOCKS)
+        bind = partial(csv_blocks.bind_by_name, origin=self.origin, names=names, schema=to_arrow_schema(schema))
+        dealt = blocks.repartition(size // task_bytes + 1, *self.origin, "block").mapInArrow(bind, schema)
+        others = storage.materialize(self.members.join(units, self._unit_key, "left_anti"))
+        return dealt.union(replace(self, members=others)._parse_in_place(names, schema, task_bytes))
+
+    def _parse_in_place(self, names: Sequence[str], schema: StructType, task_bytes: int) -> DataFrame:
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return zip_members.parse((file for batch in batches for file in batch.to_pylist()), names, schema)
+
+        if self._is_stored:
+            return self._opened(self._units()).mapInArrow(parse, schema)
+        spark, members = self.members.sparkSession, [unquote(file) for file in self.members.inputFiles()]
+        source = spark.read.format(register_source(spark, ZippedCsv)).schema(schema)
+        return source.load(members=json.dumps(members), names=json.dumps(list(names)), task_bytes=task_bytes)
+
+    @property
+    def _is_stored(self) -> bool:
+        return handle(self.archives) == "content"
+
+    @property
+    def _unit_key(self) -> list[str]:
+        """What one task must inflate whole: a member, or all of an archive that lies in a cell of a table."""
+        return ["archive_path"] if self._is_stored else ["archive_path", "entry"]
+
+    def _units(self) -> DataFrame:
+        members = F.sort_array(F.collect_set(F.struct(*zip_members.ADDRESS))).alias("members")
+        units = self.members.groupBy(*self._unit_key, "location", "archive_size")
+        return units.agg(members, F.sum("size").alias("size"))
+
+    def _opened(self, units: DataFrame, tasks: int = 1) -> DataFrame:
+        """The units with the means to open them. Stored archives stay in the tasks that scan them."""
+        if self._is_stored:
+            return self.archives.select(F.col("path").alias("archive_path"), "content").join(units, "archive_path")
+        return units.repartition(tasks)
 
 
 @dataclass(frozen=True)

@@ -118,10 +118,14 @@ def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
-def fill_tasks(sizes: np.ndarray, cores: int) -> Iterator[slice]:
-    """The run of files that each task reads: enough tasks for all cores, and for the bytes there are."""
-    costs = sizes + _OPENING_BYTES
-    return runs_of(costs, min(math.ceil(1.05 * costs.sum() / cores), BYTES_PER_TASK))
+def bytes_per_task(count: int, size: int, cores: int) -> int:
+    """How much of so many files a task should read, so that all cores have work and no task has too much."""
+    return min(math.ceil(1.05 * (size + count * _OPENING_BYTES) / cores), BYTES_PER_TASK)
+
+
+def fill_tasks(sizes: np.ndarray, task_bytes: int) -> Iterator[slice]:
+    """The run of files that each task reads."""
+    return runs_of(sizes + _OPENING_BYTES, task_bytes)
 
 
 def register_source(spark: SparkSession, source: type[DataSource]) -> str:

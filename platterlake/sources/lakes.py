@@ -38,7 +38,7 @@ _VERSION_PROPERTY = "platterlake.version"
 
 @dataclass(frozen=True)
 class _Version:
-    """The lake after a change: which change's ``folder`` each moved partition is in, and the ids of all changes."""
+    """The lake after the change that wrote ``folder``: where each ``moved`` partition is, and all changes' ids."""
 
     number: int = 0
     folder: str = ""
@@ -79,8 +79,7 @@ class Lake:
     def read(self) -> DataFrame:
         """The current rows, through the catalog table. A filter on the partition column lists no other folder."""
         self.require()
-        version = self._version()
-        self._register(version, self._columns(version))
+        self._register(self._columns())
         return self.spark.table(self.table_name)
 
     def files(self) -> DataFrame:
@@ -94,12 +93,12 @@ class Lake:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, each with a range of days of one partition. They may bring new columns."""
         storage.make_folder(self.spark, self.path)
-        version = self._version()
-        self._register(version, columns := self._columns(version, rows.schema))
+        self.require()
+        self._register(columns := self._columns(rows.schema))
         absent = {own.name: F.lit(None).cast(own.dataType) for own in _lacking(columns, rows.schema)}
         rows = in_date_ranges(rows, self.partition_by).withColumns(absent)
         rows.select(*map(named, self.spark.table(self.table_name).columns)).write.insertInto(self.table_name)
-        if not self._locations(version):
+        if not self._locations(self._version()):
             # Without any file, only a version can tell the next reader which columns the lake has.
             self.replace_partitions(rows.limit(0))
 
@@ -115,27 +114,28 @@ class Lake:
         except Exception:
             folder.remove()
             raise
-        written = set(self._names(f"_versions/{folder.name}/*=*"))
-        replaced = {NO_VALUE if value is None else str(value) for value in values}
-        emptied = {name for name in self._locations(before) if _value_of(name) in replaced} - written
-        for name in emptied:
-            storage.write_marker(self.spark, f"{folder.path}/{name}/_EMPTIED")
+        names = self._folders(f"_versions/{folder.name}")
+        emptied = {NO_VALUE if value is None else str(value) for value in values} - names.keys()
+        for value, location in self._locations(before).items():
+            if value in emptied:
+                names[value] = location.rpartition("/")[2]
+                storage.write_marker(self.spark, f"{folder.path}/{names[value]}/_EMPTIED")
 
         columns = self._in_table_order(self.schema or rows.schema)
         version = _Version(
             number=before.number + 1,
             folder=folder.name,
             previous=before.folder,
-            moved=before.moved | dict.fromkeys(sorted(written | emptied), folder.name),
+            moved=before.moved | {value: f"{folder.name}/{name}" for value, name in names.items()},
             changes=[*before.changes, *change_ids],
             columns=columns.jsonValue(),
         )
         storage.commit_text(self.spark, f"{self.path}/_versions/version-{version.number}", json.dumps(asdict(version)))
-        self._register(version, columns)
+        self._register(columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self.replace_partitions(rows, map(_value_of, self._locations(self._version())))
+        self.replace_partitions(rows, self._locations(self._version()))
 
     def has_applied(self, change_id: str) -> bool:
         return change_id in self._version().changes
@@ -146,13 +146,14 @@ class Lake:
         The library deletes none of them, since it cannot know when their last reader has finished. Raises
         ``InputError`` if a file was put into a replaced folder afterwards, because its rows are not in the lake.
         """
-        version = self._version()
-        replaced = [f"{self._root}/{name}" for name in self._names("*=*") if name in version.moved]
+        root, moved = self._root, self._version().moved
+        replaced = [f"{root}/{name}" for value, name in self._folders().items() if value in moved]
         self._require_unchanged(replaced)
+        in_use = {place.partition("/")[0] for place in moved.values()}
         for folder in self._names("_versions/rows-*"):
-            path = f"{self._root}/_versions/{folder}"
-            stale = [f"{path}/{n}" for n in self._names(f"_versions/{folder}/*=*") if version.moved.get(n) != folder]
-            replaced += stale if folder in version.moved.values() else [path]
+            places = {value: f"{folder}/{name}" for value, name in self._folders(f"_versions/{folder}").items()}
+            stale = [place for value, place in places.items() if moved.get(value) != place]
+            replaced += [f"{root}/_versions/{place}" for place in (stale if folder in in_use else [folder])]
         return replaced
 
     @property
@@ -162,6 +163,13 @@ class Lake:
     def _names(self, pattern: str) -> list[str]:
         return storage.matching_names(self.spark, f"{storage.without_patterns(self.path)}/{pattern}")
 
+    def _folders(self, below: str = ".") -> dict[str, str]:
+        """The name of each partition's folder, by its value. Writers differ in which characters they escape."""
+        names = self._names(f"{below}/*=*")
+        if len(folders := {_value_of(name): name for name in names}) < len(names):
+            raise InputError(f"{self.path} has two folders for one value of {self.partition_by}")
+        return folders
+
     def _version(self, number: int | None = None) -> _Version:
         numbers = [number] if number else [int(name.rpartition("-")[2]) for name in self._names("_versions/version-*")]
         if not numbers:
@@ -169,17 +177,18 @@ class Lake:
         return _Version(**json.loads(storage.read_text(self.spark, f"{self.path}/_versions/version-{max(numbers)}")))
 
     def _locations(self, version: _Version) -> dict[str, str]:
-        """Where each partition lies, by the name of its folder."""
+        """Where each partition lies, by its value."""
         root = self._root
-        locations = {name: f"{root}/{name}" for name in self._names("*=*")}
-        locations |= {name: f"{root}/_versions/{folder}/{name}" for name, folder in version.moved.items()}
+        locations = {value: f"{root}/{name}" for value, name in self._folders().items()}
+        locations |= {value: f"{root}/_versions/{place}" for value, place in version.moved.items()}
         if len(locations) > MAX_PARTITIONS:
             raise InputError(f"{self.path} has over {MAX_PARTITIONS} partitions; {self.partition_by} is too fine a key")
         return locations
 
-    def _columns(self, version: _Version, added: StructType | None = None) -> StructType:
+    def _columns(self, added: StructType | None = None) -> StructType:
         if self.schema:
             return self._in_table_order(self.schema)
+        version = self._version()
         columns = list(StructType.fromJson(version.columns)) if version.columns else []
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         try:
@@ -196,9 +205,9 @@ class Lake:
     def _in_table_order(self, schema: StructType | str) -> StructType:
         return StructType(sorted(as_struct(schema), key=lambda own: own.name == self.partition_by)).toNullable()
 
-    def _register(self, version: _Version, columns: StructType) -> None:
-        """Make the catalog table stand for this version, whichever it stood for before."""
-        sql, table, locations = self.spark.sql, self.table_name, self._locations(version)
+    def _register(self, columns: StructType) -> None:
+        """Make the catalog table stand for the current version, whichever it stood for before."""
+        sql, table = self.spark.sql, self.table_name
         if len(columns) == 1:
             raise MissingInputError(f"There are no files in the lake at {self.path}")
         if not self.spark.catalog.tableExists(table):
@@ -211,21 +220,27 @@ class Lake:
             raise InputError(f"{table} does not stand for {self.path}")
         if new_columns := _lacking(columns, self.spark.table(table).schema):
             sql(f"ALTER TABLE {table} ADD COLUMNS ({_declarations(new_columns)})")
+        self._point_partitions(details.get("table_properties", {}).get(_VERSION_PROPERTY, ""))
+        self.spark.catalog.refreshTable(table)
+
+    def _point_partitions(self, registered: str) -> None:
+        """Catch up from the version with the folder ``registered``. That is recorded last, so a stop does no harm."""
+
+        def partition(value: str) -> str:
+            literal = "null" if value == NO_VALUE else quoted_text(value)
+            return f"PARTITION ({quoted_name(self.partition_by)} = {literal})"
 
-        known = {row[0] for row in sql(f"SHOW PARTITIONS {table}").collect()}
+        sql, table, version = self.spark.sql, self.table_name, self._version()
+        locations = self._locations(version)
+        known = {_value_of(name) for (name,) in sql(f"SHOW PARTITIONS {table}").collect()}
         if new := sorted(locations.keys() - known):
-            places = (f"{self._partition(name)} LOCATION {quoted_text(locations[name])}" for name in new)
+            places = (f"{partition(value)} LOCATION {quoted_text(locations[value])}" for value in new)
             sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
-        if (registered := details.get("table_properties", {}).get(_VERSION_PROPERTY, "")) != version.folder:
-            for name in sorted(known & locations.keys()):
-                if registered != version.previous or version.moved.get(name) == version.folder:
-                    sql(f"ALTER TABLE {table} {self._partition(name)} SET LOCATION {quoted_text(locations[name])}")
+        if registered != version.folder:
+            for value in sorted(known & locations.keys()):
+                if registered != version.previous or version.moved.get(value, "").startswith(version.folder):
+                    sql(f"ALTER TABLE {table} {partition(value)} SET LOCATION {quoted_text(locations[value])}")
             sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version.folder}')")
-        self.spark.catalog.refreshTable(table)
-
-    def _partition(self, name: str) -> str:
-        value = _value_of(name)
-        return f"PARTITION ({quoted_name(self.partition_by)} = {'null' if value == NO_VALUE else quoted_text(value)})"
 
     def _listing(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -236,12 +251,13 @@ class Lake:
         if not replaced:
             return
         folder, changed_at = F.split_part("path", F.lit("/"), F.lit(-2)), F.unix_millis("modificationTime")
-        newest = dict(self._listing(replaced).groupBy(folder).agg(F.max(changed_at)).collect())
+        newest = self._listing(replaced).groupBy(folder).agg(F.max(changed_at)).collect()
+        newest = {_value_of(name): millis for name, millis in newest}
         for number in range(1, self._version().number + 1):
             moved_at = storage.modified_millis(self.spark, f"{self.path}/_versions/version-{number}")
-            for name in self._version(number).moved.keys() & newest.keys():
-                if newest.pop(name) > moved_at:
-                    raise InputError(f"Files were put into {self.path}/{name} after that partition had been moved")
+            for value in self._version(number).moved.keys() & newest.keys():
+                if newest.pop(value) > moved_at:
+                    raise InputError(f"Files for {value} were put into {self.path} after that partition had been moved")
 
 
 def in_date_ranges(rows: DataFrame, partition_by: str) -> DataFrame:

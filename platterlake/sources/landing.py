@@ -6,6 +6,7 @@ by position. This one gives each new data file once, as blocks of whole records
 Files are known by their path and not by their time, because unpacked and renamed files arrive with old times. The new
 files of a listing are saved as numbered *loads*, and an offset is a number of loads, so a batch that is run again has
 the same files. Beside the loads lies one file with a digest of every path so far, and no earlier load is ever reread.
+As with Spark's own source, one process lists the folder, so move files away once they are loaded if there are millions.
 """
 
 import hashlib
@@ -24,7 +25,15 @@ from pyspark.sql.types import StructType
 
 from platterlake.errors import MissingInputError
 from platterlake.sources import csv_files, storage
-from platterlake.sources.files import FileAccess, as_batches, fill_tasks, is_data_path, register_source, runs_of
+from platterlake.sources.files import (
+    FileAccess,
+    as_batches,
+    bytes_per_task,
+    fill_tasks,
+    is_data_path,
+    register_source,
+    runs_of,
+)
 
 _DIGEST = np.dtype("S16")
 _SEEN = ("seen-even.parquet", "seen-odd.parquet")
@@ -91,7 +100,8 @@ class LandedCsvReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         access, numbers = FileAccess(), range(start["loads"], end["loads"])
         files = [file for number in numbers for file in self._load(access, f"load-{number}.parquet").to_pylist()]
-        runs = fill_tasks(np.array([file["size"] for file in files], np.int64), self.cores)
+        sizes = np.array([file["size"] for file in files], np.int64)
+        runs = fill_tasks(sizes, bytes_per_task(len(sizes), sizes.sum(), self.cores))
         return [InputPartition(files[run]) for run in runs] or [InputPartition([])]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:

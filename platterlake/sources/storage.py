@@ -132,9 +132,11 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
             raise InputError(f"The output {target} overlaps {source}")
 
 
-def source_folders(rows: DataFrame) -> set[str]:
-    """The folders of the tables that a DataFrame reads, without their partition folders."""
-    return {re.sub(r"(/[^/]*=[^/]*)*/[^/]*\Z", "", unquote(file)) for file in rows.inputFiles()}
+def source_folder(rows: DataFrame) -> str | None:
+    """The folder of the table that a DataFrame scans, above any partition folders. None if it reads no files."""
+    # The list of all files stays in the JVM, which holds it anyway.
+    files = rows._jdf.inputFiles()
+    return re.sub(r"(/[^/]*=[^/]*)*/[^/]*\Z", "", unquote(files[0])) if len(files) else None
 
 
 def is_local(spark: SparkSession) -> bool:

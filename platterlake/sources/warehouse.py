@@ -89,9 +89,10 @@ class Warehouse:
 
         Fails if another warehouse has since published under the same name.
         """
-        if not (number := self.version(layout).number):
+        # In this order, a publication in between cannot make the view look behind when it is ahead.
+        details, number = self._details(layout), self.version(layout).number
+        if not number:
             raise MissingInputError(f"{layout.name} has not been published in {self.location}")
-        details = self._details(layout)
         if details and details.get("view_text") not in {self._query(layout, slot) for slot in range(VERSIONS_KEPT)}:
             name, other = self.table_name(layout), details.get("view_text") or details.get("location")
             raise InputError(f"{name} stands for {other}; give {self.location} a database of its own")

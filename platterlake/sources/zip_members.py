@@ -20,12 +20,16 @@ from platterlake.sources import csv_blocks
 from platterlake.sources.files import FileAccess, as_batches, fill_tasks
 
 ORIGIN = ("archive_path", "member")
+# What finds a surveyed member again in its archive.
+ADDRESS = ("entry", "member", "checksum")
+BLOCKS = "archive_path string, member string, block bigint, header array<string>, text string"
 # What a damaged, encrypted or foreign file raises. The bzip2 decoder raises a plain OSError.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 _SMALLEST_ZIP_BYTES = 22
-_BLOCKS = pa.schema({**dict.fromkeys(ORIGIN, pa.string()), "header": pa.list_(pa.string()), "text": pa.string()})
-_PLANNED = ["location", "archive_size", *ORIGIN, "entry", "checksum", "size"]
+_ARROW_BLOCKS = pa.schema(
+    {**dict.fromkeys(ORIGIN, pa.string()), "block": pa.int64(), "header": pa.list_(pa.string()), "text": pa.string()}
+)
 
 
 class StorageError(Exception):
@@ -57,25 +61,32 @@ def open_zip(stream: BinaryIO, size: int) -> zipfile.ZipFile:
     return archive
 
 
-def member_blocks(archive: zipfile.ZipFile, path: str, entries: Iterable[zipfile.ZipInfo]) -> Iterator[tuple]:
-    """Inflate members into blocks of whole records, each with its origin and its member's header."""
-    for entry in entries:
-        with archive.open(entry) as content:
-            for header, text in csv_blocks.read_blocks(content):
-                if text:
-                    yield path, entry.filename, header, text
+def member_blocks(access: FileAccess, file: dict) -> Iterator[tuple]:
+    """Inflate the ``members`` of one archive, each given by its ``ADDRESS``, into ``BLOCKS`` of whole records."""
+    with access.open(file) as stream:
+        archive = open_zip(stream, file["archive_size"])
+        for member in file["members"]:
+            entries = archive.infolist()[member["entry"] : member["entry"] + 1]
+            if [(entry.filename, entry.CRC) for entry in entries] != [(member["member"], member["checksum"])]:
+                raise StorageError(f"{file['archive_path']} has changed since it was verified")
+            with archive.open(*entries) as content:
+                for number, (header, text) in enumerate(csv_blocks.read_blocks(content)):
+                    if text:
+                        yield file["archive_path"], member["member"], number, header, text
 
 
-def parse(blocks: Iterable[tuple], names: Sequence[str], schema: StructType) -> Iterator[pa.RecordBatch]:
-    """The records of ``member_blocks``. Only a few megabytes of text are held at a time."""
-    return csv_blocks.bind_by_name(as_batches(blocks, _BLOCKS), ORIGIN, names, to_arrow_schema(schema))
+def parse(files: Iterable[dict], names: Sequence[str], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """The records of the ``members`` of some archives. Only a few megabytes of text are held at a time."""
+    access = FileAccess()
+    blocks = as_batches((block for file in files for block in member_blocks(access, file)), _ARROW_BLOCKS)
+    return csv_blocks.bind_by_name(blocks, ORIGIN, names, to_arrow_schema(schema))
 
 
 class ZippedCsv(DataSource):
     """The records of surveyed members, straight from their archives. ``archives.survey`` supplies the options.
 
-    ``members`` lists the Parquet files of the survey, ``names`` the fields to read, and ``cores`` how many tasks there
-    should at least be. The schema is the origin and then one text column for each name.
+    ``members`` lists the Parquet files of the survey, and ``names`` the fields to read. ``task_bytes`` is how much text
+    a task takes. The schema is the origin and then one text column for each name.
 
     Members are chosen in the survey, and not by ``pushFilters``: Spark 4.1 keeps the filters that one query has pushed
     into a Python source, and silently applies them to later queries of the same DataFrame.
@@ -86,38 +97,34 @@ class ZippedCsv(DataSource):
         return "zipped_csv"
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        members, names, cores = (json.loads(self.options[name]) for name in ("members", "names", "cores"))
-        return _MemberReader(members, names, cores, schema)
+        members, names, task_bytes = (json.loads(self.options[name]) for name in ("members", "names", "task_bytes"))
+        return _MemberReader(members, names, task_bytes, schema)
 
 
 @dataclass
 class _MemberReader(DataSourceReader):
     members: list[str]
     names: list[str]
-    cores: int
+    task_bytes: int
     schema: StructType
 
     def partitions(self) -> list[InputPartition]:
-        """One for each large member. Small ones that follow one another share one, which opens their archive once."""
-        access, tables = FileAccess(), []
+        """One for each large member, and one for each run of small ones. It names their rows in the survey."""
+        access, partitions = FileAccess(), []
         for location in self.members:
-            with access.open({"location": location}) as stream:
-                tables.append(pq.ParquetFile(stream).read(_PLANNED))
-        members = pa.concat_tables(tables).sort_by([("location", "ascending"), ("entry", "ascending")])
-        runs = fill_tasks(members["size"].to_numpy(), self.cores)
-        return [InputPartition(members[run].to_pylist()) for run in runs] or [InputPartition([])]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return parse(_blocks_of(partition.value), self.names, self.schema)
-
-
-def _blocks_of(members: list[dict]) -> Iterator[tuple]:
-    access = FileAccess()
-    for _, (first, *others) in groupby(members, key=lambda member: member["location"]):
-        with access.open(first) as stream:
-            archive = open_zip(stream, first["archive_size"])
-            for member in (first, *others):
-                entries = archive.infolist()[member["entry"] : member["entry"] + 1]
-                if [(entry.filename, entry.CRC) for entry in entries] != [(member["member"], member["checksum"])]:
-                    raise StorageError(f"{member['archive_path']} has changed since it was verified")
-                yield from member_blocks(archive, member["archive_path"], entries)
+            sizes = _surveyed(access, location, ["size"])["size"].to_numpy()
+            partitions += [InputPartition((location, rows)) for rows in fill_tasks(sizes, self.task_bytes)]
+        return partitions
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task without a partition if there are none.
+        if partition is not None:
+            location, rows = partition.value
+            members = _surveyed(FileAccess(), location, ["location", "archive_path", "archive_size", *ADDRESS])
+            runs = (list(run) for _, run in groupby(members[rows].to_pylist(), key=lambda member: member["location"]))
+            yield from parse((run[0] | {"members": run} for run in runs), self.names, self.schema)
+
+
+def _surveyed(access: FileAccess, location: str, columns: list[str]) -> pa.Table:
+    with access.open({"location": location}) as stream:
+        return pq.ParquetFile(stream).read(columns, use_threads=False)

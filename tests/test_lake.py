@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def test_compaction_splits_a_large_partition_into_equal_ranges_of_days(spark, tm
     assert table.read().select("serial_number").distinct().count() == table.read().count() == 40_000
 
 
+def test_clustering_sorts_only_the_partitions_whose_days_are_scattered(spark, tmp_path):
+    table, rows = Lake(spark, str(tmp_path / "lake")), dated_rows(spark, 9000, 1)
+    rows.write.partitionBy("source_archive").parquet(table.path)
+    table.append(rows.withColumn("source_archive", F.lit("sorted")))
+    before, spanned = files_read(table.read()), compaction.date_layout(table).select("source_archive", "rows_spanned")
+    assert dict(spanned.collect()) == {"sorted": 9000, "007": pytest.approx(350 * 9000, rel=0.1)}
+
+    compaction.cluster_lake(table)
+    layout = (9000, date(2019, 1, 1), date(2020, 2, 4), 9000)
+    assert_rows(compaction.date_layout(table), [("007", *layout), ("sorted", *layout)])
+    assert {file.parent.name for file in before & files_read(table.read())} == {"source_archive=sorted"}
+
+
 def test_an_expiry_that_expires_nothing_reads_almost_no_rows_and_changes_nothing(spark, tmp_path):
     retained = RetainedLake(spark, str(tmp_path / "lake"), str(tmp_path / "counts"))
     retained.lake.append(dated_rows(spark, 300_000, 4))
@@ -170,6 +184,15 @@ def test_rows_are_appended_to_a_moved_partition_and_stray_files_are_reported(spa
         table.superseded()
 
 
+def test_a_folder_that_another_writer_has_spelled_differently_is_the_same_partition(spark, tmp_path):
+    rows = pa.table({"date": ["2019-01-01", "2019-02-02"], "source_archive": ["site (1).zip"] * 2})
+    pq.write_to_dataset(rows, tmp_path / "lake", ["source_archive"])
+    table = Lake(spark, str(tmp_path / "lake"))
+    table.replace_partitions(table.read().where("date > '2019-02'"), ["site (1).zip"])
+    assert_rows(table.read(), [("2019-02-02", "site (1).zip")])
+    assert table.files().count() == len(table.superseded()) == 1
+
+
 def test_compacting_a_lake_that_is_not_there_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         compaction.compact_lake(Lake(spark, str(tmp_path / "absent")))

@@ -4,9 +4,11 @@ import io
 import os
 import random
 import zipfile
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from platterlake.errors import InputError, MissingInputError, UnreadableArchiveError
 from platterlake.plans import queries
@@ -16,7 +18,7 @@ from platterlake.plans.merge import merge_archives, merge_folder
 from platterlake.sources import archives, storage, zip_members
 from platterlake.sources.csv_folders import read_csv
 from platterlake.sources.datasets import SCHEMAS, read_reports
-from platterlake.sources.files import list_files
+from platterlake.sources.files import list_files, stored_archives
 from platterlake.sources.tables import as_struct
 from tests import brute_force, made_up, sessions
 from tests.comparison import assert_rows
@@ -47,6 +49,9 @@ def test_archives_merge_by_name_and_a_rerun_replaces_the_dataset(spark, tmp_path
     merge_archives(spark, source, target, [2019], [1, 2])
     assert_rows(read_csv(spark, target).select(FIELDS), MERGED)
 
+    merge_archives(spark, source, target, [2019], [1, 2], members="%-04-__.csv")
+    assert_rows(read_csv(spark, target).select("member"), [("2019-04-01.csv",)])
+
     merge_archives(spark, source, target)
     merged = read_csv(spark, target)
     assert merged.columns == ["archive_path", "member", *FIELDS[:5]]
@@ -116,6 +121,19 @@ def test_each_large_member_has_a_task_of_its_own_and_no_text_is_stored(spark, tm
     assert moved["written"] < sum(map(len, members.values())) / 100
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_huge_member_is_parsed_by_many_tasks(spark, tmp_path, is_stored):
+    huge = made_up.zip_of({"huge.csv": b"model\n" + b"the same line\n" * 400_000, "small.csv": b"model\nST1\n"})
+    files = list_files(spark, made_up.write_files(tmp_path / "in", {"huge.zip": huge, "q2.zip": SECOND_QUARTER}))
+    if is_stored:
+        rows = [{"archive_path": path.name, "zip_bytes": path.read_bytes()} for path in (tmp_path / "in").iterdir()]
+        files = stored_archives(spark.createDataFrame(made_up.arrow_table("quarter_archives", rows)))
+    delivery = replace(archives.survey(files, str(tmp_path / "scratch")).delivery, huge_bytes=1 << 20)
+    parsed = delivery.records(["model"]).groupBy("model", F.spark_partition_id()).count()
+    assert_rows(parsed.groupBy("model").sum("count"), [("the same line", 400_000), ("ST1", 1), ("ST4000", 1)])
+    assert parsed.agg(F.max("count")).first()[0] < 200_000
+
+
 def test_a_filter_on_members_opens_no_other_archive_and_affects_no_other_query(spark, tmp_path):
     source = made_up.write_files(tmp_path / "in", {"q1.zip": FIRST_QUARTER, "q2.zip": SECOND_QUARTER})
     delivery = archives.survey(list_files(spark, source), str(tmp_path / "scratch")).delivery
