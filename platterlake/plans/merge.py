@@ -1,7 +1,7 @@
 """Merge delivered CSV files, loose or in quarterly archives, into one CSV dataset.
 
-The dataset has the union of all columns, aligned by name, and says where each record came from. Every file
-is read once, so repeats in the result are repeats in the data.
+The dataset has the union of all columns, aligned by name, and says where each record came from. Every record
+is taken once, so repeats in the result are repeats in the data.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from platterlake.sources import archives, csv_files, storage
+from platterlake.sources import archives, storage
 from platterlake.sources.csv_folders import write_csv
-from platterlake.sources.files import list_files
+from platterlake.sources.csv_ranges import survey_files
+from platterlake.sources.files import data_files, list_files
 
 
 def merge_archives(
@@ -46,7 +47,7 @@ def merge_folder(spark: SparkSession, source: str, target: str, *, files: int |
     Fails, leaving ``target`` as it is, if there is no CSV file.
     """
     storage.require_apart(spark, source, target)
-    with storage.scratch_folder(spark, "delivered") as scratch:
-        delivery = csv_files.read_files(list_files(spark, source), scratch).stored_in(scratch)
+    with storage.scratch_folder(spark, "survey") as scratch:
+        delivery = survey_files(data_files(list_files(spark, source)), scratch)
         delivery.require_files(source)
         write_csv(delivery.records(), target, files=files)

@@ -43,7 +43,6 @@ HUGE_BYTES = 512 << 20
 
 _QUARTER_NAME = r"\Adata_Q([1-4])_([0-9]{4})\.zip\z"
 _PATHS_IN_A_MESSAGE = 100
-_HEADER_BYTES = 4 << 10
 _SURVEY = """
     archive_path string, location string, archive_size bigint,
     member string, entry int, checksum bigint, size bigint, header array<string>, problem string"""
@@ -204,7 +203,7 @@ def _survey_share(access: FileAccess, file: dict) -> Iterator[tuple]:
             for number, entry in list(enumerate(archive.infolist()))[file["share"] :: file["shares"]]:
                 with archive.open(entry) as content:
                     if is_data_path(entry.filename):
-                        header, _ = next(csv_blocks.read_blocks(content, _HEADER_BYTES))
+                        header = csv_blocks.read_header(content)
                         yield *source, entry.filename, number, entry.CRC, entry.file_size, header, None
                     while content.read(csv_blocks.BLOCK_BYTES):
                         pass

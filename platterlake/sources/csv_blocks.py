@@ -20,11 +20,15 @@ import pyarrow.compute as pc
 import pyarrow.csv
 
 BLOCK_BYTES = 256 << 10
+# As much as is read at a time in search of the end of one line.
+LINE_BYTES = 4 << 10
+# A whole quoted field, or a quote that opens none because it is not its field's first character.
+QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
 
 _PARSED_BYTES_PER_BATCH = 4 << 20
 _LONGEST_FIELD = 2**31 - 1
-# Text up to the first quoted field that does not end. A quote opens one only as the field's first character.
-_CLOSED_QUOTES = re.compile(r'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
+# Text up to the first quoted field that does not end.
+_CLOSED_QUOTES = re.compile(f'(?:[^"]++|{QUOTES})*+')
 
 
 def _records(lines: io.StringIO) -> Iterator[list[str]]:
@@ -41,8 +45,8 @@ def _end_of_records(text: str) -> int:
     return end
 
 
-def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[str]:
-    decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
+def _cut(stream: BinaryIO, block_bytes: int, encoding: str) -> Iterator[str]:
+    decoder = codecs.getincrementaldecoder(encoding)("replace")
     text = decoder.decode(stream.read(block_bytes))
     # Reading at least as much as is pending keeps the work linear when one record outgrows a block.
     while more := stream.read(max(block_bytes, len(text) // 2)):
@@ -52,10 +56,14 @@ def _cut(stream: BinaryIO, block_bytes: int) -> Iterator[str]:
     yield text + decoder.decode(b"", final=True)
 
 
-def read_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[list[str] | None, str]]:
-    """Yield a file as ``(header, text of some records)``. A file with no header gives ``(None, "")`` once."""
-    header = None
-    for text in _cut(stream, block_bytes):
+def read_blocks(
+    stream: BinaryIO, block_bytes: int = BLOCK_BYTES, header: list[str] | None = None
+) -> Iterator[tuple[list[str] | None, str]]:
+    """Yield a file as ``(header, text of some records)``. A file with no header gives ``(None, "")`` once.
+
+    If the ``header`` is given, the stream starts at some later record of its file.
+    """
+    for text in _cut(stream, block_bytes, "utf-8-sig" if header is None else "utf-8"):
         if header is None:
             lines = io.StringIO(text, newline="")
             header = next(_records(lines), None)
@@ -66,6 +74,11 @@ def read_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         yield None, ""
 
 
+def read_header(stream: BinaryIO) -> list[str] | None:
+    """A file's header, for which little more than its first record is read."""
+    return next(read_blocks(stream, LINE_BYTES))[0]
+
+
 def bind_by_name(
     batches: Iterator[pa.RecordBatch], origin: Sequence[str], names: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -139,9 +139,9 @@ def deliver(files: DataFrame) -> CsvDelivery:
     return CsvDelivery(for_each_file(files.select("path", handle(files)), blocks_of, BLOCKS))
 
 
-def read_files(files: DataFrame, scratch: str | None = None) -> CsvDelivery:
-    """The data files of a file set. Their listing is kept in ``scratch``, or else until the application ends."""
-    return deliver(spread(data_files(files), scratch))
+def read_files(files: DataFrame) -> CsvDelivery:
+    """The data files of a file set."""
+    return deliver(spread(data_files(files)))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def read_headers(files: DataFrame) -> DataFrame:
 
     def visit(access: FileAccess, file: dict) -> Iterator[tuple]:
         with access.open(file) as stream:
-            header, _ = next(csv_blocks.read_blocks(stream))
+            header = csv_blocks.read_header(stream)
         if header is not None:
             yield file["path"], file["landed_at"], header
 

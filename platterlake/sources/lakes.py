@@ -190,9 +190,10 @@ class Lake:
             return self._in_table_order(self.schema)
         version = self._version()
         columns = list(StructType.fromJson(version.columns)) if version.columns else []
+        folders = [storage.without_patterns(folder) for folder in self._locations(version).values()]
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         try:
-            found = reader.parquet(*map(storage.without_patterns, self._locations(version).values())).schema
+            found = reader.parquet(*folders).schema if folders else []
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

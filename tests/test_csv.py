@@ -2,15 +2,16 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platterlake.errors import MissingInputError
-from platterlake.sources import csv_blocks, csv_files
+from platterlake.sources import csv_blocks, csv_files, csv_ranges
 from platterlake.sources.csv_folders import read_csv, write_csv
-from platterlake.sources.files import list_files
+from platterlake.sources.files import FileAccess, list_files
 from tests import made_up
 from tests.comparison import assert_rows
 
@@ -57,6 +58,19 @@ def test_a_large_file_becomes_many_blocks_and_loses_nothing(spark, tmp_path):
     assert_rows(delivery.records(["number", "note"]).drop("file_path"), [*rows, ("last", "z" * 600_000)])
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 4, 11])
+def test_files_are_split_only_between_records_wherever_their_quotes_stand(spark, tmp_path, stretch_bytes):
+    rng = random.Random(stretch_bytes)
+    texts = {f"{n}.csv": "".join(rng.choices('a,,""\r\n\n\ufeff', k=rng.randint(1, 50))) for n in range(500)}
+    listing = list_files(spark, made_up.write_files(tmp_path / "in", texts), recursive=False)
+    parts = csv_ranges.split_at_records(csv_ranges.survey_files(listing, str(tmp_path)).files, stretch_bytes, tasks=4)
+    parts, found = parts.orderBy("start").toArrow().to_pylist(), {name: [] for name in texts}
+    for path, _, text in (block for part in parts for block in csv_ranges._blocks_in(FileAccess(), part)):
+        found[path] += records_of(text)
+    assert found == {name: records_of(text.removeprefix("\ufeff"))[1:] for name, text in texts.items()}
+    assert len(parts) > 2 * len(texts)
+
+
 def test_odd_headers_and_rows_bind_by_name(spark, tmp_path):
     files = list_files(spark, made_up.write_files(tmp_path, {"odd.csv": made_up.ODD_CSV}))
     records = csv_files.read_files(files).records()
