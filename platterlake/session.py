@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every expression takes longer than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job or a micro-batch has more stages than the 100 that Spark keeps compiled, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes or files to its session. Isolated, every stream would start its own Python workers and compile
+    # its own code, and executors would ask the driver for each class that the compiler merely tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a skewed join partition even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of drives, so it is kept off the heap.
