@@ -48,6 +48,12 @@ def test_a_file_that_turns_out_odd_is_read_again_on_the_other_route(spark, tmp_p
     assert_rows(scans[-1], records_of(plain, odd))
 
 
+def test_a_first_scan_that_finds_no_rows_is_not_believed_unseen(spark, tmp_path):
+    with open_dataset(spark, made_up.write_files(tmp_path, {"a.csv": f'id,model\n{FILLER}x,"a\nb"\n'})) as dataset:
+        found = dataset.scan(lambda rows: rows.where(rows.model == "a\nb").groupBy("id").count().collect())
+    assert_rows(found, [("x", 1)])
+
+
 def test_a_file_that_starts_oddly_costs_no_second_scan(spark, tmp_path):
     files = {"a.csv": "a,b\n1,2\n", "b.csv": 'a,b\n3,"4\n5"\n'}
     [rows] = scans_of(spark, made_up.write_files(tmp_path, files))
