@@ -189,7 +189,7 @@ def _withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders that a lake no longer uses. Delete them once no query that began before its change runs."""
+    """Print the folders that a lake no longer uses. Run it, and delete them, while no job uses the lake."""
     for folder in _lake(spark, args).superseded():
         print(folder)
 

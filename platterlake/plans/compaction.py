@@ -23,7 +23,7 @@ def compact_lake(lake: Lake, file_bytes: int | None = None) -> None:
 
     By default files are as large as still gives every core one to write, within the two limits above. Every row is
     written once. A partition's old files and their replacements are never readable together, and a run that is stopped
-    has changed either nothing or everything. Nothing else may write to the lake during a run.
+    has changed either nothing or everything. It fails if rows are added to those partitions meanwhile.
     """
     _rewrite(lake, file_bytes, lambda own, aim: own.file_count > 1 and own.bytes / own.file_count < aim / 4)
 
@@ -64,7 +64,7 @@ def _rewrite(lake: Lake, file_bytes: int | None, is_due: Callable[[Row, int], bo
     file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
     if files_wanted := {own[0]: math.ceil(own.bytes / file_bytes) for own in partitions if is_due(own, file_bytes)}:
         with storage.scratch_folder(lake.spark, "compaction") as scratch:
-            lake.replace_partitions(_regroup(lake.read(), lake.partition_by, files_wanted, scratch))
+            lake.replace_partitions(_regroup(lake.read(), lake.partition_by, files_wanted, scratch), files_wanted)
 
 
 def _regroup(rows: DataFrame, partition_by: str, files_wanted: dict[str | None, int], scratch: str) -> DataFrame:

@@ -49,7 +49,7 @@ class CorrectedDriveDays:
             winners = storage.materialize(winners, f"{scratch}/winners")
             if months := months_near(winners):
                 current = self.lake.read().where(F.col("month").isin(months))
-                self.lake.replace_partitions(_by_month(_settle(current.join(winners, list(DRIVE_DAY), "full"))))
+                self.lake.replace_partitions(_by_month(_settle(current.join(winners, list(DRIVE_DAY), "full"))), months)
 
     def read(self) -> DataFrame:
         """The drive-days that remain, each with its ``origin``: ``base``, ``updated`` or ``inserted``."""

@@ -11,6 +11,7 @@ A change that is stopped before then leaves the lake as it was. A lake takes one
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
@@ -28,6 +29,8 @@ from platterlake.sources import storage
 from platterlake.sources.files import NO_VALUE, folder_value
 from platterlake.sources.tables import as_struct, no_rows
 
+log = logging.getLogger(__name__)
+
 # The catalog, and every job, holds a line for each partition. That is why there may be no more than this.
 MAX_PARTITIONS = 100_000
 
@@ -38,12 +41,16 @@ _VERSION_PROPERTY = "platterlake.version"
 
 @dataclass(frozen=True)
 class _Version:
-    """The lake after the change that wrote ``folder``: where each ``moved`` partition is, and all changes' ids."""
+    """The lake after the change that wrote ``folder``, and the ids of all ``changes`` so far.
+
+    ``moved`` says where each changed partition is now, and ``left_behind`` what its first folder held when it moved.
+    """
 
     number: int = 0
     folder: str = ""
     previous: str = ""
     moved: dict[str, str] = field(default_factory=dict)
+    left_behind: dict[str, list[int]] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
     columns: dict | None = None
 
@@ -75,6 +82,8 @@ class Lake:
         others = any(not name.startswith(f"{self.partition_by}=") for name in self._names("*=*"))
         if others or self._names("*=*/*=*"):
             raise InputError(f"{self.path} has folders by more columns than {self.partition_by}")
+        if problem := self._stray_files():
+            log.warning(problem)
 
     def read(self) -> DataFrame:
         """The current rows, through the catalog table. A filter on the partition column lists no other folder."""
@@ -88,10 +97,12 @@ class Lake:
         if not (folders := self._locations(self._version()).values()):
             return no_rows(self.spark, f"{quoted_name(self.partition_by)} string, path string, bytes bigint")
         value = folder_value(F.substring_index("path", "/", -2), self.partition_by).alias(self.partition_by)
-        return self._listing(folders).select(value, "path", F.col("length").alias("bytes"))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([storage.without_patterns(folder) for folder in folders])
+        return listing.select(value, "path", F.col("length").alias("bytes"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, each with a range of days of one partition. They may bring new columns."""
+        """Add rows as new files, each with a range of days. A lake without a ``schema`` gains their new columns."""
         storage.make_folder(self.spark, self.path)
         self.require()
         self._register(columns := self._columns(rows.schema))
@@ -100,26 +111,31 @@ class Lake:
         rows.select(*map(named, self.spark.table(self.table_name).columns)).write.insertInto(self.table_name)
         if not self._locations(self._version()):
             # Without any file, only a version can tell the next reader which columns the lake has.
-            self.replace_partitions(rows.limit(0))
+            self.replace(rows.limit(0))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable = (), change_ids: Collection[str] = ()) -> None:
-        """Replace every partition for which there are ``rows``, and leave the others of these ``values`` empty.
+    def replace_partitions(self, rows: DataFrame, values: Iterable, change_ids: Collection[str] = ()) -> None:
+        """Replace the partitions with these ``values`` by ``rows``, which may also start new ones.
 
         ``rows`` may come from this lake. They are written once, as they lie in their tasks. Nothing changes if that
-        fails. Afterwards ``has_applied`` is true of the ``change_ids``.
+        fails, or if files were added to those partitions meanwhile. ``has_applied`` is then true of the ``change_ids``.
         """
-        before, folder = self._version(), storage.OwnFolder(self.spark, f"{self.path}/_versions", "rows")
+        before, wanted = self._version(), {NO_VALUE if value is None else str(value) for value in values}
+        locations = self._locations(before)
+        held = {value: storage.extent(self.spark, locations[value]) for value in wanted & locations.keys()}
+        folder = storage.OwnFolder(self.spark, f"{self.path}/_versions", "rows")
         try:
             rows.write.option(_PAGE_OPTION, _PAGE_ROWS).parquet(folder.path, "append", self.partition_by)
+            names = self._folders(f"_versions/{folder.name}")
+            if others := names.keys() & locations.keys() - wanted:
+                raise ValueError(f"The rows would also replace the partitions {sorted(others)}")
+            if any(storage.extent(self.spark, locations[value]) != extent for value, extent in held.items()):
+                raise RuntimeError(f"Another job has written to {self.path} meanwhile, so nothing was changed")
         except Exception:
             folder.remove()
             raise
-        names = self._folders(f"_versions/{folder.name}")
-        emptied = {NO_VALUE if value is None else str(value) for value in values} - names.keys()
-        for value, location in self._locations(before).items():
-            if value in emptied:
-                names[value] = location.rpartition("/")[2]
-                storage.write_marker(self.spark, f"{folder.path}/{names[value]}/_EMPTIED")
+        for value in held.keys() - names.keys():
+            names[value] = locations[value].rpartition("/")[2]
+            storage.write_marker(self.spark, f"{folder.path}/{names[value]}/_EMPTIED")
 
         columns = self._in_table_order(self.schema or rows.schema)
         version = _Version(
@@ -127,6 +143,7 @@ class Lake:
             folder=folder.name,
             previous=before.folder,
             moved=before.moved | {value: f"{folder.name}/{name}" for value, name in names.items()},
+            left_behind=before.left_behind | {value: held[value] for value in held.keys() - before.moved.keys()},
             changes=[*before.changes, *change_ids],
             columns=columns.jsonValue(),
         )
@@ -143,12 +160,13 @@ class Lake:
     def superseded(self) -> list[str]:
         """The folders that changes have replaced, and those of changes that were stopped.
 
-        The library deletes none of them, since it cannot know when their last reader has finished. Raises
-        ``InputError`` if a file was put into a replaced folder afterwards, because its rows are not in the lake.
+        The library deletes none of them, since it cannot know when their last reader has finished. Ask only while no
+        change is under way. Raises ``InputError`` if a replaced folder has got files whose rows are not in the lake.
         """
+        if problem := self._stray_files():
+            raise InputError(problem)
         root, moved = self._root, self._version().moved
         replaced = [f"{root}/{name}" for value, name in self._folders().items() if value in moved]
-        self._require_unchanged(replaced)
         in_use = {place.partition("/")[0] for place in moved.values()}
         for folder in self._names("_versions/rows-*"):
             places = {value: f"{folder}/{name}" for value, name in self._folders(f"_versions/{folder}").items()}
@@ -170,9 +188,8 @@ class Lake:
             raise InputError(f"{self.path} has two folders for one value of {self.partition_by}")
         return folders
 
-    def _version(self, number: int | None = None) -> _Version:
-        numbers = [number] if number else [int(name.rpartition("-")[2]) for name in self._names("_versions/version-*")]
-        if not numbers:
+    def _version(self) -> _Version:
+        if not (numbers := storage.numbered(self.spark, f"{storage.without_patterns(self.path)}/_versions/version-*")):
             return _Version()
         return _Version(**json.loads(storage.read_text(self.spark, f"{self.path}/_versions/version-{max(numbers)}")))
 
@@ -243,22 +260,14 @@ class Lake:
                     sql(f"ALTER TABLE {table} {partition(value)} SET LOCATION {quoted_text(locations[value])}")
             sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version.folder}')")
 
-    def _listing(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([storage.without_patterns(folder) for folder in folders])
-
-    def _require_unchanged(self, replaced: list[str]) -> None:
-        """Fail if a file in one of the lake's first folders is newer than the change that moved its partition."""
-        if not replaced:
-            return
-        folder, changed_at = F.split_part("path", F.lit("/"), F.lit(-2)), F.unix_millis("modificationTime")
-        newest = self._listing(replaced).groupBy(folder).agg(F.max(changed_at)).collect()
-        newest = {_value_of(name): millis for name, millis in newest}
-        for number in range(1, self._version().number + 1):
-            moved_at = storage.modified_millis(self.spark, f"{self.path}/_versions/version-{number}")
-            for value in self._version(number).moved.keys() & newest.keys():
-                if newest.pop(value) > moved_at:
-                    raise InputError(f"Files for {value} were put into {self.path} after that partition had been moved")
+    def _stray_files(self) -> str | None:
+        """A message, if a writer that knows only the lake's path has used a folder whose partition has moved."""
+        version = self._version()
+        for value, name in self._folders().items():
+            folder, expected = f"{self.path}/{name}", (version.left_behind.get(value), [0, 0])
+            if value in version.moved and storage.extent(self.spark, folder) not in expected:
+                return f"{folder} has changed after its partition was moved; add rows through {self.table_name} instead"
+        return None
 
 
 def in_date_ranges(rows: DataFrame, partition_by: str) -> DataFrame:

@@ -39,9 +39,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getFileStatus(location).getModificationTime()
+def extent(spark: SparkSession, folder: str) -> list[int]:
+    """How many files lie below a folder, and their bytes."""
+    filesystem, location = _resolve(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength()]
 
 
 def without_patterns(path: str) -> str:

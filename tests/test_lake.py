@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from platterlake.errors import InputError, MissingInputError
@@ -180,10 +181,27 @@ def test_rows_are_appended_to_a_moved_partition_and_stray_files_are_reported(spa
 
     assert len(table.superseded()) == 2
     spark.createDataFrame([("e", 1, None)], SCHEMA).write.mode("append").partitionBy("part").parquet(table.path)
-    with pytest.raises(InputError, match="after that partition had been moved"):
+    with pytest.raises(InputError, match="after its partition was moved"):
         table.superseded()
 
 
+def test_a_change_gives_way_to_rows_that_were_added_while_it_ran(spark, tmp_path, monkeypatch):
+    table, write = Lake(spark, str(tmp_path / "lake"), "part"), DataFrameWriter.parquet
+    table.append(spark.createDataFrame([("a", 1, "x")], SCHEMA))
+
+    def write_and_append(*arguments):
+        write(*arguments)
+        table.append(spark.createDataFrame([("b", 2, "x")], SCHEMA))
+
+    with pytest.raises(ValueError, match="also replace"):
+        table.replace_partitions(table.read(), ["y"])
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_append)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        table.replace_partitions(table.read(), ["x"])
+    assert_rows(table.read(), [("a", 1, "x"), ("b", 2, "x")])
+    assert table.superseded() == []
+
+
 def test_a_folder_that_another_writer_has_spelled_differently_is_the_same_partition(spark, tmp_path):
     rows = pa.table({"date": ["2019-01-01", "2019-02-02"], "source_archive": ["site (1).zip"] * 2})
     pq.write_to_dataset(rows, tmp_path / "lake", ["source_archive"])
