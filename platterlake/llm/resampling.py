@@ -50,7 +50,8 @@ class ImportanceResampler:
     pieces, with the features that span them.
 
     The noise comes from the SHA-256 of ``<seed>:<doc_id>``, with nothing after the colon for a null id. Equal scores
-    go to the smaller ``doc_id``, a null one last. A repeated row counts each time and takes a rank of its own.
+    go to the smaller ``doc_id``, a null one last. A repeated row counts each time and takes a rank of its own. No
+    documents give no rows, and without target texts the rarest features gain the most.
     """
 
     share: float = 0.05

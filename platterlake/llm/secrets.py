@@ -71,7 +71,8 @@ class SecretScanner:
         """The secrets of ``text``, by start and then by kind as in ``KINDS``. A null or empty text has none.
 
         Each base kind takes its leftmost matches that do not overlap, and different kinds may overlap. A ``random``
-        span is added unless base spans cover nearly all of its run. A span is as long as its value, however long.
+        span is added unless base spans cover nearly all of its run. A span is as long as its value, however long,
+        and a very long text is scanned piece by piece. A repeated row is searched each time.
         """
 
         @F.arrow_udf(_SPANS)

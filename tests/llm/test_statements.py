@@ -16,15 +16,19 @@ SCHEMAS = {
     "documents": pa.schema([("doc_id", pa.int64()), ("text", pa.string())]),
     "benchmark": pa.schema([("item_id", pa.int64()), ("text", pa.string())]),
     "pages": pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())]),
+    "embeddings": pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32()))]),
 }
 
 
 def odd_tables() -> dict[str, list[tuple]]:
     docs = [*made_up.odd_rows(), (200, made_up.prose(2, 60).upper() + " more"), (201, "X")]
+    vectors = [[(number % 31 - place % 7) / 300 for place in range(64)] for number in range(90)]
+    vectors += [None, [], [0.5] * 63, [None] + [0.5] * 63, [float("inf")] * 64, [0.0] * 64]
     return {
         "documents": docs,
         "benchmark": [(10, made_up.prose(2, 14)), (9, made_up.prose(2, 11)), (3, "x"), (4, None), (None, "two spaces")],
         "pages": [(doc_id, f"https://example.org/{doc_id}" if text else None, text) for doc_id, text in docs],
+        "embeddings": [*enumerate(vectors), (None, vectors[0]), (1, vectors[1])],
     }
 
 
