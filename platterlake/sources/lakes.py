@@ -17,7 +17,6 @@ from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -207,14 +206,10 @@ class Lake:
             return self._in_table_order(self.schema)
         version = self._version()
         columns = list(StructType.fromJson(version.columns)) if version.columns else []
-        folders = [storage.without_patterns(folder) for folder in self._locations(version).values()]
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        try:
-            found = reader.parquet(*folders).schema if folders else []
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            found = []
+        folders, found = self._locations(version).values(), []
+        if any(storage.extent(self.spark, folder)[1] for folder in folders):
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            found = reader.parquet(*map(storage.without_patterns, folders)).schema
         for more in (found, added or []):
             columns += _lacking(more, columns)
         stored = [own for own in columns if own.name != self.partition_by]

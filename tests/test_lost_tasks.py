@@ -2,11 +2,13 @@
 
 from pyspark import TaskContext
 
-from platterlake.plans import dashboard, lake, refresh
+from platterlake.plans import curation, dashboard, lake, refresh
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.sources.datasets import read_reports, read_table
 from platterlake.sources.files import stored_archives
-from tests.comparison import assert_rows
+from platterlake.sources.lakes import Lake
+from platterlake.statements import statement
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def unreliable(rows):
@@ -40,3 +42,16 @@ def test_publishing_summaries(spark, warehouse, odd_dir):
     published = dashboard.all_reports(warehouse).collect()
     refresh.publish_summaries(unreliable(raw), warehouse)
     assert_rows(dashboard.all_reports(warehouse), published)
+
+
+def test_lost_tasks_do_not_upset_the_reconciliation(spark, tmp_path, warehouse, odd_dir):
+    raw, corrections = (unreliable(read_table(spark, odd_dir, name)) for name in ("drive_days", "drive_corrections"))
+    ledger = curation.curated_refresh(raw, corrections, str(tmp_path / "curated"), warehouse)
+    assert_matches_sql(ledger, statement("platterlake.plans", "curated_refresh"), odd_dir)
+
+
+def test_changing_a_lake(spark, tmp_path, odd_dir):
+    raw, table = read_reports(spark, odd_dir), Lake(spark, str(tmp_path / "lake"))
+    table.append(unreliable(raw))
+    table.replace(unreliable(table.read()))
+    assert_rows(table.read().select(raw.columns), raw.collect())
