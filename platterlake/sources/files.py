@@ -31,6 +31,8 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # The levels of a tree whose folders are dealt out to tasks. Below them a task walks its own subtree.
 _SHUFFLED_LEVELS = 2
+# So many entries of a folder are looked at beforehand, to spare one without subfolders those stages.
+_PEEKED_ENTRIES = 200
 _LISTING = "path string, size bigint, modified_micros bigint, is_folder boolean"
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8 << 20
@@ -175,10 +177,11 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> D
         entries = for_each_file(one_row, lambda access, _: [_entry(name, access.info(f"{root}/{name}"))], _LISTING)
     else:
         entries = one_row.select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-        entries = _open_folders(entries, root, to_the_bottom=False)
-        for level in range(1, _SHUFFLED_LEVELS + 1 if recursive else 1):
+        levels = _SHUFFLED_LEVELS if recursive and not storage.holds_few_files(spark, root, _PEEKED_ENTRIES) else 0
+        entries = _open_folders(entries, root, to_the_bottom=recursive and not levels)
+        for level in range(1, levels + 1):
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-            entries = _open_folders(entries, root, to_the_bottom=level == _SHUFFLED_LEVELS)
+            entries = _open_folders(entries, root, to_the_bottom=level == levels)
     return entries.where(~F.col("is_folder")).select(
         "path",
         "size",

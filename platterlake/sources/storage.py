@@ -39,6 +39,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def holds_few_files(spark: SparkSession, folder: str, most: int) -> bool:
+    """Whether a folder holds at most so many files and no folder. The listing ends as soon as that is refuted."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    for _ in range(most + 1):
+        if not entries.hasNext():
+            return True
+        if entries.next().isDirectory():
+            break
+    return False
+
+
 def extent(spark: SparkSession, folder: str) -> list[int]:
     """How many files lie below a folder, and their bytes."""
     filesystem, location = _resolve(spark, folder)

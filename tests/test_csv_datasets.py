@@ -12,6 +12,7 @@ from platterlake.plans import refresh
 from platterlake.sources import csv_datasets
 from platterlake.sources.csv_datasets import open_dataset, read_dataset
 from platterlake.sources.csv_folders import read_csv
+from platterlake.sources.files import list_files
 from tests import brute_force, made_up, sessions
 from tests.comparison import assert_rows
 
@@ -48,6 +49,20 @@ def test_a_file_that_turns_out_odd_is_read_again_on_the_other_route(spark, tmp_p
     assert_rows(scans[-1], records_of(plain, odd))
 
 
+@pytest.mark.parametrize(
+    ("names", "is_dealt_out"),
+    [
+        (["a.csv", "_b.csv", ".c.csv"], False),
+        (["a.csv", "_hidden/x/y/z/b.csv"], True),
+        ([f"{number}.csv" for number in range(201)], True),
+    ],
+)
+def test_a_small_folder_without_subfolders_is_listed_in_one_stage(spark, tmp_path, names, is_dealt_out):
+    listing = list_files(spark, made_up.write_files(tmp_path, dict.fromkeys(names, "a\n1\n")))
+    assert ("Exchange" in listing._jdf.queryExecution().toString()) == is_dealt_out
+    assert_rows(listing.select("path", "size"), [(name, 4) for name in names])
+
+
 def test_a_first_scan_that_finds_no_rows_is_not_believed_unseen(spark, tmp_path):
     with open_dataset(spark, made_up.write_files(tmp_path, {"a.csv": f'id,model\n{FILLER}x,"a\nb"\n'})) as dataset:
         found = dataset.scan(lambda rows: rows.where(rows.model == "a\nb").groupBy("id").count().collect())
