@@ -2,7 +2,8 @@
 
 Each step can be run alone, passing its result on as a CSV folder. ``full_refresh`` and
 ``archives_to_reports`` run all of them, aggregate the drive rows only once, and publish only if all steps agree on
-their counts. Every step replaces its output completely, so the way to recover from a stop is to run it again.
+their counts. The tables are then replaced together, so a run that fails never leaves some old and some new. Every step
+replaces its output completely, so the way to recover from a stop is to run it again.
 """
 
 from collections.abc import Sequence
@@ -90,8 +91,7 @@ def publish_summaries(rows: DataFrame, destination: Destination, tables: Sequenc
         return
     with storage.scratch_folder(destination.spark, "counts") as scratch:
         counts = storage.materialize(_counts_for(rows, tables), f"{scratch}/counts")
-        for layout in tables:
-            destination.publish(layout, ROLL_UPS[layout](counts))
+        destination.publish_together({layout: ROLL_UPS[layout](counts) for layout in tables})
 
 
 def full_refresh(
@@ -152,8 +152,7 @@ def publish_reconciled(counts: DataFrame, accounts: Reconciliation, lake: str, d
         write = partial(write_csv, path=f"{lake}/{layout.name}")
         retry_once(accounts.counted, layout.name, roll_up(counts), sums_of(*summaries.MEASURES), write)
     accounts.settle(destination.spark, lake)
-    for layout, roll_up in ROLL_UPS.items():
-        retry_once(destination.publish, layout, roll_up(counts))
+    retry_once(destination.publish_together, {layout: roll_up(counts) for layout, roll_up in ROLL_UPS.items()})
 
 
 def _brand(rows: DataFrame, lake: str, dataset_format: DatasetFormat, accounts: Reconciliation) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every task inserts its rows in a transaction of its own, so a table that is being loaded is incomplete for a while, and
 stays so if the load fails. Rows are therefore loaded into a staging table, which then takes the published table's place
-in one transaction. A reader sees the old rows or the new ones, never none.
+in one transaction, which several tables can share. A reader sees the old rows or the new ones, never none.
 """
 
 import uuid
@@ -78,22 +78,17 @@ class Database:
 
         After an error the old table is still there. Publish again; that also replaces a staging table left behind.
         """
-        staging = f"{layout.name}_staging"
-        self._load(layout, rows, staging)
-        is_new = self._table(layout.name) is None
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(dialect.quoteIdentifier(name) for name in layout.schema.names)
-        rename = _OTHER_RENAMES.get(self.url.split(":")[1], _RENAME)
+        self.publish_together({layout: rows})
+
+    def publish_together(self, tables: Mapping[Layout, DataFrame]) -> None:
+        """``publish`` all of these tables or none: all are loaded first, and then swapped in one transaction."""
+        for layout, rows in tables.items():
+            self._load(layout, rows, _staging(layout))
+        is_new = {layout: self._table(layout.name) is None for layout in tables}
         with self._transaction() as connection:
-            if is_new:
-                statements = [rename]
-            elif self.swap or not connection.getMetaData().supportsDataDefinitionAndDataManipulationTransactions():
-                statements = [*(self.swap or SWAP_ROWS), "DROP TABLE {staging}"]
-            else:
-                statements = ["DROP TABLE {table}", rename]
-            for statement in statements:
-                statement = statement.format(table=layout.name, staging=staging, columns=columns)
-                connection.createStatement().executeUpdate(statement)
+            for layout in tables:
+                for statement in self._swap_statements(connection, layout, is_new[layout]):
+                    connection.createStatement().executeUpdate(statement)
 
     def read(self, layout: Layout) -> DataFrame:
         """The declared columns of a table, as the database holds them."""
@@ -101,6 +96,18 @@ class Database:
             raise MissingInputError(f"{layout.name} has not been published in the database")
         return table.select(*(table[c.name].cast(c.dataType).alias(c.name) for c in layout.schema))
 
+    def _swap_statements(self, connection: JavaObject, layout: Layout, is_new: bool) -> list[str]:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = ", ".join(dialect.quoteIdentifier(name) for name in layout.schema.names)
+        rename = _OTHER_RENAMES.get(self.url.split(":")[1], _RENAME)
+        if is_new:
+            statements = [rename]
+        elif self.swap or not connection.getMetaData().supportsDataDefinitionAndDataManipulationTransactions():
+            statements = [*(self.swap or SWAP_ROWS), "DROP TABLE {staging}"]
+        else:
+            statements = ["DROP TABLE {table}", rename]
+        return [own.format(table=layout.name, staging=_staging(layout), columns=columns) for own in statements]
+
     def _load(self, layout: Layout, rows: DataFrame, staging: str) -> None:
         """A task that is lost just after its commit inserts its rows twice, so a load is counted and maybe repeated."""
         options = {
@@ -154,6 +161,10 @@ class Database:
         return {**self.options, **login, "url": self.url, "dbtable": table}
 
 
+def _staging(layout: Layout) -> str:
+    return f"{layout.name}_staging"
+
+
 def _is_about_a_name(error: AnalysisException | Py4JJavaError) -> bool:
     """Whether the database was reached but has no such table. SQL states of class 42 say so."""
     if isinstance(error, AnalysisException):

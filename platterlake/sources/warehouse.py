@@ -3,12 +3,16 @@
 A publication is written to the folder that has been out of use the longest. It takes effect when it saves its number
 there, and the view is then altered to read it. So a reader sees the old rows or the new ones, never none, and a
 publication that fails or is stopped changes nothing. A table takes one writer at a time.
+
+Tables that change together share a *release*. Their versions count only once its marker exists, and that is written
+last, so all of them take effect or none.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +28,16 @@ VERSIONS_KEPT = 3
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: how often it had been published afresh by then, and the ids of the changes since."""
+    """One state of a table: how often it had been published afresh by then, and the ids of the changes since.
+
+    It ``is_undo`` if it brought back the rows of an earlier one.
+    """
 
     number: int = 0
     generation: int = 0
     changes: Sequence[str] = ()
+    release: str | None = None
+    is_undo: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,20 +67,50 @@ class Warehouse:
 
     def version(self, layout: Layout) -> Version:
         """The current version of a table. Its number is 0 if the table has never been published."""
-        numbers = storage.numbered(self.spark, f"{storage.without_patterns(self.folder(layout))}/*/_version-*")
-        if not numbers:
-            return Version()
-        return Version(**json.loads(storage.read_text(self.spark, self._version_file(layout, numbers[-1]))))
+        return next(self._versions(layout), Version())
 
     def publish(self, layout: Layout, rows: DataFrame) -> None:
         """Replace a table completely. The old one stays until the new rows are checked and stored."""
-        current = self.version(layout)
-        self._switch(layout, rows, Version(current.number + 1, current.generation + 1, list(self.deliveries)))
+        self.publish_together({layout: rows})
+
+    def publish_together(self, tables: Mapping[Layout, DataFrame]) -> None:
+        """Replace all of these tables, or none if the run fails or is stopped before all are stored."""
+        current = {layout: self.version(layout) for layout in tables}
+        held = list(self.deliveries)
+        self._switch(tables, {own: Version(now.number + 1, now.generation + 1, held) for own, now in current.items()})
 
     def amend(self, layout: Layout, rows: DataFrame, change_ids: Collection[str] = ()) -> None:
         """Replace a table with rows that build on it, and record the ids of the changes that they add."""
-        current = self.version(layout)
-        self._switch(layout, rows, Version(current.number + 1, current.generation, [*current.changes, *change_ids]))
+        self.amend_together({layout: rows}, change_ids)
+
+    def amend_together(self, tables: Mapping[Layout, DataFrame], change_ids: Collection[str] = ()) -> None:
+        """``amend`` all of these tables, or none."""
+        versions = {}
+        for layout in tables:
+            now = self.version(layout)
+            versions[layout] = Version(now.number + 1, now.generation, [*now.changes, *change_ids])
+        self._switch(tables, versions)
+
+    def undo(self, layouts: Sequence[Layout]) -> None:
+        """Bring back what these tables held before they were last published, and which deliveries they had counted.
+
+        Doing so again changes nothing. Raises ``InputError`` unless the last change of them all was one publication,
+        which replaced earlier rows.
+        """
+        current = {layout: self.version(layout) for layout in layouts}
+        if all(now.is_undo for now in current.values()):
+            for layout, now in current.items():
+                self._point(layout, now.number)
+            return
+        if len({now.release or layout for layout, now in current.items()}) > 1:
+            raise InputError("The tables were not last changed by one publication, so there is none to undo")
+        versions = {}
+        for layout, now in current.items():
+            earlier = self._previous(layout)
+            if not earlier.number or earlier.generation == now.generation:
+                raise InputError(f"The last change of {layout.name} was no publication over rows that are still stored")
+            versions[layout] = Version(now.number + 1, now.generation + 1, earlier.changes, is_undo=True)
+        self._switch({layout: self.read_previous(layout) for layout in layouts}, versions)
 
     def upsert(self, layout: Layout, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace or add the rows with these sort keys. A change whose id was seen before is skipped."""
@@ -100,13 +139,37 @@ class Warehouse:
             self._point(layout, number)
         return self.spark.table(self.table_name(layout))
 
-    def _switch(self, layout: Layout, rows: DataFrame, version: Version) -> None:
-        if self._details(layout).get("type") == "MANAGED":
-            raise InputError(f"{self.table_name(layout)} holds data of its own; choose another database")
-        in_order = conform(rows, layout).orderBy(*layout.sort_by)
-        in_order.write.mode("overwrite").parquet(self._rows(layout, version.number))
-        storage.commit_text(self.spark, self._version_file(layout, version.number), json.dumps(asdict(version)))
-        self._point(layout, version.number)
+    def read_previous(self, layout: Layout) -> DataFrame:
+        """What a table held before its last change. Before its first publication it had no rows."""
+        if not (number := self._previous(layout).number):
+            return self.read(layout).limit(0)
+        return self.spark.read.schema(layout.schema).parquet(storage.without_patterns(self._rows(layout, number)))
+
+    def _versions(self, layout: Layout) -> Iterator[Version]:
+        """The versions that have taken effect and are still stored, the newest first."""
+        numbers = storage.numbered(self.spark, f"{storage.without_patterns(self.folder(layout))}/*/_version-*")
+        for number in reversed(numbers):
+            version = Version(**json.loads(storage.read_text(self.spark, self._version_file(layout, number))))
+            if not version.release or storage.exists(self.spark, self._release_marker(version.release)):
+                yield version
+
+    def _previous(self, layout: Layout) -> Version:
+        return next(islice(self._versions(layout), 1, None), Version())
+
+    def _switch(self, tables: Mapping[Layout, DataFrame], versions: Mapping[Layout, Version]) -> None:
+        for layout in tables:
+            if self._details(layout).get("type") == "MANAGED":
+                raise InputError(f"{self.table_name(layout)} holds data of its own; choose another database")
+        checked = {layout: conform(rows, layout) for layout, rows in tables.items()}
+        release = uuid.uuid4().hex if len(tables) > 1 else None
+        for layout, rows in checked.items():
+            version = replace(versions[layout], release=release)
+            rows.orderBy(*layout.sort_by).write.mode("overwrite").parquet(self._rows(layout, version.number))
+            storage.commit_text(self.spark, self._version_file(layout, version.number), json.dumps(asdict(version)))
+        if release:
+            storage.write_marker(self.spark, self._release_marker(release))
+        for layout in tables:
+            self._point(layout, versions[layout].number)
 
     def _point(self, layout: Layout, number: int) -> None:
         name, kind = self.table_name(layout), self._details(layout).get("type")
@@ -133,3 +196,6 @@ class Warehouse:
 
     def _version_file(self, layout: Layout, number: int) -> str:
         return f"{self._rows(layout, number)}/_version-{number}"
+
+    def _release_marker(self, release: str) -> str:
+        return f"{self.location}/_releases/{release}"

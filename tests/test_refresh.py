@@ -60,17 +60,17 @@ def test_a_full_refresh_replaces_everything(spark, tmp_path, source, warehouse,
 
 
 def test_a_failed_step_is_retried_once_and_a_rerun_repairs_a_stop(spark, tmp_path, source, warehouse, monkeypatch):
-    publish, outcomes = Warehouse.publish, iter([False, True, False, False])
+    publish, outcomes = Warehouse.publish_together, iter([False, False, False, True])
 
-    def unreliable(self, layout, rows):
-        if not next(outcomes, True):
+    def unreliable(self, tables):
+        if not next(outcomes):
             raise OSError("storage is away")
-        publish(self, layout, rows)
+        publish(self, tables)
 
-    monkeypatch.setattr(Warehouse, "publish", unreliable)
+    monkeypatch.setattr(Warehouse, "publish_together", unreliable)
     with pytest.raises(OSError):
         refresh.full_refresh(spark, source, str(tmp_path / "lake"), warehouse)
-    assert_rows(warehouse.read(DAILY_SUMMARY), PUBLISHED_DAILY)
+    assert [warehouse.version(layout).number for layout in SUMMARIES] == [0, 0, 0]
     refresh.full_refresh(spark, source, str(tmp_path / "lake"), warehouse)
     assert_all_published(warehouse)
 
