@@ -5,7 +5,7 @@ withdrawals that it has taken, and the lake gives up the rows last. So a run tha
 same counts again, and subtracts them only where that has not happened yet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -35,41 +35,72 @@ def withdraw_archives(lake: Lake, warehouse: Warehouse, archives: Sequence[str])
     ``previous_count`` and ``previous_failures`` and both measures as they are now, which are null if it has gone.
     """
     before = storage.materialize(dashboard.all_reports(warehouse))
-    rows, archive = lake.read(), named(lake.partition_by)
-    is_withdrawn = archive.isin(list(archives))
+    rows = lake.read()
     with storage.scratch_folder(lake.spark, "rollback") as scratch:
-        counts = partial_counts(with_brand(rows.where(is_withdrawn)), "brand", lake.partition_by)
-        counts = storage.materialize(counts, f"{scratch}/withdrawn")
-        change_ids = {name: _next_withdrawal(lake, name) for (name,) in counts.select(archive).distinct().collect()}
+        counts = archive_counts(lake, rows, archives, scratch)
+        present = counts.select(named(lake.partition_by)).distinct().collect()
+        change_ids = {name: next_change_id(lake, "withdrawal", name) for (name,) in present}
+        require_no_other_change(lake, warehouse, archives, change_ids.values())
 
-        restated, pending = {}, {}
-        for layout, roll_up in ROLL_UPS.items():
+        pending = {}
+        for layout in ROLL_UPS:
             taken = warehouse.version(layout).changes
             if names := [name for name, change_id in change_ids.items() if change_id not in taken]:
-                less = conform(roll_up(counts.where(archive.isin(names))), layout)
-                rest = _subtract(warehouse.read(layout), less, layout)
-                restated[layout] = storage.materialize(rest, f"{scratch}/{layout.name}")
-                pending[layout] = [change_ids[name] for name in names]
-
-        if restated:
-            remaining = rows.where(archive.isNull() | ~is_withdrawn)
-            uncounted = remaining.where(is_among(SERIAL, [None, ""]) & _in_emptied_periods(restated))
-            uncounted = storage.materialize(brand_counts(uncounted), f"{scratch}/uncounted")
-            for layout, rest in restated.items():
-                still_there = conform(ROLL_UPS[layout](uncounted), layout).alias("other")
-                emptied = rest.where("is_emptied").alias("own").join(still_there, _same_key(layout), "left_semi")
-                warehouse.amend(layout, rest.where("NOT is_emptied").union(emptied), pending[layout])
+                pending[layout] = names
+        for layout, rest in tables_without(lake, warehouse, counts, archives, pending, scratch).items():
+            warehouse.amend(layout, rest, [change_ids[name] for name in pending[layout]])
     if change_ids:
         lake.replace_partitions(rows.limit(0), change_ids, change_ids.values())
     return _compare(before, dashboard.all_reports(warehouse))
 
 
-def _next_withdrawal(lake: Lake, archive: str) -> str:
-    """An archive can be loaded and withdrawn again, so its withdrawals are numbered."""
-    change_ids = (f"withdrawal {number} of {archive}" for number in count(1))
+def archive_counts(lake: Lake, rows: DataFrame, archives: Sequence[str], scratch: str) -> DataFrame:
+    """Both measures by day, brand and archive, over those of a lake's ``rows`` that belong to these archives."""
+    chosen = with_brand(rows.where(named(lake.partition_by).isin(list(archives))))
+    return storage.materialize(partial_counts(chosen, "brand", lake.partition_by), f"{scratch}/withdrawn")
+
+
+def tables_without(
+    lake: Lake,
+    warehouse: Warehouse,
+    counts: DataFrame,
+    archives: Sequence[str],
+    pending: Mapping[Layout, Sequence[str]],
+    scratch: str,
+) -> dict[Layout, DataFrame]:
+    """Tables as they are without the ``archives``, given their ``counts`` and which of them each table still holds."""
+    restated, archive = {}, named(lake.partition_by)
+    for layout, names in pending.items():
+        less = conform(ROLL_UPS[layout](counts.where(archive.isin(list(names)))), layout)
+        rest = _subtract(warehouse.read(layout), less, layout)
+        restated[layout] = storage.materialize(rest, f"{scratch}/{layout.name}")
+    if not restated:
+        return {}
+
+    remaining = lake.read().where(archive.isNull() | ~archive.isin(list(archives)))
+    uncounted = remaining.where(is_among(SERIAL, [None, ""]) & _in_emptied_periods(restated))
+    uncounted, tables = storage.materialize(brand_counts(uncounted), f"{scratch}/uncounted"), {}
+    for layout, rest in restated.items():
+        still_there = conform(ROLL_UPS[layout](uncounted), layout).alias("other")
+        emptied = rest.where("is_emptied").alias("own").join(still_there, _same_key(layout), "left_semi")
+        tables[layout] = rest.where("NOT is_emptied").union(emptied).drop("is_emptied")
+    return tables
+
+
+def next_change_id(lake: Lake, kind: str, archive: str) -> str:
+    """The same can happen to an archive more than once, so its changes of each kind are numbered."""
+    change_ids = (f"{kind} {number} of {archive}" for number in count(1))
     return next(change_id for change_id in change_ids if not lake.has_applied(change_id))
 
 
+def require_no_other_change(lake: Lake, warehouse: Warehouse, archives: Sequence[str], own: Collection[str]) -> None:
+    """Refuse archives that a stopped run has changed in the tables but not in the lake, unless this run repeats it."""
+    names = set(map(str, archives))
+    for change_id in {taken for layout in ROLL_UPS for taken in warehouse.version(layout).changes}:
+        if change_id.partition(" of ")[2] in names and change_id not in own and not lake.has_applied(change_id):
+            raise InputError(f"The {change_id} was stopped halfway; run it again, or refresh the tables in full")
+
+
 def _same_key(layout: Layout) -> list[Column]:
     return [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in layout.sort_by]
 
