@@ -11,12 +11,13 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterlake.errors import InputError, ReconciliationError
+from platterlake.errors import InputError, MissingInputError, ReconciliationError
 from platterlake.modeling import prediction, spares, transfers
-from platterlake.plans import compaction, curation, dashboard, lake, merge, refresh
+from platterlake.plans import compaction, curation, dashboard, lake, merge, publications, refresh
 from platterlake.plans.corrections import CorrectedDriveDays
 from platterlake.plans.drive_days import load_drive_days
 from platterlake.plans.incremental_load import ArchiveLake
+from platterlake.plans.replacement import replace_archive
 from platterlake.plans.retention import RetainedLake
 from platterlake.plans.rollback import withdraw_archives
 from platterlake.plans.summary_update import merge_delivery
@@ -85,6 +86,10 @@ def _replacing(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_reports(spark, args.data_dir)
 
 
+def _changed(compared: DataFrame) -> DataFrame:
+    return compared.where(compared.change != "unchanged").orderBy(compared.report.desc(), "period", "brand")
+
+
 def _merge_archives(spark: SparkSession, args: Arguments) -> None:
     """Merge the CSV files inside the chosen quarters' archives into one CSV dataset."""
     options = {"members": args.members, "files": args.files}
@@ -149,6 +154,16 @@ def _add_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     return changes.where(changes.change != "unchanged").orderBy("date")
 
 
+def _changes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the rows that the last change of each published table inserted, deleted or updated."""
+    return _changed(publications.last_changes(Warehouse(spark, args.warehouse, args.database)))
+
+
+def _undo(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring back the tables that the last publication replaced, and list the rows that change."""
+    return _changed(publications.undo_publication(Warehouse(spark, args.warehouse, args.database)))
+
+
 def _json(spark: SparkSession, args: Arguments) -> None:
     """Print a published table as one JSON array."""
     print(dashboard.json_body(_published(spark, args), _TABLES[args.table]).first().body)
@@ -188,6 +203,15 @@ def _withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
     return rows.where(~is_unchanged).orderBy(rows.report.desc(), "period", "brand")
 
 
+def _replace(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace an archive in a lake and its published tables by a data folder's rows of that archive."""
+    storage.require_apart(spark, args.data_dir, args.lake)
+    raw, warehouse = read_reports(spark, args.data_dir), Warehouse(spark, args.warehouse, args.database)
+    if (rows := raw.where(raw.source_archive == args.archive)).isEmpty():
+        raise MissingInputError(f"{args.data_dir} has no rows of {args.archive}; to remove an archive, withdraw it")
+    return _changed(replace_archive(Lake(spark, args.lake, name=args.table_name), warehouse, args.archive, rows))
+
+
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that a lake no longer uses. Run it, and delete them, while no job uses the lake."""
     for folder in _lake(spark, args).superseded():
@@ -261,6 +285,7 @@ _ARGUMENTS = {
     "cutoff": {"type": date.fromisoformat, "help": "a day, as yyyy-MM-dd"},
     "first": {"type": date.fromisoformat, "help": "the first day of the period"},
     "last": {"type": date.fromisoformat, "help": "its last day"},
+    "archive": {"help": "the name of an archive, as in source_archive"},
     "archives": {"nargs": "+", "help": "the names of archives, as in source_archive"},
     "delivery_id": {"help": "a name that this delivery alone has"},
     "name": {"choices": list(reports()), "metavar": "name", "help": "one of the queries listed below"},
@@ -304,6 +329,8 @@ _COMMANDS = {
     ),
     "curate": (_curate, f"data_dir target {_PUBLISHED} --holds"),
     "add-delivery": (_add_delivery, "source delivery_id warehouse --database"),
+    "changes": (_changes, "warehouse --database"),
+    "undo": (_undo, "warehouse --database"),
     "json": (_json, f"table {_PUBLISHED}"),
     "export": (_export, f"{_PUBLISHED} target"),
     "append": (_append, f"data_dir {_LAKE}"),
@@ -311,6 +338,7 @@ _COMMANDS = {
     "cluster": (_cluster, _LAKE),
     "expire": (_expire, f"{_LAKE} counts cutoff"),
     "withdraw": (_withdraw, f"{_LAKE} warehouse archives --database"),
+    "replace": (_replace, "data_dir lake warehouse archive --table-name --database"),
     "superseded": (_superseded, _LAKE),
     "type-rows": (_type_rows, "data_dir target"),
     "correct": (_correct, "data_dir target"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterlake.operators.reports import SERIAL
-from platterlake.plans import curation, dashboard, lake, refresh
+from platterlake.plans import curation, dashboard, lake, publications, refresh
 from platterlake.plans.corrections import CorrectedDriveDays
 from platterlake.plans.incremental_load import ArchiveLake
 from platterlake.plans.retry import retry_once
@@ -86,6 +86,14 @@ def summary_incremental_update(spark: SparkSession, data_dir: str, cutoff: str =
     return warehouse.read(DAILY_SUMMARY).join(changes.drop("drive_count", "drive_failures"), "date")
 
 
+def publication_changes(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """The published rows that a refresh restates, against a publication of the rows received before the cutoff."""
+    raw, warehouse = read_reports(spark, data_dir), Warehouse.temporary(spark)
+    refresh.publish_summaries(raw.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")), warehouse)
+    refresh.publish_summaries(raw, warehouse)
+    return publications.last_changes(warehouse)
+
+
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive-days and failures by month, quarter and year, per brand and overall."""
     return dashboard.summary_rollup(read_reports(spark, data_dir))

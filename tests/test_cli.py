@@ -94,6 +94,28 @@ def test_an_archive_is_withdrawn_from_the_lake_and_the_tables(run, tmp_path):
     assert run("superseded @lake").split() == [f"file:{tmp_path}/lake/source_archive=data_Q1_2019.zip"]
 
 
+def test_an_archive_is_replaced_by_its_corrected_download(run, tmp_path):
+    database = f"cli_{uuid.uuid4().hex}"
+    made_up.write_files(tmp_path, {"again/data_Q1_2019.zip": made_up.zip_of({"a.csv": made_up.MARCH_CSV})})
+    run(f"refresh-from-archives @in @reports @tables --years 2019 --database {database}")
+    run("load-drive-days @in @data")
+    run("append @data @lake")
+    run("load-drive-days @again @corrected")
+    assert "no rows" in run(f"replace @corrected @lake @tables mistyped.zip --database {database}", status=1)
+    assert "inserted" in run(f"replace @corrected @lake @tables data_Q1_2019.zip --database {database}")
+    assert published(run, "daily_summary", database) == [("2019-03-31", 2, 1)]
+
+
+def test_a_refresh_from_the_wrong_input_is_seen_and_undone(run, tmp_path):
+    database = f"cli_{uuid.uuid4().hex}"
+    made_up.write_files(tmp_path, {"all.csv": made_up.SUMMARY_CSV, "april.csv": made_up.APRIL_CSV})
+    for source in ("all.csv", "april.csv"):
+        run(f"refresh @{source} @lake @tables --database {database}")
+    assert "deleted" in run(f"changes @tables --database {database}")
+    run(f"undo @tables --database {database}")
+    assert published(run, "daily_summary", database) == made_up.PUBLISHED_DAILY
+
+
 def test_curating_shows_the_ledger_by_brand(run, odd_dir):
     assert "superseded" in run(f"curate {odd_dir} @curated @tables --database cli_{uuid.uuid4().hex}")
 
