@@ -10,7 +10,7 @@ Integers make the result independent of the order of sums, and so of partitions,
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from platterlake.sources import storage
 # The lists take 12 bytes for each pair of centroids, in every task: 200 MB at this number.
 MAX_CLUSTERS = 4096
 
-_CELLS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 18
 _MARKS_AT_ONCE = 1 << 22
 
 
@@ -60,8 +60,8 @@ class Codebook:
     def nearest(self, vectors: np.ndarray) -> Assignment:
         """Walk all vectors at once, each on its own list. Of equally near centroids the smaller number wins."""
         (neighbours, gaps), walking = self._lists, np.arange(len(vectors))
-        best = self._first_guess(vectors)
-        distance, place = _squared(vectors - self.centroids[best]), np.zeros(len(vectors), np.intp)
+        best, measure = self._first_guess(vectors), _distance_measure(vectors, self.centroids)
+        distance, place = measure(walking, best), np.zeros(len(vectors), np.intp)
         visited = np.zeros((len(vectors), len(self.centroids)), bool)
         visited[walking, best] = True
         # A centroid at exactly twice the distance can still tie. Squared, twice is four times.
@@ -71,7 +71,7 @@ class Codebook:
             is_new = ~visited[walking, offered]
             rows, offered = walking[is_new], offered[is_new]
             visited[rows, offered] = True
-            squares = _squared(vectors[rows] - self.centroids[offered])
+            squares = measure(rows, offered)
             jumps = (squares < distance[rows]) | (squares == distance[rows]) & (offered < best[rows])
             rows = rows[jumps]
             best[rows], distance[rows], place[rows] = offered[jumps], squares[jumps], 0
@@ -105,8 +105,10 @@ class Codebook:
         """The ``size`` and the componentwise ``sums`` of each cluster, over all vectors of one task."""
         sums, sizes = np.zeros_like(self.centroids), np.zeros(len(self.centroids), np.int64)
         for _, vectors, found in self._assigned(batches):
-            np.add.at(sums, found.cluster, vectors)
-            np.add.at(sizes, found.cluster, 1)
+            order = np.argsort(found.cluster)
+            clusters, firsts, counts = np.unique(found.cluster[order], return_index=True, return_counts=True)
+            sums[clusters] += np.add.reduceat(vectors[order], firsts)
+            sizes[clusters] += counts
         filled = np.flatnonzero(sizes)
         listed = arrays.lists(sums[filled].ravel(), np.arange(len(filled) + 1) * sums.shape[1])
         yield pa.record_batch({"cluster": filled, "size": sizes[filled], "sums": listed})
@@ -203,6 +205,24 @@ def _squared(differences: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", differences, differences)
 
 
+def _distance_measure(vectors: np.ndarray, centroids: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The exact squared distances of pairs of a vector and a centroid, both given by number.
+
+    No part of an inner product exceeds the largest squared length. So inner products are taken in the fastest type that
+    holds every whole number up to that.
+    """
+    own, theirs = _squared(vectors), _squared(centroids)
+    largest = max(own.max(initial=0), theirs.max())
+    kind = np.float32 if largest <= 1 << 24 else np.float64 if largest <= 1 << 53 else np.int64
+    vectors, centroids = vectors.astype(kind), centroids.astype(kind)
+
+    def measure(rows: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        products = np.einsum("ij,ij->i", vectors.take(rows, axis=0), centroids.take(clusters, axis=0))
+        return own[rows] + theirs[clusters] - 2 * products.astype(np.int64)
+
+    return measure
+
+
 def _moved(centroids: np.ndarray, vectors: DataFrame) -> np.ndarray:
     """The centroids after one round. What is collected is as large as they are, however many tasks there were."""
     parts = vectors.select("vector").mapInArrow(Codebook(centroids).add_up, "cluster long, size long, sums array<long>")

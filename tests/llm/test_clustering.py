@@ -58,6 +58,14 @@ def test_the_search_finds_the_nearest_centroid_with_the_smallest_number(centroid
     assert list(zip(found.distance, found.cluster)) == [nearest(vector, centroids) for vector in vectors]
 
 
+@pytest.mark.parametrize("size", [2_040, 2_060, 47_000_000, 48_000_000, 300_000_000])
+def test_distances_stay_exact_on_both_sides_of_what_floats_can_hold(size):
+    rng = np.random.default_rng(0)
+    centroids, vectors = (size + rng.integers(-3, 4, (count, 4)) for count in (20, 300))
+    found = Codebook(centroids).nearest(vectors)
+    assert list(zip(found.distance, found.cluster)) == [nearest(own, centroids.tolist()) for own in vectors.tolist()]
+
+
 def test_the_search_skips_most_centroids_of_clustered_vectors():
     rng = np.random.default_rng(0)
     centroids = rng.integers(-1000, 1000, (500, 4))
