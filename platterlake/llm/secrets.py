@@ -2,7 +2,8 @@
 
 Spans in three fixed formats always count. Every other long run of the characters that keys are made of is read by two
 character Markov models, one of random strings and one of ordinary identifiers and words, and is a secret if it is far
-likelier under the first. Offsets count code points, and an end is exclusive.
+likelier under the first. The words of a long path or name can outweigh a key among them, so the parts of a run that
+reads as ordinary are judged again on their own. Offsets count code points, and an end is exclusive.
 """
 
 import re
@@ -29,6 +30,8 @@ _ASSIGNMENT = re.compile(
 )
 _ACCESS_KEY, _HEXADECIMAL = re.compile("AKIA[A-Z0-9]{14,}"), re.compile("[0-9a-f]{16,}")
 _SHORTEST_VALUE, _SHORTEST_RUN = 12, 16
+# The long parts of a run, ever finer: the steps of a path or the sides of an assignment, and then the words of a name.
+_PARTS = [re.compile(f"[^{separators}]{{{_SHORTEST_RUN},}}") for separators in ("/=", "_-")]
 
 # Symbol 0 stands before a string, and for any character outside the alphabet.
 _SYMBOLS = len(ALPHABET) + 1
@@ -100,13 +103,13 @@ class SecretScanner:
             found[row] += [Secret("assign", *m.span(), m.start(1)) for m in matches if len(m[1]) >= _SHORTEST_VALUE]
         random = []
         for rows, starts, runs in _long_runs(texts):
-            for row, start, run, is_random in zip(rows, starts, runs.to_pylist(), self.is_random(runs).tolist()):
+            placed = list(zip(rows, starts, runs.to_pylist()))
+            for row, start, run in placed:
                 for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEXADECIMAL)):
                     spans = ((start + m.start(), start + m.end()) for m in pattern.finditer(run))
                     found[row] += [Secret(kind, first, end, first) for first, end in spans]
-                if is_random:
-                    random.append((row, Secret("random", start, start + len(run), start)))
-        for row, secrets in groupby(random, key=lambda pair: pair[0]):
+            random += self._random_spans(placed, _PARTS)
+        for row, secrets in groupby(sorted(random), key=lambda pair: pair[0]):
             found[row] += _uncovered([secret for _, secret in secrets], found[row])
         return [sorted(own, key=lambda secret: (secret.start, KINDS.index(secret.kind))) for own in found]
 
@@ -121,6 +124,17 @@ class SecretScanner:
         lengths = np.diff(arrays.utf8_bytes(values)[1])
         return self.log_likelihood_ratios(values) >= np.maximum(self.least_evidence, self.least_rate * lengths)
 
+    def _random_spans(self, runs: list[tuple[int, int, str]], finer: list[re.Pattern]) -> Iterator[tuple[int, Secret]]:
+        """Of runs with their row and start: those that are random, and the random parts of the others."""
+        verdicts, parts = self.is_random(pa.array([run for _, _, run in runs], pa.large_string())), []
+        for (row, start, run), is_random in zip(runs, verdicts.tolist()):
+            if is_random:
+                yield row, Secret("random", start, start + len(run), start)
+            elif finer:
+                parts += [(row, start + part.start(), part[0]) for part in finer[0].finditer(run)]
+        if parts:
+            yield from self._random_spans(parts, finer[1:])
+
 
 def fit_scanner(samples: DataFrame, **thresholds: float) -> SecretScanner:
     """Learn both models from all ``samples``: rows with a ``value`` and whether it ``is_secret``.
