@@ -1,7 +1,8 @@
 """Labelled samples for the secret scanner, for a corpus that comes without any.
 
 Random strings can be made at will. Ordinary identifiers are put together from the corpus's own words and those of
-programming, so the scanner learns what long words and names look like in the languages at hand.
+programming, so the scanner learns what long words and names look like in the languages at hand. Rules, the borders of
+tables and masks are no words either, so it is shown those too.
 """
 
 import re
@@ -28,15 +29,17 @@ _PROGRAMMING_WORDS = """
     string style system table task template test text thread time timeout to type update url user utils validate value
     version view web widget width window with worker write xml""".split()
 _WORDS_PER_NAME = 4
+_NAMES_PER_FILLER = 50
 
 
 def labelled_samples(docs: DataFrame, *, sample_documents: int = 2_000, made: int = 30_000, seed: int = 0) -> DataFrame:
-    """``value`` and ``is_secret``: ``made`` random strings, as many programming names, and names from the corpus.
+    """``value`` and ``is_secret``: ``made`` random strings, as many programming names, corpus names and fillers.
 
     The words of the corpus are the distinct ones of each of at most ``sample_documents`` documents, drawn at random.
     """
     ordinary = _programming_words(docs.sparkSession, made, seed).union(_corpus_words(docs, sample_documents, seed))
-    names = ordinary.select(_identifier(F.col("words")).alias("value"), F.lit(False).alias("is_secret"))
+    names = ordinary.select(_identifier(F.col("words")).alias("value"))
+    names = names.union(_fillers(docs.sparkSession, made // _NAMES_PER_FILLER)).withColumn("is_secret", F.lit(False))
     return names.union(_random_strings(docs.sparkSession, made, seed).withColumn("is_secret", F.lit(True)))
 
 
@@ -50,6 +53,15 @@ def _random_strings(spark: SparkSession, count: int, seed: int) -> DataFrame:
     return spark.range(count, numPartitions=1).select(F.left(value, 16 + F.col("id") % 25).alias("value"))
 
 
+def _fillers(spark: SparkSession, count: int) -> DataFrame:
+    """Runs of one character, as in rules and masked values, and the borders of tables drawn in text."""
+    number = (F.col("id") / 2).cast("int")
+    run = F.repeat(F.substr(F.lit(ALPHABET), number % len(ALPHABET) + 1, F.lit(1)), 16 + number % 25)
+    cell = F.concat(F.repeat(F.when(number % 4 > 0, "-").otherwise("="), 1 + number % 19), F.lit("+"))
+    border = F.concat(F.lit("+"), F.repeat(cell, 1 + number % 3))
+    return spark.range(count, numPartitions=1).select(F.when(F.col("id") % 2 > 0, run).otherwise(border).alias("value"))
+
+
 def _programming_words(spark: SparkSession, count: int, seed: int) -> DataFrame:
     listed = F.split(F.lit(" ".join(_PROGRAMMING_WORDS)), " ")
     draws = (F.xxhash64(F.lit(seed), "id", F.lit(place)) for place in range(_WORDS_PER_NAME))
