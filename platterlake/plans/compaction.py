@@ -5,11 +5,12 @@ from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from platterlake.functions.columns import is_among, named
 from platterlake.functions.text import is_failure, is_filled, real_date
+from platterlake.operators.grouping import per_key
 from platterlake.operators.summaries import MEASURES
 from platterlake.sources import storage
 from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
@@ -17,6 +18,9 @@ from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
 LARGEST_FILE_BYTES = 128 << 20
 SMALLEST_FILE_BYTES = 8 << 20
 
+# The 64-bit words of the filter that finds the rows which may have a copy. Its size bounds a broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def compact_lake(lake: Lake, file_bytes: int | None = None) -> None:
     """Compact each partition whose files average under a quarter of ``file_bytes``.
@@ -109,13 +113,36 @@ def file_inventory(lake: Lake) -> DataFrame:
 
 def lake_contents(rows: DataFrame, files: DataFrame, partition_by: str = "source_archive") -> DataFrame:
     """Per partition: its rows, distinct rows, both measures and files. Compaction changes only the last."""
-    copies = F.col("_copies")
-    distinct = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
     counted = (is_filled("serial_number"), is_failure())
-    contents = distinct.groupBy(partition_by).agg(
-        F.sum(copies).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        *(F.sum(F.when(counts, copies).otherwise(0)).alias(name) for name, counts in zip(MEASURES, counted)),
+    totals = rows.groupBy(partition_by).agg(
+        F.count("*").alias("row_count"), *(F.count_if(counts).alias(name) for name, counts in zip(MEASURES, counted))
     )
+    copies = _maybe_repeated(rows).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+    surplus = copies.groupBy(named(partition_by).alias("_partition")).agg(F.sum(F.col("_copies") - 1).alias("_surplus"))
+    distinct_rows = F.col("row_count") - F.coalesce("_surplus", F.lit(0))
+    contents = totals.join(surplus, named(partition_by).eqNullSafe(F.col("_partition")), "left")
+    contents = contents.select(partition_by, "row_count", distinct_rows.alias("distinct_rows"), *MEASURES)
     same_partition = contents[partition_by].eqNullSafe(files[partition_by])
     return contents.join(files, same_partition).select(contents["*"], "file_count")
+
+
+def _maybe_repeated(rows: DataFrame) -> DataFrame:
+    """Every row that has a copy, and a few others. Only a hash of each row is shuffled to find them.
+
+    Each hash that repeats sets one bit of a filter. The caller compares the rows themselves, so collisions do no harm.
+    """
+
+    def word(digest: Column) -> Column:
+        return F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
+
+    def bit(digest: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
+
+    digest, stored = F.xxhash64(*map(named, rows.columns)), F.col("_digest")
+    with storage.scratch_folder(rows.sparkSession, "digests") as scratch:
+        digests = storage.materialize(rows.select(digest.alias("_digest")), f"{scratch}/digests")
+        repeated = per_key(digests, ["_digest"], F.count("*").alias("copies")).where(F.col("copies") > 1)
+        words = repeated.groupBy(word(stored).alias("_word")).agg(F.bit_or(bit(stored)).alias("_bits"))
+        words = storage.materialize(words)
+    marked = rows.withColumn("_digest", digest).join(F.broadcast(words), word(stored) == F.col("_word"))
+    return marked.where(F.col("_bits").bitwiseAND(bit(stored)) != 0).select(*map(named, rows.columns))

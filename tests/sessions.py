@@ -1,7 +1,8 @@
 """Changing and measuring the shared session for the length of one test."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,18 @@ def bytes_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
     before, moved = totals(), {}
     yield moved
     moved.update({name: total - before[name] for name, total in totals().items()})
+
+
+@contextmanager
+def bytes_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Filled, when the block ends, with the size of each shuffle file that was written during it."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, sizes = files(), []
+    yield sizes
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            sizes.append(file.stat().st_size)
