@@ -1,7 +1,7 @@
 """Rewrite a lake's small or unsorted files into large ones, each with one range of days in order."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
 
 LARGEST_FILE_BYTES = 128 << 20
 SMALLEST_FILE_BYTES = 8 << 20
+# One task sorts a whole file. There a value takes about 15 bytes, however well it compresses on disk.
+SORTED_VALUES = 25_000_000
 
 # The 64-bit words of the filter that finds the rows which may have a copy. Its size bounds a broadcast.
 _FILTER_WORDS = 1 << 19
@@ -25,9 +27,10 @@ _FILTER_WORDS = 1 << 19
 def compact_lake(lake: Lake, file_bytes: int | None = None) -> None:
     """Compact each partition whose files average under a quarter of ``file_bytes``.
 
-    By default files are as large as still gives every core one to write, within the two limits above. Every row is
-    written once. A partition's old files and their replacements are never readable together, and a run that is stopped
-    has changed either nothing or everything. It fails if rows are added to those partitions meanwhile.
+    By default files are as large as still gives every core one to write and lets a task sort one in memory, within the
+    limits above. Every row is written once. A partition's old files and their replacements are never readable together,
+    and a run that is stopped has changed either nothing or everything. It fails if rows are added to those partitions
+    meanwhile.
     """
     _rewrite(lake, file_bytes, lambda own, aim: own.file_count > 1 and own.bytes / own.file_count < aim / 4)
 
@@ -60,15 +63,31 @@ def date_layout(lake: Lake) -> DataFrame:
     )
 
 
-def _rewrite(lake: Lake, file_bytes: int | None, is_due: Callable[[Row, int], bool]) -> None:
+def _rewrite(lake: Lake, file_bytes: int | None, is_due: Callable[[Row, float], bool]) -> None:
     """Rewrite the partitions that are due, by their row of ``file_inventory`` and the size of file that is aimed at."""
     # A lake has a bounded number of partitions.
     partitions = file_inventory(lake).collect()
     bytes_per_core = sum(own.bytes for own in partitions) // lake.spark.sparkContext.defaultParallelism
-    file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
-    if files_wanted := {own[0]: math.ceil(own.bytes / file_bytes) for own in partitions if is_due(own, file_bytes)}:
+    largest = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
+    if not (aims := {own: largest for own in partitions if is_due(own, largest)}):
+        return
+    rows = lake.read()
+    if not file_bytes and largest > SMALLEST_FILE_BYTES:
+        counts, most = _row_counts(rows, lake.partition_by, [own[0] for own in aims]), _rows_per_sort(rows)
+        sortable = {own: own.bytes * most / counts.get(own[0], 1) for own in aims}
+        aims = {own: min(max(size, SMALLEST_FILE_BYTES), largest) for own, size in sortable.items()}
+    if files_wanted := {own[0]: math.ceil(own.bytes / aim) for own, aim in aims.items() if is_due(own, aim)}:
         with storage.scratch_folder(lake.spark, "compaction") as scratch:
-            lake.replace_partitions(_regroup(lake.read(), lake.partition_by, files_wanted, scratch), files_wanted)
+            lake.replace_partitions(_regroup(rows, lake.partition_by, files_wanted, scratch), files_wanted)
+
+
+def _rows_per_sort(rows: DataFrame) -> int:
+    return math.ceil(SORTED_VALUES / len(rows.columns))
+
+
+def _row_counts(rows: DataFrame, partition_by: str, values: Sequence[str | None]) -> dict[str | None, int]:
+    partition = named(partition_by)
+    return dict(rows.where(is_among(partition, values)).groupBy(partition.cast("string")).count().collect())
 
 
 def _regroup(rows: DataFrame, partition_by: str, files_wanted: dict[str | None, int], scratch: str) -> DataFrame:
