@@ -1,8 +1,8 @@
 """From raw rows to usable reports, drive-days and drive-months.
 
 Raw rows have no key, and one serial number may hold any share of them. So no window or join ever runs over
-raw rows by drive. They are first aggregated to one row per drive and day or month. That combines repeats
-before the shuffle, and leaves no drive with more rows than the calendar has days.
+raw rows by drive. They are first aggregated to one row per drive and day or month. That combines a busy drive's
+repeats before the shuffle, and leaves no drive with more rows than the calendar has days.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from platterlake.functions.columns import ColumnOrName
 from platterlake.functions.periods import day_bit, month_of
 from platterlake.functions.text import has_date_shape, is_failure, is_filled, real_date
+from platterlake.operators.grouping import per_key
 
 SERIAL = "serial_number"
 DRIVE_DAY = (SERIAL, "day")
@@ -51,7 +52,7 @@ def first_failed_day() -> Column:
 
 def per_drive_day(reports: DataFrame, *values: Column, by: tuple[ColumnOrName, ...] = ()) -> DataFrame:
     """One row per drive, day and ``by``, which ``failed`` if any of its rows did, with more aggregates."""
-    return reports.groupBy(*DRIVE_DAY, *by).agg(F.max("failed").alias("failed"), *values)
+    return per_key(reports, (*DRIVE_DAY, *by), F.max("failed").alias("failed"), *values)
 
 
 def per_drive_month(reports: DataFrame, *values: Column, by: tuple[ColumnOrName, ...] = ()) -> DataFrame:
