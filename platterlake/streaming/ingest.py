@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platterlake.functions.text import is_filled
+from platterlake.operators.grouping import per_key
 from platterlake.operators.reports import SERIAL, usable_reports, with_day
 from platterlake.operators.summaries import measures
 from platterlake.sources import csv_files, storage
@@ -94,7 +95,7 @@ class ReportDedupe(StreamJob):
         diverted.write.mode("overwrite").parquet(f"{self.path}/diverted/batch_id={batch_id}")
 
         accepted = usable_reports(raw).where(arrived_within(CHECKED_FOR_DAYS))
-        with self._computed(accepted.groupBy(*_REPORT_KEY).agg(F.min("received_at").alias("first_received"))) as new:
+        with self._computed(per_key(accepted, _REPORT_KEY, F.min("received_at").alias("first_received"))) as new:
             # The calendar bounds the list.
             days = [row.day for row in new.select("day").distinct().collect()]
             passed = self._distinct.read(before=batch_id, months={day.replace(day=1) for day in days})

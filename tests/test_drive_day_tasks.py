@@ -6,8 +6,9 @@ import pytest
 
 from platterlake.modeling import anomalies
 from platterlake.operators import grouping
-from platterlake.sources.datasets import read_reports
+from platterlake.sources.datasets import read_reports, stream_table
 from platterlake.statements import statement
+from platterlake.streaming.ingest import ReportDedupe
 from tests.comparison import assert_matches_sql
 
 
@@ -22,3 +23,18 @@ def test_anomalies_are_the_same_from_small_tasks(spark, sample_dir, small_tasks)
     assert max(anomalies._units(raw).rdd.glom().map(len).collect()) < 4000
     found = anomalies.sensor_anomalies(raw, date(2020, 1, 1))
     assert_matches_sql(found, statement("platterlake.modeling", "sensor_anomalies"), sample_dir)
+
+
+def test_a_batch_of_reports_is_deduplicated_in_small_tasks(spark, tmp_path, sample_dir, small_tasks, monkeypatch):
+    small_tasks()
+    computed, sizes = ReportDedupe._computed, []
+
+    def measured(job, rows):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        return computed(job, rows)
+
+    monkeypatch.setattr(ReportDedupe, "_computed", measured)
+    read_reports(spark, sample_dir).write.parquet(inbox := str(tmp_path / "inbox"))
+    job = ReportDedupe(spark, str(tmp_path / "job"))
+    job.start(stream_table(spark, inbox, "drive_days")).awaitTermination()
+    assert max(sizes) < 4000 and job.read().count() == job.read().distinct().count() == sum(sizes) > 40_000
