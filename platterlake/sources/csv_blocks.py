@@ -26,6 +26,8 @@ LINE_BYTES = 4 << 10
 QUOTES = r'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
 
 _PARSED_BYTES_PER_BATCH = 4 << 20
+# What a parsed field costs beside its text, even if it is null because the file has no such column.
+_BYTES_PER_FIELD = 4
 _LONGEST_FIELD = 2**31 - 1
 # Text up to the first quoted field that does not end.
 _CLOSED_QUOTES = re.compile(f'(?:[^"]++|{QUOTES})*+')
@@ -83,7 +85,7 @@ def bind_by_name(
     batches: Iterator[pa.RecordBatch], origin: Sequence[str], names: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Parse blocks into one row per record: the ``origin`` columns, then the fields with these names."""
-    for blocks in _portions(batches):
+    for blocks in _portions(batches, len(schema)):
         tables = []
         for header, rows, texts in _by_header(blocks):
             block, fields = parse_blocks(texts, header, names)
@@ -106,10 +108,13 @@ def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"column_name": column_name, "value": distinct, "occurrences": counts})
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of blocks that are small enough to parse at once."""
+def _portions(batches: Iterator[pa.RecordBatch], fields: int = 0) -> Iterator[pa.RecordBatch]:
+    """Runs of blocks that are small enough to parse at once, if each record becomes a row of so many ``fields``."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
+        if fields:
+            breaks = np.maximum(*(pc.count_substring(batch["text"], end).to_numpy() for end in "\r\n"))
+            sizes = sizes + (breaks.astype(np.int64) + 1) * fields * _BYTES_PER_FIELD
         portion = np.cumsum(sizes, dtype=np.int64) // _PARSED_BYTES_PER_BATCH
         edges = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(portion)]
         for start, end in zip(edges, edges[1:]):

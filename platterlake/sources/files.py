@@ -36,6 +36,10 @@ _PEEKED_ENTRIES = 200
 _LISTING = "path string, size bigint, modified_micros bigint, is_folder boolean"
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8 << 20
+# A short text in a list, such as a name in a header, takes about as much memory as so many characters.
+_LISTED_CHARACTERS = 80
+# So many rows of a file set, which may hold the files' content, are turned into Python objects at a time.
+_FILES_AT_ONCE = 256
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 16 << 10
 
@@ -92,6 +96,7 @@ def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     for row in rows:
         held.append(row)
         characters += sum(len(value) for value in row if isinstance(value, str))
+        characters += _LISTED_CHARACTERS * sum(len(value) for value in row if isinstance(value, list))
         if len(held) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
             yield pa.record_batch([list(values) for values in zip(*held)], schema=schema)
             held, characters = [], 0
@@ -105,7 +110,8 @@ def for_each_file(files: DataFrame, visit: Callable[[FileAccess, dict], Iterable
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        access, listed = FileAccess(), (file for batch in batches for file in batch.to_pylist())
+        parts = (batch.slice(at, _FILES_AT_ONCE) for batch in batches for at in range(0, len(batch), _FILES_AT_ONCE))
+        access, listed = FileAccess(), (file for part in parts for file in part.to_pylist())
         return as_batches((row for file in listed for row in visit(access, file)), arrow_schema)
 
     return files.mapInArrow(run, struct)
