@@ -4,12 +4,12 @@ from datetime import date
 
 import pytest
 
-from platterlake.modeling import anomalies
+from platterlake.modeling import anomalies, prediction
 from platterlake.operators import grouping
 from platterlake.sources.datasets import read_reports, stream_table
 from platterlake.statements import statement
 from platterlake.streaming.ingest import ReportDedupe
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -38,3 +38,12 @@ def test_a_batch_of_reports_is_deduplicated_in_small_tasks(spark, tmp_path, samp
     job = ReportDedupe(spark, str(tmp_path / "job"))
     job.start(stream_table(spark, inbox, "drive_days")).awaitTermination()
     assert max(sizes) < 4000 and job.read().count() == job.read().distinct().count() == sum(sizes) > 40_000
+
+
+def test_a_predictors_examples_are_the_same_from_small_tasks(spark, sample_dir, small_tasks):
+    raw, last = read_reports(spark, sample_dir), date(2020, 3, 1)
+    expected = prediction._examples(raw, None, last).collect()
+    small_tasks()
+    tasks = prediction._examples(raw, None, last).rdd.glom().collect()
+    assert max(map(len, tasks)) < 4000
+    assert_rows((row for rows in tasks for row in rows), expected)
