@@ -1,7 +1,7 @@
 """Rewrite a lake's small or unsorted files into large ones, each with one range of days in order."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -63,6 +63,14 @@ def date_layout(lake: Lake) -> DataFrame:
     )
 
 
+def keep_only(lake: Lake, rows: DataFrame, values: Sequence[str | None], change_ids: Collection[str] = ()) -> None:
+    """Replace the partitions with these ``values`` by their ``rows``, a filter of ``lake.read()``, in sorted files."""
+    counts, most = _row_counts(rows, lake.partition_by, values), _rows_per_sort(rows)
+    files_wanted = {value: math.ceil(counts.get(value, 1) / most) for value in values}
+    with storage.scratch_folder(lake.spark, "compaction") as scratch:
+        lake.replace_partitions(_regroup(rows, lake.partition_by, files_wanted, scratch), values, change_ids)
+
+
 def _rewrite(lake: Lake, file_bytes: int | None, is_due: Callable[[Row, float], bool]) -> None:
     """Rewrite the partitions that are due, by their row of ``file_inventory`` and the size of file that is aimed at."""
     # A lake has a bounded number of partitions.

@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterlake.functions.columns import is_among, named
+from platterlake.functions.columns import named
 from platterlake.functions.text import real_date
 from platterlake.operators.summaries import MEASURES, partial_counts
+from platterlake.plans.compaction import keep_only
 from platterlake.sources import storage
-from platterlake.sources.lakes import Lake, in_date_order, with_sort_day
+from platterlake.sources.lakes import Lake
 from platterlake.sources.tables import Table
 
 _SUMS = ("row_count", *MEASURES)
@@ -64,8 +65,7 @@ class RetainedLake:
         change_id = uuid.uuid4().hex
         storage.write_marker(self.spark, f"{self._pending}/_CHANGE-{change_id}")
 
-        staying = with_sort_day(rows.where(is_among(partition, touched))).where(~is_before(cutoff).eqNullSafe(True))
-        self.lake.replace_partitions(in_date_order(staying, self.partition_by), touched, [change_id])
+        keep_only(self.lake, rows.where(~is_before(cutoff).eqNullSafe(True)), touched, [change_id])
         self._settle()
 
     def tiers(self) -> DataFrame:

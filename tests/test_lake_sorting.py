@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platterlake.plans import compaction
+from platterlake.plans.retention import RetainedLake
 from platterlake.sources.lakes import Lake
 from tests import brute_force
 from tests.test_lake import dated_rows, files_read
@@ -33,3 +34,10 @@ def test_a_file_is_no_larger_than_a_task_can_sort_and_is_then_left_alone(spark,
     before = files_read(table.read())
     rewrite(table)
     assert files_read(table.read()) == before
+
+
+def test_an_expiry_sorts_the_staying_rows_in_bounded_tasks(spark, tmp_path):
+    retained, rows = RetainedLake(spark, str(tmp_path / "lake"), str(tmp_path / "counts")), dated_rows(spark, 40_000, 1)
+    rows.write.partitionBy("source_archive").parquet(retained.lake_path)
+    retained.expire(date(2019, 2, 1))
+    assert_sorted_in_small_runs(retained.lake, 40_000 - rows.where("date LIKE '2019-01-%'").count())
