@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platterlake.functions.sensors import HOURS_PER_YEAR, RISING_DAYS, SECTOR_COUNTERS, count_or_zero
 from platterlake.operators.calendar import day_window
 from platterlake.operators.drives import first_failures
+from platterlake.operators.grouping import per_key
 from platterlake.operators.reports import DRIVE_DAY, SERIAL, per_drive_day, usable_reports
 from platterlake.sources import storage
 
@@ -45,7 +46,8 @@ def _examples(raw: DataFrame, first: date | None, last: date) -> DataFrame:
         days = days.where(F.col("day") >= first)
 
     days_to_failure = F.datediff("failed_day", "day")
-    days = days.join(storage.materialize(first_failures(raw)), SERIAL, "left")
+    # The window has left the days sorted by drive, so a task merges in its own drives' failures and holds no others.
+    days = days.join(storage.materialize(first_failures(raw)).hint("merge"), SERIAL, "left")
     return days.where(F.col("failed_day").isNull() | (days_to_failure > 0)).select(
         *DRIVE_DAY,
         (days_to_failure <= HORIZON_DAYS).eqNullSafe(True).cast("int").alias("label"),
@@ -96,7 +98,10 @@ def area_under_roc(scores: DataFrame) -> float | None:
     """The chance that a drive-day with label 1 has a higher risk than one with 0; None without both."""
     if scores.select("label").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scores)
+    # The evaluator keeps all distinct risks of a partition in memory, and a split of stored scores has millions.
+    weighted = per_key(scores, ["risk", "label"], F.count("*").alias("weight"))
+    # Without bins, the area does not depend on how the risks are dealt out.
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight", numBins=0).evaluate(weighted)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ from platterlake.operators import grouping
 from platterlake.sources.datasets import read_reports, stream_table
 from platterlake.statements import statement
 from platterlake.streaming.ingest import ReportDedupe
+from tests import made_up
+from tests.brute_force import area_under_roc
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -47,3 +49,39 @@ def test_a_predictors_examples_are_the_same_from_small_tasks(spark, sample_dir,
     tasks = prediction._examples(raw, None, last).rdd.glom().collect()
     assert max(map(len, tasks)) < 4000
     assert_rows((row for rows in tasks for row in rows), expected)
+
+
+def test_a_predictors_task_holds_only_the_failures_of_its_own_drives(spark, small_tasks, capsys):
+    small_tasks()
+    days = date(2019, 1, 1), date(2019, 1, 2), date(2019, 3, 1)
+    rows = [made_up.report(f"d{drive}", day) for drive in range(1000) for day in days]
+    rows += [made_up.report(f"d{drive}", days[drive % 3], failure="1") for drive in range(600)]
+    examples = prediction._examples(spark.createDataFrame(made_up.arrow_table("drive_days", rows)), None, days[-1])
+
+    labels = {0: [], 1: [1], 2: [0, 0]}
+    expected = [labels[drive % 3] if drive < 600 else [0, 0, 0] for drive in range(1000)]
+    assert_rows(
+        [row[:3] for row in examples.collect()],
+        [(f"d{drive}", day, label) for drive, own in enumerate(expected) for day, label in zip(days, own)],
+    )
+    examples.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    # The reports are shuffled once, and so are the failures.
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("tied", [0, 10_000])
+def test_the_area_under_the_roc_curve_comes_from_small_tasks(spark, small_tasks, monkeypatch, tied):
+    small_tasks()
+    evaluate, sizes = prediction.BinaryClassificationEvaluator.evaluate, []
+
+    def measured(evaluator, rows):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        return evaluate(evaluator, rows)
+
+    monkeypatch.setattr(prediction.BinaryClassificationEvaluator, "evaluate", measured)
+    risk, label = f"greatest(id, {tied}) / 20000 AS risk", "int(id * 7919 % 20000 < id) AS label"
+    scores = spark.range(20_000, numPartitions=1).selectExpr(risk, label)
+    known = scores.toPandas()
+    assert prediction.area_under_roc(scores) == pytest.approx(area_under_roc(known.label, known.risk), abs=1e-9)
+    assert max(sizes) < 1500
