@@ -44,8 +44,13 @@ def test_likely_brand_ignores_spaces_and_ascii_case_only(spark):
     assert evaluate(spark, models, likely_brand("value")) == ["Dell BOSS", "Seagate", None, None, None]
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.text("0123456789-+. \n١eT", max_size=11) | st.from_regex(r"\d{4}-[01]\d-[0-3]\d"), min_size=200))
+# Much longer lists exceed what Hypothesis can draw for one example, and it then gives up on the test.
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.text("0123456789-+. \n١eT", max_size=11) | st.from_regex(r"\d{4}-[01]\d-[0-3]\d"), min_size=200, max_size=200
+    )
+)
 def test_readings_agree_with_plain_python(spark, values):
     values += [None, "1", " 1 ", "+01.00", "1.", "1d", "-1", "0000-01-01", "2020-02-29", "2019-02-29", "2019-01-01\n"]
     got = evaluate(spark, values, text.real_date("value"), text.is_failure("value"), text.as_number("value"))
